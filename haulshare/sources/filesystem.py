@@ -1,0 +1,41 @@
+"""The few file-system calls that DataFrame readers and writers lack. They work on every Hadoop-compatible store."""
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def literal(path: str) -> str:
+    """``path`` with its wildcard characters escaped; Spark's readers take every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match ``pattern``, in name order."""
+    file_system, hadoop_pattern = resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless one is there."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports the paths of files."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
