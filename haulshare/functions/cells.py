@@ -18,14 +18,11 @@ MISSING_MARKS = (
 )
 
 _INNER_TEXT = r"(?sU)\A\s*+(.*\S)?"
-
-# The lookahead checks the whole cell. The group then takes the literal, less the exponent digits that cannot change
-# the result: casting "1e-99999999" to a decimal as it stands would occupy a task for minutes.
-_NUMBER_LITERAL = (
-    r"(?U)\A\s*+"
-    r"(?=[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z)"
-    r"([+-]?(?:[0.]++(?![1-9])|[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?))"
-)
+_PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]*)?\z"
+_ANY_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+# A number less the exponent digits that cannot change the result: casting "1e-99999999" to a decimal as it stands
+# would occupy a task for minutes.
+_SIGNIFICANT_PART = r"[+-]?(?:[0.]++(?![1-9])|[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?)"
 
 
 def missing_to_null(cell: Column) -> Column:
@@ -44,7 +41,9 @@ def code(cell: Column) -> Column:
 
 
 def _number_literal(cell: Column) -> Column:
-    return F.nullif(F.regexp_extract(cell, _NUMBER_LITERAL, 1), F.lit(""))
+    """Text that is safe to cast, or null. A failing cast throws inside Spark, which costs far more than these tests."""
+    plain = F.when(cell.rlike(_PLAIN_NUMBER), cell)
+    return plain.when(cell.rlike(_ANY_NUMBER), F.regexp_extract(cell, _SIGNIFICANT_PART, 0))
 
 
 def number(cell: Column) -> Column:

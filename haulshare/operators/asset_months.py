@@ -54,7 +54,8 @@ def as_summaries(ledger: DataFrame, order: Column | None = None) -> DataFrame:
 
 def combine(summaries: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """Merge summaries into one per month label and plate. Charges without a month form one too, as they lend values."""
-    return summaries.groupBy(*KEY).agg(*_summary_aggregates(), *extra_aggregates)
+    # With the plate first, the sort behind this aggregation decides nearly every comparison by its key prefix.
+    return summaries.groupBy("license_plate", "month_label").agg(*_summary_aggregates(), *extra_aggregates)
 
 
 def fill(summaries: DataFrame, registry: DataFrame, as_of_year: int | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ JUNK_PLATES = ("", "NAN", "NONE", "TOTAL", "PLACA")
 MEASURES = ("equipment_value", "manufacture_year", "model_year")
 USABLE = "usable"
 
+_HAS_MEASURE = f"coalesce({', '.join(MEASURES)}) IS NOT NULL"
+
 
 def resolve_columns(sheets: DataFrame) -> DataFrame:
     """Add the position of each field in ``headers``, counted from 1, and the sheet's ``status``.
@@ -58,17 +60,18 @@ def read_fields(laid_out: DataFrame) -> DataFrame:
 
 def valid_rows(laid_out: DataFrame) -> DataFrame:
     """The rows that name a vehicle and give it a positive value or a year."""
-    return read_fields(laid_out).dropna(how="all", subset=list(MEASURES))
+    return read_fields(laid_out).where(_HAS_MEASURE)
 
 
+@cache
 def best_figures() -> list[Column]:
     """The aggregates that settle disagreement: each measure's highest, taken on its own."""
     return [F.max(measure).alias(measure) for measure in MEASURES]
 
 
 def master(rows: DataFrame) -> DataFrame:
-    """One row per plate of the valid ``rows``. Masters can be stacked and reduced again."""
-    return rows.groupBy("license_plate").agg(*best_figures())
+    """One row per plate to which the typed ``rows`` give a value or a year."""
+    return rows.groupBy("license_plate").agg(*best_figures()).where(_HAS_MEASURE)
 
 
 def conflicts(rows: DataFrame) -> DataFrame:
@@ -110,10 +113,9 @@ def _field_columns() -> dict[str, Column]:
     def cell(position: str) -> Column:
         return F.try_element_at("cells", position)
 
-    value = cells.money(cell("value_col"))
     return {
         "license_plate": cells.code(cell("plate_col")),
-        "equipment_value": F.when(value > 0, value),
+        "equipment_value": F.nullifzero(F.greatest(cells.money(cell("value_col")), F.lit(0))),
         "manufacture_year": cells.number(cell("manufacture_year_col")),
         "model_year": cells.number(cell("model_year_col")),
         "chassis": F.nullif(cells.code(cell("chassis_col")), F.lit("")),

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,17 +119,20 @@ def parse_tariff(spark: SparkSession, name: str, typed: Sequence[TypedTier]) ->
 
 def reprice(asset_months: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Add each asset-month's tier, its fee and the difference to what it pays now, with the labels that reports use."""
+    return asset_months.withColumns(_price_columns(tariff))
+
+
+@lru_cache
+def _price_columns(tariff: Tariff) -> dict[str, Column]:
     value = F.col("equipment_value")
     fee = tariff.fee_of(value)
-    return asset_months.withColumns(
-        {
-            "label_year": label_year(F.col("month_label")),
-            "tier": tariff.label_of(value),
-            "simulated_payment": fee,
-            "difference": fee - F.col("current_payment"),
-            "brand_model": brand_model(F.col("equipment_brand"), F.col("equipment_model")),
-        }
-    )
+    return {
+        "label_year": label_year(F.col("month_label")),
+        "tier": tariff.label_of(value),
+        "simulated_payment": fee,
+        "difference": fee - F.col("current_payment"),
+        "brand_model": brand_model(F.col("equipment_brand"), F.col("equipment_model")),
+    }
 
 
 def _parse_tiers(typed: DataFrame) -> DataFrame:

@@ -78,12 +78,13 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("month_label", "license_plate", "label_year", "fund", "tier", "simulated_payment", "brand_model", "fleet_age")
     priced = checkpoint(Fleet(spark, data_dir).priced().select(*needed))
     reported = priced.where(filters.passes())
-    return outliers.report_outliers(
+    flagged = outliers.report_outliers(
         composition.tier_distribution(reported),
         composition.tier_mix(reported),
         composition.top_models(reported, by_month=False),
         composition.fleet_age(priced),
     )
+    return as_doubles(flagged)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

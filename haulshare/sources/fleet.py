@@ -31,7 +31,7 @@ class Fleet:
 
     def registry(self) -> DataFrame:
         """The best value and years per plate."""
-        return registry.master(registry.valid_rows(self.registry_rows()))
+        return registry.master(registry.read_fields(self.registry_rows()))
 
     def asset_months(self) -> DataFrame:
         """One row per month and plate."""
