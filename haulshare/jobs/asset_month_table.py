@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulshare.functions.cells import MONEY, MONEY_TOTAL
 from haulshare.operators import asset_months
+from haulshare.operators.frames import where_computed
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
 
@@ -51,11 +52,10 @@ class AssetMonthTable:
             stored = self.table.read(matching=ledger.select("license_plate").distinct())
             summaries = stored.withColumns(remembered).select(*summaries.columns).unionByName(summaries)
 
-        combined = asset_months.combine(summaries, *(F.first(name, ignorenulls=True).alias(name) for name in remembered))
-        merged = asset_months.fill(combined, registry, self.as_of_year).withColumns(
-            change_kind(F.col("previous_row"), published, batch_id)
-        )
-        changed = merged.where(F.col("charged") | (F.col("change_kind") != UNCHANGED))
+        carried = [F.first(name, ignorenulls=True).alias(name) for name in remembered]
+        filled = asset_months.fill(asset_months.combine(summaries, *carried), registry, self.as_of_year)
+        merged = filled.withColumns(change_kind(F.col("previous_row"), published, batch_id))
+        changed = where_computed(merged, F.col("charged") | (F.col("change_kind") != UNCHANGED))
         self.table.upsert(changed.drop("charged", "previous_row"), batch_id)
 
     def read(self) -> DataFrame:

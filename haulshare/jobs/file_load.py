@@ -3,9 +3,8 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from haulshare.operators import asset_months, ledger, registry
+from haulshare.operators import ledger
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, large_csv
 from haulshare.sources.drop_folder import DEFAULT_PATTERNS, Patterns, UnpackedFiles
@@ -17,14 +16,14 @@ def load_consolidated_csv(spark: SparkSession, csv_path: str, output_folder: str
 
     ``record_no`` keeps the order of the files, which later decides whose attributes come first.
     """
-    conformed = ledger.conform(large_csv.read_records(spark, csv_path), ["record_no"])
-    return Table(spark, f"{output_folder}/ledger").replace(ledger.clean(conformed).select(*conformed.columns))
+    records = large_csv.read_records(spark, csv_path, ledger.column_positions())
+    return Table(spark, f"{output_folder}/ledger").replace(ledger.conform(records, ["record_no"]))
 
 
 def ingest_ledgers(
     files: DataFrame,
     output_folder: str,
-    roles: Sequence[str] = (drop_folder.LEDGER_CSV, drop_folder.LEDGER_WORKBOOK),
+    roles: Sequence[str] = drop_folder.LEDGER_ROLES,
     patterns: Patterns = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Load the ledger files into the table ``ledger`` and return its rows. Failed files go to ``quarantine``."""
@@ -47,13 +46,7 @@ def load_folder(
 ) -> DataFrame:
     """Turn a drop folder into the table ``asset_months`` and return its rows. What fails goes to ``quarantine``."""
     selected = drop_folder.select_files(drop_folder.read_files(spark, input_folder), patterns=patterns)
-    return _load(selected, lambda unpacked: roll_up(unpacked, as_of_year), output_folder, "asset_months")
-
-
-def roll_up(unpacked: UnpackedFiles, as_of_year: int | None = None) -> DataFrame:
-    """The asset-months of unpacked files. Charges are ordered by file path, then by row."""
-    master = registry.master(unpacked.vehicles())
-    return asset_months.build(unpacked.ledger_rows(), master, as_of_year, F.struct("file_path", "row_no"))
+    return _load(selected, lambda unpacked: unpacked.asset_months(as_of_year), output_folder, "asset_months")
 
 
 def _load(selected: DataFrame, rows: Callable[[UnpackedFiles], DataFrame], output_folder: str, name: str) -> DataFrame:

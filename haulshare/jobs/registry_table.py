@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.operators import registry
-from haulshare.session import run_together
+from haulshare.session import checkpoint, run_together
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
 
@@ -38,7 +38,7 @@ class RegistryTable:
         """Merge one row per plate, writing only the plates that change. A batch merged before changes nothing."""
         if self.table.has_batch(batch_id):
             return
-        whole_row = F.struct(*self.columns)
+        arrivals, whole_row = checkpoint(arrivals), F.struct(*self.columns)
         rows = arrivals.select(*self.columns, F.lit(None).alias("previous_row"))
         if self.table.last_batch() is not None:
             stored = self.table.read(matching=arrivals.select("license_plate"))

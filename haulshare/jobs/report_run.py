@@ -6,13 +6,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haulshare.errors import InputError
 from haulshare.operators import billing, composition, filters, outliers, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff, TypedTier, parse_tariff, reprice
 from haulshare.session import run_together
-from haulshare.sources import inputs
+from haulshare.sources import drop_folder, inputs
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import CsvTable, Table
 
@@ -44,10 +46,43 @@ def run_report(
     """
     run_together(spark, *(partial(inputs.check_input, spark, input_folder, name) for name in _INPUTS))
     fleet = Fleet(spark, input_folder, date.today().year if as_of_year is None else as_of_year)
-    version = (inputs.input_version(spark, input_folder, *_INPUTS), fleet.as_of_year)
+    version = _digest(inputs.input_files(spark, input_folder, *_INPUTS)), fleet.as_of_year
     return ReportRun(spark, output_folder, version, tariff, rules).run(fleet.asset_months, fleet.table("cost_inputs"))
 
 
+def run_folder_report(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    tariff: Tariff | Sequence[TypedTier] = DEFAULT_TARIFF,
+    rules: Sequence[filters.Rule] | None = None,
+    as_of_year: int | None = None,
+) -> DataFrame:
+    """Like ``run_report``, but straight from a drop folder of ledger files and registry workbooks.
+
+    Unreadable files are listed in the table ``quarantine``. Without a ``cost_inputs`` table the bill is all zeros.
+    """
+    files = drop_folder.read_files(spark, input_folder)
+    listing = files.select("file_path", "modified_at", drop_folder.file_role(F.col("file_path")).alias("role"))
+    if listing.where(F.col("role").isin(*drop_folder.LEDGER_ROLES)).isEmpty():
+        raise InputError(f"The ledger is absent: no file in {input_folder} is named like a ledger.")
+    as_of_year = date.today().year if as_of_year is None else as_of_year
+
+    def asset_months() -> DataFrame:
+        unpacked = drop_folder.UnpackedFiles(drop_folder.select_files(files))
+        Table(spark, f"{output_folder}/quarantine").replace(unpacked.skipped())
+        return unpacked.asset_months(as_of_year)
+
+    cost_inputs = inputs.read_optional_input(spark, input_folder, "cost_inputs")
+    version = _digest(listing.where(F.col("role") != drop_folder.IGNORED)), _digest(cost_inputs), as_of_year
+    return ReportRun(spark, output_folder, version, tariff, rules).run(asset_months, cost_inputs)
+
+
+def _digest(df: DataFrame) -> str:
+    """Text that changes whenever a row of ``df`` is added, removed or altered."""
+    return str(df.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))).first()[0])
+
+
 class ReportRun:
     """The outputs of one report. Each is stamped with a digest of the parameters and of ``version``, the input's."""
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.session import run_together
-from haulshare.sources.drop_folder import DEFAULT_PATTERNS, Patterns, UnpackedFiles, select_files
+from haulshare.sources.drop_folder import DEFAULT_PATTERNS, OUTCOME_SCHEMA, Patterns, UnpackedFiles, select_files
 from haulshare.sources.tables import Table
 
+_INTAKE_SCHEMA = "file_path string, role string, file_bytes binary, batch bigint"
+
 
 class ResumableLoad:
     """Appends files to the tables ``ledger`` and ``registry_rows``, and records each in ``load_log``.
@@ -30,12 +32,10 @@ class ResumableLoad:
         self.patterns = patterns
         self.files_per_batch = files_per_batch
         self.min_batches = min_batches
-        self.intake = Table(spark, f"{output_folder}/intake", "file_path string, role string, file_bytes binary, batch bigint")
+        self.intake = Table(spark, f"{output_folder}/intake", _INTAKE_SCHEMA)
         self.ledger = Table(spark, f"{output_folder}/ledger")
         self.registry_rows = Table(spark, f"{output_folder}/registry_rows")
-        self.log = Table(
-            spark, f"{output_folder}/load_log", "file_path string, role string, status string, stored_rows bigint, reason string"
-        )
+        self.log = Table(spark, f"{output_folder}/load_log", OUTCOME_SCHEMA)
 
     def run(self, files: DataFrame, max_batches: int | None = None) -> DataFrame:
         """Load the files that are not loaded yet, and return the log. With ``max_batches``, stop after that many."""
@@ -47,7 +47,7 @@ class ResumableLoad:
 
     def _take_in(self, files: DataFrame) -> None:
         known = self.intake.read()
-        new = select_files(files.join(known, "file_path", "left_anti"), patterns=self.patterns)
+        new = select_files(files, patterns=self.patterns).join(known, "file_path", "left_anti")
         count = new.count()
         if count == 0:
             return

@@ -38,9 +38,8 @@ def classify_vehicles(ledger: DataFrame) -> DataFrame:
         .agg(*(F.exp(log_likelihood(name)).alias(name) for name in CLASSES))
     )
     best = F.greatest(*(F.struct(F.col(name).alias("odds"), F.lit(name).alias("name")) for name in CLASSES))
-    return odds.select(
-        "license_plate", "known_type", best["name"].alias("predicted_type"), (best["odds"] / all_classes).alias("confidence")
-    )
+    prediction = {"predicted_type": best["name"], "confidence": best["odds"] / all_classes}
+    return odds.withColumns(prediction).drop(*CLASSES)
 
 
 def _usual_attributes(ledger: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from haulshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_FORECAST_SCHEMA = "fund string, month int, phase string, actual_total double, forecast_total double"
 _HALF_LIFE_MONTHS = 24
 _MONTHS_FOR_TREND = 6
 _MONTHS_FOR_SEASON = 18
@@ -47,7 +48,7 @@ def forecast_funds(ledger: DataFrame, horizon: int = 6) -> DataFrame:
         .select("fund", month_index(F.col("month_start")).alias("month"), F.col("total").cast("double"))
         .withColumn("last_month", F.max(month).over(Window.partitionBy()))
         .groupBy("fund")
-        .applyInPandas(forecast_fund, "fund string, month int, phase string, actual_total double, forecast_total double")
+        .applyInPandas(forecast_fund, _FORECAST_SCHEMA)
         .withColumn("month", F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)))
         .withColumnRenamed("month", "month_start")
     )

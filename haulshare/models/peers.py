@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions.figures import or_zero
+from haulshare.operators.frames import stacked
 from haulshare.operators.joins import join_lookup
 
 FOLDS = 10
@@ -22,12 +23,10 @@ def with_peer_sums(vehicles: DataFrame, traits: Mapping[str, Column], terms: Map
     The trait ``WHOLE_FLEET``, which all vehicles share, is added. An unknown or unseen trait value has sums of 0.
     ``vehicles`` has one row per ``license_plate`` and is read twice.
     """
-    values = {WHOLE_FLEET: F.lit(""), **traits}
-    pairs = [column for name, value in values.items() for column in (F.lit(name), value.cast("string"))]
     rows = vehicles.select(
         "*",
         F.pmod(F.xxhash64("license_plate"), F.lit(FOLDS)).cast("int").alias("fold"),
-        F.stack(F.lit(len(values)), *pairs).alias("trait", "trait_value"),
+        stacked([(WHOLE_FLEET, F.lit("")), *traits.items()]).alias("trait", "trait_value"),
     )
     key = ["trait", "trait_value", "fold"]
     other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold")))

@@ -57,7 +57,8 @@ def estimate_values(asset_months: DataFrame, tariff: Tariff = DEFAULT_TARIFF) ->
     no_line = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("slope"))
     estimate = F.exp(F.aggregate("levels", no_line, _refine_line)["level"])
     tier = F.when(F.isnotnull("estimated_value"), tariff.label_of(F.col("estimated_value")))
-    return levels.select("license_plate", "known_value", estimate.alias("estimated_value")).withColumn("estimated_tier", tier)
+    estimated = levels.select("license_plate", "known_value", estimate.alias("estimated_value"))
+    return estimated.withColumn("estimated_tier", tier)
 
 
 def _age_when_charged(year: str) -> Column:

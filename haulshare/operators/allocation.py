@@ -62,7 +62,8 @@ def capped_shares(priced: DataFrame, ceiling: Decimal = Decimal("1.5")) -> DataF
         .groupBy(*POOL)
         .agg(F.max(cap).alias("cap"), F.max(rate_if_higher_are_capped).alias("rate"), F.sum("payers").alias("payers"))
     )
-    return _with_pool(members, pools).select(*_PAYER_COLUMNS, "cap", F.least("cap", F.col("rate") * value).alias("allocated"))
+    allocated = F.least("cap", F.col("rate") * value)
+    return _with_pool(members, pools).select(*_PAYER_COLUMNS, "cap", allocated.alias("allocated"))
 
 
 def _members(priced: DataFrame) -> DataFrame:
@@ -70,4 +71,5 @@ def _members(priced: DataFrame) -> DataFrame:
 
 
 def _with_pool(members: DataFrame, pools: DataFrame) -> DataFrame:
-    return join_lookup(members.where("equipment_value > 0"), pools, POOL, spread_by=["license_plate"], row_count="payers")
+    payers = members.where("equipment_value > 0")
+    return join_lookup(payers, pools, POOL, spread_by=["license_plate"], row_count="payers")

@@ -11,7 +11,7 @@ from haulshare.functions.figures import or_zero, percent
 from haulshare.functions.months import label_year
 from haulshare.operators import ledger as charges
 from haulshare.operators.asset_months import KEY
-from haulshare.operators.frames import local_table
+from haulshare.operators.frames import local_table, stacked
 from haulshare.operators.tariffs import DEFAULT_TARIFF
 
 OUTCOMES = ("no_month", "no_year", "other_fund", "reported")
@@ -46,16 +46,19 @@ def cell_profile(raw: DataFrame, columns: Sequence[str] = charges.CHARGE_COLUMNS
 
 def recover_money_text(raw: DataFrame) -> DataFrame:
     """The amount and value cells that are neither missing nor numbers, with what they give as Brazilian money."""
-    text = F.col("raw_text")
+    unread = {
+        name: F.when(cells.money(F.col(name)).isNull(), cells.missing_to_null(F.col(name)))
+        for name in ("transaction_amount", "equipment_value")
+    }
     return (
-        raw.unpivot("row_seq", ["transaction_amount", "equipment_value"], "column_name", "raw_text")
-        .where(cells.missing_to_null(text).isNotNull() & cells.money(text).isNull())
-        .withColumn("recovered", cells.local_money(text))
+        raw.select("row_seq", stacked(unread.items()).alias("column_name", "raw_text"))
+        .dropna(subset="raw_text")
+        .withColumn("recovered", cells.local_money(F.col("raw_text")))
     )
 
 
 def repeated_charges(raw: DataFrame) -> DataFrame:
-    """One row per set of charges that are equal in all raw columns but ``row_seq``, with the amount billed too often."""
+    """One row per set of charges equal in all raw columns but ``row_seq``, with the amount billed too often."""
     sets = raw.groupBy(*raw.drop("row_seq").columns).agg(
         F.min("row_seq").alias("first_row_seq"), F.max("row_seq").alias("last_row_seq"), F.count("*").alias("copies")
     )
@@ -118,7 +121,11 @@ def fund_attribution_gap(ledger: DataFrame) -> DataFrame:
     bookings = (
         ledger.dropna(subset="month_label")
         .groupBy(*KEY, "fund")
-        .agg(F.sum("transaction_amount").alias("amount"), F.count("*").alias("charges"), F.min("row_seq").alias("first_seq"))
+        .agg(
+            F.sum("transaction_amount").alias("amount"),
+            F.count("*").alias("charges"),
+            F.min("row_seq").alias("first_seq"),
+        )
         .withColumn("reported_fund", first_fund)
     )
     booked = F.col("booked")
@@ -146,10 +153,10 @@ def match_registry(ledger: DataFrame, registry: DataFrame, edge: Decimal = DEFAU
         F.max(F.when(value > 0, value)).alias("ledger_value"),
     )
     registered = registry.select("license_plate", value.alias("registry_value"), F.lit(True).alias("registered"))
-    presence = F.when(F.isnull("registered"), "ledger_only").when(F.isnull("charges"), "registry_only").otherwise("both")
+    one_side = F.when(F.isnull("registered"), "ledger_only").when(F.isnull("charges"), "registry_only")
     return charged.join(registered, "license_plate", "full").select(
         "license_plate",
-        presence.alias("presence"),
+        one_side.otherwise("both").alias("presence"),
         or_zero("charges").alias("charges"),
         or_zero("amount").alias("amount"),
         ledger_value,

@@ -15,10 +15,9 @@ def month_labels(rows: DataFrame) -> DataFrame:
 def month_calendar(rows: DataFrame) -> DataFrame:
     """One row per month label, with its readings and its ``month_position``; malformed labels come last."""
     label = F.col("month_label")
-    keyed = month_labels(rows).withColumns({"sort_year": months.sort_year(label), "sort_month": months.sort_month(label)})
-    return with_position(keyed, "month_position", ["sort_year", "sort_month", label], data_type="int").withColumns(
-        {"label_year": months.label_year(label), "month_start": months.month_start(label)}
-    )
+    keys = {"sort_year": months.sort_year(label), "sort_month": months.sort_month(label)}
+    numbered = with_position(month_labels(rows).withColumns(keys), "month_position", [*keys, label], data_type="int")
+    return numbered.withColumns({"label_year": months.label_year(label), "month_start": months.month_start(label)})
 
 
 def in_calendar_months(rows: DataFrame) -> DataFrame:

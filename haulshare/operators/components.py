@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.operators.joins import join_lookup
-from haulshare.session import checkpoint
+from haulshare.session import stage
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's lowest node, for every node of a two-column edge list but the roots."""
     one, other = map(F.col, pairs.columns)
     downward = pairs.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = checkpoint(downward.distinct())
+    edges = stage(downward.distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    return ends.groupBy("node").agg(((F.max("points_down") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.sum("points_down").alias("lower"), F.count("*").alias("neighbours"))
+    return nodes.where("lower > 0 AND neighbours > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulshare.errors import InputError
 from haulshare.functions.figures import listed_order
 from haulshare.functions.months import ALL_MONTHS, month_order
-from haulshare.operators.frames import collect_parameters, local_table
+from haulshare.operators.frames import collect_parameters, local_table, stacked
 from haulshare.operators.ledger import REPORTED_FUNDS
 from haulshare.operators.ordering import with_position
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
@@ -159,7 +159,7 @@ def options(priced: DataFrame) -> DataFrame:
 def drilldown_choices(priced: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """The tiers and periods that each fund can be drilled into, numbered in display order."""
     kind, choice = F.col("choice_kind"), F.col("choice")
-    offers = F.stack(F.lit(3), F.lit("tier"), "tier", F.lit("period"), F.lit(ALL_MONTHS), F.lit("period"), "month_label")
+    offers = stacked([("tier", F.col("tier")), ("period", F.lit(ALL_MONTHS)), ("period", F.col("month_label"))])
     choices = in_reported_funds(priced).select("fund", offers.alias("choice_kind", "choice")).distinct()
     place = F.when(kind == "tier", listed_order(choice, tariff.labels)).when(choice != ALL_MONTHS, month_order(choice))
     return with_position(choices, "choice_position", [place.asc_nulls_first(), choice], ["fund", "choice_kind"], "int")

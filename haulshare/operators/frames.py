@@ -1,9 +1,10 @@
-"""Small conversions between DataFrames and plain Python values."""
+"""Small general steps on DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -27,6 +28,20 @@ def collect_parameters(table: DataFrame, description: str) -> list[Row]:
     return rows
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to compute.
+
+    Spark pushes an ordinary filter below the projections it depends on by copying their expressions into it, so they
+    would be computed twice. Exploding an array of one or no element keeps the same rows and stays where it is.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def stacked(columns: Iterable[tuple[str, Column]]) -> Column:
+    """A generator that turns each row into one row per named column, holding its name and its value."""
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in columns)))
+
+
 def as_doubles(df: DataFrame) -> DataFrame:
     """Turn exact decimal columns into doubles. This is a last step, for tools that expect floating point."""
     decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +37,27 @@ ABSENT_COLUMN_TEXT = dict.fromkeys(("month_label", "license_plate", "equipment_t
 REPORTED_FUNDS = ("FAP", "DPA")
 
 
+@cache
+def column_positions() -> Column:
+    """Where each of ``CHARGE_COLUMNS`` stands in the array ``headers``, from 1, or null if it is absent.
+
+    Headers match exactly, and the leftmost match wins.
+    """
+
+    def position(name: str) -> Column:
+        found = [F.nullifzero(F.array_position("headers", header)) for header in HEADERS[name]]
+        return reduce(F.least, found)
+
+    return F.array(*map(position, CHARGE_COLUMNS)).cast("array<int>")
+
+
 def conform(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Turn records with ``headers`` and ``cells`` arrays into the ledger's text columns, after the ``keep`` columns.
+    """The cleaned charges of raw records, after the ``keep`` columns.
 
-    Every record is read by its own headers, so one DataFrame can hold files of any layout. Headers match exactly and
-    the leftmost match wins.
+    Each record has its ``cells`` and its file's ``layout``, given by ``column_positions``, so one DataFrame can hold
+    files with any headers.
     """
-    return records.select(*keep, *_conformed_columns())
+    return clean(records.select(*keep, *_conformed_columns())).select(*keep, *CHARGE_COLUMNS)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -101,12 +115,11 @@ def enrich(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 @cache
 def _conformed_columns() -> list[Column]:
-    def column(name: str) -> Column:
-        positions = [F.nullif(F.array_position("headers", header), F.lit(0)) for header in HEADERS[name]]
-        position = (F.least(*positions) if len(positions) > 1 else positions[0]).cast("int")
-        return F.when(position.isNotNull(), F.try_element_at("cells", position)).otherwise(ABSENT_COLUMN_TEXT.get(name))
+    def column(index: int, name: str) -> Column:
+        position = F.col("layout")[index]
+        return F.when(position.isNull(), ABSENT_COLUMN_TEXT.get(name)).otherwise(F.try_element_at("cells", position))
 
-    return [column(name).alias(name) for name in CHARGE_COLUMNS]
+    return [column(index, name).alias(name) for index, name in enumerate(CHARGE_COLUMNS)]
 
 
 @cache

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulshare.functions.cells import trimmed
 from haulshare.functions.vehicles import brand_model
 from haulshare.operators.joins import join_lookup
-from haulshare.session import checkpoint
+from haulshare.session import checkpoint, stage
 
 # How many times more charges a word needs before another is taken for a variant of it.
 DOMINANCE = 5
@@ -30,7 +30,7 @@ _WORD = ["part", "word"]
 def match_names(ledger: DataFrame) -> DataFrame:
     """One row per brand and model as spelt in the ledger, with its charges and the name under which it belongs.
 
-    That name is the most charged spelling of its kind. Join on ``equipment_brand`` and ``equipment_model`` to use it.
+    That name is the most charged spelling of its kind.
     """
     spellings = checkpoint(
         ledger.groupBy("equipment_brand", "equipment_model")
@@ -57,6 +57,13 @@ def match_names(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_matched_names(priced: DataFrame, matches: DataFrame) -> DataFrame:
+    """Replace the ``brand_model`` of priced asset-months by its matched name."""
+    keys = ["equipment_brand", "equipment_model"]
+    named = join_lookup(priced, matches, keys, spread_by=["license_plate", "month_label"], row_count="charges")
+    return named.withColumn("brand_model", F.col("matched_name")).select(*priced.columns)
+
+
 def _without_note(name: Column) -> Column:
     return F.regexp_replace(trimmed(name), _NOTE, "")
 
@@ -115,7 +122,7 @@ def _follow_chains(links: DataFrame) -> DataFrame:
         followed = join_lookup(links, onward, ["part", "correct"], "left", spread_by=["word"])
         if followed.dropna(subset="further").isEmpty():
             return links
-        links = checkpoint(followed.select(*_WORD, F.coalesce("further", "correct").alias("correct")))
+        links = stage(followed.select(*_WORD, F.coalesce("further", "correct").alias("correct")))
 
 
 def _usual_spelling(keyed: DataFrame, part: str, keys: Sequence[str]) -> DataFrame:

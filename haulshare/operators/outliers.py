@@ -58,14 +58,13 @@ def find_outliers(
     twice, so checkpoint it first if it is costly.
     """
     group = [name for name in group if name in df.columns]
-    if not group:
-        limits = fences(df, value, reach=reach).drop("rows")
-        constants = {
-            field.name: F.lit(limit).cast(field.dataType) for field, limit in zip(limits.schema, limits.first(), strict=True)
-        }
-        return df.withColumns(constants).where(is_outside(_measure(df, value)))
-    limits = fences(df, value, group, reach).where(F.col("rows") >= min_group_rows).withColumnRenamed("rows", "_rows")
-    fenced = join_lookup(df, limits, group, spread_by=df.columns, row_count="_rows")
+    limits = fences(df, value, group, reach).withColumnRenamed("rows", "_rows")
+    if group:
+        limits = limits.where(F.col("_rows") >= min_group_rows)
+        fenced = join_lookup(df, limits, group, spread_by=df.columns, row_count="_rows")
+    else:
+        only = limits.first()
+        fenced = df.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in limits.schema})
     return fenced.where(is_outside(_measure(df, value))).drop("_rows")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions import cells
+from haulshare.operators.frames import where_computed
 from haulshare.operators.joins import join_lookup
 
 # The lower-cased headers under which registry sheets carry each field, the preferred one first.
@@ -43,7 +44,7 @@ def resolve_columns(sheets: DataFrame) -> DataFrame:
 
 def skipped_sheets(sheets: DataFrame) -> DataFrame:
     """The sheets that give nothing to the registry, with the ``reason``."""
-    skipped = resolve_columns(sheets).where(F.col("status") != USABLE)
+    skipped = where_computed(resolve_columns(sheets), F.col("status") != USABLE)
     return skipped.select("file_path", "sheet_name", F.col("status").alias("reason"))
 
 
@@ -55,7 +56,7 @@ def attach_layout(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def read_fields(laid_out: DataFrame) -> DataFrame:
     """Read plate, measures and chassis out of ``cells``, and keep the rows that name a vehicle."""
-    return laid_out.withColumns(_field_columns()).where(~F.col("license_plate").isin(*JUNK_PLATES))
+    return where_computed(laid_out.withColumns(_field_columns()), ~F.col("license_plate").isin(*JUNK_PLATES))
 
 
 def valid_rows(laid_out: DataFrame) -> DataFrame:

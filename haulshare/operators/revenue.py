@@ -77,7 +77,7 @@ def subtotals(priced: DataFrame, dimensions: Sequence[str] = SUBTOTAL_DIMENSIONS
 
 
 def monthly_trend(priced: DataFrame) -> DataFrame:
-    """Each fund's revenue by calendar month, with the tariff's running surplus, a trailing mean and the yearly change."""
+    """Each fund's revenue by calendar month, with the running surplus, a trailing mean and the yearly change."""
     current = F.col("current_total")
     by_month = Window.partitionBy("fund").orderBy(month_index(F.col("month_start")))
     year_before = F.max(current).over(by_month.rangeBetween(-12, -12))

@@ -101,7 +101,8 @@ def compare(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
         "unvalued": F.when(band == 0, count),
         "out_of_range": F.when((band > 0) & ~F.col("in_tier"), count),
     }
-    totals = prices.with_prices(cells).groupBy("scenario").agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+    by_scenario = prices.with_prices(cells).groupBy("scenario")
+    totals = by_scenario.agg(*(F.sum(term).alias(name) for name, term in sums.items()))
     listed = local_table(
         rows.sparkSession,
         [(tariff.name, len(tariff.tiers), len(tariff.rejections)) for tariff in tariffs],
@@ -250,7 +251,8 @@ def threshold_sweep(
         low("rows").alias("low_rows"),
         high("rows").alias("high_rows"),
         (low("rows") * low_fee + high("rows") * high_fee).alias("simulated_total"),
-        *((unvalued(f"free_{way}") + low(f"low_{way}") + high(f"high_{way}")).alias(way) for way in ("cheaper", "dearer")),
+        (unvalued("free_cheaper") + low("low_cheaper") + high("high_cheaper")).alias("cheaper"),
+        (unvalued("free_dearer") + low("low_dearer") + high("high_dearer")).alias("dearer"),
     ).where(F.col("threshold").between(step, steps * step))
 
 

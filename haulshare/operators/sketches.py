@@ -48,7 +48,10 @@ def estimated_fences(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where("amount_read AND month_label IS NOT NULL")
         .groupBy("month_label", "equipment_type")
-        .agg(F.count("*").alias("charges"), *(quartiles[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
+        .agg(
+            F.count("*").alias("charges"),
+            *(quartiles[index].alias(name) for index, name in enumerate(("q1", "median", "q3"))),
+        )
         .where(F.col("charges") >= MIN_GROUP_ROWS)
         .withColumns({"lower_fence": q1 - (q3 - q1) * REACH, "upper_fence": q3 + (q3 - q1) * REACH})
     )
@@ -80,6 +83,7 @@ def heavy_plates(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
         ledger.withColumn("lane", F.spark_partition_id() % shuffle_partitions(ledger.sparkSession))
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all lanes"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("ledger_rows"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_qualify)), "ledger_rows")
         .toDF("license_plate", "charges_estimate", "ledger_rows")

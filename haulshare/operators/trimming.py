@@ -17,7 +17,7 @@ from haulshare.functions.figures import ratio
 from haulshare.operators import quantiles
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.outliers import MIN_GROUP_ROWS, QUARTILES, REACH, fence_columns, is_outside
-from haulshare.session import checkpoint, rows_per_task, ship_with_tasks
+from haulshare.session import checkpoint, rows_per_task, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
@@ -52,7 +52,7 @@ def _trim_across_tasks(remaining: DataFrame) -> DataFrame:
     settled, columns = [], remaining.columns
     shrinks = (F.col("group_rows") >= MIN_GROUP_ROWS) & (is_outside(F.col("lowest")) | is_outside(F.col("highest")))
     while True:
-        ranked = checkpoint(quantiles.ranked(remaining, ["key"]))
+        ranked = stage(quantiles.ranked(remaining, ["key"]))
         limits = checkpoint(
             ranked.groupBy("key")
             .agg(
@@ -85,9 +85,8 @@ def _trim_in_task(histogram: pa.Table) -> pa.Table:
     start, stop, removals = 0, len(values), 0
     while (rows := int(before[stop] - before[start])) >= MIN_GROUP_ROWS:
         q1, q3 = (value_at(int(before[start]) + probability * (rows - 1)) for probability in QUARTILES.values())
-        lower, upper = (
-            fence.quantize(Decimal("0.000001"), ROUND_HALF_UP) for fence in (q1 - REACH * (q3 - q1), q3 + REACH * (q3 - q1))
-        )
+        margin = REACH * (q3 - q1)
+        lower, upper = (fence.quantize(Decimal("0.000001"), ROUND_HALF_UP) for fence in (q1 - margin, q3 + margin))
         run = max(start, np.searchsorted(values, lower, "left")), min(stop, np.searchsorted(values, upper, "right"))
         if run == (start, stop):
             break

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.jobs import file_load
+from haulshare.jobs.report_run import run_folder_report
 from haulshare.jobs.resumable_load import ResumableLoad
 from haulshare.operators.frames import as_doubles
 from haulshare.session import new_work_folder
@@ -47,3 +48,8 @@ def resumable_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_to_asset_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load on a raw folder: find the files, decode, clean, enrich and roll up to month and plate."""
     return as_doubles(file_load.load_folder(spark, data_dir, new_work_folder(spark, "folder_load"), REPORT_YEAR))
+
+
+def folder_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report table and the CSV export straight from the raw files, and return the manifest."""
+    return run_folder_report(spark, data_dir, new_work_folder(spark, "folder_report"), as_of_year=REPORT_YEAR)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.jobs.cost_inputs import sync_cost_inputs
 from haulshare.jobs.report_run import export_repricing, run_report
-from haulshare.operators import billing, composition, filters, outliers, revenue
+from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
 from haulshare.session import checkpoint, new_work_folder
@@ -75,7 +75,7 @@ def top_entry_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual points of all report series, as an alert for typing errors or exceptional events."""
-    needed = ("month_label", "license_plate", "label_year", "fund", "tier", "simulated_payment", "brand_model", "fleet_age")
+    needed = (*asset_months.KEY, "label_year", "fund", "tier", "simulated_payment", "brand_model", "fleet_age")
     priced = checkpoint(Fleet(spark, data_dir).priced().select(*needed))
     reported = priced.where(filters.passes())
     flagged = outliers.report_outliers(

@@ -29,7 +29,8 @@ _SHORTHANDS = {
         f"CASE WHEN regexp_full_match(trimmed(CELL), '{_NUMBER}') AND abs(TRY_CAST(trimmed(CELL) AS DOUBLE)) < 1e12 "
         "THEN TRY_CAST(trimmed(CELL) AS DOUBLE) END"
     ),
-    "as_code": "CASE WHEN given(CELL) IS NOT NULL THEN upper(trimmed(CELL)) END",
+    # DuckDB upper-cases letter by letter, while Unicode's full mapping turns ß into SS.
+    "as_code": "CASE WHEN given(CELL) IS NOT NULL THEN upper(replace(trimmed(CELL), 'ß', 'ss')) END",
     "given": f"CASE WHEN CELL NOT IN ({_MISSING}) THEN CELL END",
     "trimmed": f"regexp_replace(CELL, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
 }

@@ -9,7 +9,8 @@ WITH charged AS (
 )
 SELECT
     coalesce(c.license_plate, m.license_plate) AS license_plate,
-    CASE WHEN m.license_plate IS NULL THEN 'ledger_only' WHEN n IS NULL THEN 'registry_only' ELSE 'both' END AS presence,
+    CASE WHEN m.license_plate IS NULL THEN 'ledger_only' WHEN n IS NULL THEN 'registry_only' ELSE 'both' END
+        AS presence,
     coalesce(n, 0) AS charges,
     coalesce(paid, 0)::DOUBLE AS amount,
     worth::DOUBLE AS ledger_value,

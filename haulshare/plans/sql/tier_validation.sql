@@ -1,2 +1,3 @@
-SELECT * REPLACE (range_start::DOUBLE AS range_start, range_end::DOUBLE AS range_end, monthly_fee::DOUBLE AS monthly_fee)
+SELECT *
+    REPLACE (range_start::DOUBLE AS range_start, range_end::DOUBLE AS range_end, monthly_fee::DOUBLE AS monthly_fee)
 FROM parsed_tiers

@@ -60,6 +60,13 @@ def model_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_names.match_names(Fleet(spark, data_dir).ledger())
 
 
+def top_matched_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common models per fund and tier over all months, with the spellings of each name merged."""
+    fleet = Fleet(spark, data_dir)
+    named = model_names.with_matched_names(fleet.reported(), model_names.match_names(fleet.ledger()))
+    return composition.top_models(named, by_month=False)
+
+
 def asset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's age, what it paid in total, and its entry type, brand and model."""
     return as_doubles(composition.asset_profiles(Fleet(spark, data_dir).reported()))

@@ -27,6 +27,7 @@ def build_session(app_name: str = "haulshare") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -54,14 +55,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out. It gets a temporary folder, removed at exit.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="haulshare-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(filesystem.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+        own_folder = tempfile.mkdtemp(prefix="haulshare-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -77,7 +80,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet, for wide results of which each reader needs only a few columns or rows."""
+    """Like ``checkpoint`` but as Parquet, so that readers can skip columns and the planner knows the true size.
+
+    Loops must use it once per pass: a checkpoint keeps its plan's size estimate, which every join multiplies.
+    """
     folder = new_work_folder(df.sparkSession, "stage")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal(folder))

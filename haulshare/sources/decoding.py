@@ -60,8 +60,8 @@ def _file_records(content: bytes, is_csv: bool, only_sheet: str | None) -> Itera
     return _csv_records(content) if is_csv else _workbook_records(content, only_sheet)
 
 
-def _closing(sheet_name: str | None, problem: str | None = None) -> tuple:
-    return sheet_name, None, None, None, problem
+def _closing(sheet_name: str | None, problem: str | None = None, headers: Cells | None = None) -> tuple:
+    return sheet_name, None, headers, None, problem
 
 
 def _csv_records(content: bytes) -> Iterator[tuple]:
@@ -80,7 +80,7 @@ def _csv_records(content: bytes) -> Iterator[tuple]:
     headers = next(rows)
     for row_no, cells in enumerate(rows, start=1):
         yield None, row_no, headers, cells, None
-    yield _closing(None)
+    yield _closing(None, headers=headers)
 
 
 def _csv_rows(content: bytes) -> Iterator[Cells]:
@@ -119,7 +119,7 @@ def _workbook_records(content: bytes, only_sheet: str | None) -> Iterator[tuple]
         headers = rows.pop(1, [])
         for row_no, cells in rows.items():
             yield name, row_no, headers, cells, None
-        yield _closing(name)
+        yield _closing(name, headers=headers)
 
 
 def _workbook_index(archive: zipfile.ZipFile) -> tuple[dict[str, str | None], list[str]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulshare.errors import InputError
-from haulshare.operators import ledger, registry
+from haulshare.operators import asset_months, ledger, registry
 from haulshare.session import stage
 from haulshare.sources import decoding, filesystem
 from haulshare.sources.inputs import read_input
@@ -17,8 +17,10 @@ REGISTRY = "registry"
 LEDGER_CSV = "ledger_csv"
 LEDGER_WORKBOOK = "ledger_workbook"
 IGNORED = "ignored"
+LEDGER_ROLES = (LEDGER_CSV, LEDGER_WORKBOOK)
 
 LEDGER_SHEET = "MASTER_DATA"
+OUTCOME_SCHEMA = "file_path string, role string, status string, stored_rows bigint, reason string"
 
 Patterns = Mapping[str, Sequence[str]]
 
@@ -70,8 +72,8 @@ def discover(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFra
     return sizes.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "size_bytes")
 
 
-def select_files(files: DataFrame, roles: Sequence[str] | None = None, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
-    """Each file of the given roles once, with its ``role``; by default all that are not ignored. Works on streams."""
+def select_files(files: DataFrame, roles: Sequence[str] = (), patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
+    """Each file of the given roles once, with its ``role``; by default all that are not ignored."""
     with_role = files.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "file_bytes")
     return with_role.where(F.col("role").isin(*(roles or patterns))).dropDuplicates(["file_path"])
 
@@ -91,22 +93,33 @@ class UnpackedFiles:
 
     def ledger_rows(self) -> DataFrame:
         """The cleaned charges of the ledger files, each file read by its own header."""
-        conformed = ledger.conform(self._rows.where(F.col("role") != REGISTRY), ["file_path", "row_no"])
-        return ledger.clean(conformed).select(*conformed.columns)
+        records = self._rows.where(F.col("role") != REGISTRY).withColumn("layout", ledger.column_positions())
+        return ledger.conform(records, ["file_path", "row_no"])
 
     def registry_rows(self) -> DataFrame:
         """The raw rows of all sheets of the registry workbooks, each with its sheet's headers."""
-        return self._rows.where(F.col("role") == REGISTRY).select("file_path", "sheet_name", "row_no", "headers", "cells")
+        rows = self._rows.where(F.col("role") == REGISTRY)
+        return rows.select("file_path", "sheet_name", "row_no", "headers", "cells")
 
     def vehicles(self) -> DataFrame:
         """The valid, typed rows of the registry workbooks."""
         return registry.valid_rows(registry.resolve_columns(self.registry_rows()))
 
+    def asset_months(self, as_of_year: int | None = None) -> DataFrame:
+        """The roll-up of all ledger files, filled from all registry files. Charges are ordered by path, then row."""
+        order = F.struct("file_path", "row_no")
+        return asset_months.build(self.ledger_rows(), registry.master(self.vehicles()), as_of_year, order)
+
     def problems(self) -> DataFrame:
         """The files and sheets that were set aside, with the ``reason``. ``sheet_name`` is null for a whole file."""
         failed = self._records.dropna(subset="problem")
         return failed.select("file_path", "role", "sheet_name", F.col("problem").alias("reason"))
 
+    def skipped(self) -> DataFrame:
+        """The ``problems``, and the readable registry sheets that lack a plate column or any measure."""
+        sheets = self._records.where((F.col("role") == REGISTRY) & F.isnull("row_no") & F.isnull("problem"))
+        return self.problems().unionByName(registry.skipped_sheets(sheets).withColumn("role", F.lit(REGISTRY)))
+
     def outcomes(self) -> DataFrame:
         """One row per file: whether it was ``loaded``, ``partial`` or ``failed``, its number of rows, and why."""
         readable_parts = F.count_if(F.isnull("row_no") & F.isnull("problem"))

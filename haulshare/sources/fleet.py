@@ -10,7 +10,7 @@ REPORT_YEAR = 2025
 
 
 class Fleet:
-    """One fleet's input tables and what follows from them. Every method returns a lazy plan unless it says otherwise."""
+    """One fleet's input tables and what follows from them. Methods return lazy plans unless they say otherwise."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of_year: int | None = REPORT_YEAR):
         self.spark = spark

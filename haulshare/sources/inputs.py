@@ -3,9 +3,9 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulshare.errors import InputError
+from haulshare.operators.frames import local_table
 from haulshare.sources import filesystem
 
 SCHEMAS = {
@@ -44,6 +44,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise InputError(f"The table {name} is absent: nothing lies at {folder}/{name}.parquet.") from error
 
 
+def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table, or an empty one if the folder lacks it."""
+    if filesystem.exists(spark, f"{folder}/{name}.parquet"):
+        return read_input(spark, folder, name)
+    return local_table(spark, [], SCHEMAS[name])
+
+
 def check_input(spark: SparkSession, folder: str, name: str) -> None:
     """Fail with a clear message if the table is absent, is no Parquet, or has none of its columns."""
     declared = read_input(spark, folder, name).columns
@@ -55,9 +62,7 @@ def check_input(spark: SparkSession, folder: str, name: str) -> None:
         raise InputError(f"The table {name} in {folder} is unreadable: it has none of the columns {declared}.")
 
 
-def input_version(spark: SparkSession, folder: str, *names: str) -> str:
-    """Text that changes whenever a file of these tables is added, removed or rewritten. No content is read."""
+def input_files(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The path, length and modification time of every file of these tables. No content is read."""
     paths = [_table_path(folder, name) for name in names]
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")

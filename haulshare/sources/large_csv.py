@@ -7,7 +7,7 @@ standard quoting: a field with a quote is itself quoted, and its quotes are doub
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulshare.errors import InputError
@@ -18,21 +18,25 @@ from haulshare.sources import filesystem
 _SPLIT = ["file", "split_start"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, layout: Column) -> DataFrame:
     """The data records of a UTF-8 CSV file, or of a folder's files in name order, each file with a header.
 
-    Returns ``record_no``, from 1 without gaps over all files, and the arrays ``headers`` and ``cells``.
+    Returns ``record_no``, from 1 without gaps over all files, the array ``cells``, and ``layout``. That is the given
+    expression on the array ``headers``, which is evaluated per split and not per record.
     """
     lines = _read_lines(spark, path)
     splits = checkpoint(_describe_splits(lines))
-    width, unclosed = splits.agg(F.max(F.regexp_count("header", F.lit(",")) + 1), F.min("unclosed_file")).first()
+    width, fault = splits.agg(F.max(F.regexp_count("header", F.lit(",")) + 1), F.min("fault")).first()
+    if fault is not None:
+        raise InputError(f"The ledger is unreadable: {fault}.")
     if width is None:
         raise InputError(f"The ledger is absent: there is no CSV text at {path}.")
-    if unclosed is not None:
-        raise InputError(f"The ledger is unreadable: {unclosed} ends inside quotes or has a stray quote.")
 
-    splits = _with_fields(splits, "header", "headers", width)
-    offsets, _ = sized_for_join(splits.select(*_SPLIT, "starts_in_quotes", "file_records_before", "earlier_data", "headers"))
+    offsets, _ = sized_for_join(
+        _with_fields(splits, "header", "headers", width).select(
+            *_SPLIT, "starts_in_quotes", "file_records_before", "earlier_data", layout.alias("layout")
+        )
+    )
     return _with_fields(_assemble(_with_parity(lines).join(offsets, _SPLIT)), "text", "cells", width)
 
 
@@ -45,7 +49,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"The ledger is absent: nothing lies at {path}.") from error
     line = F.col("value")
     return text.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         # Only its order within a split is used, and a retried task reads its split in the same order.
         F.monotonically_increasing_id().alias("line_id"),
@@ -64,23 +68,30 @@ def _with_parity(lines: DataFrame) -> DataFrame:
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, the records before it, and its file's header."""
     odd, filled = F.col("odd_before"), ~F.col("blank")
-    counts = _with_parity(lines.drop("text")).groupBy(*_SPLIT).agg(
+    by_split = _with_parity(lines).groupBy(*_SPLIT)
+    counts = by_split.agg(
         F.sum("quotes").alias("quotes"),
         F.count_if(filled & ~odd).alias("records_if_outside"),
         F.count_if(filled & odd).alias("records_if_inside"),
     )
-    headers = lines.where(filled).groupBy("file").agg(F.min_by("text", F.struct("split_start", "line_id")).alias("header"))
+    first_splits = lines.where(filled & (F.col("split_start") == 0))
+    headers = first_splits.groupBy("file").agg(F.min_by("text", "line_id").alias("header"))
 
+    # These windows hold one row per split, which is no more than the scan has tasks.
+    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     whole_file = Window.partitionBy("file")
-    file_so_far, all_so_far = whole_file.orderBy("split_start"), Window.orderBy(*_SPLIT)
+    file_so_far, all_so_far = whole_file.orderBy("split_start"), Window.orderBy(file_name, "split_start")
     records = F.col("records")
     data_records = records - ((records > 0) & (F.col("file_records_before") == 0)).cast("int")
+    fault = F.when(F.sum("quotes").over(whole_file) % 2 == 1, " ends inside quotes or has a stray quote").when(
+        F.isnull("header") & (records > 0), " does not begin with a header"
+    )
     return (
         counts.withColumn("starts_in_quotes", (F.sum("quotes").over(file_so_far) - F.col("quotes")) % 2 == 1)
-        .withColumn("unclosed_file", F.when(F.sum("quotes").over(whole_file) % 2 == 1, F.col("file")))
         .withColumn("records", F.expr("IF(starts_in_quotes, records_if_inside, records_if_outside)"))
         .withColumn("file_records_before", F.sum(records).over(file_so_far) - records)
-        .join(headers, "file")
+        .join(headers, "file", "left")
+        .withColumn("fault", F.concat(file_name, fault))
         .withColumn("earlier_data", F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far))
     )
 
@@ -97,8 +108,8 @@ def _assemble(lines: DataFrame) -> DataFrame:
     )
     whole = outside & (F.col("quotes") % 2 == 0)
     pieces = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))
-    joined = placed.where(~whole).groupBy("record_no", "headers").agg(F.array_join(pieces["text"], "\n").alias("text"))
-    return placed.where(whole).select("record_no", "headers", "text").unionByName(joined)
+    joined = placed.where(~whole).groupBy("record_no", "layout").agg(F.array_join(pieces["text"], "\n").alias("text"))
+    return placed.where(whole).select("record_no", "layout", "text").unionByName(joined)
 
 
 def _with_fields(df: DataFrame, text: str, fields: str, width: int) -> DataFrame:

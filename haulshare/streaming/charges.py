@@ -12,7 +12,7 @@ from haulshare.operators.joins import join_lookup
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
 from haulshare.session import run_together
 from haulshare.sources.tables import Table
-from haulshare.streaming.job import StreamJob, add_to_totals
+from haulshare.streaming.job import StreamJob, add_to_totals, first_occurrences
 
 _SECONDS_PER_DAY = 86_400
 
@@ -95,7 +95,7 @@ class DailyPostings(StreamJob):
         self.totals = Table(spark, f"{folder}/daily_postings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A copy may come at any later time, so the state remembers every charge, but only by a 32-byte digest.
+        # A copy may come at any later time, so the state remembers every charge, with a digest in place of its text.
         texts = [F.col(name) for name in stream.columns if name not in ("row_seq", "posted_at")]
         digest = F.unhex(F.sha2(F.to_json(F.struct(*texts, F.unix_micros("posted_at").alias("posted_at"))), 256))
         day = F.date_add(F.lit(date(1970, 1, 1)), F.floor(F.unix_seconds("posted_at") / _SECONDS_PER_DAY).cast("int"))
@@ -109,7 +109,7 @@ class DailyPostings(StreamJob):
             F.col("transaction_amount").alias("amount"),
             is_late.cast("int").alias("late_charges"),
         )
-        return postings.dropDuplicates(["digest"]).drop("digest")
+        return first_occurrences(postings).drop("digest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.has_batch(batch_id):

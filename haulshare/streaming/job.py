@@ -50,15 +50,28 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or resume it from its saved progress. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.store)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        if trigger:
+            writer = writer.trigger(**trigger)
         with _default_settings(stream.sparkSession, _STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/progress")
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    A streaming ``distinct`` shuffles every copy of a row to one task. An aggregation merges the copies before the
+    shuffle, and the batch's timestamp, which a replay keeps, tells new rows from those seen earlier.
+    """
+    this_batch = F.current_timestamp()
+    earliest = stream.withColumn("_seen", this_batch).groupBy(*stream.columns).agg(F.min("_seen").alias("_seen"))
+    return earliest.where(F.col("_seen") == this_batch).drop("_seen")
+
+
 def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:
     """Add a batch to a table of sums, once. The first column after ``key`` counts rows; keys left at 0 are dropped."""
     if table.has_batch(batch_id):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from haulshare.jobs.registry_table import RegistryTable
 from haulshare.operators import registry
 from haulshare.session import run_together
-from haulshare.sources.drop_folder import DEFAULT_PATTERNS, REGISTRY, Patterns, UnpackedFiles, select_files
+from haulshare.sources import drop_folder
+from haulshare.sources.drop_folder import Patterns, UnpackedFiles
 from haulshare.sources.tables import Table
 from haulshare.streaming.job import StreamJob
 
@@ -14,27 +15,28 @@ from haulshare.streaming.job import StreamJob
 class RegistryFiles(StreamJob):
     """Folds each arriving registry workbook into ``registry_master``, and lists what it cannot read in ``skipped``.
 
-    The state remembers the paths seen, so a file that is delivered twice is decoded and counted once.
+    Every file tried is recorded in ``load_log``, so one that is delivered twice is decoded and counted once. The log
+    is written last, which lets a replayed batch find the same new files as before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, patterns: Patterns = DEFAULT_PATTERNS):
+    def __init__(self, spark: SparkSession, folder: str, patterns: Patterns = drop_folder.DEFAULT_PATTERNS):
         super().__init__(spark, folder)
         self.patterns = patterns
         self.master = RegistryTable(spark, f"{folder}/registry_master", counters=["files"])
         self.skipped = Table(spark, f"{folder}/skipped")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return select_files(stream, [REGISTRY], self.patterns)
+        self.log = Table(spark, f"{folder}/load_log", drop_folder.OUTCOME_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unpacked = UnpackedFiles(batch)
+        workbooks = drop_folder.select_files(batch, [drop_folder.REGISTRY], self.patterns)
+        unpacked = UnpackedFiles(workbooks.join(self.log.read(), "file_path", "left_anti"))
         by_plate = unpacked.vehicles().groupBy("license_plate")
         arrivals = by_plate.agg(*registry.best_figures(), F.count_distinct("file_path").alias("files"))
         run_together(
             self.spark,
             lambda: self.master.merge(arrivals, batch_id),
-            lambda: self.skipped.append(unpacked.problems(), batch_id),
+            lambda: self.skipped.append(unpacked.skipped(), batch_id),
         )
+        self.log.append(unpacked.outcomes(), batch_id)
 
     def read(self) -> DataFrame:
         return self.master.read()

@@ -1,10 +1,116 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable
+import zipfile
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import Path
+from xml.sax.saxutils import escape, quoteattr
 
+import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from haulshare.operators.frames import local_table
+from haulshare.plans import sql
+from haulshare.sources.inputs import SCHEMAS
+
+SOME_DAY = datetime(2024, 5, 1, tzinfo=UTC)
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """An input table from rows given by position or by name; columns left out are null."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(", "))})
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+    """Write a data folder. Tables that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_rows(folder: str | Path, name: str) -> list[dict]:
+    """An input table's rows, without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def numbered(charges: Iterable[Mapping]) -> list[dict]:
+    """Ledger rows in the given order, with a month and a plate unless they name their own."""
+    defaults = {"month_label": "Janeiro/2025", "license_plate": "AAA1111"}
+    return [{"row_seq": seq, **defaults, **charge} for seq, charge in enumerate(charges, start=1)]
+
+
+def source_files(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
+    """A drop folder's listing from paths and contents."""
+    return local_table(spark, [(path, SOME_DAY, content) for path, content in files.items()], SCHEMAS["source_files"])
+
+
+def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared_strings: str = "") -> bytes:
+    """An .xlsx file. A sheet is given as rows of cells, or as the XML inside its ``sheetData``."""
+
+    def cell(value: object) -> str:
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return "<c/>" if value is None else f"<c><v>{value}</v></c>"
+
+    members = {"xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>'}
+    entries, links = "", f'<Relationship Id="strings" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
+    for number, (name, rows) in enumerate(sheets.items()):
+        body = rows if isinstance(rows, str) else "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
+        members[f"xl/sheets/{number}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        entries += f'<sheet name={quoteattr(name)} r:id="s{number}"/>'
+        links += f'<Relationship Id="s{number}" Type="{_LINKS}/worksheet" Target="sheets/{number}.xml"/>'
+    members["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{entries}</sheets></workbook>'
+    members["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for member, text in members.items():
+            archive.writestr(member, text)
+    return content.getvalue()
+
+
+def run_sql(folder: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
+def stated(folder: str, name: str) -> pa.Table:
+    """The result that the library's SQL of this name states."""
+    return run_sql(folder, sql.statement(name))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
