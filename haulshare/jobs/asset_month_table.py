@@ -1,9 +1,10 @@
 """The stored asset-months: built whole, or kept current by merging batches of charges."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulshare.functions.cells import MONEY, MONEY_TOTAL
 from haulshare.operators import asset_months
 from haulshare.operators.frames import where_computed
 from haulshare.sources.fleet import Fleet
@@ -23,48 +24,48 @@ class AssetMonthTable:
     Each stored row keeps its summary beside its published columns. One new charge can raise its plate's highest value
     and so restate every month of the plate; a merge therefore reads the stored rows of the batch's plates, and no
     others, and writes those that change. It is a single write, so it either happens or does not.
+
+    With ``money_only`` the table keeps just payment and value, which is all that pricing needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, as_of_year: int | None = None):
-        self.table = KeyedTable(spark, path, asset_months.KEY)
-        self.as_of_year = as_of_year
+    def __init__(self, spark: SparkSession, path: str, as_of_year: int | None = None, money_only: bool = False):
+        self.table = KeyedTable(spark, path, ["license_plate", "month_label"])
+        self.columns = asset_months.MONEY_COLUMNS if money_only else asset_months.COLUMNS
+        self._summarise = asset_months.summarise_money if money_only else asset_months.summarise
+        self._fill = asset_months.fill_values if money_only else partial(asset_months.fill, as_of_year=as_of_year)
 
     def merge(self, ledger: DataFrame, registry: DataFrame, batch_id: int | str) -> None:
         """Merge cleaned charges. A batch whose id was merged before changes nothing."""
         if self.table.has_batch(batch_id):
             return
-        published = F.struct(*asset_months.COLUMNS)
-        summaries = asset_months.as_summaries(ledger).withColumns(
-            {
-                "charged": F.lit(True),
-                "previous_row": F.lit(None),
-                "previous_payment": F.lit(None).cast(MONEY_TOTAL),
-                "previous_value": F.lit(None).cast(MONEY),
-            }
-        )
-        remembered = {
-            "charged": F.lit(None),
-            "previous_row": published,
-            "previous_payment": F.col("current_payment"),
-            "previous_value": F.col("equipment_value"),
-        }
-        if self.table.last_batch() is not None:
-            stored = self.table.read(matching=ledger.select("license_plate").distinct())
-            summaries = stored.withColumns(remembered).select(*summaries.columns).unionByName(summaries)
+        summaries, published = self._summarise(ledger), F.struct(*self.columns)
+        if self.table.last_batch() is None:
+            merged = self._fill(summaries, registry).withColumns(
+                {"previous": F.when(F.lit(False), published), "charged": F.lit(True)}
+            )
+        else:
+            is_stored = F.col("is_stored")
+            combined = asset_months.combine(
+                self.table.with_stored(summaries, ledger.select("license_plate").distinct()),
+                F.first(F.when(is_stored, published), ignorenulls=True).alias("previous"),
+                F.bool_or(~is_stored).alias("charged"),
+            )
+            merged = self._fill(combined, registry)
 
-        carried = [F.first(name, ignorenulls=True).alias(name) for name in remembered]
-        filled = asset_months.fill(asset_months.combine(summaries, *carried), registry, self.as_of_year)
-        merged = filled.withColumns(change_kind(F.col("previous_row"), published, batch_id))
-        changed = where_computed(merged, F.col("charged") | (F.col("change_kind") != UNCHANGED))
-        self.table.upsert(changed.drop("charged", "previous_row"), batch_id)
+        previous = F.col("previous")
+        history = {"previous_payment": previous["current_payment"], "previous_value": previous["equipment_value"]}
+        marked = merged.withColumns(history | change_kind(previous, published, batch_id))
+        # A charge can alter a summary without altering what is published, so charged rows are always written.
+        changed = where_computed(marked, F.col("charged") | (F.col("change_kind") != UNCHANGED))
+        self.table.upsert(changed.drop("charged", "previous"), batch_id)
 
     def read(self) -> DataFrame:
         """The asset-months of all charges merged so far."""
-        return asset_months.published(self.table.read())
+        return asset_months.published(self.table.read(), self.columns)
 
     def read_with_changes(self, batch_id: int | str) -> DataFrame:
         """The asset-months, each with the ``change_kind`` that the latest batch, ``batch_id``, gave it."""
-        return asset_months.published(self.table.read(), changed_by(batch_id))
+        return asset_months.published(self.table.read(), [*self.columns, changed_by(batch_id)])
 
     def movements(self, batch_id: int | str) -> DataFrame:
         """What a batch did to the totals: each row it wrote with ``sign`` 1, and the row it replaced with -1."""

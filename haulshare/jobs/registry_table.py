@@ -38,19 +38,20 @@ class RegistryTable:
         """Merge one row per plate, writing only the plates that change. A batch merged before changes nothing."""
         if self.table.has_batch(batch_id):
             return
-        arrivals, whole_row = checkpoint(arrivals), F.struct(*self.columns)
-        rows = arrivals.select(*self.columns, F.lit(None).alias("previous_row"))
-        if self.table.last_batch() is not None:
-            stored = self.table.read(matching=arrivals.select("license_plate"))
-            rows = stored.select(*self.columns, whole_row.alias("previous_row")).unionByName(rows)
+        if self.table.last_batch() is None:
+            rows = arrivals.withColumn("is_stored", F.lit(False))
+        else:
+            arrivals = checkpoint(arrivals)
+            rows = self.table.with_stored(arrivals, arrivals.select("license_plate"))
 
+        whole_row = F.struct(*self.columns)
         merged = rows.groupBy("license_plate").agg(
             *registry.best_figures(),
             *(F.sum(name).alias(name) for name in self.counters),
-            F.first("previous_row", ignorenulls=True).alias("previous_row"),
+            F.first(F.when(F.col("is_stored"), whole_row), ignorenulls=True).alias("previous"),
         )
-        marked = merged.withColumns(change_kind(F.col("previous_row"), whole_row, batch_id))
-        self.table.upsert(marked.where(F.col("change_kind") != UNCHANGED).drop("previous_row"), batch_id)
+        marked = merged.withColumns(change_kind(F.col("previous"), whole_row, batch_id))
+        self.table.upsert(marked.where(F.col("change_kind") != UNCHANGED).drop("previous"), batch_id)
 
     def read(self) -> DataFrame:
         """The master of everything merged so far."""

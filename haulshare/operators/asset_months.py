@@ -6,6 +6,7 @@ are filled afterwards, when even a plate with a third of the ledger is down to o
 summaries also let later charges be merged in without reading the earlier ones again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
@@ -17,9 +18,10 @@ from haulshare.functions.cells import MONEY_TOTAL
 from haulshare.operators.ledger import LABEL_COLUMNS, YEAR_COLUMNS, substitute_value, with_registry
 
 KEY = ("month_label", "license_plate")
+MONEY_COLUMNS = (*KEY, "current_payment", "equipment_value")
 COLUMNS = (
-    *KEY, "current_payment", "equipment_value", "equipment_type", "equipment_brand", "equipment_model",
-    "manufacture_year", "model_year", "entry_type", "fund", "fleet_year_base", "fleet_age", "age_bucket",
+    *MONEY_COLUMNS, "equipment_type", "equipment_brand", "equipment_model", "manufacture_year", "model_year",
+    "entry_type", "fund", "fleet_year_base", "fleet_age", "age_bucket",
 )
 
 # Summary columns that come from the earliest charge, null or not, each with the ledger column that it holds.
@@ -39,82 +41,108 @@ def build(
         as_of_year: the year at which ages are taken; this year by default.
         order: what makes one charge earlier than another; ``row_seq`` by default.
     """
-    return published(fill(combine(as_summaries(ledger, order)), registry, as_of_year))
+    return published(fill(summarise(ledger, order), registry, as_of_year))
 
 
-def as_summaries(ledger: DataFrame, order: Column | None = None) -> DataFrame:
-    """Each cleaned charge as a summary of itself alone."""
+def summarise(ledger: DataFrame, order: Column | None = None) -> DataFrame:
+    """One summary per month label and plate. Charges without a month form one too, because they lend their values."""
     order = F.col("row_seq") if order is None else order
-    return ledger.select(
-        *_summary_values(),
-        order.alias("first_seq"),
-        *(F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()),
-    )
+    places = [F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()]
+    return combine(ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places))
+
+
+def summarise_money(ledger: DataFrame) -> DataFrame:
+    """Summaries without the attributes, for ``fill_values``. They are a fraction of the size to store."""
+    return combine(ledger.select(*_money_values()))
 
 
 def combine(summaries: DataFrame, *extra_aggregates: Column) -> DataFrame:
-    """Merge summaries into one per month label and plate. Charges without a month form one too, as they lend values."""
-    # With the plate first, the sort behind this aggregation decides nearly every comparison by its key prefix.
-    return summaries.groupBy("license_plate", "month_label").agg(*_summary_aggregates(), *extra_aggregates)
+    """Merge summaries of the same month label and plate. Columns that are no part of a summary are dropped."""
+    aggregates = [aggregate for name, aggregate in _summary_aggregates().items() if name in summaries.columns]
+    # With the plate first, the sort behind this aggregation decides most comparisons by its key prefix.
+    return summaries.groupBy("license_plate", "month_label").agg(*aggregates, *extra_aggregates)
 
 
 def fill(summaries: DataFrame, registry: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    """Add the filled value, years and age to combined summaries. All summaries of a plate must be present.
+    """Add the filled value, years and age to summaries. All summaries of a plate must be present.
 
     The result is partitioned by plate, so later steps that group by plate need no further shuffle.
     """
     as_of_year = date.today().year if as_of_year is None else as_of_year
-    plate_value = F.max("stated_value").over(Window.partitionBy("license_plate"))
-    filled, year_base, bucket = _filled_columns()
+    year_base, age, bucket = _age_columns(as_of_year)
     return (
-        with_registry(summaries.withColumn("plate_value", plate_value), registry)
-        .select(*summaries.columns, *filled)
-        .withColumn("fleet_year_base", year_base)
-        .withColumn("fleet_age", vehicles.age(F.col("fleet_year_base"), as_of_year))
+        _with_plate_figures(summaries, registry)
+        .select(*summaries.columns, _filled_value(), *_filled_years())
+        .withColumns({"fleet_year_base": year_base, "fleet_age": age})
         .withColumn("age_bucket", bucket)
     )
 
 
-def published(filled: DataFrame, *extra_columns: Column | str) -> DataFrame:
+def fill_values(summaries: DataFrame, registry: DataFrame) -> DataFrame:
+    """Like ``fill``, but add only the ``equipment_value``."""
+    return _with_plate_figures(summaries, registry).select(*summaries.columns, _filled_value())
+
+
+def published(filled: DataFrame, columns: Sequence[Column | str] = COLUMNS) -> DataFrame:
     """The asset-months among filled summaries, without the columns that only serve merging."""
-    return filled.where("month_label IS NOT NULL").select(*COLUMNS, *extra_columns)
+    return filled.where("month_label IS NOT NULL").select(*columns)
+
+
+def _with_plate_figures(summaries: DataFrame, registry: DataFrame) -> DataFrame:
+    plate_value = F.max("stated_value").over(Window.partitionBy("license_plate"))
+    return with_registry(summaries.withColumn("plate_value", plate_value), registry)
+
+
+# The expressions below are cached because building one takes hundreds of calls into the JVM.
 
 
 @cache
-def _summary_values() -> list[Column]:
+def _money_values() -> list[Column]:
     return [
         *map(F.col, KEY),
         F.col("transaction_amount").alias("current_payment"),
         F.col("equipment_value").alias("stated_value"),
         (F.col("equipment_value") <= 0).alias("has_blank_value"),
-        *(F.col(source).alias(name) for name, source in (_FROM_FIRST_CHARGE | _FIRST_KNOWN).items()),
     ]
 
 
 @cache
-def _summary_aggregates() -> list[Column]:
-    return [
-        F.sum("current_payment").cast(MONEY_TOTAL).alias("current_payment"),
-        F.max("stated_value").alias("stated_value"),
-        F.bool_or("has_blank_value").alias("has_blank_value"),
-        F.min("first_seq").alias("first_seq"),
-        *(F.min_by(name, "first_seq").alias(name) for name in _FROM_FIRST_CHARGE),
-        *(F.min(f"{name}_seq").alias(f"{name}_seq") for name in _FIRST_KNOWN),
-        *(F.min_by(name, f"{name}_seq").alias(name) for name in _FIRST_KNOWN),
-    ]
+def _attribute_values() -> list[Column]:
+    return [F.col(source).alias(name) for name, source in (_FROM_FIRST_CHARGE | _FIRST_KNOWN).items()]
 
 
 @cache
-def _filled_columns() -> tuple[list[Column], Column, Column]:
+def _summary_aggregates() -> dict[str, Column]:
+    aggregates = {
+        "current_payment": F.sum("current_payment").cast(MONEY_TOTAL),
+        "stated_value": F.max("stated_value"),
+        "has_blank_value": F.bool_or("has_blank_value"),
+        "first_seq": F.min("first_seq"),
+        **{name: F.min_by(name, "first_seq") for name in _FROM_FIRST_CHARGE},
+        **{f"{name}_seq": F.min(f"{name}_seq") for name in _FIRST_KNOWN},
+        **{name: F.min_by(name, f"{name}_seq") for name in _FIRST_KNOWN},
+    }
+    return {name: aggregate.alias(name) for name, aggregate in aggregates.items()}
+
+
+@cache
+def _filled_value() -> Column:
+    # A substitute is never below the month's stated values, so one blank charge makes it the month's highest.
+    substitute = F.when(F.col("has_blank_value"), substitute_value(F.col("plate_value")))
+    return F.coalesce(substitute, "stated_value").alias("equipment_value")
+
+
+@cache
+def _filled_years() -> list[Column]:
     def year(name: str) -> Column:
         # A registry year fills the very first charge, so a later charge's year counts only where there is none.
         first = F.col(f"first_{name}")
         return F.coalesce(F.when(first > 0, first), f"registry_{name}", f"known_{name}").alias(name)
 
-    # A substitute is never below the month's stated values, so one blank charge makes it the month's highest.
-    value = F.coalesce(F.when(F.col("has_blank_value"), substitute_value(F.col("plate_value"))), "stated_value")
-    return (
-        [value.alias("equipment_value"), *map(year, YEAR_COLUMNS)],
-        vehicles.base_year(F.col("model_year"), F.col("manufacture_year")),
-        vehicles.age_bucket(F.col("fleet_age")),
-    )
+    return [year(name) for name in YEAR_COLUMNS]
+
+
+@cache
+def _age_columns(as_of_year: int) -> tuple[Column, Column, Column]:
+    year_base = vehicles.base_year(F.col("model_year"), F.col("manufacture_year"))
+    return year_base, vehicles.age(year_base, as_of_year), vehicles.age_bucket(F.col("fleet_age"))

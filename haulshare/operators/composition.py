@@ -55,16 +55,26 @@ def top_models(priced: DataFrame, top: int = 10, by_month: bool = True) -> DataF
     The periods are all months together and, with ``by_month``, each month alone.
     """
     slice_key = ["fund", "tier", "period"]
-    periods = F.array(F.lit(ALL_MONTHS), "month_label") if by_month else F.array(F.lit(ALL_MONTHS))
-    # Each plate also counts once under the null model. That row holds the slice's total, and always ranks first.
-    models_and_total = F.array_append(F.collect_set("brand_model"), F.lit(None).cast("string"))
+    model, earlier_model = F.col("brand_model"), F.col("earlier_model")
+    by_model = Window.partitionBy("license_plate", "fund", "tier").orderBy(model)
+
+    def tally(period: Column, name: Column, counts: Column) -> Column:
+        return F.when(counts, F.struct(period.alias("period"), name.alias("brand_model")))
+
+    # A plate has one row per month; over all months only its first row with a model counts. It also counts once under
+    # the null model, whose row so holds the slice's total and always ranks first.
+    tallies = F.array(
+        tally(F.col("month_label"), model, F.lit(by_month)),
+        tally(F.col("month_label"), F.lit(None), F.lit(by_month)),
+        tally(F.lit(ALL_MONTHS), model, ~earlier_model.eqNullSafe(model)),
+        tally(F.lit(ALL_MONTHS), F.lit(None), earlier_model.isNull()),
+    )
     plates, in_slice = F.col("plates"), Window.partitionBy(*slice_key)
     return (
         filters.in_reported_funds(priced)
-        .withColumn("period", F.explode(periods))
-        .groupBy("license_plate", *slice_key)
-        .agg(models_and_total.alias("models"))
-        .select(*slice_key, F.explode("models").alias("brand_model"))
+        .withColumn("earlier_model", F.lag(model).over(by_model))
+        .select("fund", "tier", F.inline(tallies))
+        .dropna(subset="period")
         .groupBy(*slice_key, "brand_model")
         .agg(F.count("*").alias("plates"))
         .withColumn("place", F.row_number().over(in_slice.orderBy(plates.desc(), F.asc_nulls_first("brand_model"))))

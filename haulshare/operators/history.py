@@ -39,16 +39,16 @@ def tier_spells(priced: DataFrame) -> DataFrame:
     )
 
 
-def latest_value_fees(asset_months: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+def latest_value_fees(filled: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Price each calendar month by the plate's latest stated value at that time, instead of the filled one.
 
-    ``asset_months`` must carry ``stated_value``, the month's highest value before any filling.
+    ``filled`` holds filled asset-month summaries, whose ``stated_value`` is the month's highest before any filling.
     """
     stated = F.when(F.col("stated_value") > 0, F.struct("stated_value", "month_start"))
     so_far = Window.partitionBy("license_plate").orderBy("month_start")
     latest_fee = tariff.fee_of(F.col("latest.stated_value"))
     return (
-        in_calendar_months(asset_months)
+        in_calendar_months(filled)
         .withColumn("latest", F.last(stated, ignorenulls=True).over(so_far))
         .select(
             "license_plate",

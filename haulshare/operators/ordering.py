@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulshare.operators.joins import null_safe_join
+from haulshare.operators.joins import null_safe_join, sized_for_join
 from haulshare.session import checkpoint, rows_per_task, shuffle_partitions
 
 
@@ -21,14 +21,11 @@ def with_running_totals(
 
     ``order`` must leave no ties within a group, and measures must not be null.
     """
-    spark = df.sparkSession
     df = checkpoint(df)
-    if df.count() <= rows_per_task(spark):
+    if _fits_one_task(df):
         return df.withColumns(_sums_before(measures, order, group) | _totals(measures, group))
 
-    # Range bounds come from a random sample, so the slices are stored before they are read twice.
-    ranged = df.repartitionByRange(shuffle_partitions(spark), *group, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(_in_slices(df, [*group, *order]))
     part = ["_slice", *group]
     offsets = (
         sliced.groupBy(*part)
@@ -36,20 +33,44 @@ def with_running_totals(
         .withColumns(_sums_before(measures, ["_slice"], group) | _totals(measures, group))
         .drop(*measures)
     )
-    within_slice = _sums_before(measures, order, part)
-    return (
-        null_safe_join(sliced, offsets, part)
-        .withColumns({name: F.col(name) + before for name, before in within_slice.items()})
-        .drop("_slice")
-    )
+    overall = {name: F.col(name) + in_slice for name, in_slice in _sums_before(measures, order, part).items()}
+    return _with_offsets(sliced, offsets, part).withColumns(overall).drop("_slice")
 
 
 def with_position(
     df: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = (), data_type: str = "bigint"
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which must leave no ties."""
-    counted = with_running_totals(df.withColumn("_one", F.lit(1)), ["_one"], order, group)
-    return counted.select(*df.columns, (F.col("_one_before") + 1).cast(data_type).alias(name))
+    df = checkpoint(df)
+    if _fits_one_task(df):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast(data_type))
+
+    # Ids are consecutive within a sorted slice, so no second shuffle is needed to count along it.
+    in_order = _in_slices(df, [*group, *order]).sortWithinPartitions(*group, *order)
+    sliced = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    part = ["_slice", *group]
+    offsets = (
+        sliced.groupBy(*part)
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+        .withColumns(_sums_before(["_rows"], ["_slice"], group))
+    )
+    position = F.col("_rows_before") + F.col("_id") - F.col("_first_id") + 1
+    return _with_offsets(sliced, offsets, part).select(*df.columns, position.cast(data_type).alias(name))
+
+
+def _fits_one_task(df: DataFrame) -> bool:
+    return df.count() <= rows_per_task(df.sparkSession)
+
+
+def _in_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range bounds come from a random sample, so the result must be checkpointed before it is read twice."""
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return ranged.withColumn("_slice", F.spark_partition_id())
+
+
+def _with_offsets(sliced: DataFrame, offsets: DataFrame, part: Sequence[str]) -> DataFrame:
+    offsets, _ = sized_for_join(offsets)
+    return null_safe_join(sliced, offsets, part)
 
 
 def _sums_before(measures: Sequence[str], order: Sequence[Column | str], group: Sequence[str]) -> dict[str, Column]:

@@ -56,8 +56,8 @@ def tier_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_value_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month priced by the vehicle's latest stated value, to see what filling with the highest does to fees."""
     fleet = Fleet(spark, data_dir)
-    filled = asset_months.fill(asset_months.combine(asset_months.as_summaries(fleet.ledger())), fleet.registry())
-    return as_doubles(history.latest_value_fees(asset_months.published(filled, "stated_value")))
+    filled = asset_months.fill_values(asset_months.summarise_money(fleet.ledger()), fleet.registry())
+    return as_doubles(history.latest_value_fees(filled))
 
 
 def value_based_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ RECORD_SCHEMA = pa.schema(
 )
 
 _BATCH_ROWS = 5_000
-_LONGEST_FIELD = 2**31 - 1
+_INT_MAX = 2**31 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, csv.Error,
@@ -90,7 +90,7 @@ def _csv_rows(content: bytes) -> Iterator[Cells]:
         with text:
             yield from text
 
-    csv.field_size_limit(_LONGEST_FIELD)
+    csv.field_size_limit(_INT_MAX)
     for cells in csv.reader(lines()):
         # The reader looks past the last line for a record only if that line left a quote open.
         if text.closed:
@@ -142,6 +142,8 @@ def _sheet_rows(archive: zipfile.ZipFile, member: str | None, strings: list[str]
     rows, row_no = {}, 0
     for row in _elements(archive, member, "row"):
         row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no <= _INT_MAX:
+            raise ValueError(f"{row_no} is no row number")
         texts, column = {}, 0
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1

@@ -38,13 +38,14 @@ DEFAULT_PATTERNS: Patterns = {
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``, with its relative ``file_path``, ``modified_at`` and ``file_bytes``.
+    """One row per file below ``folder``, with its relative ``file_path``, its time, its bytes and their number.
 
     A folder that holds a ``source_files`` table stands for the files packed in it, which is the cheaper way to keep
     millions of small ones. Among loose files, Spark passes over empty ones and names that begin with ``_`` or ``.``.
     """
     if filesystem.exists(spark, f"{folder}/source_files.parquet"):
-        return read_input(spark, folder, "source_files")
+        packed = read_input(spark, folder, "source_files")
+        return packed.withColumn("size_bytes", F.octet_length("file_bytes").cast("long"))
     if not filesystem.exists(spark, folder):
         raise InputError(f"The drop folder is absent: nothing lies at {folder}.")
     files = spark.read.load(filesystem.literal(folder), "binaryFile", recursiveFileLookup=True)
@@ -53,6 +54,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("size_bytes"),
     )
 
 
@@ -68,7 +70,7 @@ def file_role(path: Column, patterns: Patterns = DEFAULT_PATTERNS) -> Column:
 
 def discover(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
     """One row per distinct file, with its ``role`` and ``size_bytes``."""
-    sizes = files.groupBy("file_path").agg(F.max(F.octet_length("file_bytes")).cast("long").alias("size_bytes"))
+    sizes = files.select("file_path", "size_bytes").distinct()
     return sizes.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "size_bytes")
 
 

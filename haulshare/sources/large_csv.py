@@ -24,20 +24,18 @@ def read_records(spark: SparkSession, path: str, layout: Column) -> DataFrame:
     Returns ``record_no``, from 1 without gaps over all files, the array ``cells``, and ``layout``. That is the given
     expression on the array ``headers``, which is evaluated per split and not per record.
     """
-    lines = _read_lines(spark, path)
-    splits = checkpoint(_describe_splits(lines))
+    # Spark sizes splits by the cores that it has at the time, so a second scan might cut the files elsewhere.
+    lines = checkpoint(_count_within_splits(_read_lines(spark, path)))
+    splits = checkpoint(_place_splits(lines))
     width, fault = splits.agg(F.max(F.regexp_count("header", F.lit(",")) + 1), F.min("fault")).first()
     if fault is not None:
         raise InputError(f"The ledger is unreadable: {fault}.")
     if width is None:
         raise InputError(f"The ledger is absent: there is no CSV text at {path}.")
 
-    offsets, _ = sized_for_join(
-        _with_fields(splits, "header", "headers", width).select(
-            *_SPLIT, "starts_in_quotes", "file_records_before", "earlier_data", layout.alias("layout")
-        )
-    )
-    return _with_fields(_assemble(_with_parity(lines).join(offsets, _SPLIT)), "text", "cells", width)
+    laid_out = _with_fields(splits, "header", "headers", width).withColumn("layout", layout)
+    offsets, _ = sized_for_join(laid_out.drop("headers", "fault"))
+    return _with_fields(_assemble(lines.join(offsets, _SPLIT)), "text", "cells", width)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,61 +57,72 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _with_parity(lines: DataFrame) -> DataFrame:
-    """Add ``odd_before``: whether the split has an odd number of quotes before the line."""
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    return lines.withColumn("odd_before", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Count the records begun up to each line twice: as if the split started outside quotes, and as if inside."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    odd, filled = F.col("odd_before"), ~F.col("blank")
+    return lines.withColumn("odd_before", _is_odd(F.sum("quotes").over(so_far) - F.col("quotes"))).withColumns(
+        {"if_outside": F.count_if(filled & ~odd).over(so_far), "if_inside": F.count_if(filled & odd).over(so_far)}
+    )
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
+def _place_splits(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, the records before it, and its file's header."""
-    odd, filled = F.col("odd_before"), ~F.col("blank")
-    by_split = _with_parity(lines).groupBy(*_SPLIT)
-    counts = by_split.agg(
-        F.sum("quotes").alias("quotes"),
-        F.count_if(filled & ~odd).alias("records_if_outside"),
-        F.count_if(filled & odd).alias("records_if_inside"),
+    is_header = (F.col("split_start") == 0) & (F.col("if_outside") == 1) & ~F.col("blank")
+    headers = lines.where(is_header).groupBy("file").agg(_joined_text().alias("header"))
+    counts = lines.groupBy(*_SPLIT).agg(
+        F.sum("quotes").alias("quotes"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside")
     )
-    first_splits = lines.where(filled & (F.col("split_start") == 0))
-    headers = first_splits.groupBy("file").agg(F.min_by("text", "line_id").alias("header"))
 
-    # These windows hold one row per split, which is no more than the scan has tasks.
+    # These windows hold one row per split, which is about as many as the scan has tasks.
     file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     whole_file = Window.partitionBy("file")
     file_so_far, all_so_far = whole_file.orderBy("split_start"), Window.orderBy(file_name, "split_start")
-    records = F.col("records")
-    data_records = records - ((records > 0) & (F.col("file_records_before") == 0)).cast("int")
-    fault = F.when(F.sum("quotes").over(whole_file) % 2 == 1, " ends inside quotes or has a stray quote").when(
-        F.isnull("header") & (records > 0), " does not begin with a header"
-    )
+    records = _records_begun()
+    data_records = records - ((F.col("split_start") == 0) & (records > 0)).cast("int")
+    unclosed = F.when(_is_odd(F.sum("quotes").over(whole_file)), " ends inside quotes or has a stray quote")
+    fault = unclosed.when(F.isnull("header") & (records > 0), " does not begin with a header")
     return (
-        counts.withColumn("starts_in_quotes", (F.sum("quotes").over(file_so_far) - F.col("quotes")) % 2 == 1)
-        .withColumn("records", F.expr("IF(starts_in_quotes, records_if_inside, records_if_outside)"))
-        .withColumn("file_records_before", F.sum(records).over(file_so_far) - records)
-        .join(headers, "file", "left")
-        .withColumn("fault", F.concat(file_name, fault))
-        .withColumn("earlier_data", F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far))
+        counts.join(headers, "file", "left")
+        .withColumn("starts_inside", _is_odd(F.sum("quotes").over(file_so_far) - F.col("quotes")))
+        .select(
+            *_SPLIT,
+            "header",
+            "starts_inside",
+            F.concat(file_name, fault).alias("fault"),
+            (F.sum(records).over(file_so_far) - records).alias("earlier_in_file"),
+            (F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far)).alias("in_earlier_files"),
+        )
     )
 
 
 def _assemble(lines: DataFrame) -> DataFrame:
     """One row per data record. Only the records that span several lines are shuffled again."""
-    outside = F.col("odd_before") == F.col("starts_in_quotes")
-    starts = F.sum(outside.cast("int")).over(Window.partitionBy(*_SPLIT).orderBy("line_id"))
-    placed = (
-        lines.where(~(outside & F.col("blank")))
-        .withColumn("in_file", F.col("file_records_before") + starts - 1)
-        .where("in_file > 0")
-        .withColumn("record_no", F.col("earlier_data") + F.col("in_file"))
-    )
-    whole = outside & (F.col("quotes") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))
-    joined = placed.where(~whole).groupBy("record_no", "layout").agg(F.array_join(pieces["text"], "\n").alias("text"))
-    return placed.where(whole).select("record_no", "layout", "text").unionByName(joined)
+    outside = F.col("odd_before") == F.col("starts_inside")
+    after_header = F.col("earlier_in_file") + _records_begun() - 1
+    data = lines.where((after_header > 0) & ~(outside & F.col("blank")))
+    placed = data.withColumn("record_no", F.col("in_earlier_files") + after_header)
+    whole = outside & ~_is_odd(F.col("quotes"))
+    joined = placed.where(~whole).groupBy("record_no", "layout").agg(_joined_text().alias("text"))
+    return placed.where(whole).select(*joined.columns).unionByName(joined)
 
 
 def _with_fields(df: DataFrame, text: str, fields: str, width: int) -> DataFrame:
     """Replace the column ``text``, one CSV record, by the array of its first ``width`` fields."""
     schema = ", ".join(f"field_{position} string" for position in range(width))
-    parsed = F.from_csv(F.rtrim(text, F.lit("\r")), schema, {"escape": '"'})
-    return df.withColumn(text, parsed).withColumn(fields, F.array(f"{text}.*")).drop(text)
+    record = F.col(text)
+    unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    parsed = df.withColumn(text, F.from_csv(unended, schema, {"escape": '"'}))
+    return parsed.withColumn(fields, F.array(f"{text}.*")).drop(text)
+
+
+def _is_odd(count: Column) -> Column:
+    return count % 2 == 1
+
+
+def _records_begun() -> Column:
+    return F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+
+
+def _joined_text() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))["text"], "\n")

@@ -148,22 +148,26 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_deltas = max_deltas
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on its key columns."""
+    def read(self) -> DataFrame:
+        """Each key's newest row."""
         commits = self._current_commits()
-        if matching is not None:
-            matching, _ = sized_for_join(matching)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        base = wanted(self._load(commits[:1]))
+        base = self._load(commits[:1])
         if len(commits) <= 1:
             return base
-        changes = wanted(self._load(commits[1:]).withColumn("_file", F.col("_metadata.file_path")))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", "_file")
-        return null_safe_join(base, changes.select(*self.key), self.key, "left_anti").unionByName(newest)
+        changes = self._versions(commits[1:])
+        unchanged = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(self._without_superseded(changes).drop("_version"))
+
+    def with_stored(self, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
+        """``arrivals`` together with the current rows that match ``touched``; these are marked ``is_stored``.
+
+        ``touched`` holds values of the leading key columns. The one shuffle, on those columns, both weeds out old
+        versions and brings each stored row to its arrivals, so merging them by key needs no other.
+        """
+        wanted, _ = sized_for_join(touched)
+        stored = self._versions(self._current_commits()).join(wanted, touched.columns, "left_semi")
+        together = stored.unionByName(arrivals, allowMissingColumns=True).repartition(*touched.columns)
+        return self._without_superseded(together).withColumn("is_stored", F.isnotnull("_version")).drop("_version")
 
     def upsert(self, rows: DataFrame, batch_id: int | str) -> None:
         """Insert or overwrite the given rows by key, unless a batch of this id was stored before."""
@@ -171,6 +175,13 @@ class KeyedTable(Table):
         if len(self._current_commits()) > self.max_deltas:
             self.replace(self.read(), f"folded.{batch_id}")
 
+    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._load(commits).withColumn("_version", F.col("_metadata.file_path"))
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_newest", newest).where("_version IS NULL OR _version = _newest").drop("_newest")
+
 
 def change_kind(previous: Column, merged: Column, batch_id: int | str) -> dict[str, Column]:
     """The columns by which a stored row records which batch wrote it last, and to what effect."""

@@ -56,22 +56,24 @@ class AssetMonths(StreamJob):
         return self.asset_months.read()
 
 
-class TierRevenue(AssetMonths):
-    """Also keeps ``tier_revenue``, the current and repriced revenue per month and tier.
+class TierRevenue(StreamJob):
+    """Keeps ``tier_revenue``, the current and repriced revenue per month and tier.
 
     Totals move by what each batch changed: an asset-month is taken out as it was and put back as it now is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, tariff: Tariff = DEFAULT_TARIFF):
-        super().__init__(spark, folder, registry)
+        super().__init__(spark, folder)
+        self.registry = registry
         self.tariff = tariff
+        self.payments = AssetMonthTable(spark, f"{folder}/payments", money_only=True)
         self.totals = Table(spark, f"{folder}/tier_revenue")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
+        self.payments.merge(ledger.clean(batch), self.registry, batch_id)
         sign, payment, value = F.col("sign"), F.col("current_payment"), F.col("equipment_value")
         fee = self.tariff.fee_of(value)
-        movements = self.asset_months.movements(batch_id).where(label_year(F.col("month_label")).isNotNull())
+        movements = self.payments.movements(batch_id).where(label_year(F.col("month_label")).isNotNull())
         increments = movements.select(
             "month_label",
             self.tariff.label_of(value).alias("tier"),

@@ -61,7 +61,8 @@ def numbered(charges: Iterable[Mapping]) -> list[dict]:
 
 def source_files(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
     """A drop folder's listing from paths and contents."""
-    return local_table(spark, [(path, SOME_DAY, content) for path, content in files.items()], SCHEMAS["source_files"])
+    rows = [(path, SOME_DAY, content, len(content)) for path, content in files.items()]
+    return local_table(spark, rows, SCHEMAS["source_files"] + ", size_bytes bigint")
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared_strings: str = "") -> bytes:

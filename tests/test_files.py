@@ -4,6 +4,7 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from haulshare.jobs.resumable_load import ResumableLoad
 from haulshare.operators.frames import as_doubles
 from haulshare.operators.ledger import CHARGE_COLUMNS, HEADERS
 from haulshare.plans import files as plans
-from haulshare.sources import drop_folder, large_csv
+from haulshare.sources import decoding, drop_folder, large_csv
 from haulshare.sources.tables import Table
 from tests.support import assert_same_rows, read_rows, session_settings, source_files, stated, workbook
 
@@ -198,3 +199,19 @@ def test_an_unusable_consolidated_ledger_is_explained(spark, tmp_path, content,
         (tmp_path / "ledger.csv").write_bytes(content)
     with pytest.raises(InputError, match=message):
         file_load.load_consolidated_csv(spark, str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
+
+
+def test_no_damage_to_a_workbook_stops_the_task(sample_dir):
+    chance, damaged = random.Random(4), []
+    contents = [file["file_bytes"] for file in read_rows(sample_dir, "source_files")]
+    workbooks = [content for content in contents if content.startswith(b"PK")]
+    for number in range(3000):
+        content = bytearray(chance.choice(workbooks))
+        for _ in range(chance.randint(1, 4)):
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        damaged.append({"file_path": str(number), "file_bytes": bytes(content)})
+    files = pa.RecordBatch.from_pylist([file | {"role": "", "is_csv": False, "only_sheet": None} for file in damaged])
+
+    records = pa.Table.from_batches(decoding.decode_files([files]))
+
+    assert len(records["file_path"].unique()) == len(damaged)

@@ -14,6 +14,14 @@ from haulshare.streaming.registry_files import RegistryFiles
 from tests.support import SOME_DAY, arrow_table, assert_same_rows, numbered, workbook, write_tables
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
+OUT_OF_ORDER = numbered(
+    [
+        {"transaction_amount": "70", "equipment_value": "1000", "entry_type": "first by sequence"},
+        {"transaction_amount": "20", "entry_type": "first to arrive"},
+        {"transaction_amount": "5", "month_label": "Dezembro/2024"},
+        {"transaction_amount": "1", "month_label": "sem data"},
+    ]
+)
 
 
 @pytest.fixture
@@ -53,22 +61,26 @@ def test_every_charge_lands_once_in_one_of_two_tables(run):
     assert_same_rows(targets, [(1, "main"), (2, "no_month"), (3, "main"), (4, "no_month")])
 
 
-def test_a_late_lower_value_moves_past_months_to_another_tier(run, registry):
-    late, *early = numbered(
+def test_first_attributes_go_by_sequence_and_a_late_value_replaces_the_registry(run, registry):
+    job = run(charges.AssetMonths, [registry], OUT_OF_ORDER[1:], OUT_OF_ORDER[:1])
+
+    assert_same_rows(
+        job.read().select("month_label", "current_payment", "equipment_value", "entry_type"),
         [
-            {"transaction_amount": "70", "equipment_value": "1000", "entry_type": "first by sequence"},
-            {"transaction_amount": "20", "entry_type": "first to arrive"},
-            {"transaction_amount": "5", "month_label": "Dezembro/2024"},
-            {"transaction_amount": "1", "month_label": "sem data"},
-        ]
+            ("Janeiro/2025", 90, 1000, "first by sequence"),
+            ("Dezembro/2024", 5, 1000, "Desconhecido"),
+            ("sem data", 1, 1000, "Desconhecido"),
+        ],
     )
-    job = run(charges.TierRevenue, [registry], early, [late])
+
+
+def test_a_late_lower_value_moves_past_months_to_another_tier(run, registry):
+    job = run(charges.TierRevenue, [registry], OUT_OF_ORDER[1:], OUT_OF_ORDER[:1])
 
     assert_same_rows(
         as_doubles(job.read()),
         [("Janeiro/2025", "Até R$ 300k", 1, 90.0, 80.0, 1, 0), ("Dezembro/2024", "Até R$ 300k", 1, 5.0, 80.0, 0, 1)],
     )
-    assert job.asset_months.read().where("month_label = 'Janeiro/2025'").first().entry_type == "first by sequence"
 
 
 def test_a_pasted_copy_counts_once_across_batches(run):
