@@ -1,5 +1,21 @@
 """Errors that tell the user what to fix."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class InputError(ValueError):
     """An input is absent, unreadable or not usable as given."""
+
+
+@contextmanager
+def explaining_absence(what: str, path: str) -> Iterator[None]:
+    """Turn Spark's complaint about a missing path into an ``InputError`` that says what should have been there."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputError(f"{what} is absent: nothing lies at {path}.") from error

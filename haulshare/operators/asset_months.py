@@ -33,22 +33,29 @@ _FIRST_KNOWN = {"fund": "fund"} | {f"known_{year}": year for year in YEAR_COLUMN
 
 
 def build(
-    ledger: DataFrame, registry: DataFrame, as_of_year: int | None = None, order: Column | None = None
+    ledger: DataFrame,
+    registry: DataFrame,
+    as_of_year: int | None = None,
+    order: Column | None = None,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """The asset-months of a cleaned ledger.
 
     Args:
         as_of_year: the year at which ages are taken; this year by default.
         order: what makes one charge earlier than another; ``row_seq`` by default.
+        split_by: ``fund``, ``entry_type`` or both, to give each its own row instead of crediting a month's whole
+            payment to the first.
     """
-    return published(fill(summarise(ledger, order), registry, as_of_year))
+    return published(fill(summarise(ledger, order, split_by), registry, as_of_year))
 
 
-def summarise(ledger: DataFrame, order: Column | None = None) -> DataFrame:
+def summarise(ledger: DataFrame, order: Column | None = None, split_by: Sequence[str] = ()) -> DataFrame:
     """One summary per month label and plate. Charges without a month form one too, because they lend their values."""
     order = F.col("row_seq") if order is None else order
     places = [F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()]
-    return combine(ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places))
+    single_charges = ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places)
+    return combine(single_charges, split_by=split_by)
 
 
 def summarise_money(ledger: DataFrame) -> DataFrame:
@@ -56,11 +63,12 @@ def summarise_money(ledger: DataFrame) -> DataFrame:
     return combine(ledger.select(*_money_values()))
 
 
-def combine(summaries: DataFrame, *extra_aggregates: Column) -> DataFrame:
+def combine(summaries: DataFrame, *extra_aggregates: Column, split_by: Sequence[str] = ()) -> DataFrame:
     """Merge summaries of the same month label and plate. Columns that are no part of a summary are dropped."""
-    aggregates = [aggregate for name, aggregate in _summary_aggregates().items() if name in summaries.columns]
+    present = set(summaries.columns) - set(split_by)
+    aggregates = [aggregate for name, aggregate in _summary_aggregates().items() if name in present]
     # With the plate first, the sort behind this aggregation decides most comparisons by its key prefix.
-    return summaries.groupBy("license_plate", "month_label").agg(*aggregates, *extra_aggregates)
+    return summaries.groupBy("license_plate", "month_label", *split_by).agg(*aggregates, *extra_aggregates)
 
 
 def fill(summaries: DataFrame, registry: DataFrame, as_of_year: int | None = None) -> DataFrame:

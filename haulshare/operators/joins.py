@@ -28,7 +28,7 @@ def sized_for_join(side: DataFrame) -> tuple[DataFrame, bool]:
     if _planner_bytes(side) <= limit:
         return side, True
     side = checkpoint(side)
-    fits = _measured_bytes(side) <= limit
+    fits = limit >= 0 and _measured_bytes(side) <= limit
     return F.broadcast(side) if fits else side, fits
 
 
@@ -43,17 +43,30 @@ def join_lookup(
 ) -> DataFrame:
     """Attach ``lookup``, which has one row per key, to ``rows``; null keys match each other.
 
-    A lookup that is small enough is broadcast, so ``rows`` is not shuffled at all. Otherwise the join is a shuffle in
-    which every hot key is salted over several tasks.
-
-    Args:
-        spread_by: columns of ``rows`` that tell the rows of one key apart; the salt is their hash.
-        row_count: a column of ``lookup`` with each key's number of ``rows``. It saves counting them again.
+    A lookup that is small enough is broadcast, so ``rows`` is not shuffled at all. A larger one takes ``salted_join``.
     """
     lookup, fits = sized_for_join(lookup)
     if fits:
         return null_safe_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, row_count=row_count)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    row_count: str | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key over several tasks, and copies only those keys' ``lookup`` rows.
 
+    Args:
+        spread_by: columns of ``rows`` that tell the rows of one key apart. The salt is their hash, so a retried task
+            sends each row to the same place.
+        row_count: a column of ``lookup`` with each key's number of ``rows``. It saves counting them again.
+    """
     if row_count is None:
         counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulshare.functions import cells
 from haulshare.operators.frames import where_computed
-from haulshare.operators.joins import join_lookup
+from haulshare.operators.joins import salted_join, sized_for_join
 
 # The lower-cased headers under which registry sheets carry each field, the preferred one first.
 ALIASES = {
@@ -49,9 +49,12 @@ def skipped_sheets(sheets: DataFrame) -> DataFrame:
 
 
 def attach_layout(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Give each row of a known sheet that sheet's field positions and ``modified_at``."""
-    layouts = resolve_columns(sheets).select("sheet_id", "modified_at", *ALIASES)
-    return join_lookup(rows, layouts, ["sheet_id"], spread_by=["row_no"])
+    """Give each row of a known sheet that sheet's field positions and ``modified_at``. Copies of a row may merge."""
+    layouts, fits = sized_for_join(resolve_columns(sheets).select("sheet_id", "modified_at", *ALIASES))
+    if fits:
+        return rows.join(layouts, "sheet_id")
+    # No salt can tell copies of one row apart, so they are merged first.
+    return salted_join(rows.distinct(), layouts, ["sheet_id"], spread_by=["row_no"])
 
 
 def read_fields(laid_out: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from haulshare.errors import InputError
+from haulshare.errors import explaining_absence
 from haulshare.operators import asset_months, ledger, registry
 from haulshare.session import stage
 from haulshare.sources import decoding, filesystem
@@ -46,9 +46,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     if filesystem.exists(spark, f"{folder}/source_files.parquet"):
         packed = read_input(spark, folder, "source_files")
         return packed.withColumn("size_bytes", F.octet_length("file_bytes").cast("long"))
-    if not filesystem.exists(spark, folder):
-        raise InputError(f"The drop folder is absent: nothing lies at {folder}.")
-    files = spark.read.load(filesystem.literal(folder), "binaryFile", recursiveFileLookup=True)
+    with explaining_absence("The drop folder", folder):
+        files = spark.read.load(filesystem.literal(folder), "binaryFile", recursiveFileLookup=True)
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),

@@ -1,10 +1,10 @@
 """The input tables and their declared schemas. A data folder holds each of them as ``NAME.parquet``."""
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from haulshare.errors import InputError
+from haulshare.errors import InputError, explaining_absence
 from haulshare.operators.frames import local_table
 from haulshare.sources import filesystem
 
@@ -36,12 +36,8 @@ def _table_path(folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    try:
+    with explaining_absence(f"The table {name}", f"{folder}/{name}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(_table_path(folder, name))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise InputError(f"The table {name} is absent: nothing lies at {folder}/{name}.parquet.") from error
 
 
 def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

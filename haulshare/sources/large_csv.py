@@ -6,11 +6,10 @@ quotes comes before it, so a count of quotes and records per split is enough to
 standard quoting: a field with a quote is itself quoted, and its quotes are doubled.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulshare.errors import InputError
+from haulshare.errors import InputError, explaining_absence
 from haulshare.operators.joins import sized_for_join
 from haulshare.session import checkpoint
 from haulshare.sources import filesystem
@@ -39,12 +38,8 @@ def read_records(spark: SparkSession, path: str, layout: Column) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    with explaining_absence("The ledger", path):
         text = spark.read.text(filesystem.literal(path), lineSep="\n")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise InputError(f"The ledger is absent: nothing lies at {path}.") from error
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file"),

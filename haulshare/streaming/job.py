@@ -1,13 +1,14 @@
 """What all streaming jobs share: a file source with a declared schema, saved progress, and exactly-once tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulshare.errors import explaining_absence
+from haulshare.session import default_settings
 from haulshare.sources.inputs import SCHEMAS
 from haulshare.sources.tables import Table
 
@@ -23,7 +24,8 @@ _STATE_ON_DISK = {
 def watch_folder(spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that arrive below ``folder``, as a stream with the declared schema of an input table."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+    with explaining_absence("The folder to watch", folder):
+        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -53,7 +55,8 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+        # A stream copies the session's settings as it starts, so they need not outlast this call.
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -80,16 +83,3 @@ def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], batch
     rows = increments if table.last_batch() is None else table.read().unionByName(increments)
     totals = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
     table.replace(totals.where(F.col(measures[0]) != 0), batch_id)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts, so they can be taken back."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

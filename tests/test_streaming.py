@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from haulshare.errors import InputError
 from haulshare.operators.frames import as_doubles
 from haulshare.sources.fleet import Fleet
 from haulshare.streaming import charges
@@ -119,3 +120,8 @@ def test_a_workbook_delivered_twice_counts_once(run):
 
     assert_same_rows(job.read(), [("A", 7, None, 2020.0, 2)])
     assert_same_rows(job.skipped.read().select("file_path", "sheet_name"), [(broken[0], None), (values[0], "b")])
+
+
+def test_an_absent_folder_is_explained(spark, tmp_path):
+    with pytest.raises(InputError, match="folder to watch is absent"):
+        watch_folder(spark, str(tmp_path / "absent"), "charge_ledger")

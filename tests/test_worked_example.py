@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from haulshare.operators import composition, filters, revenue
+from haulshare.operators import asset_months, composition, filters, revenue
 from haulshare.operators.frames import as_doubles, local_table
 from haulshare.operators.ledger import CHARGE_COLUMNS
 from haulshare.operators.tariffs import UNVALUED, parse_tariff
@@ -33,15 +33,20 @@ REGISTRY = [
 
 
 @pytest.fixture(scope="module")
-def priced(spark, tmp_path_factory):
+def fleet(spark, tmp_path_factory):
     folder = write_tables(
         tmp_path_factory.mktemp("worked"),
         charge_ledger=numbered(dict(zip(CHARGE_COLUMNS, line.split(","), strict=True)) for line in LEDGER.splitlines()),
         registry_sheets=[(1, "a.xlsx", "a", ["Placa", "FIPE", "Ano Fabricação", "Ano Modelo"], SOME_DAY)],
         registry_rows=[(1, row_no, cells) for row_no, cells in enumerate(REGISTRY, start=2)],
     )
+    return Fleet(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def priced(spark, fleet):
     tariff = parse_tariff(spark, "two", [("high", "300000", "", "350"), ("low", "0", "300000", "80")])
-    return Fleet(spark, folder).priced(tariff).checkpoint()
+    return fleet.priced(tariff).checkpoint()
 
 
 def test_priced_asset_months(priced):
@@ -61,6 +66,14 @@ def test_priced_asset_months(priced):
     )
 
 
+def test_a_month_can_be_split_by_entry_type(fleet):
+    split = asset_months.build(fleet.ledger(), fleet.registry(), split_by=["entry_type"])
+    january = split.where("license_plate = 'AAA1' AND month_label = 'Janeiro/2025'")
+
+    expected = [("COLISAO", 100, 320000), ("ROUBO", 50, 250000)]
+    assert_same_rows(january.select("entry_type", "current_payment", "equipment_value"), expected)
+
+
 def test_headline_leaves_out_the_month_without_a_year(priced):
     expected = (7, 6, 7, 300000.0, 510.0, 1210.0, 700.0, 700 / 510 * 100, 3, 3, 2)
     assert_same_rows(as_doubles(revenue.headline(priced)), [expected])
