@@ -1,6 +1,7 @@
 """Keeping the stored table of hand-entered monthly costs in step with the ledger."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulshare.operators.billing import align_cost_inputs
 from haulshare.operators.calendar import month_labels
@@ -15,6 +16,7 @@ def sync_cost_inputs(table: Table, ledger: DataFrame) -> DataFrame:
     """
     stored = table.read()
     actions = checkpoint(align_cost_inputs(month_labels(ledger), stored))
-    if not actions.exceptAll(stored.selectExpr("*", "'kept' AS sync_action").select(*actions.columns)).isEmpty():
+    if_in_step = stored.withColumn("sync_action", F.lit("kept")).select(*actions.columns)
+    if not actions.subtract(if_in_step).isEmpty():
         table.replace(actions.where("sync_action != 'dropped'").drop("sync_action"))
     return actions

@@ -1,6 +1,7 @@
 """The whole report in one restartable run, and the CSV export on its own."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -8,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulshare.errors import InputError
 from haulshare.operators import billing, composition, filters, outliers, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import local_table
@@ -18,6 +18,8 @@ from haulshare.sources import drop_folder, inputs
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import CsvTable, Table
 
+log = logging.getLogger(__name__)
+
 _INPUTS = ("charge_ledger", "registry_sheets", "registry_rows", "cost_inputs")
 _EXPORT = "reprice_export"
 
@@ -65,7 +67,7 @@ def run_folder_report(
     files = drop_folder.read_files(spark, input_folder)
     listing = files.select("file_path", "modified_at", drop_folder.file_role(F.col("file_path")).alias("role"))
     if listing.where(F.col("role").isin(*drop_folder.LEDGER_ROLES)).isEmpty():
-        raise InputError(f"The ledger is absent: no file in {input_folder} is named like a ledger.")
+        log.warning("No file in %s is named like a ledger, so the report will be empty.", input_folder)
     as_of_year = date.today().year if as_of_year is None else as_of_year
 
     def asset_months() -> DataFrame:
@@ -109,7 +111,7 @@ class ReportRun:
         priced = reprice(months, self.tariff)
         reported = priced.where(self.keep)
         self._together(
-            outlier_report=lambda: outliers.report_outliers(*self._series(priced, calendar), self.tariff),
+            outlier_report=lambda: outliers.report_outliers(*self._store_series(priced, calendar), self.tariff),
             monthly_bill=lambda: billing.monthly_bill(calendar, cost_inputs),
             reprice_export=lambda: reported,
             detail_table=lambda: revenue.detail_table(reported),
@@ -120,7 +122,8 @@ class ReportRun:
         manifest = local_table(self.spark, entries, "output_name string, row_count bigint, location string")
         return self._store(Table(self.spark, f"{self.folder}/manifest"), lambda: manifest)
 
-    def _series(self, priced: DataFrame, calendar: DataFrame) -> list[DataFrame]:
+    def _store_series(self, priced: DataFrame, calendar: DataFrame) -> list[DataFrame]:
+        """Store the four outputs in which the outlier report looks for unusual points."""
         reported = priced.where(self.keep)
         return self._together(
             tier_distribution=lambda: composition.tier_distribution(reported, self.tariff),

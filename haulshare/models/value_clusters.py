@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulshare.functions.figures import ratio
 from haulshare.operators.quantiles import exact_quantiles
-from haulshare.session import checkpoint
+from haulshare.session import checkpoint, rows_per_task
 
 
 def natural_tiers(priced: DataFrame, tiers: int = 5, max_passes: int = 20) -> DataFrame:
@@ -23,6 +23,8 @@ def natural_tiers(priced: DataFrame, tiers: int = 5, max_passes: int = 20) -> Da
         .agg(F.count("*").alias("rows"), F.sum("current_payment").alias("paid"))
         .withColumn("value", F.log(value))
     )
+    # Few distinct values need few tasks, and in a single one a pass needs no shuffle at all.
+    points = points.coalesce(points.count() // rows_per_task(priced.sparkSession) + 1)
     starts = {f"centre_{index}": round(Decimal(2 * index + 1) / (2 * tiers), 12) for index in range(tiers)}
     centres = [centre or 0.0 for centre in exact_quantiles(points, starts).select(*starts).first()]
     for _ in range(max_passes - 1):

@@ -15,7 +15,7 @@ from haulshare.functions.figures import or_zero
 from haulshare.functions.months import label_year
 from haulshare.functions.vehicles import brand_model
 from haulshare.operators.frames import collect_parameters, local_table
-from haulshare.sources.inputs import SCHEMAS
+from haulshare.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 

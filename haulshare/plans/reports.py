@@ -7,7 +7,7 @@ from haulshare.jobs.report_run import export_repricing, run_report
 from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
-from haulshare.session import checkpoint, new_work_folder
+from haulshare.session import new_work_folder, stage
 from haulshare.sources.fleet import REPORT_YEAR, Fleet
 from haulshare.sources.tables import Table
 
@@ -76,7 +76,7 @@ def top_entry_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual points of all report series, as an alert for typing errors or exceptional events."""
     needed = (*asset_months.KEY, "label_year", "fund", "tier", "simulated_payment", "brand_model", "fleet_age")
-    priced = checkpoint(Fleet(spark, data_dir).priced().select(*needed))
+    priced = stage(Fleet(spark, data_dir).priced().select(*needed))
     reported = priced.where(filters.passes())
     flagged = outliers.report_outliers(
         composition.tier_distribution(reported),

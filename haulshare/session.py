@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from haulshare.sources import filesystem
+from haulshare import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.haulshare.rowsPerTask"

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from haulshare import filesystem
 from haulshare.errors import explaining_absence
 from haulshare.operators import asset_months, ledger, registry
 from haulshare.session import stage
-from haulshare.sources import decoding, filesystem
+from haulshare.sources import decoding
 from haulshare.sources.inputs import read_input
 
 REGISTRY = "registry"

@@ -9,10 +9,10 @@ standard quoting: a field with a quote is itself quoted, and its quotes are doub
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulshare import filesystem
 from haulshare.errors import InputError, explaining_absence
 from haulshare.operators.joins import sized_for_join
 from haulshare.session import checkpoint
-from haulshare.sources import filesystem
 
 _SPLIT = ["file", "split_start"]
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulshare import filesystem
 from haulshare.errors import InputError
 from haulshare.operators.frames import local_table
 from haulshare.operators.joins import null_safe_join, sized_for_join
-from haulshare.sources import filesystem
 
 UNCHANGED = "unchanged"
 

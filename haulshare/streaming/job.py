@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulshare.errors import explaining_absence
+from haulshare.schemas import SCHEMAS
 from haulshare.session import default_settings
-from haulshare.sources.inputs import SCHEMAS
 from haulshare.sources.tables import Table
 
 # State that grows with the data is kept on the executors' disks instead of their heaps, and only its changes are saved.
@@ -68,11 +68,11 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
     A streaming ``distinct`` shuffles every copy of a row to one task. An aggregation merges the copies before the
-    shuffle, and the batch's timestamp, which a replay keeps, tells new rows from those seen earlier.
+    shuffle. A row is then new exactly if all its sightings carry the timestamp of one and the same batch.
     """
-    this_batch = F.current_timestamp()
-    earliest = stream.withColumn("_seen", this_batch).groupBy(*stream.columns).agg(F.min("_seen").alias("_seen"))
-    return earliest.where(F.col("_seen") == this_batch).drop("_seen")
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:

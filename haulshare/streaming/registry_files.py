@@ -15,8 +15,8 @@ from haulshare.streaming.job import StreamJob
 class RegistryFiles(StreamJob):
     """Folds each arriving registry workbook into ``registry_master``, and lists what it cannot read in ``skipped``.
 
-    Every file tried is recorded in ``load_log``, so one that is delivered twice is decoded and counted once. The log
-    is written last, which lets a replayed batch find the same new files as before.
+    Every file tried is recorded in ``load_log``, so one that is delivered twice is decoded and counted once. A batch
+    consults only what earlier batches logged, so on a replay it finds the same new files as before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patterns: Patterns = drop_folder.DEFAULT_PATTERNS):
@@ -24,19 +24,20 @@ class RegistryFiles(StreamJob):
         self.patterns = patterns
         self.master = RegistryTable(spark, f"{folder}/registry_master", counters=["files"])
         self.skipped = Table(spark, f"{folder}/skipped")
-        self.log = Table(spark, f"{folder}/load_log", drop_folder.OUTCOME_SCHEMA)
+        self.log = Table(spark, f"{folder}/load_log", f"{drop_folder.OUTCOME_SCHEMA}, batch_id bigint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         workbooks = drop_folder.select_files(batch, [drop_folder.REGISTRY], self.patterns)
-        unpacked = UnpackedFiles(workbooks.join(self.log.read(), "file_path", "left_anti"))
+        logged_earlier = self.log.read().where(F.col("batch_id") < batch_id)
+        unpacked = UnpackedFiles(workbooks.join(logged_earlier, "file_path", "left_anti"))
         by_plate = unpacked.vehicles().groupBy("license_plate")
         arrivals = by_plate.agg(*registry.best_figures(), F.count_distinct("file_path").alias("files"))
         run_together(
             self.spark,
             lambda: self.master.merge(arrivals, batch_id),
             lambda: self.skipped.append(unpacked.skipped(), batch_id),
+            lambda: self.log.append(unpacked.outcomes().withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id),
         )
-        self.log.append(unpacked.outcomes(), batch_id)
 
     def read(self) -> DataFrame:
         return self.master.read()

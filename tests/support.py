@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.operators.frames import local_table
 from haulshare.plans import sql
-from haulshare.sources.inputs import SCHEMAS
+from haulshare.schemas import SCHEMAS
 
 SOME_DAY = datetime(2024, 5, 1, tzinfo=UTC)
 
