@@ -30,8 +30,9 @@ CHARGE_COLUMNS = tuple(HEADERS)
 LABEL_COLUMNS = ("equipment_brand", "equipment_model", "entry_type")
 YEAR_COLUMNS = ("manufacture_year", "model_year")
 
-# What a column reads as when a file lacks it; the others read as null.
-ABSENT_COLUMN_TEXT = dict.fromkeys(("month_label", "license_plate", "equipment_type", *LABEL_COLUMNS), "Unknown")
+# What these columns read as when a file lacks them; the others read as null.
+ABSENT_TEXT = "Unknown"
+_TEXT_IF_ABSENT = ("month_label", "license_plate", "equipment_type", *LABEL_COLUMNS)
 
 # The two funds that have reports of their own.
 REPORTED_FUNDS = ("FAP", "DPA")
@@ -39,14 +40,14 @@ REPORTED_FUNDS = ("FAP", "DPA")
 
 @cache
 def column_positions() -> Column:
-    """Where each of ``CHARGE_COLUMNS`` stands in the array ``headers``, from 1, or null if it is absent.
+    """Where each of ``CHARGE_COLUMNS`` stands in the array ``headers``, from 0, or null if it is absent.
 
     Headers match exactly, and the leftmost match wins.
     """
 
     def position(name: str) -> Column:
         found = [F.nullifzero(F.array_position("headers", header)) for header in HEADERS[name]]
-        return reduce(F.least, found)
+        return reduce(F.least, found) - 1
 
     return F.array(*map(position, CHARGE_COLUMNS)).cast("array<int>")
 
@@ -116,8 +117,9 @@ def enrich(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 @cache
 def _conformed_columns() -> list[Column]:
     def column(index: int, name: str) -> Column:
-        position = F.col("layout")[index]
-        return F.when(position.isNull(), ABSENT_COLUMN_TEXT.get(name)).otherwise(F.try_element_at("cells", position))
+        position = F.get("layout", index)
+        cell = F.get("cells", position)
+        return F.when(position.isNull(), ABSENT_TEXT).otherwise(cell) if name in _TEXT_IF_ABSENT else cell
 
     return [column(index, name).alias(name) for index, name in enumerate(CHARGE_COLUMNS)]
 

@@ -101,13 +101,14 @@ def _corrections(vocabulary: DataFrame) -> DataFrame:
     slips = F.array_append(deletions.otherwise(none), word)
     beginnings = F.transform(F.filter(positions, lambda at: at >= MIN_ABBREVIATION), lambda at: F.left(word, at))
 
-    def forms(by_slip: Column, by_abbreviation: Column) -> DataFrame:
-        marked = F.transform(by_abbreviation, lambda form: F.concat(form, F.lit(".")))
-        return vocabulary.withColumn("form", F.explode(F.array_union(by_slip, marked)))
+    def forms(words: DataFrame, abbreviations: Column) -> DataFrame:
+        marked = F.transform(abbreviations, lambda form: F.concat(form, F.lit(".")))
+        return words.withColumn("form", F.explode(F.array_union(slips, marked)))
 
-    leaders = forms(slips, beginnings).groupBy("part", "form").agg(F.max(F.struct("charges", "word")).alias("leader"))
+    offered = forms(vocabulary.where(F.col("charges") >= DOMINANCE), beginnings)
+    leaders = offered.groupBy("part", "form").agg(F.max(F.struct("charges", "word")).alias("leader"))
     links = checkpoint(
-        join_lookup(forms(slips, F.array(word)), leaders, ["part", "form"], spread_by=["word"])
+        join_lookup(forms(vocabulary, F.array(word)), leaders, ["part", "form"], spread_by=["word"])
         .where(F.col("leader.charges") >= F.col("charges") * DOMINANCE)
         .groupBy(*_WORD)
         .agg(F.max("leader")["word"].alias("correct"))

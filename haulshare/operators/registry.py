@@ -59,12 +59,12 @@ def attach_layout(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def read_fields(laid_out: DataFrame) -> DataFrame:
     """Read plate, measures and chassis out of ``cells``, and keep the rows that name a vehicle."""
-    return where_computed(laid_out.withColumns(_field_columns()), ~F.col("license_plate").isin(*JUNK_PLATES))
+    return where_computed(laid_out.withColumns(_field_columns()), _names_vehicle())
 
 
 def valid_rows(laid_out: DataFrame) -> DataFrame:
     """The rows that name a vehicle and give it a positive value or a year."""
-    return read_fields(laid_out).where(_HAS_MEASURE)
+    return where_computed(laid_out.withColumns(_field_columns()), _names_vehicle() & F.expr(_HAS_MEASURE))
 
 
 @cache
@@ -96,6 +96,10 @@ def conflicts(rows: DataFrame) -> DataFrame:
     return plates.where(F.greatest(*distinct_counts) > 1)
 
 
+def _names_vehicle() -> Column:
+    return ~F.col("license_plate").isin(*JUNK_PLATES)
+
+
 @cache
 def _layout_columns() -> tuple[Column, dict[str, Column], Column]:
     def position(aliases: Sequence[str]) -> Column:

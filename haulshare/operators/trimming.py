@@ -1,7 +1,8 @@
 """Removing outliers again and again until none is left.
 
-Equal amounts leave or stay together, so all work is done on a histogram. Groups with few enough distinct amounts are
-each trimmed to the end inside one task. The larger ones are trimmed by Spark, one pass per removal.
+Equal amounts leave or stay together, so all work is done on a histogram, and what survives is always one run of its
+sorted amounts. Groups with few enough distinct amounts are each trimmed to the end inside one task. The larger ones are
+trimmed across tasks, one pass per removal.
 """
 
 import math
@@ -10,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions.figures import ratio
@@ -47,33 +48,39 @@ def trim_outliers(df: DataFrame, amount: str, group: str) -> DataFrame:
     )
 
 
-def _trim_across_tasks(remaining: DataFrame) -> DataFrame:
-    """The histogram rows that survive. A group is set aside as soon as a pass takes nothing from it."""
-    settled, columns = [], remaining.columns
-    shrinks = (F.col("group_rows") >= MIN_GROUP_ROWS) & (is_outside(F.col("lowest")) | is_outside(F.col("highest")))
-    while True:
-        ranked = stage(quantiles.ranked(remaining, ["key"]))
-        limits = checkpoint(
-            ranked.groupBy("key")
-            .agg(
-                *(quantiles.quantile(probability).alias(name) for name, probability in QUARTILES.items()),
-                F.count("*").alias("group_amounts"),
-                F.sum("rows").alias("group_rows"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
+def _trim_across_tasks(counts: DataFrame) -> DataFrame:
+    """The histogram rows that survive. The histogram is ranked once; a pass only narrows each group's run of it."""
+    value = F.col("value")
+    ranked = stage(quantiles.ranked(counts.drop("rounds"), ["key"]))
+    shrinks = (F.col("remaining") >= MIN_GROUP_ROWS) & (is_outside(F.col("lowest")) | is_outside(F.col("highest")))
+
+    def rows_in(runs: DataFrame) -> DataFrame:
+        joined = join_lookup(ranked, runs, ["key"], spread_by=["value"])
+        return joined.where(value.between(F.col("lowest"), F.col("highest")))
+
+    def runs_of(rows: DataFrame, removals: Column) -> DataFrame:
+        return stage(
+            rows.groupBy("key", removals.alias("rounds")).agg(
+                F.min(value).alias("lowest"),
+                F.max(value).alias("highest"),
+                F.min("rows_before").alias("removed_below"),
+                F.sum("rows").alias("remaining"),
             )
-            .withColumns(fence_columns())
         )
-        fenced = join_lookup(ranked, limits, ["key"], spread_by=["value"], row_count="group_amounts")
-        settled.append(fenced.where(~shrinks).select(*columns))
-        if limits.where(shrinks).isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        inside = fenced.where(shrinks & ~is_outside(F.col("value")))
-        remaining = inside.select(*columns).withColumn("rounds", F.col("rounds") + 1)
+
+    ranks_in_run = {"rows_before": F.col("rows_before") - F.col("removed_below"), "rows_total": F.col("remaining")}
+    quartiles = [quantiles.quantile(probability).alias(name) for name, probability in QUARTILES.items()]
+    open_runs, settled = runs_of(ranked, F.lit(0)), []
+    while not open_runs.isEmpty():
+        by_run = rows_in(open_runs).withColumns(ranks_in_run).groupBy(*open_runs.columns)
+        fenced = stage(by_run.agg(*quartiles).withColumns(fence_columns()))
+        settled.append(fenced.where(~shrinks))
+        open_runs = runs_of(rows_in(fenced.where(shrinks)).where(~is_outside(value)), F.col("rounds") + 1)
+    return rows_in(reduce(DataFrame.unionByName, settled)).select(*counts.columns)
 
 
 def _trim_in_task(histogram: pa.Table) -> pa.Table:
-    """The rows of one group's histogram that survive. They are always a run of the sorted amounts."""
+    """The rows of one group's histogram that survive."""
     histogram = histogram.sort_by("value")
     values = np.array(histogram["value"].to_pylist(), dtype=object)
     before = np.concatenate([[0], np.cumsum(histogram["rows"].to_numpy())])

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from haulshare import filesystem
 from haulshare.errors import explaining_absence
 from haulshare.operators import asset_months, ledger, registry
+from haulshare.operators.joins import join_lookup
 from haulshare.session import stage
 from haulshare.sources import decoding
 from haulshare.sources.inputs import read_input
@@ -23,6 +24,9 @@ LEDGER_ROLES = (LEDGER_CSV, LEDGER_WORKBOOK)
 LEDGER_SHEET = "MASTER_DATA"
 OUTCOME_SCHEMA = "file_path string, role string, status string, stored_rows bigint, reason string"
 
+_IS_ROW = "row_no IS NOT NULL"
+_IS_READABLE_SHEET = "row_no IS NULL AND problem IS NULL"
+
 Patterns = Mapping[str, Sequence[str]]
 
 # The relative paths that give a file its role; the first role that matches wins. "*" stands for any text without a
@@ -91,21 +95,21 @@ class UnpackedFiles:
         hints = {"is_csv": role == LEDGER_CSV, "only_sheet": F.when(role == LEDGER_WORKBOOK, LEDGER_SHEET)}
         schema = from_arrow_schema(decoding.RECORD_SCHEMA)
         self._records = stage(selected.withColumns(hints).mapInArrow(decoding.decode_files, schema))
-        self._rows = self._records.dropna(subset="row_no")
+        self._ledgers, self._registries = self._records.where(role != REGISTRY), self._records.where(role == REGISTRY)
 
     def ledger_rows(self) -> DataFrame:
         """The cleaned charges of the ledger files, each file read by its own header."""
-        records = self._rows.where(F.col("role") != REGISTRY).withColumn("layout", ledger.column_positions())
-        return ledger.conform(records, ["file_path", "row_no"])
+        layouts = _distinct_headers(self._ledgers).withColumn("layout", ledger.column_positions())
+        return ledger.conform(_rows_with(self._ledgers, layouts), ["file_path", "row_no"])
 
     def registry_rows(self) -> DataFrame:
         """The raw rows of all sheets of the registry workbooks, each with its sheet's headers."""
-        rows = self._rows.where(F.col("role") == REGISTRY)
-        return rows.select("file_path", "sheet_name", "row_no", "headers", "cells")
+        return self._registries.where(_IS_ROW).select("file_path", "sheet_name", "row_no", "headers", "cells")
 
     def vehicles(self) -> DataFrame:
         """The valid, typed rows of the registry workbooks."""
-        return registry.valid_rows(registry.resolve_columns(self.registry_rows()))
+        layouts = registry.resolve_columns(_distinct_headers(self._registries))
+        return registry.valid_rows(_rows_with(self._registries, layouts))
 
     def asset_months(self, as_of_year: int | None = None) -> DataFrame:
         """The roll-up of all ledger files, filled from all registry files. Charges are ordered by path, then row."""
@@ -119,12 +123,12 @@ class UnpackedFiles:
 
     def skipped(self) -> DataFrame:
         """The ``problems``, and the readable registry sheets that lack a plate column or any measure."""
-        sheets = self._records.where((F.col("role") == REGISTRY) & F.isnull("row_no") & F.isnull("problem"))
-        return self.problems().unionByName(registry.skipped_sheets(sheets).withColumn("role", F.lit(REGISTRY)))
+        unusable = registry.skipped_sheets(self._registries.where(_IS_READABLE_SHEET))
+        return self.problems().unionByName(unusable.withColumn("role", F.lit(REGISTRY)))
 
     def outcomes(self) -> DataFrame:
         """One row per file: whether it was ``loaded``, ``partial`` or ``failed``, its number of rows, and why."""
-        readable_parts = F.count_if(F.isnull("row_no") & F.isnull("problem"))
+        readable_parts = F.count_if(F.expr(_IS_READABLE_SHEET))
         status = F.when(F.count("problem") == 0, "loaded").when(readable_parts > 0, "partial").otherwise("failed")
         reasons = F.array_join(F.sort_array(F.collect_list("problem")), "; ")
         return self._records.groupBy("file_path", "role").agg(
@@ -132,5 +136,14 @@ class UnpackedFiles:
         )
 
 
+def _distinct_headers(records: DataFrame) -> DataFrame:
+    """Files share a few sets of headers, so each set is resolved once instead of once per file or row."""
+    return records.where(_IS_READABLE_SHEET).select("headers").distinct()
+
+
+def _rows_with(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    return join_lookup(records.where(_IS_ROW), layouts, ["headers"], "left", spread_by=["file_path", "row_no"])
+
+
 def _as_regex(glob: str) -> str:
     return re.escape(glob).replace(r"\*\*/", "(?:.*/)?").replace(r"\*", "[^/]*")

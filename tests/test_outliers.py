@@ -68,7 +68,13 @@ def test_trimming_matches_brute_force(spark, odd_dir):
 
 
 def test_trimming_of_groups_too_large_for_a_task(spark, as_if_large):
-    groups = {None: [1, 2, 3, 4, 5, 6, 7, 13, 90], "calm": range(9), "small": [1, 1, 1, 1, 9], "three": [1, 2, 900]}
+    groups = {
+        None: [1, 2, 3, 4, 5, 6, 7, 13, 90],
+        "low tail": [-90, -13, -7, -6, -5, -4, -3, -2, -1],
+        "calm": range(9),
+        "small": [1, 1, 1, 1, 9],
+        "three": [1, 2, 900],
+    }
     groups = {key: list(map(Decimal, amounts)) for key, amounts in groups.items()}
     table = local_table(spark, [(key, x) for key in groups for x in groups[key]], "kind string, x decimal(18, 6)")
 

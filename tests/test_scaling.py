@@ -18,6 +18,8 @@ from haulshare.operators.joins import join_lookup
 from haulshare.operators.ordering import with_running_totals
 from haulshare.plans import pricing, reports, vehicles
 from haulshare.session import shared_folder
+from haulshare.sources.drop_folder import UnpackedFiles, read_files, select_files
+from haulshare.sources.fleet import Fleet
 from tests.support import assert_same_rows, session_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -135,3 +137,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("source", ["tables", "files"])
+def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, sample_dir, capsys, source):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        if source == "tables":
+            Fleet(spark, sample_dir).priced().explain("codegen")
+        else:
+            UnpackedFiles(select_files(read_files(spark, sample_dir))).asset_months().explain("codegen")
+
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
