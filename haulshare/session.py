@@ -93,13 +93,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, so that readers can skip columns and the planner knows the true size.
 
     Loops must use it once per pass: a checkpoint keeps its plan's size estimate, which every join multiplies.
     """
     folder = new_work_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
+    writer = df.write if rows_per_file is None else df.write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal(folder))
 
 

@@ -24,6 +24,9 @@ LEDGER_ROLES = (LEDGER_CSV, LEDGER_WORKBOOK)
 LEDGER_SHEET = "MASTER_DATA"
 OUTCOME_SCHEMA = "file_path string, role string, status string, stored_rows bigint, reason string"
 
+# One large file is decoded by one task; staging it in parts lets many tasks share the steps after that.
+_STAGED_ROWS_PER_FILE = 100_000
+
 _IS_ROW = "row_no IS NOT NULL"
 _IS_READABLE_SHEET = "row_no IS NULL AND problem IS NULL"
 
@@ -94,7 +97,8 @@ class UnpackedFiles:
         role = F.col("role")
         hints = {"is_csv": role == LEDGER_CSV, "only_sheet": F.when(role == LEDGER_WORKBOOK, LEDGER_SHEET)}
         schema = from_arrow_schema(decoding.RECORD_SCHEMA)
-        self._records = stage(selected.withColumns(hints).mapInArrow(decoding.decode_files, schema))
+        decoded = selected.withColumns(hints).mapInArrow(decoding.decode_files, schema)
+        self._records = stage(decoded, _STAGED_ROWS_PER_FILE)
         self._ledgers, self._registries = self._records.where(role != REGISTRY), self._records.where(role == REGISTRY)
 
     def ledger_rows(self) -> DataFrame:
