@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulshare.cli import main
@@ -10,7 +11,7 @@ from haulshare.jobs.report_run import run_report
 from haulshare.operators import outliers
 from haulshare.operators.frames import as_doubles
 from haulshare.sources.tables import CsvTable, Table
-from tests.support import assert_same_rows, rows_of, stated, workbook, write_tables
+from tests.support import arrow_table, assert_same_rows, numbered, rows_of, stated, workbook, write_tables
 
 
 def test_a_stopped_report_resumes_and_every_output_is_as_stated(spark, odd_dir, tmp_path, monkeypatch):
@@ -75,6 +76,28 @@ def test_the_command_line_lists_and_answers_queries(spark, sample_dir, tmp_path,
     assert_same_rows(Table(spark, str(tmp_path)).read(), stated(sample_dir, "monthly_bill"))
 
 
+@pytest.mark.parametrize(
+    ("command", "table"), [("roll-up", "asset_months"), ("load", "ledger"), ("load-csv", "ledger")]
+)
+def test_the_command_line_loads_files(spark, tmp_path, command, table):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "Rateios_Consolidado.csv").write_text("PLACA\n abc1234 \n")
+
+    assert main([command, "--input", f"{tmp_path}/drop", "--output", f"{tmp_path}/out"]) == 0
+    assert rows_of(Table(spark, f"{tmp_path}/out/{table}").read().select("license_plate")) == [("ABC1234",)]
+
+
+def test_the_command_line_follows_a_stream(spark, empty_dir, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("charge_ledger", numbered([{"model_year": "2020"}])), tmp_path / "inbox" / "a.parquet")
+    command = ["stream", "asset-months", "--input", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
+
+    assert main(command) == 1
+    assert "needs --tables" in capsys.readouterr().err
+    assert main([*command, "--tables", empty_dir, "--as-of-year", "2030"]) == 0
+    assert "9 a 12 anos" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [
