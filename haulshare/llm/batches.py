@@ -1,6 +1,6 @@
 """Running numpy code on a text column, a bounded piece at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +31,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def in_pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut into ``pieces``."""
     return (batch[piece] for batch in batches for piece in pieces(batch["text"], size))
 
@@ -47,15 +47,15 @@ def per_text(function: Callable[..., pa.Array], result_type: pa.DataType, text_c
 
 
 def sum_over(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
-    """An array of fixed shape to which ``add(total, piece)`` has added every piece of ``df``.
+    """An array of fixed shape to which ``add(total, batch)`` has added every batch of ``df``.
 
     Tasks sum their own rows. Their totals are cut into slices that other tasks add up, so only one array is collected.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for piece in in_pieces(batches):
-            add(total, piece)
+        for batch in batches:
+            add(total, batch)
         for start in range(0, total.size, _SLICE_LENGTH):
             if (values := total.ravel()[start : start + _SLICE_LENGTH]).any():
                 yield _slice_row(start, values)
