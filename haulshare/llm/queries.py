@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from haulshare.llm import settings
 from haulshare.llm.corpus import read_corpus_table
+from haulshare.llm.decontamination import with_benchmark_leaks
+from haulshare.llm.language_id import fit_language_model, with_language
 from haulshare.llm.mixing import mix
 from haulshare.llm.personal_data import with_personal_data
 from haulshare.llm.rows import WORD, text_of
 from haulshare.llm.secret_scan import with_secrets
 from haulshare.llm.simhash import near_duplicate_groups
 from haulshare.llm.substring_dedup import remove_repeated_passages
+from haulshare.llm.toxicity import fit_from_labels, with_toxicity
 from haulshare.llm.url_filter import judge_urls
 
 
@@ -24,6 +27,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen neither the texts nor the labels of a held-out fifth."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(0, folds=5)
+    model = fit_from_labels(docs.where(~held_out), read_corpus_table(spark, folder, "labels").where(~held_out))
+    score = F.col("toxicity")
+    results = held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", *results)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen a held-out third."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(1, folds=3)
+    predicted = with_language(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def _in_fold(number: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(number)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict: that of its longest fitting rule, or else ``block`` only for a blocked word in its host."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in settings.URL_RULES))
@@ -59,6 +82,17 @@ def _span_report(scanned: DataFrame, findings: Column, counted: Column, kinds: S
     return scanned.select("doc_id", *map(count, kinds), digest, listing(findings).alias("spans"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and the largest share of an item that it has."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return with_benchmark_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("leaked_items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among the documents it is linked with."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))

@@ -2,6 +2,9 @@
 
 from haulshare.llm.mixing import Level
 
+# Below this score a text resembles no known language, and the pipeline drops it.
+MIN_LANGUAGE_SCORE = 0.3
+
 # Verdict, host and path of each URL rule.
 URL_RULES = (
     ("block", "net", "/"),
