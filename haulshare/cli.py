@@ -5,13 +5,17 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.errors import InputError
 from haulshare.jobs import file_load, report_run
+from haulshare.jobs.folder_sync import FolderSync
+from haulshare.jobs.ledger_repair import repair_ledger
+from haulshare.jobs.restatement import RegistryRestatement
 from haulshare.jobs.resumable_load import ResumableLoad
-from haulshare.operators.filters import FIELDS, Rule
+from haulshare.operators.filters import DEFAULT_RULES, FIELDS, Rule
 from haulshare.operators.tariffs import DEFAULT_TARIFF
 from haulshare.plans.catalog import all_plans
 from haulshare.session import build_session, stage
@@ -42,16 +46,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write every report table and the CSV export."""
-    fleet = Fleet(spark, options.input)
+    fleet = Fleet(spark, options.tables or options.input)
     tariff = _named(fleet.tariffs(), options.tariff) if options.tariff else options.tier or DEFAULT_TARIFF
     rules = [
-        *(_named(fleet.views(), options.view).rules if options.view else ()),
+        *(_named(fleet.views(), options.view).rules if options.view else DEFAULT_RULES),
         *(Rule(_field(field), "in", values) for field, *values in options.only),
         *(Rule(_field(field), "not in", values) for field, *values in options.without),
         *(Rule(_field(field), "contains", search_text=pattern) for field, pattern in options.matching),
     ]
     run = report_run.run_folder_report if options.raw_files else report_run.run_report
-    return run(spark, options.input, options.output, tariff, rules or None, options.as_of_year).orderBy("output_name")
+    if options.loaded:
+        run = partial(report_run.run_ledger_report, tables_folder=options.tables)
+    return run(spark, options.input, options.output, tariff, rules, options.as_of_year).orderBy("output_name")
 
 
 def _roll_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -69,6 +75,26 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return file_load.load_consolidated_csv(spark, options.input, options.output)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the asset-month table in step with a drop folder whose files have changed."""
+    changes = FolderSync(spark, options.output, options.as_of_year).sync_folder(options.input)
+    return changes.groupBy("change_kind").count()
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store a mended ledger with a log of every change."""
+    return repair_ledger(Fleet(spark, options.input).table("charge_ledger"), options.output)
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the asset-months; on later runs, restate the plates whose registry entry has changed."""
+    fleet, tables = Fleet(spark, options.input), RegistryRestatement(spark, options.output, options.as_of_year)
+    master = stage(fleet.registry())
+    tables.start(fleet.ledger(), master)
+    tables.apply(master)
+    return tables.read_with_changes().where("change_kind = 'updated'")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep tables current from the Parquet files that arrive in a folder."""
 
@@ -135,11 +161,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     report = command("report", _report, takes_year=True)
-    report.add_argument("--raw-files", action="store_true", help="the input is a drop folder, not a folder of tables")
+    source = report.add_mutually_exclusive_group()
+    source.add_argument("--raw-files", action="store_true", help="the input is a drop folder, not a folder of tables")
+    source.add_argument("--loaded", action="store_true", help="the input is the output of load, load-csv or repair")
+    report.add_argument("--tables", help="the folder of tariffs and views; with --loaded also of registry and costs")
     tariff = report.add_mutually_exclusive_group()
     tariff.add_argument("--tariff", help="a scenario of the table tariff_tiers")
     tariff.add_argument("--tier", nargs=4, action="append", metavar=("LABEL", "START", "END", "FEE"), help="one tier")
-    report.add_argument("--view", help="a saved view of the table filter_rules")
+    report.add_argument("--view", help="a saved view of the table filter_rules, in place of the default filters")
     rule = {"action": "append", "default": []}
     report.add_argument("--only", nargs="+", metavar=("FIELD", "VALUE"), help="keep these values", **rule)
     report.add_argument("--without", nargs="+", metavar=("FIELD", "VALUE"), help="drop these values", **rule)
@@ -148,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     command("roll-up", _roll_up, takes_year=True)
     command("load", _load).add_argument("--max-batches", type=int, help="stop after this many batches")
     command("load-csv", _load_csv)
+    command("sync", _sync, takes_year=True)
+    command("repair", _repair)
+    command("restate", _restate, takes_year=True)
 
     stream = command("stream", _stream, takes_year=True)
     stream.add_argument("job", choices=_STREAM_JOBS)

@@ -1,9 +1,11 @@
 """Errors that tell the user what to fix."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
 
 class InputError(ValueError):
@@ -19,3 +21,15 @@ def explaining_absence(what: str, path: str) -> Iterator[None]:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise InputError(f"{what} is absent: nothing lies at {path}.") from error
+
+
+@contextmanager
+def explaining_bad_rows() -> Iterator[None]:
+    """Turn a job's failure into an ``InputError`` if one of its own checks refused a row, by ``raise_error``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        refusal = re.search(r"(?s)\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", str(error))
+        if refusal is None:
+            raise
+        raise InputError(refusal[1]) from error

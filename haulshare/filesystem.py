@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrame readers and writers lack. They work on every Hadoop-compatible store."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,12 +24,27 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or [])
 
 
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of each entry of ``folder`` and whether it is a folder, fetched as they are needed."""
+    file_system, hadoop_path = resolve(spark, folder)
+    statuses = file_system.listStatusIterator(hadoop_path)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.isDirectory()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     file_system, hadoop_path = resolve(spark, path)

@@ -53,6 +53,12 @@ def month_start(label: Column) -> Column:
     return F.when(label.rlike(_CALENDAR_MONTH), F.make_date(year, month, F.lit(1)))
 
 
+def month_label(day: Column) -> Column:
+    """The label of the calendar month that holds a date; null unless its year has four digits."""
+    name = F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.when(F.year(day).between(1000, 9999), F.concat_ws("/", name, F.year(day)))
+
+
 def month_index(day: Column) -> Column:
     """A count of months on which neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

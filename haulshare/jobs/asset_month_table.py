@@ -10,6 +10,9 @@ from haulshare.operators.frames import where_computed
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
 
+# The figures of which a stored row also keeps the ones that it replaced.
+_HISTORY = {"previous_payment": "current_payment", "previous_value": "equipment_value", "previous_age": "fleet_age"}
+
 
 def build_asset_months(
     spark: SparkSession, input_folder: str, output_folder: str, as_of_year: int | None = None
@@ -51,13 +54,13 @@ class AssetMonthTable:
                 F.bool_or(~is_stored).alias("charged"),
             )
             merged = self._fill(combined, registry)
+        self._store(merged, batch_id)
 
-        previous = F.col("previous")
-        history = {"previous_payment": previous["current_payment"], "previous_value": previous["equipment_value"]}
-        marked = merged.withColumns(history | change_kind(previous, published, batch_id))
-        # A charge can alter a summary without altering what is published, so charged rows are always written.
-        changed = where_computed(marked, F.col("charged") | (F.col("change_kind") != UNCHANGED))
-        self.table.upsert(changed.drop("charged", "previous"), batch_id)
+    def restate(self, plates: DataFrame, registry: DataFrame, batch_id: int | str) -> None:
+        """Fill these plates' blanks anew from another registry. A batch whose id was stored before changes nothing."""
+        stored = self.table.with_stored(None, plates)
+        summaries = asset_months.combine(stored, F.first(F.struct(*self.columns)).alias("previous"))
+        self._store(self._fill(summaries, registry).withColumn("charged", F.lit(False)), batch_id)
 
     def read(self) -> DataFrame:
         """The asset-months of all charges merged so far."""
@@ -76,3 +79,11 @@ class AssetMonthTable:
         )
         written = self.table.read_batch(batch_id)
         return written.select("month_label", both_states.alias("sign", "current_payment", "equipment_value")).dropna()
+
+    def _store(self, merged: DataFrame, batch_id: int | str) -> None:
+        previous = F.col("previous")
+        history = {name: previous[column] for name, column in _HISTORY.items() if column in self.columns}
+        marked = merged.withColumns(history | change_kind(previous, F.struct(*self.columns), batch_id))
+        # A charge can alter a summary without altering what is published, so charged rows are always written.
+        changed = where_computed(marked, F.col("charged") | (F.col("change_kind") != UNCHANGED))
+        self.table.upsert(changed.drop("charged", "previous"), batch_id)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulshare.errors import explaining_bad_rows
 from haulshare.operators import ledger
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, large_csv
@@ -14,10 +15,12 @@ from haulshare.sources.tables import Table
 def load_consolidated_csv(spark: SparkSession, csv_path: str, output_folder: str) -> DataFrame:
     """Load one very large CSV ledger, or a folder of its parts, into the table ``ledger`` and return its rows.
 
-    ``record_no`` keeps the order of the files, which later decides whose attributes come first.
+    ``record_no`` keeps the order of the files, which later decides whose attributes come first. A record that
+    cannot be loaded in full raises ``InputError`` with its file and number, and leaves the table as it was.
     """
     records = large_csv.read_records(spark, csv_path, ledger.column_positions())
-    return Table(spark, f"{output_folder}/ledger").replace(ledger.conform(records, ["record_no"]))
+    with explaining_bad_rows():
+        return Table(spark, f"{output_folder}/ledger").replace(ledger.conform(records, ["record_no"]))
 
 
 def ingest_ledgers(
@@ -27,14 +30,13 @@ def ingest_ledgers(
     patterns: Patterns = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Load the ledger files into the table ``ledger`` and return its rows. Failed files go to ``quarantine``."""
-    selected = drop_folder.select_files(files, roles, patterns)
-    return _load(selected, UnpackedFiles.ledger_rows, output_folder, "ledger")
+    return _load(UnpackedFiles(files, roles, patterns), UnpackedFiles.ledger_rows, output_folder, "ledger")
 
 
 def ingest_registry(files: DataFrame, output_folder: str, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
     """Unpack the registry workbooks into ``registry_rows`` and return them. What is skipped goes to ``quarantine``."""
-    selected = drop_folder.select_files(files, [drop_folder.REGISTRY], patterns)
-    return _load(selected, UnpackedFiles.registry_rows, output_folder, "registry_rows")
+    unpacked = UnpackedFiles(files, [drop_folder.REGISTRY], patterns)
+    return _load(unpacked, UnpackedFiles.registry_rows, output_folder, "registry_rows")
 
 
 def load_folder(
@@ -45,15 +47,16 @@ def load_folder(
     patterns: Patterns = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Turn a drop folder into the table ``asset_months`` and return its rows. What fails goes to ``quarantine``."""
-    selected = drop_folder.select_files(drop_folder.read_files(spark, input_folder), patterns=patterns)
-    return _load(selected, lambda unpacked: unpacked.asset_months(as_of_year), output_folder, "asset_months")
+    unpacked = UnpackedFiles(drop_folder.read_files(spark, input_folder, patterns), patterns=patterns)
+    return _load(unpacked, lambda files: files.asset_months(as_of_year), output_folder, "asset_months")
 
 
-def _load(selected: DataFrame, rows: Callable[[UnpackedFiles], DataFrame], output_folder: str, name: str) -> DataFrame:
-    spark, unpacked = selected.sparkSession, UnpackedFiles(selected)
+def _load(unpacked: UnpackedFiles, rows: Callable[[UnpackedFiles], DataFrame], folder: str, name: str) -> DataFrame:
+    problems = unpacked.problems()
+    spark = problems.sparkSession
     stored, _ = run_together(
         spark,
-        lambda: Table(spark, f"{output_folder}/{name}").replace(rows(unpacked)),
-        lambda: Table(spark, f"{output_folder}/quarantine").replace(unpacked.problems()),
+        lambda: Table(spark, f"{folder}/{name}").replace(rows(unpacked)),
+        lambda: Table(spark, f"{folder}/quarantine").replace(problems),
     )
     return stored

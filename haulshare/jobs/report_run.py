@@ -1,28 +1,44 @@
 """The whole report in one restartable run, and the CSV export on its own."""
 
 import hashlib
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulshare.operators import billing, composition, filters, outliers, revenue
+from haulshare.errors import InputError
+from haulshare.functions.cells import MONEY_TOTAL
+from haulshare.operators import asset_months, billing, composition, filters, outliers, registry, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff, TypedTier, parse_tariff, reprice
+from haulshare.schemas import SCHEMAS
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, inputs
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import CsvTable, Table
 
-log = logging.getLogger(__name__)
-
-_INPUTS = ("charge_ledger", "registry_sheets", "registry_rows", "cost_inputs")
+_SIDE_INPUTS = ("registry_sheets", "registry_rows", "cost_inputs")
+_INPUTS = ("charge_ledger", *_SIDE_INPUTS)
 _EXPORT = "reprice_export"
 
+# The column of each output whose sum the manifest gives as its control total.
+_CONTROL_COLUMNS = {
+    "asset_month_build": "equipment_value",
+    "monthly_bill": "bill_amount",
+    "reprice_export": "difference",
+    "headline_summary": "current_total",
+    "tier_distribution": "simulated_revenue",
+    "fund_tier_composition": "asset_months",
+    "top_models_by_slice": "plates",
+    "fleet_age_report": "plates",
+    "top_entry_types_by_age": "payment_total",
+    "outlier_report": "measure",
+}
+_MANIFEST_SCHEMA = "output_name string, row_count bigint, control_total double, location string"
+
 
 def export_repricing(fleet: Fleet, output_folder: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Replace the CSV export by the priced asset-months that pass the default filters, and return it as read back."""
@@ -59,25 +75,65 @@ def run_folder_report(
     tariff: Tariff | Sequence[TypedTier] = DEFAULT_TARIFF,
     rules: Sequence[filters.Rule] | None = None,
     as_of_year: int | None = None,
+    patterns: drop_folder.Patterns = drop_folder.DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Like ``run_report``, but straight from a drop folder of ledger files and registry workbooks.
 
     Unreadable files are listed in the table ``quarantine``. Without a ``cost_inputs`` table the bill is all zeros.
     """
-    files = drop_folder.read_files(spark, input_folder)
-    listing = files.select("file_path", "modified_at", drop_folder.file_role(F.col("file_path")).alias("role"))
-    if listing.where(F.col("role").isin(*drop_folder.LEDGER_ROLES)).isEmpty():
-        log.warning("No file in %s is named like a ledger, so the report will be empty.", input_folder)
+    files = drop_folder.read_files(spark, input_folder, patterns)
+    if files.where(drop_folder.file_role(F.col("file_path"), patterns).isin(*drop_folder.LEDGER_ROLES)).isEmpty():
+        raise InputError(f"The ledger is absent: no file in {input_folder} is named like one.")
     as_of_year = date.today().year if as_of_year is None else as_of_year
 
-    def asset_months() -> DataFrame:
-        unpacked = drop_folder.UnpackedFiles(drop_folder.select_files(files))
+    def roll_up() -> DataFrame:
+        unpacked = drop_folder.UnpackedFiles(files, patterns=patterns)
         Table(spark, f"{output_folder}/quarantine").replace(unpacked.skipped())
         return unpacked.asset_months(as_of_year)
 
     cost_inputs = inputs.read_optional_input(spark, input_folder, "cost_inputs")
-    version = _digest(listing.where(F.col("role") != drop_folder.IGNORED)), _digest(cost_inputs), as_of_year
-    return ReportRun(spark, output_folder, version, tariff, rules).run(asset_months, cost_inputs)
+    version = _digest(drop_folder.versions(files, patterns)), _digest(cost_inputs), as_of_year, patterns
+    return ReportRun(spark, output_folder, version, tariff, rules).run(roll_up, cost_inputs)
+
+
+def run_ledger_report(
+    spark: SparkSession,
+    loaded_folder: str,
+    output_folder: str,
+    tariff: Tariff | Sequence[TypedTier] = DEFAULT_TARIFF,
+    rules: Sequence[filters.Rule] | None = None,
+    as_of_year: int | None = None,
+    tables_folder: str | None = None,
+) -> DataFrame:
+    """Like ``run_report``, but from the typed table ``ledger`` that a load or a repair stored in ``loaded_folder``.
+
+    The registry and the cost inputs are those of ``tables_folder``. Without one, the registry is what the load stored
+    beside the ledger, if anything, and the bill is all zeros.
+    """
+    ledger = Table(spark, f"{loaded_folder}/ledger")
+    if ledger.last_batch() is None:
+        raise InputError(f"The ledger is absent: none has been loaded into {loaded_folder}.")
+    as_of_year = date.today().year if as_of_year is None else as_of_year
+
+    if tables_folder is None:
+        loaded = Table(spark, f"{loaded_folder}/registry_rows", drop_folder.REGISTRY_ROWS_SCHEMA)
+        master = registry.master(registry.read_fields(registry.with_own_layout(loaded.read())))
+        cost_inputs, side_version = local_table(spark, [], SCHEMAS["cost_inputs"]), loaded.version()
+    else:
+        run_together(spark, *(partial(inputs.check_input, spark, tables_folder, name) for name in _SIDE_INPUTS))
+        fleet = Fleet(spark, tables_folder)
+        master, cost_inputs = fleet.registry(), fleet.table("cost_inputs")
+        side_version = _digest(inputs.input_files(spark, tables_folder, *_SIDE_INPUTS))
+
+    charges = ledger.read()
+    run = ReportRun(spark, output_folder, (ledger.version(), side_version, as_of_year), tariff, rules)
+    return run.run(lambda: asset_months.build(charges, master, as_of_year, _load_order(charges)), cost_inputs)
+
+
+def _load_order(charges: DataFrame) -> Column:
+    """What makes one charge earlier than another, which depends on the job that stored them."""
+    numbers = [name for name in ("row_seq", "record_no") if name in charges.columns]
+    return F.col(numbers[0]) if numbers else F.struct("file_path", "row_no")
 
 
 def _digest(df: DataFrame) -> str:
@@ -102,11 +158,12 @@ class ReportRun:
         self.tariff = tariff if isinstance(tariff, Tariff) else parse_tariff(spark, "typed", tariff)
         self.keep = filters.passes(rules)
         self.run_id = hashlib.sha256(repr((version, self.tariff, rules)).encode()).hexdigest()[:16]
-        self._manifest: dict[str, tuple[int, str]] = {}
+        self._manifest: dict[str, tuple[int, float | None, str]] = {}
+        self._has_written = False
 
-    def run(self, asset_months: Callable[[], DataFrame], cost_inputs: DataFrame) -> DataFrame:
+    def run(self, roll_up: Callable[[], DataFrame], cost_inputs: DataFrame) -> DataFrame:
         """Store the asset-months, derive all other outputs from that one table, and publish the manifest last."""
-        months = self._output("asset_month_build", asset_months)
+        months = self._output("asset_month_build", roll_up)
         calendar = month_calendar(months).select("month_label", "month_position")
         priced = reprice(months, self.tariff)
         reported = priced.where(self.keep)
@@ -119,15 +176,18 @@ class ReportRun:
             top_entry_types_by_age=lambda: composition.top_entry_types(reported),
         )
         entries = [(name, *entry) for name, entry in sorted(self._manifest.items())]
-        manifest = local_table(self.spark, entries, "output_name string, row_count bigint, location string")
-        return self._store(Table(self.spark, f"{self.folder}/manifest"), lambda: manifest)
+        manifest = Table(self.spark, f"{self.folder}/manifest")
+        if manifest.last_batch() == self.run_id and not self._has_written:
+            return manifest.read()
+        return manifest.replace(local_table(self.spark, entries, _MANIFEST_SCHEMA), self.run_id)
 
     def _store_series(self, priced: DataFrame, calendar: DataFrame) -> list[DataFrame]:
         """Store the four outputs in which the outlier report looks for unusual points."""
         reported = priced.where(self.keep)
+        mix = composition.tier_mix(composition.tier_counts(reported))
         return self._together(
             tier_distribution=lambda: composition.tier_distribution(reported, self.tariff),
-            fund_tier_composition=lambda: composition.with_chart_labels(composition.tier_mix(reported), calendar),
+            fund_tier_composition=lambda: composition.with_chart_labels(mix, calendar),
             top_models_by_slice=lambda: composition.top_models(reported),
             fleet_age_report=lambda: composition.fleet_age(priced, self.keep),
         )
@@ -137,9 +197,15 @@ class ReportRun:
 
     def _output(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = (CsvTable if name == _EXPORT else Table)(self.spark, f"{self.folder}/{name}")
-        stored = self._store(table, build)
-        self._manifest[name] = stored.count(), table.location()
+        control = F.col(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(0)
+        if table.last_batch() == self.run_id:
+            stored, typed = table.read(), control.cast(MONEY_TOTAL) if name == _EXPORT else control
+            rows, total = stored.agg(F.count("*"), F.sum(typed)).first()
+        else:
+            # Counting while writing saves reading the output again, which for the CSV export is a full parse.
+            observed, self._has_written = Observation(), True
+            figures = F.count("*").alias("rows"), F.sum(control).alias("total")
+            stored = table.replace(build().observe(observed, *figures), self.run_id)
+            rows, total = observed.get["rows"], observed.get["total"]
+        self._manifest[name] = rows, float(total or 0) if name in _CONTROL_COLUMNS else None, table.location()
         return stored
-
-    def _store(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
-        return table.read() if table.last_batch() == self.run_id else table.replace(build(), self.run_id)

@@ -5,19 +5,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulshare.session import run_together
-from haulshare.sources.drop_folder import DEFAULT_PATTERNS, OUTCOME_SCHEMA, Patterns, UnpackedFiles, select_files
+from haulshare.session import run_together, stage
+from haulshare.sources import drop_folder
+from haulshare.sources.drop_folder import DEFAULT_PATTERNS, OUTCOME_SCHEMA, VERSION, Patterns, UnpackedFiles
 from haulshare.sources.tables import Table
 
-_INTAKE_SCHEMA = "file_path string, role string, file_bytes binary, batch bigint"
+_LOG_SCHEMA = f"{OUTCOME_SCHEMA}, size_bytes bigint, modified_at timestamp, batch bigint"
 
 
 class ResumableLoad:
-    """Appends files to the tables ``ledger`` and ``registry_rows``, and records each in ``load_log``.
+    """Appends files to the tables ``ledger`` and ``registry_rows``, and records each attempt in ``load_log``.
 
-    New files are first copied to the table ``intake``, each with the number of its batch. That fixes what a batch
-    holds before any of it is loaded, and a table takes a batch only once. A restart therefore just redoes the batches
-    that the log lacks, even if the folder has changed meanwhile.
+    A batch is done once the log has it. A restart redoes the first batch that the log lacks with the files that are due
+    then, in place of whatever the stopped run stored for it, so it is safe even if the folder has changed meanwhile. A
+    file that failed is tried again when its size or time changes; one that gave rows is never loaded twice.
     """
 
     def __init__(
@@ -32,36 +33,31 @@ class ResumableLoad:
         self.patterns = patterns
         self.files_per_batch = files_per_batch
         self.min_batches = min_batches
-        self.intake = Table(spark, f"{output_folder}/intake", _INTAKE_SCHEMA)
         self.ledger = Table(spark, f"{output_folder}/ledger")
         self.registry_rows = Table(spark, f"{output_folder}/registry_rows")
-        self.log = Table(spark, f"{output_folder}/load_log", OUTCOME_SCHEMA)
+        self.log = Table(spark, f"{output_folder}/load_log", _LOG_SCHEMA)
 
     def run(self, files: DataFrame, max_batches: int | None = None) -> DataFrame:
-        """Load the files that are not loaded yet, and return the log. With ``max_batches``, stop after that many."""
-        self._take_in(files)
-        batches = sorted(row.batch for row in self.intake.read().select("batch").distinct().collect())
-        for batch in [batch for batch in batches if not self.log.has_batch(batch)][:max_batches]:
-            self._load(batch)
-        return self.log.read()
-
-    def _take_in(self, files: DataFrame) -> None:
-        known = self.intake.read()
-        new = select_files(files, patterns=self.patterns).join(known, "file_path", "left_anti")
-        count = new.count()
-        if count == 0:
-            return
-        first_batch = (known.agg(F.max("batch")).first()[0] or 0) + 1
-        batches = max(self.min_batches, math.ceil(count / self.files_per_batch))
-        numbered = new.withColumn("batch", F.pmod(F.xxhash64("file_path"), F.lit(batches)) + first_batch)
-        # Sorted, a batch lies in a few Parquet pages of each file, and its reader skips the others.
-        self.intake.append(numbered.sortWithinPartitions("batch"), first_batch)
-
-    def _load(self, batch: int) -> None:
-        unpacked = UnpackedFiles(self.intake.read().where(F.col("batch") == batch))
+        """Load the files that are due, and return each file's latest outcome. ``max_batches`` stops it early."""
+        log, first_batch = self.log.read(), int(self.log.last_batch() or 0) + 1
+        untried = drop_folder.versions(files, self.patterns).join(log, VERSION, "left_anti")
+        due = stage(untried.join(log.where("status != 'failed'"), "file_path", "left_anti"))
+        count = due.count()
+        if count or self.ledger.has_batch(first_batch) or self.registry_rows.has_batch(first_batch):
+            batches = max(self.min_batches, math.ceil(count / self.files_per_batch))
+            for number in range(batches)[:max_batches]:
+                in_batch = F.pmod(F.xxhash64("file_path"), F.lit(batches)) == number
+                self._load(files.where(in_batch), due.where(in_batch), first_batch + number)
+
+        outcome = F.max_by(F.struct("role", "status", "stored_rows", "reason"), "batch")
+        return self.log.read().groupBy("file_path").agg(outcome.alias("latest")).select("file_path", "latest.*")
+
+    def _load(self, files: DataFrame, due: DataFrame, batch: int) -> None:
+        unpacked = UnpackedFiles(drop_folder.with_paths(files, due), patterns=self.patterns)
         run_together(
             self.spark,
-            lambda: self.ledger.append(unpacked.ledger_rows(), batch),
-            lambda: self.registry_rows.append(unpacked.registry_rows(), batch),
+            lambda: self.ledger.redo(unpacked.ledger_rows(), batch),
+            lambda: self.registry_rows.redo(unpacked.registry_rows(), batch),
         )
-        self.log.append(unpacked.outcomes(), batch)
+        outcomes = unpacked.outcomes().join(due, "file_path")
+        self.log.append(outcomes.withColumn("batch", F.lit(batch).cast("long")), batch)

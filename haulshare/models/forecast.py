@@ -17,8 +17,8 @@ ship_with_tasks(__name__)
 
 _FORECAST_SCHEMA = "fund string, month int, phase string, actual_total double, forecast_total double"
 _HALF_LIFE_MONTHS = 24
-_MONTHS_FOR_TREND = 6
-_MONTHS_FOR_SEASON = 18
+# Ridge penalties of level, trend and the wave's two terms. They flatten a short history and hardly touch a long one.
+_PENALTIES = (0.0, 10.0, 1.0, 1.0)
 # Residuals beyond this many median residuals lose weight, so one month's surge or dip does not bend the fit.
 _HUBER_REACH = 2.0
 _REWEIGHTINGS = 10
@@ -59,17 +59,16 @@ def _project(totals: pd.Series, months: np.ndarray) -> np.ndarray:
     if totals.empty:
         return np.zeros(len(months))
     known, amounts = totals.index.to_numpy(), totals.to_numpy()
-    terms = 4 if len(known) >= _MONTHS_FOR_SEASON else 2 if len(known) >= _MONTHS_FOR_TREND else 1
 
     def design(at: np.ndarray) -> np.ndarray:
         angle = 2 * np.pi * (at % 12) / 12
-        return np.column_stack([np.ones(len(at)), at - known[-1], np.sin(angle), np.cos(angle)])[:, :terms]
+        return np.column_stack([np.ones(len(at)), at - known[-1], np.sin(angle), np.cos(angle)])
 
     recency = 0.5 ** ((known[-1] - known) / _HALF_LIFE_MONTHS)
     weights = recency
     for _ in range(_REWEIGHTINGS):
-        scale = np.sqrt(weights)
-        coefficients = np.linalg.lstsq(design(known) * scale[:, None], amounts * scale, rcond=None)[0]
+        weighted = design(known).T * weights
+        coefficients = np.linalg.solve(weighted @ design(known) + np.diag(_PENALTIES), weighted @ amounts)
         misses = np.abs(amounts - design(known) @ coefficients)
         reach = max(_HUBER_REACH * np.median(misses), np.finfo(float).eps)
         weights = recency * reach / np.maximum(misses, reach)

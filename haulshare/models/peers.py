@@ -1,7 +1,7 @@
-"""Cross-fitting: learning about each vehicle only from other vehicles.
+"""Learning about each vehicle only from the other vehicles.
 
-Plates are dealt into folds by their hash. The models here are sums over the plates that share a trait, so all folds'
-models come from one aggregation, and a plate is scored by the model that saw nothing of its fold.
+The models here are sums over the plates that share a trait. One aggregation gives the sums over all of them, and taking
+a plate's own terms out again leaves the model that saw every plate but that one.
 """
 
 from collections.abc import Mapping
@@ -13,30 +13,22 @@ from haulshare.functions.figures import or_zero
 from haulshare.operators.frames import stacked
 from haulshare.operators.joins import join_lookup
 
-FOLDS = 10
 WHOLE_FLEET = "fleet"
 
+# Exact, so that a term that is taken out of a sum leaves no trace in it.
+_TERM = "decimal(24, 12)"
+
 
 def with_peer_sums(vehicles: DataFrame, traits: Mapping[str, Column], terms: Mapping[str, Column]) -> DataFrame:
-    """One row per vehicle and ``trait``, with each term summed over the other folds' vehicles of the same trait value.
+    """One row per vehicle and ``trait``, with each term summed over the other vehicles of the same trait value.
 
     The trait ``WHOLE_FLEET``, which all vehicles share, is added. An unknown or unseen trait value has sums of 0.
     ``vehicles`` has one row per ``license_plate`` and is read twice.
     """
-    rows = vehicles.select(
-        "*",
-        F.pmod(F.xxhash64("license_plate"), F.lit(FOLDS)).cast("int").alias("fold"),
-        stacked([(WHOLE_FLEET, F.lit("")), *traits.items()]).alias("trait", "trait_value"),
-    )
-    key = ["trait", "trait_value", "fold"]
-    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold")))
-    sums = (
-        rows.dropna(subset="trait_value")
-        .groupBy(*key)
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .withColumn("fold", other_folds)
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in terms))
-    )
+    key = ["trait", "trait_value"]
+    rows = vehicles.select("*", stacked([(WHOLE_FLEET, F.lit("")), *traits.items()]).alias(*key))
+    exact = {name: or_zero(term).cast(_TERM) for name, term in terms.items()}
+    known = rows.dropna(subset="trait_value")
+    sums = known.groupBy(*key).agg(*(F.sum(term).alias(name) for name, term in exact.items()))
     joined = join_lookup(rows, sums, key, "left", spread_by=["license_plate"])
-    return joined.withColumns({name: or_zero(name) for name in terms})
+    return joined.withColumns({name: or_zero(F.col(name) - term).cast("double") for name, term in exact.items()})

@@ -54,7 +54,8 @@ def summarise(ledger: DataFrame, order: Column | None = None, split_by: Sequence
     """One summary per month label and plate. Charges without a month form one too, because they lend their values."""
     order = F.col("row_seq") if order is None else order
     places = [F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()]
-    single_charges = ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places)
+    others = [name for name in split_by if name not in _FROM_FIRST_CHARGE | _FIRST_KNOWN]
+    single_charges = ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places, *others)
     return combine(single_charges, split_by=split_by)
 
 

@@ -27,16 +27,17 @@ def tier_distribution(priced: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> Dat
     )
 
 
-def tier_mix(priced: DataFrame) -> DataFrame:
-    """Each fund's asset-months per month and tier, and their share of the fund's month."""
+def tier_counts(priced: DataFrame) -> DataFrame:
+    """The number of ``asset_months`` per fund, month and tier. Every month label of ``priced`` is in it."""
+    return priced.groupBy("fund", "month_label", "label_year", "tier").agg(F.count("*").alias("asset_months"))
+
+
+def tier_mix(counts: DataFrame) -> DataFrame:
+    """The ``tier_counts`` of the reported funds, each with its share of the fund's month."""
     count = F.col("asset_months")
     month_total = F.sum(count).over(Window.partitionBy("fund", "month_label"))
-    return (
-        filters.in_reported_funds(priced)
-        .groupBy("fund", "month_label", "tier")
-        .agg(F.count("*").alias("asset_months"))
-        .withColumn("share_pct", rounded_percent(count, month_total))
-    )
+    reported = filters.in_reported_funds(counts).drop("label_year")
+    return reported.withColumn("share_pct", rounded_percent(count, month_total))
 
 
 def with_chart_labels(mix: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from haulshare.errors import InputError
 from haulshare.functions.figures import listed_order
 from haulshare.functions.months import ALL_MONTHS, month_order
-from haulshare.operators.frames import collect_parameters, local_table, stacked
+from haulshare.operators.frames import local_table, stacked
 from haulshare.operators.ledger import REPORTED_FUNDS
 from haulshare.operators.ordering import with_position
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
@@ -49,6 +47,7 @@ class Rule:
     operator: str
     selected: Sequence[str | None] | None = None
     search_text: str | None = None
+    rule_id: int | None = None
 
     @property
     def pattern(self) -> str | None:
@@ -75,11 +74,22 @@ class View:
     problem: str | None = None
 
 
+# The default filters as a rule, to which others can be added: the month's label must end in a year.
+DEFAULT_RULES = (Rule("YEAR", "contains", search_text="."),)
+
+
 def passes(rules: Iterable[Rule] | None = None) -> Column:
     """Whether a priced asset-month passes all rules. None means the default filters, which ask for a readable year."""
     if rules is None:
         return F.isnotnull("label_year")
-    return reduce(and_, (rule.keeps() for rule in rules), F.lit(True))
+    return all_of([rule.keeps() for rule in rules])
+
+
+def all_of(conditions: Sequence[Column]) -> Column:
+    """The conjunction as a balanced tree, since a chain of thousands would overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(True)
+    return all_of(conditions[: len(conditions) // 2]) & all_of(conditions[len(conditions) // 2 :])
 
 
 def check_rules(spark: SparkSession, rules: Iterable[Rule]) -> None:
@@ -96,8 +106,8 @@ def check_rules(spark: SparkSession, rules: Iterable[Rule]) -> None:
 def load_views(rule_table: DataFrame) -> list[View]:
     """The saved views of a rule table. A view with an invalid pattern is logged and marked; it stops no other."""
     rules = defaultdict(list)
-    for row in collect_parameters(rule_table, "filter rules"):
-        rules[row.view_name].append(Rule(row.field_name, row.op_name, row.selected, row.search_text))
+    for row in sorted(rule_table.collect(), key=lambda row: row.rule_id):
+        rules[row.view_name].append(Rule(row.field_name, row.op_name, row.selected, row.search_text, row.rule_id))
     views = []
     for name in sorted(rules):
         try:

@@ -1,8 +1,10 @@
 """Merging the spellings of brand and model names.
 
-Case, accents, spacing, punctuation and trailing notes are normalised away. What remains is matched word by word: a
-rare word takes the place of a much more frequent one that it abbreviates or misses by one typing slip. Words with
-digits are never changed, since "VQ 365" and "VQ 379" are different trucks.
+Case, accents, spacing and punctuation are normalised away. What remains is matched word by word, a model's words only
+within its brand: a rare word gives way to a much more frequent one that it abbreviates or misses by one typing slip.
+Words with digits are never changed, since "VQ 365" and "VQ 379" are different trucks. A tail such as "(vistoria)" is
+dropped as a note if the rest is a more common name on its own, unless it starts with a number, as in "FH - 540". A model
+without a brand gets the brand that it has elsewhere, if there is just one.
 """
 
 import unicodedata
@@ -12,19 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions.cells import trimmed
-from haulshare.functions.vehicles import brand_model
+from haulshare.functions.vehicles import UNKNOWN_LABEL, brand_model
 from haulshare.operators.joins import join_lookup
-from haulshare.session import checkpoint, stage
+from haulshare.operators.ledger import ABSENT_TEXT
+from haulshare.session import stage
 
 # How many times more charges a word needs before another is taken for a variant of it.
 DOMINANCE = 5
 MIN_ABBREVIATION = 3
 MIN_MISSPELT = 5
 
-# A note follows a spaced dash, an opening bracket, a semicolon or a line break.
-_NOTE = r"(?sU)(?<=\S)(?:\s++[-–—]\s|\s*+[(\[;]|\h*+\v).*"
+# A tail follows a spaced dash, an opening bracket, a semicolon or a line break.
+_TAIL = r"(?sU)(?<=\S)(?:\s++[-–—]\s|\s*+[(\[;]|\h*+\v).*"
 _ACCENTED = [letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
-_WORD = ["part", "word"]
+_WORD = ["scope", "word"]
+_UNKNOWN_KEYS = ("", UNKNOWN_LABEL.lower(), ABSENT_TEXT.lower())
 
 
 def match_names(ledger: DataFrame) -> DataFrame:
@@ -32,21 +36,15 @@ def match_names(ledger: DataFrame) -> DataFrame:
 
     That name is the most charged spelling of its kind.
     """
-    spellings = checkpoint(
-        ledger.groupBy("equipment_brand", "equipment_model")
-        .agg(F.count("*").alias("charges"))
-        .withColumns(
-            {
-                "spelling_id": F.monotonically_increasing_id(),
-                "brand": _without_note(F.col("equipment_brand")),
-                "model": _without_note(F.col("equipment_model")),
-            }
-        )
-    )
-    keyed = checkpoint(spellings.join(_match_keys(spellings), "spelling_id"))
-    named = keyed
-    for part, keys in {"brand": ["brand_key"], "model": ["brand_key", "model_key"]}.items():
-        named = join_lookup(named, _usual_spelling(keyed, part, keys), keys, spread_by=["spelling_id"])
+    counted = ledger.groupBy("equipment_brand", "equipment_model").agg(F.count("*").alias("charges"))
+    spellings = stage(counted.withColumn("spelling_id", F.monotonically_increasing_id()))
+    brands = _with_key(spellings.withColumn("scope", F.lit("")), "brand", as_one_word=True)
+    keyed = _with_key(brands.withColumn("scope", F.col("brand_key")), "model")
+
+    named = stage(_with_settled_brands(keyed))
+    models = _usual_spelling(named, "model", ["brand_key", "model_key"])
+    named = join_lookup(named, _usual_spelling(keyed, "brand", ["brand_key"]), ["brand_key"], spread_by=["spelling_id"])
+    named = join_lookup(named, models, ["brand_key", "model_key"], spread_by=["spelling_id"])
     return named.select(
         "equipment_brand",
         "equipment_model",
@@ -64,28 +62,47 @@ def with_matched_names(priced: DataFrame, matches: DataFrame) -> DataFrame:
     return named.withColumn("brand_model", F.col("matched_name")).select(*priced.columns)
 
 
-def _without_note(name: Column) -> Column:
-    return F.regexp_replace(trimmed(name), _NOTE, "")
-
-
 def _words(name: Column) -> Column:
     bare_letters = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
     plain = F.regexp_replace(F.translate(F.lower(name), "".join(_ACCENTED), bare_letters), r"\p{M}", "")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _match_keys(spellings: DataFrame) -> DataFrame:
-    """Each spelling's ``brand_key`` and ``model_key``: its corrected words run together. A brand is a single word."""
-    all_words = F.array_prepend(_words(F.col("model")), F.array_join(_words(F.col("brand")), ""))
-    words = spellings.select("spelling_id", "charges", F.posexplode(all_words).alias("position", "word")).withColumn(
-        "part", F.when(F.col("position") == 0, "brand").otherwise("model")
-    )
+def _with_key(spellings: DataFrame, part: str, as_one_word: bool = False) -> DataFrame:
+    """Add ``part``, the brand or model without any note, and ``<part>_key``, its corrected words run together.
+
+    Only the spellings of the same ``scope`` are compared.
+    """
+    name = trimmed(F.col(f"equipment_{part}"))
+    head, tail = F.regexp_replace(name, _TAIL, ""), _words(F.regexp_extract(name, _TAIL, 0))
+    words = F.array(F.array_join(_words(head), "")) if as_one_word else _words(head)
+    keyed = stage(spellings.join(_corrected(spellings, words), "spelling_id").withColumn("tail", tail))
+
+    on_their_own = keyed.where(F.size("tail") == 0).groupBy("scope", "head_key").agg(F.sum("charges").alias("alone"))
+    compared = join_lookup(keyed, on_their_own, ["scope", "head_key"], "left", spread_by=["spelling_id"])
+    is_note = (F.col("alone") > F.col("charges")) & ~F.get("tail", 0).rlike(r"\p{N}")
+    kept_tail = F.when(is_note, "").otherwise(F.array_join("tail", ""))
+    results = {part: F.when(is_note, head).otherwise(name), f"{part}_key": F.concat("head_key", kept_tail)}
+    return stage(compared.withColumns(results).drop("scope", "head_key", "tail", "alone"))
+
+
+def _corrected(spellings: DataFrame, all_words: Column) -> DataFrame:
+    """Each spelling's ``head_key``: these words, corrected and run together."""
+    words = spellings.select("spelling_id", "scope", "charges", F.posexplode_outer(all_words).alias("position", "word"))
     vocabulary = words.where(F.col("word").rlike(r"\A\p{L}+\z")).groupBy(*_WORD).agg(F.sum("charges").alias("charges"))
-    corrected = join_lookup(words, _corrections(checkpoint(vocabulary)), _WORD, "left", spread_by=["spelling_id"])
+    corrected = join_lookup(words, _corrections(stage(vocabulary)), _WORD, "left", spread_by=["spelling_id"])
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("correct", "word").alias("word"))))["word"]
-    return corrected.groupBy("spelling_id").agg(
-        in_order[0].alias("brand_key"), F.array_join(F.slice(in_order, 2, F.size(in_order)), "").alias("model_key")
-    )
+    return corrected.groupBy("spelling_id").agg(F.array_join(in_order, "").alias("head_key"))
+
+
+def _with_settled_brands(keyed: DataFrame) -> DataFrame:
+    """Give the spellings without a brand the ``brand_key`` of their model, if it occurs under exactly one."""
+    brand = F.col("brand_key")
+    is_unknown = brand.isin(*_UNKNOWN_KEYS)
+    known = keyed.where(~is_unknown & ~F.col("model_key").isin(*_UNKNOWN_KEYS))
+    owners = known.groupBy("model_key").agg(F.when(F.min(brand) == F.max(brand), F.min(brand)).alias("owner"))
+    joined = join_lookup(keyed, owners, ["model_key"], "left", spread_by=["spelling_id"])
+    return joined.withColumn("brand_key", F.coalesce(F.when(is_unknown, F.col("owner")), brand)).drop("owner")
 
 
 def _corrections(vocabulary: DataFrame) -> DataFrame:
@@ -96,19 +113,21 @@ def _corrections(vocabulary: DataFrame) -> DataFrame:
     """
     word, length = F.col("word"), F.length("word")
     positions = F.sequence(F.lit(1), length)
-    none = F.array().cast("array<string>")
-    deletions = F.when(length >= MIN_MISSPELT, F.transform(positions, lambda at: F.overlay(word, F.lit(""), at, 1)))
-    slips = F.array_append(deletions.otherwise(none), word)
-    beginnings = F.transform(F.filter(positions, lambda at: at >= MIN_ABBREVIATION), lambda at: F.left(word, at))
+    # Forms are hashed, since all those of a long word together would be quadratic in size.
+    deletions = F.transform(positions, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
+    slips = F.array_append(F.when(length >= MIN_MISSPELT, deletions).otherwise(F.array()), F.xxhash64(word))
+
+    def abbreviation(letters: Column) -> Column:
+        return F.xxhash64(F.left(word, letters), F.lit("."))
 
     def forms(words: DataFrame, abbreviations: Column) -> DataFrame:
-        marked = F.transform(abbreviations, lambda form: F.concat(form, F.lit(".")))
-        return words.withColumn("form", F.explode(F.array_union(slips, marked)))
+        return words.withColumn("form", F.explode(F.array_union(slips, abbreviations)))
 
+    beginnings = F.transform(F.filter(positions, lambda at: at >= MIN_ABBREVIATION), abbreviation)
     offered = forms(vocabulary.where(F.col("charges") >= DOMINANCE), beginnings)
-    leaders = offered.groupBy("part", "form").agg(F.max(F.struct("charges", "word")).alias("leader"))
-    links = checkpoint(
-        join_lookup(forms(vocabulary, F.array(word)), leaders, ["part", "form"], spread_by=["word"])
+    leaders = offered.groupBy("scope", "form").agg(F.max(F.struct("charges", "word")).alias("leader"))
+    links = stage(
+        join_lookup(forms(vocabulary, F.array(abbreviation(length))), leaders, ["scope", "form"], spread_by=["word"])
         .where(F.col("leader.charges") >= F.col("charges") * DOMINANCE)
         .groupBy(*_WORD)
         .agg(F.max("leader")["word"].alias("correct"))
@@ -119,8 +138,8 @@ def _corrections(vocabulary: DataFrame) -> DataFrame:
 def _follow_chains(links: DataFrame) -> DataFrame:
     """Point each word at the end of its chain of corrections. Charges rise along a chain, so it has an end."""
     while True:
-        onward = links.select("part", F.col("word").alias("correct"), F.col("correct").alias("further"))
-        followed = join_lookup(links, onward, ["part", "correct"], "left", spread_by=["word"])
+        onward = links.select("scope", F.col("word").alias("correct"), F.col("correct").alias("further"))
+        followed = join_lookup(links, onward, ["scope", "correct"], "left", spread_by=["word"])
         if followed.dropna(subset="further").isEmpty():
             return links
         links = stage(followed.select(*_WORD, F.coalesce("further", "correct").alias("correct")))

@@ -13,9 +13,9 @@ from haulshare.functions.figures import listed_order
 from haulshare.functions.months import ALL_MONTHS
 from haulshare.functions.vehicles import brand_model
 from haulshare.operators import quantiles
+from haulshare.operators.frames import stacked
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
-from haulshare.session import checkpoint
 
 REACH = Decimal("1.5")
 MIN_GROUP_ROWS = 4
@@ -113,21 +113,26 @@ def report_outliers(
             (F.col(item) if monthly else F.lit(None).cast("string")).alias("line"),
         )
 
-    def of_fund(title: str) -> Column:
-        return F.concat_ws(" — ", "fund", F.lit(title))
+    def of_fund(title: Column) -> Column:
+        return F.concat_ws(" — ", "fund", title)
 
     first_tier = F.min_by("tier", listed_order(F.col("tier"), tariff.labels)).over(Window.partitionBy("fund"))
     default_slice = models.where(F.col("period") == ALL_MONTHS).withColumn("first", first_tier).where("tier = first")
+    titles = {"asset_months": "Quantidade por Faixa e Mês", "share_pct": "Composição por Faixa"}
+    both = stacked((title, F.col(measure).cast("double")) for measure, title in titles.items())
+    monthly = composition.select("*", both.alias("title", "point"))
     all_series = [
         series(tiers, F.lit("Distribuição por Faixa (Pie)"), "tier", "asset_months"),
-        series(composition, of_fund("Quantidade por Faixa e Mês"), "tier", "asset_months", monthly=True),
-        series(composition, of_fund("Composição por Faixa"), "tier", "share_pct", monthly=True),
-        series(default_slice, of_fund("Top 10 Marcas/Equipamentos"), "brand_model", "share_pct"),
+        series(monthly, of_fund(F.col("title")), "tier", "point", monthly=True),
+        series(default_slice, of_fund(F.lit("Top 10 Marcas/Equipamentos")), "brand_model", "share_pct"),
         series(ages, F.lit("Distribuição da Frota por Faixa de Idade"), "age_bucket", "plates"),
     ]
-    points = checkpoint(reduce(DataFrame.unionByName, all_series))
-    min_points = F.when(F.isnull("line"), 0).otherwise(MIN_GROUP_ROWS)
-    return find_outliers(points, "measure", ["series", "line"], min_group_rows=min_points).drop("line")
+    # A line has at most a point per month label, so its quartiles fit in a window.
+    line = Window.partitionBy("series", "line")
+    quartiles = {name: F.percentile("measure", float(share)).over(line) for name, share in QUARTILES.items()}
+    points = reduce(DataFrame.unionByName, all_series).withColumns(quartiles | {"points": F.count("*").over(line)})
+    tested = points.where(F.isnull("line") | (F.col("points") >= MIN_GROUP_ROWS)).withColumns(fence_columns())
+    return tested.where(is_outside(F.col("measure"))).drop("line", "points", *QUARTILES)
 
 
 def _measure(df: DataFrame, value: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulshare.functions import cells
 from haulshare.operators.frames import where_computed
-from haulshare.operators.joins import salted_join, sized_for_join
+from haulshare.operators.joins import join_lookup, salted_join, sized_for_join
 
 # The lower-cased headers under which registry sheets carry each field, the preferred one first.
 ALIASES = {
@@ -57,6 +57,12 @@ def attach_layout(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     return salted_join(rows.distinct(), layouts, ["sheet_id"], spread_by=["row_no"])
 
 
+def with_own_layout(rows: DataFrame) -> DataFrame:
+    """Give rows that carry their sheet's ``headers`` its field positions. Each set of headers is resolved once."""
+    layouts = resolve_columns(rows.select("headers").distinct())
+    return join_lookup(rows, layouts, ["headers"], spread_by=["file_path", "row_no"])
+
+
 def read_fields(laid_out: DataFrame) -> DataFrame:
     """Read plate, measures and chassis out of ``cells``, and keep the rows that name a vehicle."""
     return where_computed(laid_out.withColumns(_field_columns()), _names_vehicle())
@@ -78,6 +84,15 @@ def master(rows: DataFrame) -> DataFrame:
     return rows.groupBy("license_plate").agg(*best_figures()).where(_HAS_MEASURE)
 
 
+def changed_plates(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """The plates whose entries differ between two masters, with the ``change``: appeared, changed or vanished."""
+    old = old_master.select("license_plate", F.struct(*MEASURES).alias("old"))
+    new = new_master.select("license_plate", F.struct(*MEASURES).alias("new"))
+    change = F.when(F.isnull("old"), "appeared").when(F.isnull("new"), "vanished").otherwise("changed")
+    differing = old.join(new, "license_plate", "full").where("NOT old <=> new")
+    return differing.select("license_plate", change.alias("change"))
+
+
 def conflicts(rows: DataFrame) -> DataFrame:
     """The plates on whose value or years the valid ``rows`` disagree."""
     value = F.col("equipment_value")

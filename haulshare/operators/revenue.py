@@ -26,7 +26,7 @@ def headline(priced: DataFrame, keep: Column | None = None) -> DataFrame:
     totals = by_plate.agg(*(F.sum(F.when(F.col("kept"), term)).alias(name) for name, term in terms.items())).agg(
         F.count("asset_months").alias("plates"), F.count("*").alias("base_plates"), *_sums(terms)
     )
-    return totals.select(*_headline_columns())
+    return totals.select(*headline_columns())
 
 
 def view_headlines(priced: DataFrame, views: Sequence[filters.View]) -> DataFrame:
@@ -48,7 +48,7 @@ def view_headlines(priced: DataFrame, views: Sequence[filters.View]) -> DataFram
     return (
         totals.withColumn("base_plates", F.max("plates").over(Window.partitionBy()))
         .dropna(subset="view_name")
-        .select("view_name", status.alias("status"), *_headline_columns())
+        .select("view_name", status.alias("status"), *headline_columns())
     )
 
 
@@ -132,7 +132,8 @@ def _sums(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _headline_columns() -> list[Column]:
+def headline_columns() -> list[Column]:
+    """The headline figures from their sums and counts, of which the absent ones are null."""
     current = F.col("current_total")
     difference = F.col("simulated_total") - current
     figures = {

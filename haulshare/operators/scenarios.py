@@ -1,11 +1,13 @@
 """Pricing the fleet under many proposed tariffs at once.
 
 The tier edges of all tariffs cut the value axis into *bands* within which no tariff changes its price. Each row finds
-its band by one binary search, and an equi-join with a small price list does the rest. Summaries aggregate by band
-before that join, so their cost hardly depends on the number of tariffs.
+its band by one binary search, and an equi-join with the price list does the rest. Summaries aggregate by band before
+that join, so their cost hardly depends on the number of tariffs. The application holds a few values per tier; only
+Spark spells out the price of every tariff in every band.
 """
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from haulshare.functions.cells import MONEY, MONEY_TOTAL
 from haulshare.functions.figures import or_zero, percent, ratio
 from haulshare.operators.frames import local_table
-from haulshare.operators.tariffs import DEFAULT_TARIFF, OUT_OF_RANGE, UNVALUED, Tariff
+from haulshare.operators.tariffs import DEFAULT_TARIFF, OUT_OF_RANGE, UNVALUED, Tariff, Tier
 
 _SMALLEST_AMOUNT = Decimal(1).scaleb(-MONEY.scale)
 _MONEY = MONEY.simpleString()
@@ -28,6 +30,10 @@ class Bands:
     def __init__(self, cuts: Iterable[Decimal]):
         self.cuts = sorted(set(cuts))
 
+    def of(self, amount: Decimal) -> int:
+        """The band of one amount."""
+        return bisect_right(self.cuts, amount)
+
     def assign(self, df: DataFrame, amount: str, band: str) -> DataFrame:
         """Add the band of ``amount``. The binary search is unrolled into projections and stays in generated code."""
         cuts = F.split(F.lit(",".join(map(str, self.cuts))), ",").cast(ArrayType(MONEY_TOTAL))
@@ -54,16 +60,62 @@ class PriceList:
 
     def with_prices(self, banded: DataFrame) -> DataFrame:
         """Repeat each row once per ``scenario``, with its ``to_tier``, its ``fee`` and whether it is ``in_tier``."""
-        prices = []
+        stretches, free, bands = [], Decimal(0), len(self.bands.cuts) + 1
         for tariff in self.tariffs:
-            prices.append((0, tariff.name, UNVALUED, Decimal(0), False))
-            for band, lowest in enumerate(self.bands.cuts, start=1):
-                holders = tariff.tiers_holding(lowest)
-                label, fee = (holders[0].label, holders[0].fee) if holders else (OUT_OF_RANGE, Decimal(0))
-                prices.append((band, tariff.name, label, fee, bool(holders)))
-        schema = f"band int, scenario string, to_tier string, fee {_MONEY}, in_tier boolean"
-        table = local_table(banded.sparkSession, prices, schema)
-        return banded.join(F.broadcast(table) if len(prices) <= _MAX_BROADCAST_PRICES else table, "band")
+            stretches.append((0, 1, tariff.name, UNVALUED, free, False))
+            priced_until = 1
+            for tier, _, first_won, stop in self.reaches(tariff):
+                if first_won < stop:
+                    stretches.append((priced_until, first_won, tariff.name, OUT_OF_RANGE, free, False))
+                    stretches.append((first_won, stop, tariff.name, tier.label, tier.fee, True))
+                    priced_until = stop
+            stretches.append((priced_until, bands, tariff.name, OUT_OF_RANGE, free, False))
+        schema = f"first int, stop int, scenario string, to_tier string, fee {_MONEY}, in_tier boolean"
+        table = local_table(banded.sparkSession, stretches, schema).where("first < stop")
+        prices = table.withColumn("band", F.explode(F.sequence("first", F.col("stop") - 1))).drop("first", "stop")
+        # Spark would take the list for as small as the stretches that it is made from, and always broadcast it.
+        is_small = len(self.tariffs) * bands <= _MAX_BROADCAST_PRICES
+        return banded.join(prices.hint("broadcast" if is_small else "merge"), "band")
+
+    def reaches(self, tariff: Tariff) -> Iterator[tuple[Tier, int, int, int]]:
+        """Each tier with its first band, the first that no earlier tier takes from it, and the one after its last."""
+        taken_until = 1
+        for tier in tariff.tiers:
+            first = max(self.bands.of(tier.start), 1)
+            stop = len(self.bands.cuts) + 1 if tier.end is None else self.bands.of(tier.end) + 1
+            yield tier, first, min(max(first, taken_until), stop), stop
+            taken_until = max(taken_until, stop)
+
+    def cells(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows summed by ``keys``, by band and by a band of payment, so that a cell compares alike with any fee."""
+        fees = {Decimal(0)} | {tier.fee for tariff in self.tariffs for tier in tariff.tiers}
+        payment_bands = Bands(fees | {fee + _SMALLEST_AMOUNT for fee in fees})
+        payment = F.col("current_payment")
+        alone = {"rows": F.lit(1), "paid": payment, "payment": payment, "worth": F.col("equipment_value")}
+        banded = payment_bands.assign(self.with_band(rows), "current_payment", "payment_band")
+        return merge_cells(banded.withColumns(alone), *keys)
+
+
+def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
+    """Cells summed by fewer keys. ``payment`` is that of any one row."""
+    sums = [F.sum(name).alias(name) for name in ("rows", "paid", "worth")]
+    return cells.groupBy(*keys, "band", "payment_band").agg(*sums, F.min("payment").alias("payment"))
+
+
+def cell_sums() -> dict[str, Column]:
+    """What a cell with its price adds to each total of a tariff."""
+    count, fee, band = F.col("rows"), F.col("fee"), F.col("band")
+    return {
+        "asset_months": count,
+        "valued": F.when(band > 0, count),
+        "value_total": F.when(band > 0, F.col("worth")),
+        "current_total": F.col("paid"),
+        "simulated_total": fee * count,
+        "cheaper": F.when(fee < F.col("payment"), count),
+        "dearer": F.when(fee > F.col("payment"), count),
+        "unvalued": F.when(band == 0, count),
+        "out_of_range": F.when((band > 0) & ~F.col("in_tier"), count),
+    }
 
 
 def reprice_all(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
@@ -83,25 +135,8 @@ def reprice_all(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
 
 def compare(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
     """One row per tariff: its effect on revenue, and how many charges get cheaper or dearer."""
-    prices = PriceList(tariffs)
-    # With payments banded at every fee as well, all rows of a cell compare alike with any fee.
-    fees = {Decimal(0)} | {tier.fee for tariff in tariffs for tier in tariff.tiers}
-    payment_bands = Bands(fees | {fee + _SMALLEST_AMOUNT for fee in fees})
-    cells = (
-        payment_bands.assign(prices.with_band(rows), "current_payment", "payment_band")
-        .groupBy("band", "payment_band")
-        .agg(*_rows_and_paid(), F.min("current_payment").alias("payment"))
-    )
-    count, fee, band = F.col("rows"), F.col("fee"), F.col("band")
-    sums = {
-        "current_total": F.col("paid"),
-        "simulated_total": fee * count,
-        "cheaper": F.when(fee < F.col("payment"), count),
-        "dearer": F.when(fee > F.col("payment"), count),
-        "unvalued": F.when(band == 0, count),
-        "out_of_range": F.when((band > 0) & ~F.col("in_tier"), count),
-    }
-    by_scenario = prices.with_prices(cells).groupBy("scenario")
+    prices, sums = PriceList(tariffs), cell_sums()
+    by_scenario = prices.with_prices(prices.cells(rows)).groupBy("scenario")
     totals = by_scenario.agg(*(F.sum(term).alias(name) for name, term in sums.items()))
     listed = local_table(
         rows.sparkSession,
@@ -148,23 +183,19 @@ def migration(priced: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
 def overlap_audit(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
     """For every tier, the valued rows in its range, and how many of them an earlier tier takes away."""
     spark, prices = rows.sparkSession, PriceList(tariffs)
-    reach = local_table(
-        spark,
-        [
-            (band, tariff.name, tier.seq, place == 0)
-            for tariff in tariffs
-            for band, lowest in enumerate(prices.bands.cuts, start=1)
-            for place, tier in enumerate(tariff.tiers_holding(lowest))
-        ],
-        "band int, scenario string, tier_seq bigint, wins boolean",
+    reaches = [(tariff.name, tier.seq, *bands) for tariff in tariffs for tier, *bands in prices.reaches(tariff)]
+    reach = (
+        local_table(spark, reaches, "scenario string, tier_seq bigint, first int, first_won int, stop int")
+        .where("first < stop")
+        .withColumn("band", F.explode(F.sequence("first", F.col("stop") - 1)))
     )
+    # There are at most two bands per tier, and the tiers are already held in the application.
+    by_band = F.broadcast(prices.with_band(rows).groupBy("band").agg(F.count("*").alias("rows")))
+    rows_won = F.when(F.col("band") >= F.col("first_won"), F.col("rows"))
     counts = (
-        prices.with_band(rows)
-        .groupBy("band")
-        .agg(F.count("*").alias("rows"))
-        .join(reach, "band")
+        reach.join(by_band, "band")
         .groupBy("scenario", "tier_seq")
-        .agg(F.sum("rows").alias("in_range"), F.sum(F.when(F.col("wins"), F.col("rows"))).alias("won"))
+        .agg(F.sum("rows").alias("in_range"), F.sum(rows_won).alias("won"))
     )
     in_range, won = or_zero("in_range"), or_zero("won")
     return (
@@ -256,13 +287,10 @@ def threshold_sweep(
     ).where(F.col("threshold").between(step, steps * step))
 
 
-def _rows_and_paid() -> list[Column]:
-    return [F.count("*").alias("rows"), F.sum("current_payment").alias("paid")]
-
-
 def _yearly_totals(priced: DataFrame, tariffs: Sequence[Tariff], *keys: str) -> DataFrame:
     prices = PriceList(tariffs)
-    by_band = prices.with_band(priced).groupBy(*keys, "label_year", "band").agg(*_rows_and_paid())
+    banded = prices.with_band(priced).groupBy(*keys, "label_year", "band")
+    by_band = banded.agg(F.count("*").alias("rows"), F.sum("current_payment").alias("paid"))
     return (
         prices.with_prices(by_band)
         .groupBy(*keys, "scenario", "label_year")

@@ -13,8 +13,10 @@ from haulshare.session import shuffle_partitions
 _HLL_LOG_REGISTERS = 14
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1_000
-# Counts are off by less than 0.03% of all rows.
-_TRACKED_PLATES = 10_000
+# Tracking this many times as many plates as can qualify keeps each count within a fifth of the qualifying one.
+_TRACKED_PER_HEAVY_PLATE = 15
+# The most items that Spark's frequent-items sketch can track.
+_LARGEST_SKETCH = 1_000_000
 
 
 def plate_sketches(ledger: DataFrame) -> DataFrame:
@@ -73,12 +75,19 @@ def equal_count_edges(priced: DataFrame, tiers: int = 10) -> DataFrame:
 def heavy_plates(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The plates whose estimated share of all charges is at least ``min_share``.
 
-    The tasks' frequent-items sketches are merged in two levels, so that no task has to read them all.
+    The tasks' frequent-items sketches are merged in two levels, so that no task has to read them all. Their size
+    follows from ``min_share``; for a share too small for any sketch, plates are counted exactly.
     """
-    tracked = F.lit(_TRACKED_PLATES)
+    size = math.ceil(_TRACKED_PER_HEAVY_PLATE / min_share)
+    if size > _LARGEST_SKETCH:
+        counts, total = ledger.groupBy("license_plate").agg(F.count("*").alias("charges_estimate")), ledger.count()
+        heavy = counts.where(F.col("charges_estimate") >= total * min_share)
+        return heavy.withColumn("ledger_rows", F.lit(total).cast("long"))
+
+    tracked = F.lit(size)
     sketch = F.call_function("approx_top_k_accumulate", F.col("license_plate"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    most_that_qualify = F.lit(min(_TRACKED_PLATES, math.ceil(2 / min_share)))
+    most_that_qualify = F.lit(math.ceil(2 / min_share))
     return (
         ledger.withColumn("lane", F.spark_partition_id() % shuffle_partitions(ledger.sparkSession))
         .groupBy("lane")

@@ -14,7 +14,7 @@ from haulshare.functions import cells
 from haulshare.functions.figures import or_zero
 from haulshare.functions.months import label_year
 from haulshare.functions.vehicles import brand_model
-from haulshare.operators.frames import collect_parameters, local_table
+from haulshare.operators.frames import local_table
 from haulshare.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -40,10 +40,6 @@ class Tier:
     end: Decimal | None
     fee: Decimal
 
-    def holds(self, value: Decimal) -> bool:
-        """Whether the value lies in the tier's range."""
-        return self.start <= value and (self.end is None or value <= self.end)
-
 
 @dataclass(frozen=True)
 class Tariff:
@@ -58,10 +54,6 @@ class Tariff:
         """Every label that pricing can give, in display order."""
         return list(dict.fromkeys([*(tier.label for tier in self.tiers), UNVALUED, OUT_OF_RANGE]))
 
-    def tiers_holding(self, value: Decimal) -> list[Tier]:
-        """The tiers that could price the value, the winner first."""
-        return [tier for tier in self.tiers if value > 0 and tier.holds(value)]
-
     def label_of(self, value: Column) -> Column:
         """The label of the tier that prices the value."""
         return self._first_match(value, [F.lit(tier.label) for tier in self.tiers], UNVALUED, OUT_OF_RANGE)
@@ -97,7 +89,7 @@ def validate_tiers(typed: DataFrame) -> DataFrame:
 def load_tariffs(typed: DataFrame) -> list[Tariff]:
     """One tariff per scenario of hand-typed tiers, even if none of them is valid. Rejected tiers are logged."""
     tiers, rejections = defaultdict(list), defaultdict(list)
-    for row in collect_parameters(_parse_tiers(typed), "tariff tiers"):
+    for row in _parse_tiers(typed).collect():
         if row.status == VALID:
             tier = Tier(row.tier_seq, row.tier_label, row.range_start, row.range_end, row.monthly_fee)
             tiers[row.scenario].append(tier)

@@ -3,14 +3,20 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulshare.jobs.asset_month_table import AssetMonthTable, build_asset_months
+from haulshare.jobs.ledger_repair import repair_ledger
+from haulshare.jobs.restatement import RegistryRestatement
 from haulshare.operators import calendar, ledger
 from haulshare.operators.frames import as_doubles
+from haulshare.operators.registry import master, valid_rows
+from haulshare.plans.vehicles import NEW_SHEETS_SINCE
 from haulshare.session import new_work_folder, stage
 from haulshare.sources.fleet import REPORT_YEAR, Fleet
 
 LATE_BATCH_SINCE = datetime(2025, 7, 1, tzinfo=UTC)
+SHEETS_WITHDRAWN_BEFORE = datetime(2023, 1, 1, tzinfo=UTC)
 
 
 def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,11 @@ def ledger_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(ledger.enrich(fleet.ledger().select("row_seq", *ledger.CHARGE_COLUMNS), fleet.registry()))
 
 
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger without pasted copies and with money text, plate spellings and months mended, and return it."""
+    return as_doubles(repair_ledger(Fleet(spark, data_dir).table("charge_ledger"), new_work_folder(spark, "repair")))
+
+
 def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's month labels in calendar order, malformed ones last."""
     return calendar.month_calendar(Fleet(spark, data_dir).ledger())
@@ -42,3 +53,18 @@ def asset_month_upsert(spark: SparkSession, data_dir: str, since: datetime = LAT
     table.merge(charges.where(~is_late), registry, "opening")
     table.merge(charges.where(is_late), registry, "late")
     return as_doubles(table.read_with_changes("late"))
+
+
+def registry_change_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    new_since: datetime = NEW_SHEETS_SINCE,
+    withdrawn_before: datetime = SHEETS_WITHDRAWN_BEFORE,
+) -> DataFrame:
+    """Store the asset-months under the older registry sheets, restate them as new ones come and the oldest go."""
+    fleet, modified_at = Fleet(spark, data_dir), F.col("modified_at")
+    vehicles = valid_rows(fleet.registry_rows())
+    tables = RegistryRestatement(spark, new_work_folder(spark, "restatement"), REPORT_YEAR)
+    tables.start(fleet.ledger(), master(vehicles.where(modified_at < new_since)))
+    tables.apply(stage(master(vehicles.where(modified_at >= withdrawn_before))))
+    return as_doubles(tables.read_with_changes())

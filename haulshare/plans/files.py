@@ -18,7 +18,7 @@ def source_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger files, registry workbooks and sheets that cannot be read, with the reason to give their senders."""
-    return drop_folder.UnpackedFiles(drop_folder.select_files(drop_folder.read_files(spark, data_dir))).problems()
+    return drop_folder.UnpackedFiles(drop_folder.read_files(spark, data_dir)).problems()
 
 
 def ledger_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

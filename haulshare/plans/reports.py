@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.jobs.cost_inputs import sync_cost_inputs
 from haulshare.jobs.report_run import export_repricing, run_report
-from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue
+from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue, views
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
 from haulshare.session import new_work_folder, stage
@@ -14,7 +14,7 @@ from haulshare.sources.tables import Table
 
 def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every report table and the CSV export in one restartable run, and return the manifest."""
-    return run_report(spark, data_dir, new_work_folder(spark, "report"), as_of_year=REPORT_YEAR)
+    return run_report(spark, data_dir, new_work_folder(spark, "report"), as_of_year=REPORT_YEAR).drop("control_total")
 
 
 def reprice_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_tier_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's tier mix month by month, in counts and percentages."""
-    fleet = Fleet(spark, data_dir)
-    return composition.with_chart_labels(composition.tier_mix(fleet.reported()), month_calendar(fleet.ledger()))
+    counts = stage(composition.tier_counts(Fleet(spark, data_dir).priced()))
+    return composition.with_chart_labels(composition.tier_mix(counts.where(filters.passes())), month_calendar(counts))
 
 
 def top_models_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = priced.where(filters.passes())
     flagged = outliers.report_outliers(
         composition.tier_distribution(reported),
-        composition.tier_mix(reported),
+        composition.tier_mix(composition.tier_counts(reported)),
         composition.top_models(reported, by_month=False),
         composition.fleet_age(priced),
     )
@@ -110,6 +110,18 @@ def saved_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(revenue.view_headlines(fleet.priced(), fleet.views()))
 
 
+def scenario_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures for every proposed tariff under every saved view, whose tier rules see its own labels."""
+    fleet = Fleet(spark, data_dir)
+    return as_doubles(views.scenario_headlines(fleet.priced(), fleet.tariffs(), fleet.views()))
+
+
+def added_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles and the revenue that are left as each view's rules are added one by one to the default filters."""
+    fleet = Fleet(spark, data_dir)
+    return as_doubles(views.filter_funnel(fleet.priced(), fleet.views()))
+
+
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FAP bill per tractor for every ledger month, from the hand-entered costs."""
     fleet = Fleet(spark, data_dir)

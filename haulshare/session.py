@@ -56,11 +56,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``128m``, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shared_folder(spark: SparkSession) -> str:

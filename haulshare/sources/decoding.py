@@ -1,10 +1,10 @@
-"""Turning the bytes of CSV files and workbooks into rows of text cells, inside Spark tasks.
+"""Turning the bytes of workbooks into rows of text cells, inside Spark tasks.
 
 This is the only step that Spark cannot express. It does no more than unpack: headers, types and validity are left to
 DataFrame operators.
 """
 
-import csv
+import hashlib
 import io
 import posixpath
 import re
@@ -21,12 +21,14 @@ from haulshare.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # One record per data row, and one without a row_no that closes each sheet or file and says what was wrong with it.
+# Only that one has the sheet's headers; its rows carry their digest, the layout_id.
 RECORD_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "role": pa.string(),
         "sheet_name": pa.string(),
         "row_no": pa.int64(),
+        "layout_id": pa.string(),
         "headers": pa.list_(pa.string()),
         "cells": pa.list_(pa.string()),
         "problem": pa.string(),
@@ -37,70 +39,32 @@ _BATCH_ROWS = 5_000
 _INT_MAX = 2**31 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, csv.Error,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 
 Cells = list[str | None]
 
 
-def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: from ``file_path``, ``role``, ``is_csv``, ``only_sheet`` and ``file_bytes`` to records."""
+def decode_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: from ``file_path``, ``role``, ``only_sheet`` and ``content`` or ``problem`` to records."""
     records = (
         (file["file_path"], file["role"], *record)
         for batch in batches
         for file in batch.to_pylist()
-        for record in _file_records(file["file_bytes"], file["is_csv"], file["only_sheet"])
+        for record in _workbook_records(file["content"], file["only_sheet"], file["problem"])
     )
     for chunk in batched(records, _BATCH_ROWS):
         yield pa.record_batch(list(zip(*chunk, strict=True)), RECORD_SCHEMA)
 
 
-def _file_records(content: bytes, is_csv: bool, only_sheet: str | None) -> Iterator[tuple]:
-    return _csv_records(content) if is_csv else _workbook_records(content, only_sheet)
+def _failed(sheet_name: str | None, problem: str) -> tuple:
+    return sheet_name, None, None, None, None, problem
 
 
-def _closing(sheet_name: str | None, problem: str | None = None, headers: Cells | None = None) -> tuple:
-    return sheet_name, None, headers, None, problem
-
-
-def _csv_records(content: bytes) -> Iterator[tuple]:
-    # A file fails whole, so it is checked in a first pass instead of being held in memory row by row.
-    try:
-        widths = map(len, _csv_rows(content))
-        header_width = next(widths, None)
-        if header_width is None:
-            raise csv.Error("the file is empty")
-        if max(widths, default=0) > header_width:
-            raise csv.Error("a record is longer than the header")
-    except _DAMAGE as error:
-        yield _closing(None, f"unreadable CSV: {error}")
-        return
-    rows = _csv_rows(content)
-    headers = next(rows)
-    for row_no, cells in enumerate(rows, start=1):
-        yield None, row_no, headers, cells, None
-    yield _closing(None, headers=headers)
-
-
-def _csv_rows(content: bytes) -> Iterator[Cells]:
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-
-    def lines() -> Iterator[str]:
-        with text:
-            yield from text
-
-    csv.field_size_limit(_INT_MAX)
-    for cells in csv.reader(lines()):
-        # The reader looks past the last line for a record only if that line left a quote open.
-        if text.closed:
-            raise csv.Error("the file ends inside quotes")
-        if cells:
-            yield cells
-
-
-def _workbook_records(content: bytes, only_sheet: str | None) -> Iterator[tuple]:
+def _workbook_records(content: bytes, only_sheet: str | None, problem: str | None) -> Iterator[tuple]:
     try:
+        if problem:
+            raise OSError(problem)
         archive = zipfile.ZipFile(io.BytesIO(content))
         parts, strings = _workbook_index(archive)
         if only_sheet is not None:
@@ -108,18 +72,19 @@ def _workbook_records(content: bytes, only_sheet: str | None) -> Iterator[tuple]
         if not parts:
             raise ValueError(f"it has no sheet named {only_sheet}" if only_sheet else "it has no sheets")
     except _DAMAGE as error:
-        yield _closing(None, f"unreadable workbook: {error}")
+        yield _failed(None, f"unreadable workbook: {error}")
         return
     for name, part in parts.items():
         try:
             rows = _sheet_rows(archive, part, strings)
         except _DAMAGE as error:
-            yield _closing(name, f"broken sheet {name}: {error}")
+            yield _failed(name, f"broken sheet {name}: {error}")
             continue
         headers = rows.pop(1, [])
+        layout_id = hashlib.blake2b(repr(headers).encode(), digest_size=12).hexdigest()
         for row_no, cells in rows.items():
-            yield name, row_no, headers, cells, None
-        yield _closing(name, headers=headers)
+            yield name, row_no, layout_id, None, cells, None
+        yield name, None, layout_id, headers, None, None
 
 
 def _workbook_index(archive: zipfile.ZipFile) -> tuple[dict[str, str | None], list[str]]:

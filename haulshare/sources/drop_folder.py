@@ -1,18 +1,21 @@
 """The drop folder, where branch offices leave their ledger files and registry workbooks among anything else."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType
 
 from haulshare import filesystem
-from haulshare.errors import explaining_absence
+from haulshare.errors import InputError
 from haulshare.operators import asset_months, ledger, registry
-from haulshare.operators.joins import join_lookup
+from haulshare.operators.frames import local_table
+from haulshare.operators.joins import join_lookup, sized_for_join
 from haulshare.session import stage
-from haulshare.sources import decoding
+from haulshare.sources import csv_text, decoding, loose_files
 from haulshare.sources.inputs import read_input
 
 REGISTRY = "registry"
@@ -22,11 +25,15 @@ IGNORED = "ignored"
 LEDGER_ROLES = (LEDGER_CSV, LEDGER_WORKBOOK)
 
 LEDGER_SHEET = "MASTER_DATA"
+# What tells one version of a file from another.
+VERSION = ["file_path", "size_bytes", "modified_at"]
 OUTCOME_SCHEMA = "file_path string, role string, status string, stored_rows bigint, reason string"
+REGISTRY_ROWS_SCHEMA = "file_path string, sheet_name string, row_no bigint, headers array<string>, cells array<string>"
 
-# One large file is decoded by one task; staging it in parts lets many tasks share the steps after that.
+# One large workbook is decoded by one task; staging it in parts lets many tasks share the steps after that.
 _STAGED_ROWS_PER_FILE = 100_000
 
+_RECORDS = from_arrow_schema(decoding.RECORD_SCHEMA).add("layout", ArrayType(IntegerType()))
 _IS_ROW = "row_no IS NOT NULL"
 _IS_READABLE_SHEET = "row_no IS NULL AND problem IS NULL"
 
@@ -45,24 +52,36 @@ DEFAULT_PATTERNS: Patterns = {
 }
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``, with its relative ``file_path``, its time, its bytes and their number.
+def read_files(spark: SparkSession, folder: str, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
+    """Every file below ``folder``, whatever its name or size: ``file_path``, ``modified_at`` and ``size_bytes``.
 
-    A folder that holds a ``source_files`` table stands for the files packed in it, which is the cheaper way to keep
-    millions of small ones. Among loose files, Spark passes over empty ones and names that begin with ``_`` or ``.``.
+    A loose file has its ``location``, and is not read yet. Files can also be packed in a ``source_files`` table, the
+    cheaper way to keep millions of small ones; these have their ``file_bytes``. Beside that table, the loose files that
+    have a role count too and replace packed ones of the same path, while other tables and files are left out.
     """
-    if filesystem.exists(spark, f"{folder}/source_files.parquet"):
-        packed = read_input(spark, folder, "source_files")
-        return packed.withColumn("size_bytes", F.octet_length("file_bytes").cast("long"))
-    with explaining_absence("The drop folder", folder):
-        files = spark.read.load(filesystem.literal(folder), "binaryFile", recursiveFileLookup=True)
-    prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("size_bytes"),
-    )
+    if not filesystem.exists(spark, folder):
+        raise InputError(f"The drop folder is absent: nothing lies at {folder}.")
+    if not filesystem.exists(spark, f"{folder}/source_files.parquet"):
+        return loose_files.list_files(spark, folder)
+
+    packed = with_sizes(read_input(spark, folder, "source_files"))
+    has_role = re.compile("|".join(_as_regex(glob) for globs in patterns.values() for glob in globs)).fullmatch
+    beside = filesystem.entries(spark, folder)
+    if not any(not name.endswith(".parquet") and (is_folder or has_role(name)) for name, is_folder in beside):
+        return packed
+    loose = loose_files.list_files(spark, folder, skip_tables=True)
+    loose = loose.where(file_role(F.col("file_path"), patterns) != IGNORED)
+    return with_paths(packed, loose, "left_anti").unionByName(loose, allowMissingColumns=True)
+
+
+def with_sizes(packed: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` to packed files."""
+    return packed.withColumn("size_bytes", F.octet_length("file_bytes").cast("long"))
+
+
+def with_paths(files: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The files whose path is listed, or with ``left_anti`` those whose path is not. A short list moves no bytes."""
+    return files.join(sized_for_join(listed.select("file_path"))[0], "file_path", how)
 
 
 def file_role(path: Column, patterns: Patterns = DEFAULT_PATTERNS) -> Column:
@@ -81,39 +100,66 @@ def discover(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFra
     return sizes.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "size_bytes")
 
 
+def versions(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
+    """The ``VERSION`` of each file that has a role."""
+    return files.where(file_role(F.col("file_path"), patterns) != IGNORED).select(*VERSION).distinct()
+
+
 def select_files(files: DataFrame, roles: Sequence[str] = (), patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
-    """Each file of the given roles once, with its ``role``; by default all that are not ignored."""
-    with_role = files.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "file_bytes")
-    return with_role.where(F.col("role").isin(*(roles or patterns))).dropDuplicates(["file_path"])
+    """Each file of the given roles once, with its ``role``; by default all that are not ignored.
+
+    Only packed files that are listed several times are shuffled, unless there are too many of them to broadcast.
+    """
+    with_role = files.withColumn("role", file_role(F.col("file_path"), patterns))
+    wanted = with_role.where(F.col("role").isin(*(roles or patterns)))
+    if "file_bytes" not in files.columns:
+        return wanted
+    repeated = stage(wanted.groupBy("file_path").count().where("count > 1").select("file_path"))
+    if repeated.isEmpty():
+        return wanted
+    repeated, fits = sized_for_join(repeated)
+    if not fits:
+        return wanted.dropDuplicates(["file_path"])
+    one_of_each = wanted.join(repeated, "file_path", "left_semi").dropDuplicates(["file_path"])
+    return wanted.join(repeated, "file_path", "left_anti").unionByName(one_of_each)
 
 
 class UnpackedFiles:
-    """The content of selected files. They are decoded once, on construction, however many outputs are taken.
+    """The content of the files of some roles. They are decoded once, on construction, however many outputs are taken.
 
-    Files are spread over tasks. A file that cannot be read becomes a row of ``problems`` and never stops the job.
+    Files are spread over tasks, and so are the blocks of a loose CSV file. A file that cannot be read becomes a row of
+    ``problems`` and never stops the job.
     """
 
-    def __init__(self, selected: DataFrame):
-        role = F.col("role")
-        hints = {"is_csv": role == LEDGER_CSV, "only_sheet": F.when(role == LEDGER_WORKBOOK, LEDGER_SHEET)}
-        schema = from_arrow_schema(decoding.RECORD_SCHEMA)
-        decoded = selected.withColumns(hints).mapInArrow(decoding.decode_files, schema)
-        self._records = stage(decoded, _STAGED_ROWS_PER_FILE)
-        self._ledgers, self._registries = self._records.where(role != REGISTRY), self._records.where(role == REGISTRY)
+    def __init__(self, files: DataFrame, roles: Sequence[str] = (), patterns: Patterns = DEFAULT_PATTERNS):
+        self._roles = set(roles or patterns)
+        selected, is_csv = select_files(files, roles, patterns), F.col("role") == LEDGER_CSV
+        decoded = [local_table(files.sparkSession, [], _RECORDS)]
+        if LEDGER_CSV in self._roles:
+            decoded.append(_csv_records(selected.where(is_csv)))
+        if self._roles != {LEDGER_CSV}:
+            decoded.append(_workbook_records(selected.where(~is_csv)))
+        self._records = stage(_stacked(decoded), _STAGED_ROWS_PER_FILE)
+        self._registries = self._of_role(REGISTRY)
 
     def ledger_rows(self) -> DataFrame:
         """The cleaned charges of the ledger files, each file read by its own header."""
-        layouts = _distinct_headers(self._ledgers).withColumn("layout", ledger.column_positions())
-        return ledger.conform(_rows_with(self._ledgers, layouts), ["file_path", "row_no"])
+        rows = self._records.where(F.col("role") != REGISTRY).where(_IS_ROW)
+        if LEDGER_WORKBOOK in self._roles:
+            sheets = _distinct_headers(self._of_role(LEDGER_WORKBOOK))
+            rows = _rows_with(rows, sheets.select("layout_id", ledger.column_positions().alias("sheet_layout")))
+            rows = rows.withColumn("layout", F.coalesce("layout", "sheet_layout"))
+        return ledger.conform(rows, ["file_path", "row_no"])
 
     def registry_rows(self) -> DataFrame:
         """The raw rows of all sheets of the registry workbooks, each with its sheet's headers."""
-        return self._registries.where(_IS_ROW).select("file_path", "sheet_name", "row_no", "headers", "cells")
+        rows = _rows_with(self._registries, _distinct_headers(self._registries))
+        return rows.select("file_path", "sheet_name", "row_no", "headers", "cells")
 
     def vehicles(self) -> DataFrame:
         """The valid, typed rows of the registry workbooks."""
         layouts = registry.resolve_columns(_distinct_headers(self._registries))
-        return registry.valid_rows(_rows_with(self._registries, layouts))
+        return registry.valid_rows(_rows_with(self._registries, layouts.drop("headers")))
 
     def asset_months(self, as_of_year: int | None = None) -> DataFrame:
         """The roll-up of all ledger files, filled from all registry files. Charges are ordered by path, then row."""
@@ -139,14 +185,59 @@ class UnpackedFiles:
             status.alias("status"), F.count("row_no").alias("stored_rows"), F.nullif(reasons, F.lit("")).alias("reason")
         )
 
+    def _of_role(self, role: str) -> DataFrame:
+        return self._records.where(F.col("role") == role)
+
+
+def _csv_records(files: DataFrame) -> DataFrame:
+    """A row per record with its file's layout, and from each file's first block a closing one with its problem."""
+    alone = {"block_start": F.lit(0).cast("bigint"), "headers": F.lit(None).cast("array<string>")}
+    blocks = _with_content(files, loose_files.csv_blocks, alone | {"earlier_rows": F.lit(0).cast("bigint")})
+    readable = F.when(F.isnull("problem"), F.col("records")).otherwise(F.array())
+    laid_out = csv_text.with_records(blocks).withColumn("layout", ledger.column_positions())
+    rows = laid_out.select("*", F.posexplode(F.concat(F.array(F.lit(None)), readable)).alias("number", "record"))
+    return rows.where("number > 0 OR block_start = 0").select(
+        "file_path",
+        "role",
+        (F.col("earlier_rows") + F.nullifzero("number")).alias("row_no"),
+        "layout",
+        csv_text.cells(F.col("record")).alias("cells"),
+        F.concat(F.lit("unreadable CSV: "), "problem").alias("problem"),
+    )
+
+
+def _workbook_records(files: DataFrame) -> DataFrame:
+    workbooks = _with_content(files, lambda loose: loose_files.with_content(loose_files.whole_files(loose)), {})
+    only_sheet = F.when(F.col("role") == LEDGER_WORKBOOK, LEDGER_SHEET).alias("only_sheet")
+    hinted = workbooks.select("file_path", "role", "content", "problem", only_sheet)
+    return hinted.mapInArrow(decoding.decode_workbooks, from_arrow_schema(decoding.RECORD_SCHEMA))
+
+
+def _with_content(
+    files: DataFrame, read_loose: Callable[[DataFrame], DataFrame], if_packed: dict[str, Column]
+) -> DataFrame:
+    """Packed and loose files alike, with their ``content`` or a ``problem``."""
+    kinds = []
+    if "file_bytes" in files.columns:
+        packed = files.dropna(subset="file_bytes").select("file_path", "role", F.col("file_bytes").alias("content"))
+        kinds.append(packed.withColumns(if_packed | {"problem": F.lit(None).cast("string")}))
+    if "location" in files.columns:
+        kinds.append(read_loose(files.dropna(subset="location").select("file_path", "role", "location", "size_bytes")))
+    return _stacked(kinds)
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
 
 def _distinct_headers(records: DataFrame) -> DataFrame:
-    """Files share a few sets of headers, so each set is resolved once instead of once per file or row."""
-    return records.where(_IS_READABLE_SHEET).select("headers").distinct()
+    """Sheets share a few sets of headers, so each set is resolved once instead of once per sheet or row."""
+    return records.where(_IS_READABLE_SHEET).select("layout_id", "headers").distinct()
 
 
 def _rows_with(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    return join_lookup(records.where(_IS_ROW), layouts, ["headers"], "left", spread_by=["file_path", "row_no"])
+    rows = records.where(_IS_ROW).drop("headers")
+    return join_lookup(rows, layouts, ["layout_id"], "left", spread_by=["file_path", "row_no"])
 
 
 def _as_regex(glob: str) -> str:

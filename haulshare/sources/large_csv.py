@@ -1,9 +1,7 @@
-"""Reading very large CSV files in parallel, with every record's position.
+"""Reading one very large CSV ledger in parallel from any store that Spark reads, with every record's position.
 
-When fields may hold line breaks, Spark's CSV reader gives each file to a single task, and it never says where a record
-stood. Here the files are read as lines, which splits freely. A line starts a record exactly if an even number of
-quotes comes before it, so a count of quotes and records per split is enough to place every line. This asks for
-standard quoting: a field with a quote is itself quoted, and its quotes are doubled.
+The files are read as lines, which splits freely. Each split counts its records twice, as if it started outside quotes
+and as if inside; one row per split then settles which is true and places every line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,29 +10,36 @@ from pyspark.sql import functions as F
 from haulshare import filesystem
 from haulshare.errors import InputError, explaining_absence
 from haulshare.operators.joins import sized_for_join
-from haulshare.session import checkpoint
+from haulshare.session import checkpoint, stage
+from haulshare.sources import csv_text
 
 _SPLIT = ["file", "split_start"]
+_STARTS = ("if_outside", "if_inside")
 
 
 def read_records(spark: SparkSession, path: str, layout: Column) -> DataFrame:
     """The data records of a UTF-8 CSV file, or of a folder's files in name order, each file with a header.
 
-    Returns ``record_no``, from 1 without gaps over all files, the array ``cells``, and ``layout``. That is the given
-    expression on the array ``headers``, which is evaluated per split and not per record.
+    Returns ``record_no``, from 1 without gaps over all files, ``layout`` and the array ``cells``. ``layout`` is the
+    given expression on the array ``headers``, which is evaluated per split and not per record. A record that cannot be
+    loaded in full fails the job that reads it, with its file and number; see ``errors.explaining_bad_rows``.
     """
     # Spark sizes splits by the cores that it has at the time, so a second scan might cut the files elsewhere.
-    lines = checkpoint(_count_within_splits(_read_lines(spark, path)))
+    lines = stage(_count_within_splits(_read_lines(spark, path)))
     splits = checkpoint(_place_splits(lines))
-    width, fault = splits.agg(F.max(F.regexp_count("header", F.lit(",")) + 1), F.min("fault")).first()
+    headers, fault = splits.agg(F.count("header"), F.min("fault")).first()
     if fault is not None:
         raise InputError(f"The ledger is unreadable: {fault}.")
-    if width is None:
+    if not headers:
         raise InputError(f"The ledger is absent: there is no CSV text at {path}.")
 
-    laid_out = _with_fields(splits, "header", "headers", width).withColumn("layout", layout)
-    offsets, _ = sized_for_join(laid_out.drop("headers", "fault"))
-    return _with_fields(_assemble(lines.join(offsets, _SPLIT)), "text", "cells", width)
+    headed = splits.withColumn("headers", csv_text.cells(F.col("header")))
+    laid_out = headed.withColumns({"layout": layout, "width": F.size("headers")}).drop("header", "headers", "fault")
+    records = _assemble(lines.join(sized_for_join(laid_out)[0], _SPLIT))
+    cells = F.col("cells")
+    fault = _text_fault(F.col("text")).when(F.size(cells) > F.col("width"), csv_text.TOO_LONG)
+    parsed = records.withColumn("cells", csv_text.cells(F.col("text")))
+    return parsed.select("record_no", "layout", _unless(fault, cells).alias("cells"))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,76 +52,89 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         # Only its order within a split is used, and a retried task reads its split in the same order.
         F.monotonically_increasing_id().alias("line_id"),
         line.alias("text"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        (line.contains('"') & line.rlike(csv_text.ENDS_INSIDE_QUOTES)).alias("ends_if_outside"),
+        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(csv_text.ENDS_INSIDE_QUOTES)).alias("ends_if_inside"),
         line.isin("", "\r").alias("blank"),
     )
 
 
 def _count_within_splits(lines: DataFrame) -> DataFrame:
     """Count the records begun up to each line twice: as if the split started outside quotes, and as if inside."""
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    odd, filled = F.col("odd_before"), ~F.col("blank")
-    return lines.withColumn("odd_before", _is_odd(F.sum("quotes").over(so_far) - F.col("quotes"))).withColumns(
-        {"if_outside": F.count_if(filled & ~odd).over(so_far), "if_inside": F.count_if(filled & odd).over(so_far)}
-    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begun = {start: F.count_if(~F.col("blank") & ~F.col(f"starts_{start}")).over(so_far) for start in _STARTS}
+    return csv_text.with_quote_states(lines, in_split).withColumns(begun)
 
 
 def _place_splits(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, the records before it, and its file's header."""
     is_header = (F.col("split_start") == 0) & (F.col("if_outside") == 1) & ~F.col("blank")
-    headers = lines.where(is_header).groupBy("file").agg(_joined_text().alias("header"))
+    headers = lines.where(is_header).groupBy("file").agg(_unended(_joined_text()).alias("header"))
     counts = lines.groupBy(*_SPLIT).agg(
-        F.sum("quotes").alias("quotes"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside")
+        *(F.max(start).alias(start) for start in _STARTS),
+        *(F.max_by(_pick("ends_", F.col(f"starts_{start}")), "line_id").alias(f"ends_{start}") for start in _STARTS),
     )
 
     # These windows hold one row per split, which is about as many as the scan has tasks.
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    whole_file = Window.partitionBy("file")
-    file_so_far, all_so_far = whole_file.orderBy("split_start"), Window.orderBy(file_name, "split_start")
-    records = _records_begun()
+    file_so_far = Window.partitionBy("file").orderBy("split_start")
+    all_so_far = Window.orderBy(_file_name(), "split_start")
+    starts_inside = F.col("starts_if_outside")
+    records = _pick("", starts_inside)
     data_records = records - ((F.col("split_start") == 0) & (records > 0)).cast("int")
-    unclosed = F.when(_is_odd(F.sum("quotes").over(whole_file)), " ends inside quotes or has a stray quote")
-    fault = unclosed.when(F.isnull("header") & (records > 0), " does not begin with a header")
-    return (
-        counts.join(headers, "file", "left")
-        .withColumn("starts_inside", _is_odd(F.sum("quotes").over(file_so_far) - F.col("quotes")))
-        .select(
-            *_SPLIT,
-            "header",
-            "starts_inside",
-            F.concat(file_name, fault).alias("fault"),
-            (F.sum(records).over(file_so_far) - records).alias("earlier_in_file"),
-            (F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far)).alias("in_earlier_files"),
-        )
+    fault = (
+        F.when(F.lead("file").over(file_so_far).isNull() & _pick("ends_", starts_inside), "ends inside quotes")
+        .when(F.isnull("header") & (records > 0), "does not begin with a header")
+        .otherwise(F.concat(F.lit("has a header that "), _text_fault(F.col("header"))))
+    )
+    return csv_text.with_quote_states(counts.join(headers, "file", "left"), file_so_far).select(
+        *_SPLIT,
+        "header",
+        starts_inside.alias("split_starts_inside"),
+        F.concat(_file_name(), F.lit(" "), fault).alias("fault"),
+        (F.sum(records).over(file_so_far) - records).alias("earlier_in_file"),
+        (F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far)).alias("in_earlier_files"),
     )
 
 
 def _assemble(lines: DataFrame) -> DataFrame:
     """One row per data record. Only the records that span several lines are shuffled again."""
-    outside = F.col("odd_before") == F.col("starts_inside")
-    after_header = F.col("earlier_in_file") + _records_begun() - 1
-    data = lines.where((after_header > 0) & ~(outside & F.col("blank")))
-    placed = data.withColumn("record_no", F.col("in_earlier_files") + after_header)
-    whole = outside & ~_is_odd(F.col("quotes"))
-    joined = placed.where(~whole).groupBy("record_no", "layout").agg(_joined_text().alias("text"))
-    return placed.where(whole).select(*joined.columns).unionByName(joined)
+    split_starts_inside = F.col("split_starts_inside")
+    starts_inside = _pick("starts_", split_starts_inside)
+    placed = (
+        lines.withColumn("row_no", F.col("earlier_in_file") + _pick("", split_starts_inside) - 1)
+        .where((F.col("row_no") > 0) & (starts_inside | ~F.col("blank")))
+        .withColumn("record_no", F.col("in_earlier_files") + F.col("row_no"))
+    )
+    whole = ~starts_inside & ~F.col("ends_if_outside")
+    # A quote that is left open would swallow all records up to the next one, so that is caught before lines are joined.
+    left_open = F.when(starts_inside & F.col("text").rlike(csv_text.CLOSES_MID_FIELD), "leaves a quote open")
+    parts = placed.where(~whole).withColumn("text", _unless(left_open, F.col("text")))
+    joined = parts.groupBy("record_no", "file", "row_no", "layout", "width").agg(_joined_text().alias("text"))
+    return placed.where(whole).select(*joined.columns).unionByName(joined).withColumn("text", _unended(F.col("text")))
+
+
+def _pick(prefix: str, starts_inside: Column) -> Column:
+    return F.when(starts_inside, F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
+
+
+def _text_fault(record: Column) -> Column:
+    has_bare_return = record.contains("\r") & ~record.rlike(rf"\A{csv_text.RECORD}\z")
+    return F.when(~F.is_valid_utf8(record), csv_text.NOT_UTF8).when(has_bare_return, "has an unquoted carriage return")
 
 
-def _with_fields(df: DataFrame, text: str, fields: str, width: int) -> DataFrame:
-    """Replace the column ``text``, one CSV record, by the array of its first ``width`` fields."""
-    schema = ", ".join(f"field_{position} string" for position in range(width))
-    record = F.col(text)
-    unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    parsed = df.withColumn(text, F.from_csv(unended, schema, {"escape": '"'}))
-    return parsed.withColumn(fields, F.array(f"{text}.*")).drop(text)
+def _unless(fault: Column, value: Column) -> Column:
+    message = F.format_string("The ledger is unreadable: record %d of %s %s.", "row_no", _file_name(), fault)
+    return F.when(fault.isNull(), value).otherwise(F.raise_error(message))
 
 
-def _is_odd(count: Column) -> Column:
-    return count % 2 == 1
+def _file_name() -> Column:
+    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
 
 
-def _records_begun() -> Column:
-    return F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+def _unended(record: Column) -> Column:
+    """The record without the carriage return of a CRLF. It is cut as bytes, which need not be valid text."""
+    shorter = F.substring(record.cast("binary"), 1, F.octet_length(record) - 1).cast("string")
+    return F.when(record.endswith("\r"), shorter).otherwise(record)
 
 
 def _joined_text() -> Column:

@@ -6,7 +6,8 @@ has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +20,10 @@ from haulshare.operators.frames import local_table
 from haulshare.operators.joins import null_safe_join, sized_for_join
 
 UNCHANGED = "unchanged"
+TABLE_BUCKETS = "spark.haulshare.tableBuckets"
+DEFAULT_TABLE_BUCKETS = 8
 
-_FULL, _DELTA = "full", "delta"
+_FULL, _DELTA, _FOLD = "full", "delta", "fold"
 _COMMIT_GLOB = "[0-9]*-*-*"
 
 
@@ -64,6 +67,10 @@ class Table:
         if not self.has_batch(batch_id):
             self._commit(rows, _DELTA, batch_id)
 
+    def redo(self, rows: DataFrame, batch_id: int | str) -> None:
+        """Add ``rows`` in place of whatever an earlier attempt at this batch stored."""
+        self._commit(rows, _DELTA, batch_id)
+
     def read_batch(self, batch_id: int | str) -> DataFrame:
         """The rows that one batch wrote."""
         return self._load(self._batch_commits(batch_id)[-1:])
@@ -81,6 +88,12 @@ class Table:
         """The folder of the latest write. After ``replace`` it holds the whole table, for any tool to read."""
         return self._commits()[-1].path
 
+    def version(self) -> tuple[str, int] | None:
+        """Something that changes with every write, also if the table was removed and written again."""
+        if self.last_batch() is None:
+            return None
+        return self.location(), filesystem.modified_at(self.spark, f"{self.location()}/_SUCCESS")
+
     def _commits(self, pattern: str = _COMMIT_GLOB) -> list[_Commit]:
         markers = filesystem.glob(self.spark, self.path, f"{pattern}/_SUCCESS")
         return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
@@ -91,7 +104,7 @@ class Table:
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()
         last_full = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
+        return sorted({commit.batch_id: commit for commit in commits[last_full:]}.values())
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | str) -> _Commit:
         if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
@@ -99,15 +112,21 @@ class Table:
         attempts = filesystem.glob(self.spark, self.path, _COMMIT_GLOB)
         number = _Commit.at(attempts[-1]).number + 1 if attempts else 1
         folder = f"{self.path}/{number:010d}-{kind}-{batch_id}"
-        rows.write.options(**self.write_options).save(folder, self.file_format)
+        self._write(rows, folder)
         # Some clusters configure Spark to leave the marker out.
         filesystem.touch(self.spark, f"{folder}/_SUCCESS")
         self.schema = rows.schema
         return _Commit.at(folder)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**self.write_options).save(folder, self.file_format)
+
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
-        if commits:
-            paths = [filesystem.literal(commit.path) for commit in commits]
+        return self._read_folders([commit.path for commit in commits])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            paths = list(map(filesystem.literal, folders))
             return self.spark.read.load(paths, self.file_format, self.schema, **self.read_options)
         if self.schema is None:
             raise InputError(f"No table has been written at {self.path}.")
@@ -130,10 +149,51 @@ class CsvTable(Table):
     read_options = write_options | {"multiLine": True, "nullValue": "\uffff"}
 
 
-class KeyedTable(Table):
+class SplitTable(Table):
+    """A Parquet table whose every write is divided into subfolders by a column, so that a part can be read alone."""
+
+    read_options = {"recursiveFileLookup": True}
+
+    def __init__(self, spark: SparkSession, path: str, part: Column, schema: StructType | str | None = None):
+        super().__init__(spark, path, schema)
+        self.part = part
+        self._listed: dict[str, list[str]] = {}
+
+    def read_parts(self, names: Iterable[str]) -> DataFrame:
+        """The rows that were written to these parts."""
+        current = self._current_folders()
+        return self._read_some([folder for name in names for folder in current[name]])
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.withColumn("part", self.part).write.partitionBy("part").parquet(f"{folder}/rows")
+        if not self._folders_of(folder):
+            # Without rows Spark writes no file, and the table would not know its columns.
+            local_table(self.spark, [], rows.schema).write.parquet(f"{folder}/columns")
+
+    def _folders_of(self, commit_path: str) -> list[str]:
+        if commit_path not in self._listed:
+            self._listed[commit_path] = filesystem.glob(self.spark, commit_path, "rows/part=*")
+        return self._listed[commit_path]
+
+    def _current_folders(self) -> dict[str, list[str]]:
+        """Each part's folders, oldest first, from its latest fold on."""
+        current = defaultdict(list)
+        for commit in self._current_commits():
+            for folder in self._folders_of(commit.path):
+                name = folder.rpartition("=")[2]
+                current[name] = [folder] if commit.kind == _FOLD else [*current[name], folder]
+        return current
+
+    def _read_some(self, folders: Sequence[str]) -> DataFrame:
+        return self._read_folders(folders) if folders else self._load(self._commits()[-1:]).where(F.lit(False))
+
+
+class KeyedTable(SplitTable):
     """A Parquet table with one row per key, to which each batch writes only the rows that it changes.
 
-    Reading takes each key's newest row. After ``max_deltas`` batches the changes are folded into a full copy.
+    Rows lie in buckets by the hash of their first key column, and a merge reads only the buckets that it touches.
+    Reading takes each key's newest row. A bucket that has had more than ``max_deltas`` writes is folded into one copy.
+    The setting ``spark.haulshare.tableBuckets`` gives the number of buckets of a new table.
     """
 
     def __init__(
@@ -144,45 +204,54 @@ class KeyedTable(Table):
         schema: StructType | str | None = None,
         max_deltas: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, F.lit(None), schema)
         self.key = list(key)
         self.max_deltas = max_deltas
+        in_use = (name.rpartition("-of-")[2] for name in self._current_folders())
+        buckets = int(next(in_use, None) or spark.conf.get(TABLE_BUCKETS, str(DEFAULT_TABLE_BUCKETS)))
+        # With the hash that shuffles use, a task that holds one partition of the keys writes to few buckets.
+        self.part = F.concat(F.pmod(F.hash(self.key[0]), F.lit(buckets)), F.lit(f"-of-{buckets}"))
 
     def read(self) -> DataFrame:
         """Each key's newest row."""
-        commits = self._current_commits()
-        base = self._load(commits[:1])
-        if len(commits) <= 1:
+        current = self._current_folders().values()
+        base = self._read_some([folders[0] for folders in current])
+        if not (later := [folder for folders in current for folder in folders[1:]]):
             return base
-        changes = self._versions(commits[1:])
+        changes = _with_version(self._read_folders(later))
         unchanged = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
         return unchanged.unionByName(self._without_superseded(changes).drop("_version"))
 
-    def with_stored(self, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
-        """``arrivals`` together with the current rows that match ``touched``; these are marked ``is_stored``.
+    def with_stored(self, arrivals: DataFrame | None, touched: DataFrame) -> DataFrame:
+        """``arrivals``, if any, together with the current rows that match ``touched``; these are marked ``is_stored``.
 
         ``touched`` holds values of the leading key columns. The one shuffle, on those columns, both weeds out old
         versions and brings each stored row to its arrivals, so merging them by key needs no other.
         """
         wanted, _ = sized_for_join(touched)
-        stored = self._versions(self._current_commits()).join(wanted, touched.columns, "left_semi")
-        together = stored.unionByName(arrivals, allowMissingColumns=True).repartition(*touched.columns)
-        return self._without_superseded(together).withColumn("is_stored", F.isnotnull("_version")).drop("_version")
+        buckets = [row[0] for row in wanted.select(self.part).distinct().collect()]
+        rows = _with_version(self.read_parts(buckets)).join(wanted, touched.columns, "left_semi")
+        if arrivals is not None:
+            rows = rows.unionByName(arrivals, allowMissingColumns=True)
+        current = self._without_superseded(rows.repartition(*touched.columns))
+        return current.withColumn("is_stored", F.isnotnull("_version")).drop("_version")
 
     def upsert(self, rows: DataFrame, batch_id: int | str) -> None:
         """Insert or overwrite the given rows by key, unless a batch of this id was stored before."""
         self.append(rows, batch_id)
-        if len(self._current_commits()) > self.max_deltas:
-            self.replace(self.read(), f"folded.{batch_id}")
-
-    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._load(commits).withColumn("_version", F.col("_metadata.file_path"))
+        if due := [name for name, folders in self._current_folders().items() if len(folders) > self.max_deltas]:
+            folded = self._without_superseded(_with_version(self.read_parts(due)).repartition(self.key[0]))
+            self._commit(folded.drop("_version"), _FOLD, f"folded.{batch_id}")
 
     def _without_superseded(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_version").over(Window.partitionBy(*self.key))
         return rows.withColumn("_newest", newest).where("_version IS NULL OR _version = _newest").drop("_newest")
 
 
+def _with_version(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_version", F.col("_metadata.file_path"))
+
+
 def change_kind(previous: Column, merged: Column, batch_id: int | str) -> dict[str, Column]:
     """The columns by which a stored row records which batch wrote it last, and to what effect."""
     kind = F.when(previous.isNull(), "inserted").when(previous.eqNullSafe(merged), UNCHANGED).otherwise("updated")

@@ -1,5 +1,6 @@
 """Jobs on the stream of raw charges. None uses a watermark, because a late charge is still owed."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +11,28 @@ from haulshare.jobs.asset_month_table import AssetMonthTable
 from haulshare.operators import ledger, outliers
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
-from haulshare.session import run_together
-from haulshare.sources.tables import Table
+from haulshare.sources.tables import SplitTable, Table
 from haulshare.streaming.job import StreamJob, add_to_totals, first_occurrences
 
 _SECONDS_PER_DAY = 86_400
 
 
 class LedgerIngest(StreamJob):
-    """Cleans charges and appends each to the table ``main``, or to ``no_month`` if no month report can use it."""
+    """Cleans charges and appends each to the table ``main``, or to ``no_month`` if no month report can use it.
+
+    Both are parts of ``charges``, so that a batch is read once and lands in both or in neither.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.main = Table(spark, f"{folder}/main")
-        self.no_month = Table(spark, f"{folder}/no_month")
+        self.charges = SplitTable(spark, f"{folder}/charges", F.col("target"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        charges = ledger.clean(batch).select("row_seq", *ledger.CHARGE_COLUMNS)
-        run_together(
-            self.spark,
-            lambda: self.main.append(charges.where("month_label IS NOT NULL"), batch_id),
-            lambda: self.no_month.append(charges.where("month_label IS NULL"), batch_id),
-        )
+        target = F.when(F.isnull("month_label"), "no_month").otherwise("main").alias("target")
+        self.charges.append(ledger.clean(batch).select("row_seq", *ledger.CHARGE_COLUMNS, target), batch_id)
 
-    def read(self) -> DataFrame:
-        main = self.main.read().withColumn("target", F.lit("main"))
-        return main.unionByName(self.no_month.read().withColumn("target", F.lit("no_month")))
+    def read(self, targets: Sequence[str] = ("main", "no_month")) -> DataFrame:
+        return self.charges.read_parts(targets)
 
 
 class AssetMonths(StreamJob):
@@ -105,13 +102,14 @@ class DailyPostings(StreamJob):
         is_late = (F.last_day(month_start(F.col("month_label"))) < day).eqNullSafe(True)
         postings = ledger.clean(stream.dropna(subset="posted_at").withColumn("digest", digest)).select(
             "digest",
+            "row_seq",
             day.alias("posting_day"),
             F.when(fund.isin(*ledger.REPORTED_FUNDS), fund).otherwise("OTHER").alias("fund_group"),
             F.lit(1).alias("charges"),
             F.col("transaction_amount").alias("amount"),
             is_late.cast("int").alias("late_charges"),
         )
-        return first_occurrences(postings).drop("digest")
+        return first_occurrences(postings, "digest", spread_by="row_seq").drop("digest", "row_seq")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.has_batch(batch_id):

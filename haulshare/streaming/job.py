@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulshare.errors import explaining_absence
 from haulshare.schemas import SCHEMAS
-from haulshare.session import default_settings
+from haulshare.session import default_settings, shuffle_partitions
 from haulshare.sources.tables import Table
 
 # State that grows with the data is kept on the executors' disks instead of their heaps, and only its changes are saved.
@@ -52,7 +52,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or resume it from its saved progress. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.prepare(stream).writeStream.outputMode("append").foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
         # A stream copies the session's settings as it starts, so they need not outlast this call.
@@ -64,15 +64,14 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def first_occurrences(stream: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """One row per ``key`` of a stream, in the batch that first brings it.
 
-    A streaming ``distinct`` shuffles every copy of a row to one task. An aggregation merges the copies before the
-    shuffle. A row is then new exactly if all its sightings carry the timestamp of one and the same batch.
+    Dropping duplicates in one step would shuffle every copy of a row to one task. So copies are first dealt over all
+    tasks by the hash of ``spread_by``, and each task passes on only the first that it sees.
     """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(stream.sparkSession)))
+    return stream.withColumn("_salt", salt).dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
 def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:

@@ -27,9 +27,9 @@ class RegistryFiles(StreamJob):
         self.log = Table(spark, f"{folder}/load_log", f"{drop_folder.OUTCOME_SCHEMA}, batch_id bigint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        workbooks = drop_folder.select_files(batch, [drop_folder.REGISTRY], self.patterns)
         logged_earlier = self.log.read().where(F.col("batch_id") < batch_id)
-        unpacked = UnpackedFiles(workbooks.join(logged_earlier, "file_path", "left_anti"))
+        new_files = drop_folder.with_paths(batch, logged_earlier, "left_anti")
+        unpacked = UnpackedFiles(new_files, [drop_folder.REGISTRY], self.patterns)
         by_plate = unpacked.vehicles().groupBy("license_plate")
         arrivals = by_plate.agg(*registry.best_figures(), F.count_distinct("file_path").alias("files"))
         run_together(

@@ -10,17 +10,30 @@ from pyspark.sql import functions as F
 
 from haulshare.errors import InputError
 from haulshare.jobs import file_load
+from haulshare.jobs.report_run import run_ledger_report
 from haulshare.jobs.resumable_load import ResumableLoad
 from haulshare.operators.frames import as_doubles
 from haulshare.operators.ledger import CHARGE_COLUMNS, HEADERS
 from haulshare.plans import files as plans
 from haulshare.sources import decoding, drop_folder, large_csv
 from haulshare.sources.tables import Table
-from tests.support import assert_same_rows, read_rows, session_settings, source_files, stated, workbook
+from tests.support import (
+    SOME_DAY,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    session_settings,
+    source_files,
+    stated,
+    workbook,
+    write_tables,
+)
 
 LEDGER = "Rateios_Consolidado"
 REGISTRY = "Base_Veiculos_Unificada"
 BROKEN_SHEET = '<row><c t="inlineStr"><is><t>Placa</t></is></c></row><row><c><v>1</v></c></row><row><c'
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000"}
+MANY_RECORDS = b"PLACA,Modelo,VALOR\n" + b"AAA,plain,1\n" * 300
 
 DROPPED = {
     f"a/{LEDGER}.csv": b"PLACA,VALOR\nAAA,1\nAAA,1\n",
@@ -36,7 +49,7 @@ OUTCOMES = [("loaded", 2), ("loaded", 0), ("failed", 0), ("loaded", 1), ("partia
 
 
 def unpack(spark, files):
-    return drop_folder.UnpackedFiles(drop_folder.select_files(source_files(spark, files)))
+    return drop_folder.UnpackedFiles(source_files(spark, files))
 
 
 def as_csv(rows, **dialect):
@@ -45,6 +58,15 @@ def as_csv(rows, **dialect):
     return text.getvalue().encode()
 
 
+def tangled_csv(seed, records=400):
+    """A ledger with stray quotes and long quoted fields, and its models as Python's own reader sees them."""
+    models = ['aro 22"', 'a""b', '"x,""y"""', '"two\r\nlines, 20"" rim"', '"Baú"s', '"' + "line\n" * 700 + '"', "plain"]
+    chosen = random.Random(seed).choices(models, [9, 9, 9, 9, 9, 1, 9], k=records)
+    text = "Modelo,VALOR\r\n" + "".join(f"{model},{number}\r\n" + "\n" * (number % 2) for number, model in enumerate(chosen))
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return text.encode("utf-8-sig"), [(number, model, int(amount)) for number, (model, amount) in enumerate(rows, 1)]
+
+
 def test_roles_follow_the_name_patterns(spark):
     roles = {
         f"x_{REGISTRY}_2.xlsx": "registry",
@@ -144,6 +166,60 @@ def test_a_folder_of_loose_files_gives_the_same_asset_months_as_the_tables(spark
     assert_same_rows(as_doubles(months), stated(str(tables), "asset_month_build"))
 
 
+def test_no_loose_file_is_passed_over_and_none_stops_the_load(spark, tmp_path):
+    folder = tmp_path / "drop"
+    loose = {
+        f"_{LEDGER}.csv": b"PLACA,VALOR\nA,1\n",
+        f"_2024/.old/.{LEDGER}.csv": b"PLACA,VALOR\nB,2\n",
+        f"replaced_{LEDGER}.csv": b"PLACA,VALOR\nC,3\n",
+        f"large_{LEDGER}.csv": MANY_RECORDS,
+        f"backup_unused/_{REGISTRY}.xlsx": workbook({"a": [["Placa", "FIPE"], ["A", 5000]]}),
+        f"empty_{LEDGER}.csv": b"",
+        f"large_{LEDGER}.xlsx": workbook({"MASTER_DATA": [["PLACA"], *[["E"]] * 100]}),
+    }
+    for path, content in loose.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    packed = [(f"{name}_{LEDGER}.csv", SOME_DAY, b"PLACA,VALOR\nD,4\n") for name in ("packed", "replaced")]
+    write_tables(folder, source_files=packed)
+
+    with session_settings(spark, SMALL_SPLITS | {"spark.sql.sources.binaryFile.maxLength": "3000"}):
+        months = file_load.load_folder(spark, str(folder), str(tmp_path / "out"))
+
+    expected = [("A", 1, 5000), ("AAA", 300, 0), ("B", 2, 0), ("C", 3, 0), ("D", 4, 0)]
+    assert rows_of(months.select("license_plate", "current_payment", "equipment_value")) == expected
+    (empty, why_empty), (large, why_large) = rows_of(Table(spark, f"{tmp_path}/out/quarantine").read()["file_path", "reason"])
+    assert (empty, large) == (f"empty_{LEDGER}.csv", f"large_{LEDGER}.xlsx")
+    assert "is empty" in why_empty and "the limit is 3000" in why_large
+
+
+def test_loose_csv_files_are_read_in_blocks_and_still_fail_whole(spark, tmp_path):
+    content, expected = tangled_csv(1)
+    faults = {"longer than the header": b"a,1,2\n", "utf-8": b"Ba\xfa,1\n", "inside quotes": b'"a\n' + b"b,1\n" * 900}
+    (tmp_path / f"{LEDGER}.csv").write_bytes(content)
+    for reason, ending in faults.items():
+        (tmp_path / f"{LEDGER}{reason}.csv").write_bytes(content + ending)
+
+    with session_settings(spark, SMALL_SPLITS):
+        unpacked = drop_folder.UnpackedFiles(drop_folder.read_files(spark, str(tmp_path)))
+
+    assert sorted(unpacked.ledger_rows().select("row_no", "equipment_model", "transaction_amount").collect()) == expected
+    problems = unpacked.problems().collect()
+    assert len(problems) == len(faults)
+    assert all(row.file_path.removeprefix(LEDGER).removesuffix(".csv") in row.reason for row in problems)
+
+
+def test_stray_quotes_load_in_full_from_a_packed_file_and_across_splits(spark, tmp_path):
+    content, expected = tangled_csv(2)
+    (tmp_path / "ledger.csv").write_bytes(content)
+    with session_settings(spark, SMALL_SPLITS):
+        consolidated = file_load.load_consolidated_csv(spark, str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
+    packed = unpack(spark, {f"{LEDGER}.csv": content}).ledger_rows()
+
+    assert sorted(consolidated.select("record_no", "equipment_model", "transaction_amount").collect()) == expected
+    assert sorted(packed.select("row_no", "equipment_model", "transaction_amount").collect()) == expected
+
+
 def test_the_sample_loads_alike_in_one_go_and_with_a_stop(spark, sample_dir):
     one_go = {}
     for ingest in (plans.ledger_csv_ingest, plans.ledger_workbook_ingest, plans.registry_workbook_ingest):
@@ -179,6 +255,22 @@ def test_a_load_that_dies_between_its_tables_resumes_without_doubles(spark, tmp_
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_mended_file_is_tried_again_and_the_loaded_tables_give_the_report(spark, tmp_path):
+    header = b"MONTH_LABEL,PLACA,VALOR\n"
+    files = {
+        f"a/{LEDGER}.csv": header + b"Maio/2025,A,1,5\n",
+        f"b/{LEDGER}.csv": header + b"Maio/2025,B,20\n",
+        f"{REGISTRY}.xlsx": workbook({"a": [["Placa", "FIPE"], ["A", 400000]]}),
+    }
+    ResumableLoad(spark, str(tmp_path)).run(source_files(spark, files))
+    files[f"a/{LEDGER}.csv"] = header + b"Maio/2025,A,1.50\n"
+    log = ResumableLoad(spark, str(tmp_path)).run(source_files(spark, files))
+    totals = dict(run_ledger_report(spark, str(tmp_path), f"{tmp_path}/report")["output_name", "control_total"].collect())
+
+    assert rows_of(log.select("status", "stored_rows")) == [("loaded", 1)] * 3
+    assert (totals["headline_summary"], totals["tier_distribution"], totals["detail_table"]) == (21.5, 350, None)
+
+
 def test_one_large_csv_is_read_in_many_splits_with_its_order(spark, tmp_path):
     chance = random.Random(3)
     texts = ["plain", " pad ", "a,b", '"', 'say ""hi""', "x\ny", "\n\n", "x\r\ny\r", "ação\\", "#", "line\n" * 900]
@@ -187,17 +279,29 @@ def test_one_large_csv_is_read_in_many_splits_with_its_order(spark, tmp_path):
     (tmp_path / "a#.csv").write_bytes(as_csv([["only", "a", "header"]]))
     (tmp_path / "a$.csv").write_bytes(as_csv([["N", "X", "Y"], [], *records[90:]], lineterminator="\n")[:-1])
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_settings(spark, SMALL_SPLITS):
         read = large_csv.read_records(spark, str(tmp_path), F.col("headers")[0]).orderBy("record_no").collect()
 
     assert read == [(number, "n" if number <= 90 else "N", cells) for number, cells in enumerate(records, start=1)]
 
 
-@pytest.mark.parametrize(("content", "message"), [(None, "absent"), (b"", "absent"), (b'a\n"b\nc\n', "inside quotes")])
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        (None, "absent"),
+        (b"", "absent"),
+        (b'a\n"b\nc\n', "inside quotes"),
+        (MANY_RECORDS + b"A,x,1,234.50\n", "record 301 of .*ledger.csv is longer than the header"),
+        (MANY_RECORDS + 'A,"Baú\n",1\r\n'.encode("latin-1"), "record 301 of .*ledger.csv is not valid utf-8"),
+        (MANY_RECORDS + b'A,"x,1\n' + MANY_RECORDS + b'B,"y,2\n', "record 301 of .*ledger.csv leaves a quote open"),
+        (b"PLACA\rA\rB", "header that has an unquoted carriage return"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
 def test_an_unusable_consolidated_ledger_is_explained(spark, tmp_path, content, message):
     if content is not None:
         (tmp_path / "ledger.csv").write_bytes(content)
-    with pytest.raises(InputError, match=message):
+    with session_settings(spark, SMALL_SPLITS), pytest.raises(InputError, match=message):
         file_load.load_consolidated_csv(spark, str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
 
 
@@ -209,9 +313,9 @@ def test_no_damage_to_a_workbook_stops_the_task(sample_dir):
         content = bytearray(chance.choice(workbooks))
         for _ in range(chance.randint(1, 4)):
             content[chance.randrange(len(content))] = chance.randrange(256)
-        damaged.append({"file_path": str(number), "file_bytes": bytes(content)})
-    files = pa.RecordBatch.from_pylist([file | {"role": "", "is_csv": False, "only_sheet": None} for file in damaged])
+        damaged.append({"file_path": str(number), "content": bytes(content)})
+    files = pa.RecordBatch.from_pylist([file | {"role": "", "problem": None, "only_sheet": None} for file in damaged])
 
-    records = pa.Table.from_batches(decoding.decode_files([files]))
+    records = pa.Table.from_batches(decoding.decode_workbooks([files]))
 
     assert len(records["file_path"].unique()) == len(damaged)

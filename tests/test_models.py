@@ -172,3 +172,33 @@ def test_spellings_merge_but_different_models_do_not(spark, tmp_path):
 
     assert {row[:2]: (row.matched_brand, row.matched_model) for row in matches} == expected
     assert [row.plates for row in ranking] == [47, 42, 41, 1, 1, 1, 1]
+
+
+def test_model_numbers_and_other_brands_models_stay_apart_and_a_model_settles_its_brand(spark, tmp_path):
+    # The names are made up for the test.
+    apart = {
+        ("Valdrusk", "FH"): 50,
+        ("Valdrusk", "FH - 540"): 2,
+        ("Valdrusk", "FH - 460"): 2,
+        ("Ostrelk", "Axor (2544)"): 9,
+        ("Ostrelk", "Axor (3344)"): 1,
+        ("Ostrelk", "Baú (seco)"): 3,
+        ("Ostrelk", "Baú (frigorífico)"): 3,
+        ("Ostrelk", "Cargo"): 4,
+        ("Ostrelk", "Cargomax"): 9,
+        ("Valdrusk", "Cargomax"): 40,
+        ("Desconhecido", "Cargomax"): 1,
+    }
+    merged = {("Desconhecido", "axor 2544"): ("Ostrelk", "Axor (2544)"), ("Valdrusk", "FH; pneus"): ("Valdrusk", "FH")}
+    names = [*merged, *(name for name, charges in apart.items() for _ in range(charges))]
+    charges = numbered({"equipment_brand": brand, "equipment_model": model} for brand, model in names)
+
+    matches = vehicles.model_name_matching(spark, write_tables(tmp_path, charge_ledger=charges)).collect()
+
+    assert {row[:2]: (row.matched_brand, row.matched_model) for row in matches} == dict(zip(apart, apart)) | merged
+
+
+def test_two_valued_plates_estimate_each_other(spark, tmp_path):
+    charges = numbered({"license_plate": plate, "equipment_value": value} for plate, value in [("A", "10"), ("B", "40")])
+    estimated = estimates.value_estimation_model(spark, write_tables(tmp_path, charge_ledger=charges))
+    assert_same_rows(estimated.select("license_plate", "estimated_value"), [("A", 40.0), ("B", 10.0)])

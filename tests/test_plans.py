@@ -19,6 +19,13 @@ SIZE_DEPENDENT = [
     "value_outliers_by_model",
     "value_based_allocation",
     "plate_identity_groups",
+    "ledger_repair",
+    "registry_union",
+    "drilldown_choices",
+    "monthly_bill",
+    "payment_outliers",
+    "charge_outliers_by_group",
+    "tier_migration",
 ]
 CASES = [
     *(("odd", name) for name in STATED),
@@ -55,6 +62,7 @@ def test_query_matches_its_sql(results, odd_dir, empty_dir, data, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "added_filter_funnel",
         "approx_equal_count_tiers",
         "approx_heavy_plates",
         "approx_plate_counts",
@@ -64,9 +72,11 @@ def test_query_matches_its_sql(results, odd_dir, empty_dir, data, name):
         "fund_payment_forecast",
         "model_name_matching",
         "natural_value_tiers",
+        "registry_change_restatement",
         "repeated_outlier_trimming",
         "resumable_file_load",
         "saved_view_summary",
+        "scenario_view_summary",
     ],
 )
 def test_query_without_sql_gives_nothing_for_nothing(spark, empty_dir, name):

@@ -1,5 +1,6 @@
 """The whole report as one job, and the command line."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 
 from haulshare.cli import main
 from haulshare.errors import InputError
-from haulshare.jobs.report_run import run_report
+from haulshare.jobs.report_run import run_folder_report, run_report
 from haulshare.operators import outliers
 from haulshare.operators.frames import as_doubles
 from haulshare.sources.tables import CsvTable, Table
@@ -25,8 +26,10 @@ def test_a_stopped_report_resumes_and_every_output_is_as_stated(spark, odd_dir,
 
     manifest = run_report(spark, odd_dir, str(tmp_path), as_of_year=2025).collect()
 
+    totals = {row.output_name: row.control_total for row in manifest}
+    assert totals["reprice_export"] == pytest.approx(stated(odd_dir, "headline_summary")["difference_total"][0].as_py())
     assert len(manifest) == 11
-    for name, row_count, location in manifest:
+    for name, row_count, _, location in manifest:
         expected = stated(odd_dir, name)
         assert row_count == expected.num_rows
         assert [write.name for write in (tmp_path / name).iterdir()] == [Path(location).name]
@@ -50,7 +53,7 @@ def test_report_from_raw_files_follows_its_parameters(spark, tmp_path, caplog):
     def output(name, *columns):
         return rows_of(Table(spark, f"{tmp_path}/out/{name}").read().select(*columns))
 
-    rows = [["MONTH_LABEL", "PLACA", "VALOR"], ["Maio/2025", "a", 10], ["Maio/2025", "b", 20]]
+    rows = [["MONTH_LABEL", "PLACA", "VALOR"], ["Maio/2025", "a", 10], ["Maio/2025", "b", 20], ["sem ano", "a", 5]]
     registry = [["Placa", "FIPE", "Ano Modelo"], ["A", 5000, 2020]]
     (tmp_path / "Rateios_Consolidado.xlsx").write_bytes(workbook({"MASTER_DATA": rows}))
     (tmp_path / "RELATÓRIO DE VEÍCULOS ATIVOS.xlsx").write_bytes(workbook({"Ativos": registry}))
@@ -68,6 +71,21 @@ def test_report_from_raw_files_follows_its_parameters(spark, tmp_path, caplog):
     assert len(output("manifest", "output_name")) == 11
 
 
+def test_a_folder_report_needs_a_ledger_and_notices_a_change_of_size_alone(spark, tmp_path):
+    def current_total():
+        manifest = run_folder_report(spark, f"{tmp_path}/drop", f"{tmp_path}/out", patterns={"ledger_csv": ["*.txt"]})
+        return manifest.where("output_name = 'headline_summary'").first().control_total
+
+    ledger = tmp_path / "drop" / "ledger.txt"
+    ledger.parent.mkdir()
+    with pytest.raises(InputError, match="ledger is absent"):
+        current_total()
+    for amount in (10, 1000):
+        ledger.write_text(f"MONTH_LABEL,PLACA,VALOR\nMaio/2025,A,{amount}\n")
+        os.utime(ledger, (0, 0))
+        assert current_total() == amount
+
+
 def test_the_command_line_lists_and_answers_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "monthly_bill: The FAP bill per tractor" in capsys.readouterr().out
@@ -77,7 +95,7 @@ def test_the_command_line_lists_and_answers_queries(spark, sample_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("command", "table"), [("roll-up", "asset_months"), ("load", "ledger"), ("load-csv", "ledger")]
+    ("command", "table"), [("roll-up", "asset_months"), ("load", "ledger"), ("load-csv", "ledger"), ("sync", "charges")]
 )
 def test_the_command_line_loads_files(spark, tmp_path, command, table):
     (tmp_path / "drop").mkdir()

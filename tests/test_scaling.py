@@ -10,17 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulshare.errors import InputError
 from haulshare.operators import quantiles
 from haulshare.operators.components import connected_components
-from haulshare.operators.frames import MAX_PARAMETER_ROWS, collect_parameters, local_table
+from haulshare.operators.filters import load_views, view_rows
+from haulshare.operators.frames import local_table
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.ordering import with_running_totals
 from haulshare.plans import pricing, reports, vehicles
+from haulshare.schemas import SCHEMAS
 from haulshare.session import shared_folder
 from haulshare.sources.drop_folder import UnpackedFiles, read_files, select_files
 from haulshare.sources.fleet import Fleet
-from tests.support import assert_same_rows, session_settings
+from tests.support import SOME_DAY, assert_same_rows, session_settings, write_tables
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -124,9 +125,18 @@ def test_the_headline_reads_four_columns_of_the_ledger(spark, sample_dir, capsys
     assert f"ReadSchema: struct<{columns}>" in physical_plan(reports.headline_summary(spark, sample_dir), capsys)
 
 
-def test_an_oversized_parameter_table_is_refused(spark):
-    with pytest.raises(InputError, match="more than"):
-        collect_parameters(spark.range(MAX_PARAMETER_ROWS + 1), "tiers")
+def test_a_view_may_have_thousands_of_rules(spark):
+    rules = [(number, "many", "MONTH", "not in", [str(number)], None) for number in range(1500)]
+    rules += [(-number, "idle", "MONTH", "in", None, None) for number in range(1, 9000)]
+    views = load_views(local_table(spark, rules, SCHEMAS["filter_rules"]))
+    months = local_table(spark, [("7",), ("1500",)], "month_label string")
+    assert_same_rows(view_rows(months, views), [("7", "idle"), ("1500", "idle"), ("1500", "many")])
+
+
+def test_the_bytes_of_files_that_are_listed_once_are_not_shuffled(spark, tmp_path, capsys):
+    files = [(f"{number}/Rateios_Consolidado.csv", SOME_DAY, b"PLACA") for number in range(5)]
+    selected = select_files(read_files(spark, write_tables(tmp_path, source_files=files)))
+    assert "Exchange" not in physical_plan(selected, capsys)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -145,6 +155,6 @@ def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, sample_d
         if source == "tables":
             Fleet(spark, sample_dir).priced().explain("codegen")
         else:
-            UnpackedFiles(select_files(read_files(spark, sample_dir))).asset_months().explain("codegen")
+            UnpackedFiles(read_files(spark, sample_dir)).asset_months().explain("codegen")
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -1,15 +1,18 @@
 """Stored tables, and the jobs that merge into them."""
 
+from pathlib import Path
+
 import pytest
 
 from haulshare.errors import InputError
 from haulshare.jobs.asset_month_table import AssetMonthTable
 from haulshare.jobs.cost_inputs import sync_cost_inputs
+from haulshare.jobs.restatement import RegistryRestatement
 from haulshare.operators.frames import local_table
 from haulshare.plans import charges
 from haulshare.sources.fleet import Fleet
-from haulshare.sources.tables import CsvTable, KeyedTable, Table
-from tests.support import SOME_DAY, assert_same_rows, numbered, read_rows, rows_of, stated, write_tables
+from haulshare.sources.tables import TABLE_BUCKETS, CsvTable, KeyedTable, Table
+from tests.support import SOME_DAY, assert_same_rows, numbered, read_rows, rows_of, session_settings, stated, write_tables
 
 
 def test_a_replaced_table_shows_only_its_last_complete_write(spark, tmp_path):
@@ -40,7 +43,17 @@ def test_a_keyed_table_keeps_the_newest_row_across_folding(spark, tmp_path):
         table.upsert(local_table(spark, rows, "key string, version int"), batch_id)
 
     assert dict(table.read().collect()) == {None: 5, "0": 4, "1": 5, "2": 2, "3": 3}
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(list(tmp_path.glob("*-fold-*/rows/part=*"))) == len(list(tmp_path.glob("*-fold-*"))) > 0
+
+
+def test_a_merge_of_one_key_reads_only_its_bucket(spark, tmp_path):
+    with session_settings(spark, {TABLE_BUCKETS: "20"}):
+        KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(500), "first")
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    merged = table.with_stored(spark.range(7, 8), spark.range(7, 8))
+
+    assert rows_of(merged) == [(7, False), (7, True)]
+    assert [len({Path(file).parent for file in rows.inputFiles()}) for rows in (merged, table.read())] == [1, 20]
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
@@ -86,6 +99,50 @@ def test_a_late_value_without_a_month_restates_only_its_plate(spark, tmp_path):
     assert rows_of(table.movements(2)) == [("Janeiro/2025", -1, 10, 900), ("Janeiro/2025", 1, 10, 100)]
 
 
+def test_restating_after_a_registry_change_equals_a_full_build(spark, odd_dir, tmp_path):
+    def priced(name, is_listed):
+        tables = {table: read_rows(odd_dir, table) for table in ("charge_ledger", "registry_sheets", "registry_rows")}
+        tables["registry_sheets"] = [sheet for sheet in tables["registry_sheets"] if is_listed(sheet["modified_at"])]
+        folder = write_tables(tmp_path / name, **tables)
+        figures = ["month_label", "license_plate", "equipment_value", "fleet_age", "simulated_payment"]
+        return zip(rows_of(stated(folder, "asset_month_build")), rows_of(stated(folder, "priced_months").select(figures)))
+
+    old = priced("old", lambda modified_at: modified_at < charges.NEW_SHEETS_SINCE)
+    new = priced("new", lambda modified_at: modified_at >= charges.SHEETS_WITHDRAWN_BEFORE)
+    expected = [
+        (*row, float(value), age, float(new_figures[-1] - fee), "unchanged" if row == old_row else "updated")
+        for (old_row, (*_, value, age, fee)), (row, new_figures) in zip(old, new, strict=True)
+    ]
+
+    assert {row[-1] for row in expected} == {"updated", "unchanged"}
+    assert_same_rows(charges.registry_change_restatement(spark, odd_dir), expected)
+
+
+def test_a_stopped_restatement_is_undone_by_the_next_and_a_repeated_one_writes_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("stopped")
+
+    folder = write_tables(
+        tmp_path / "input",
+        charge_ledger=numbered([{"license_plate": "A"}, {"license_plate": "B"}]),
+        registry_sheets=[(1, "a.xlsx", "a", ["Placa", "FIPE"], SOME_DAY)],
+        registry_rows=[(1, 2, ["A", "900"]), (1, 3, ["B", "700"])],
+    )
+    fleet, stopped = Fleet(spark, folder), RegistryRestatement(spark, str(tmp_path / "tables"))
+    stopped.start(fleet.ledger(), fleet.registry())
+    monkeypatch.setattr(stopped.master, "replace", crash)
+    with pytest.raises(OSError, match="stopped"):
+        stopped.apply(fleet.registry().where("license_plate = 'B'"))
+
+    tables, only_a = RegistryRestatement(spark, str(tmp_path / "tables")), fleet.registry().where("license_plate = 'A'")
+    tables.apply(only_a)
+    written = set(tmp_path.rglob("*"))
+    tables.apply(only_a)
+
+    assert rows_of(tables.asset_months.read().select("license_plate", "equipment_value")) == [("A", 900), ("B", 0)]
+    assert set(tmp_path.rglob("*")) == written
+
+
 def test_a_second_sync_leaves_the_cost_inputs_alone(spark, tmp_path):
     folder = write_tables(
         tmp_path / "input",

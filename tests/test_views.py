@@ -7,6 +7,7 @@ from statistics import mean
 import pytest
 
 from haulshare.operators.filters import FIELDS
+from haulshare.operators.tariffs import OUT_OF_RANGE, UNVALUED
 from haulshare.plans import reports
 from tests.support import assert_same_rows, read_rows, stated
 
@@ -23,11 +24,17 @@ def passes(rule, month):
 
 
 @pytest.fixture(scope="module")
-def kept_by_view(odd_dir):
-    """The asset-months of each view; None for a rejected one."""
-    months, rules, kept = stated(odd_dir, "priced_months").to_pylist(), defaultdict(list), {}
+def rules(odd_dir):
+    by_view = defaultdict(list)
     for rule in read_rows(odd_dir, "filter_rules"):
-        rules[rule["view_name"]].append(rule)
+        by_view[rule["view_name"]].append(rule)
+    return by_view
+
+
+@pytest.fixture(scope="module")
+def kept_by_view(odd_dir, rules):
+    """The asset-months of each view; None for a rejected one."""
+    months, kept = stated(odd_dir, "priced_months").to_pylist(), {}
     for view in rules:
         try:
             kept[view] = [month for month in months if all([passes(rule, month) for rule in rules[view]])]
@@ -57,6 +64,50 @@ def test_view_summaries(spark, odd_dir, kept_by_view):
     assert_same_rows(reports.saved_view_summary(spark, odd_dir), expected)
 
 
+def test_every_tariff_under_every_view(spark, odd_dir, rules, kept_by_view):
+    months, tiers = (stated(odd_dir, name).to_pylist() for name in ("priced_months", "parsed_tiers"))
+    base_plates, expected = len({month["license_plate"] for month in months}), []
+    for scenario in {tier["scenario"] for tier in tiers}:
+        valid = [tier for tier in tiers if tier["scenario"] == scenario and tier["status"] == "valid"]
+        priced = [repriced(month, sorted(valid, key=lambda tier: tier["match_order"])) for month in months]
+        labels = {month["tier"] for month in priced}
+        for view, own_rules in rules.items():
+            is_rejected, in_force = kept_by_view[view] is None, [reset(rule, labels) for rule in own_rules]
+            kept = [] if is_rejected else [month for month in priced if all(passes(rule, month) for rule in in_force)]
+            status = "rejected" if is_rejected else "ok" if kept else "empty"
+            figures = *headline(kept, base_plates), sum(month["is_out_of_range"] for month in kept)
+            expected.append((scenario, view, status, in_force != own_rules and not is_rejected, *figures))
+
+    assert any(row[3] for row in expected)
+    assert_same_rows(reports.scenario_view_summary(spark, odd_dir), expected)
+
+
+def test_rules_added_one_by_one(spark, odd_dir, rules, kept_by_view):
+    months, expected = stated(odd_dir, "priced_months").to_pylist(), []
+    for view in (view for view in rules if kept_by_view[view] is not None):
+        left = months
+        for step_no, rule in enumerate([None, *sorted(rules[view], key=lambda rule: rule["rule_id"])]):
+            before, left = left, [month for month in left if (passes(rule, month) if rule else month["label_year"])]
+            count, plates, _, _, current, simulated, *_ = headline(left, 0)
+            expected.append((view, step_no, rule and rule["rule_id"], count, plates, current, simulated, len(before) - count))
+
+    assert_same_rows(reports.added_filter_funnel(spark, odd_dir), expected)
+
+
+def repriced(month, tiers):
+    value = month["equipment_value"]
+    holding = [tier for tier in tiers if tier["range_start"] <= value <= (value if tier["range_end"] is None else tier["range_end"])]
+    label, fee = (holding[0]["tier_label"], holding[0]["monthly_fee"]) if holding else (OUT_OF_RANGE, 0)
+    label, fee = (label, fee) if value > 0 else (UNVALUED, 0)
+    prices = {"tier": label, "simulated_payment": fee, "difference": fee - month["current_payment"]}
+    return month | prices | {"is_out_of_range": value > 0 and not holding}
+
+
+def reset(rule, labels):
+    lists_tiers = rule["field_name"] == "EQUIP_VAL_BUCKET" and rule["op_name"] in ("in", "not in")
+    return rule | {"selected": labels} if lists_tiers and set(rule["selected"] or []) - labels - {None} else rule
+
+
 def amounts(month):
     return float(month["current_payment"]), float(month["difference"])
 
