@@ -1,12 +1,12 @@
 """Scoring toxicity with a classifier that is learned from confirmed toxic texts and unlabelled ones.
 
 No clean examples are needed. If a share ``prior`` of the corpus is toxic, the loss on clean texts equals the loss on
-unlabelled texts minus ``prior`` times that on toxic ones. A model that memorises its examples drives this estimate below
-zero; whenever it does, training steps back. See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
+unlabelled texts minus ``prior`` times that on toxic ones. A model that memorises its examples drives this estimate
+below zero; whenever it does, training steps back. See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (NeurIPS 2017).
 
-The classifier is linear in the presence of cues: words and word beginnings that are markedly more common in the toxic
-texts. A cue can only raise a score, so no amount of harmless text hides an insult.
+The classifier is linear in the counts of cues: words and word beginnings that are markedly more common in the toxic
+texts. A cue counts up to three times and can only raise a score, so no amount of harmless text hides an insult.
 """
 
 import math
@@ -35,9 +35,10 @@ _TEXTS_PER_TASK = 2000
 _COUNTING_BYTES = 2 << 20
 _SIEVE_MASK = (1 << 20) - 1
 _LEAST_EVIDENCE = 4.0
+_MOST_REPEATS = 3
 _STEPS = 400
 _STEP_SIZE = 0.1
-_SPARSITY = 3e-6
+_SPARSITY = 1e-6
 
 
 class ToxicityModel(NamedTuple):
@@ -58,7 +59,7 @@ def fit_from_labels(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """``fit_toxicity_model`` for a corpus of which a random part has been reviewed.
+    """``fit_toxicity_model`` for a corpus of which a random part has been labelled.
 
     Documents labelled 1 are the toxic examples, and all of ``docs`` is the unlabelled text. The other labels serve only
     to estimate the prior. Null labels and ids are ignored; a text with several labels is toxic if one says so.
@@ -66,10 +67,10 @@ def fit_from_labels(
     texts = docs.select(column(id_col).alias("id"), task_text(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     given = labels.select(column(id_col).alias("id"), (column(label_col).cast("int") == 1).alias("is_toxic")).dropna()
-    reviewed = settle(texts.join(given, "id").groupBy("text_hash").agg(F.max("is_toxic").alias("is_toxic")))
-    toxic_count, count = reviewed.agg(F.count_if("is_toxic"), F.count("*")).first()
+    labelled = settle(texts.join(given, "id").groupBy("text_hash").agg(F.max("is_toxic").alias("is_toxic")))
+    toxic_count, count = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
 
-    drawn = reviewed.where(F.col("is_toxic") & in_sample(F.col("text_hash"), 2 * max_toxic, toxic_count))
+    drawn = labelled.where(F.col("is_toxic") & in_sample(F.col("text_hash"), 2 * max_toxic, toxic_count))
     toxic = texts.join(F.broadcast(drawn.orderBy("text_hash").limit(max_toxic)), "text_hash", "left_semi")
     return fit_toxicity_model(
         settle(toxic.select("text").distinct()),
@@ -150,7 +151,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for piece in in_pieces(batches, _COUNTING_BYTES):
         rows, hashes = _features(piece["text"])
         features, numbers = np.unique(hashes, return_inverse=True)
-        rows, numbers = _distinct_pairs(rows, numbers)
+        rows, numbers = _sorted_pairs(rows, numbers, repeats=1)
         is_toxic = piece["is_toxic"].to_numpy(zero_copy_only=False)[rows]
         toxic, unlabelled = (np.bincount(numbers[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))
         yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "unlabelled": unlabelled})
@@ -170,20 +171,21 @@ def _choose_cues(examples: DataFrame, prior: float, toxic_count: int, unlabelled
     return np.sort(np.array([row.feature for row in strongest.collect()], np.int64).view(np.uint64))
 
 
-def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_pairs(rows: np.ndarray, numbers: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, each at most ``repeats`` times."""
     pairs = np.sort(rows << 32 | numbers)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    pairs = np.concatenate([pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]]])
     return pairs >> 32, pairs.astype(np.int32)
 
 
 def _find_cues(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and the number of a cue in it, by row."""
+    """The row and the cue's number for each occurrence of a cue that counts, by row."""
     rows, hashes = _features(texts)
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     sieve[cues & _SIEVE_MASK] = True
     likely = np.flatnonzero(sieve[hashes.view(np.int64) & _SIEVE_MASK])
     found = likely[np.isin(hashes[likely], cues)]
-    return _distinct_pairs(rows[found], np.searchsorted(cues, hashes[found]))
+    return _sorted_pairs(rows[found], np.searchsorted(cues, hashes[found]), _MOST_REPEATS)
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
