@@ -1,7 +1,7 @@
 """Identifying a text's language by kernel ridge regression on a string kernel.
 
-The kernel is the blended-spectrum presence kernel: the number of character n-grams of all lengths up to a limit that two
-texts share, each counted once, normalised to 1 for equal texts. By the Nyström method a text is compared with a few
+The kernel is the blended-spectrum presence kernel: the number of character n-grams of all lengths up to a limit that
+two texts share, each counted once, normalised to 1 for equal texts. By the Nyström method a text is compared with a few
 landmark texts only, and one ridge regression per language tells that language from the rest.
 
 A long text is cut into segments and their outputs are averaged by length. So all of it counts, its n-grams never fill
@@ -33,6 +33,8 @@ _EXAMPLES_PER_TASK = 1000
 # Landmarks and extra examples are excerpts of 2**n characters for these n, so that short texts are learned too.
 _LANDMARK_POWERS = (5, 12)
 _EXCERPT_POWERS = (3, 6)
+# Sums of multiples of this are exact in single precision, so a text's score does not depend on the rest of its batch.
+_WEIGHT_STEP = 2.0**-13
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "lang_score": pa.float64()})
 
 
@@ -84,10 +86,10 @@ def fit_language_model(
         partial(_add_kernel_products, grams, languages, longest_gram),
         (len(grams), len(grams) + len(languages)),
     )
-    basis = _unit_rows(grams)
-    system = products[:, : len(grams)] + ridge * basis @ basis.T
+    system = products[:, : len(grams)] + ridge * _kernel(grams.astype(np.float32), grams.astype(np.float32))
     coefficients = np.linalg.lstsq(system, products[:, len(grams) :], rcond=1e-7)[0]
-    return LanguageModel(languages, longest_gram, basis.T @ coefficients.astype(np.float32))
+    weights = np.einsum("lg,lc->gc", grams, coefficients / np.sqrt(grams.sum(axis=1, keepdims=True)))
+    return LanguageModel(languages, longest_gram, (np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -118,11 +120,11 @@ def _add_kernel_products(
     grams: np.ndarray, languages: list[str], longest_gram: int, total: np.ndarray, examples: pa.RecordBatch
 ) -> None:
     """Add K'K and K'Y, where K holds the segments' kernel values with the landmarks and Y marks their language."""
-    basis = _unit_rows(grams)
+    landmarks = grams.astype(np.float32)
     for piece in in_pieces([examples]):
         targets = np.eye(len(languages))[[languages.index(language) for language in piece["lang"].to_pylist()]]
         for rows, _, presence in _segments(piece["text"], longest_gram):
-            kernel = (presence @ basis.T).astype(float) / np.sqrt(presence.sum(axis=1, keepdims=True))
+            kernel = _kernel(presence, landmarks)
             total += kernel.T @ np.hstack([kernel, targets[rows]])
 
 
@@ -142,8 +144,9 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([names, pa.array(scores)], fields=list(_PREDICTION))
 
 
-def _unit_rows(grams: np.ndarray) -> np.ndarray:
-    return grams / np.sqrt(grams.sum(axis=1, keepdims=True, dtype=np.float32))
+def _kernel(presence: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The n-grams that each row shares with each landmark, over the geometric mean of their numbers."""
+    return (presence @ landmarks.T) / np.sqrt(np.outer(presence.sum(axis=1).astype(float), landmarks.sum(axis=1)))
 
 
 def _segments(texts: pa.Array, longest_gram: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
