@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash: texts whose fingerprints differ in few bits belong together."""
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ MAX_DISTANCE = 3
 SHARD_SIZE = 1_000_000
 SAMPLE_SIZE = 2_000_000
 _SEED = 42
+_VOTES_AT_ONCE = 2**16 - 1
 
 
 def simhash(text_col: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -38,10 +39,13 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     majorities = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
-        majorities[row] = votes > len(hashes) // 2
+        votes = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), _VOTES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        majorities[row] = 2 * votes > len(hashes)
     return pa.array(np.packbits(majorities).view(np.int64))
 
 

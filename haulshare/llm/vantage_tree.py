@@ -1,9 +1,10 @@
 """Linking 64-bit fingerprints that differ in few bits, by vantage-point trees.
 
 A node splits its fingerprints by their Hamming distance to a vantage point. By the triangle inequality, two close
-fingerprints have nearly the same distance to it. So the inner branch also takes those just beyond its radius; then every
-close pair lies whole in one branch, and no branch is ever compared with another. The top of a tree is fitted on a sample
-and its leaves are overlapping shards; each shard's task grows the rest of the tree. The sample affects only the balance.
+fingerprints have nearly the same distance to it. So the inner branch also takes those just beyond its radius; then
+every close pair lies whole in one branch, and no branch is ever compared with another. The top of a tree is fitted on a
+sample and its leaves are overlapping shards; each shard's task grows the rest of the tree. The sample affects only the
+balance.
 
 Distances between unrelated fingerprints crowd around 32, so an overlap three bits wide would copy 29% of them at every
 level. But a pair within three bits is within one bit on one half of the fingerprint. Hence there are two trees, each
@@ -103,7 +104,7 @@ def spanning_links(nodes: DataFrame, max_distance: int, shard_size: int, sample_
     tasks = dealt.repartition(shuffle_partitions(spark), "half", "shard")
     links = settle(tasks.groupBy("half", "shard").applyInArrow(search, _LINKS))
     # Overlapping shards find the same clusters. Merging their links within tasks saves passes over all of them later.
-    return links.repartition(links.count() // rows_per_task(spark) + 1).mapInArrow(_contract, _LINKS)
+    return links.repartition(links.count() // rows_per_task(spark) + 1).mapInArrow(_merge_links, _LINKS)
 
 
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -168,7 +169,7 @@ def _close_pairs(
                 yield rows[start + one[ascending]], rows[start + other[ascending]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.stack([batch["node"], batch["other"]]) for batch in batches]:
         nodes, rows = np.unique(np.hstack(ends), return_inverse=True)
         yield _stars(nodes, iter([rows.reshape(2, -1)]))
