@@ -2,8 +2,8 @@
 
 Documents are the contents of a tree's leaves, such as domain, then language, then source. A token budget flows down the
 tree in proportion to the weights of siblings. A node can take no more than its documents give in the allowed number of
-epochs; what it cannot take goes to its siblings, and only what none of them can take goes to the siblings of its parent.
-Each leaf then reads its documents in a seeded order, shuffled anew for each epoch, until its budget is used up.
+epochs; what it cannot take goes to its siblings, and only what none of them can take goes to the siblings of its
+parent. Each leaf then reads its documents in a seeded order, shuffled anew for each epoch, until its budget is used up.
 
 Only token counts are shuffled. They give each leaf a cut-off in its last epoch's order, and the documents are then
 compared with the cut-off of their leaf, which is broadcast if the list of leaves is small enough.
@@ -112,7 +112,7 @@ def _budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int, max_
     for depth, level in enumerate(levels):
         leaves = leaves.where(level.weight(path[depth]) > 0)
 
-    budgets = leaves.sparkSession.range(1).select(F.lit("[]").alias("node"), F.lit(float(total_tokens)).alias("budget"))
+    budgets = leaves.sparkSession.sql("VALUES ('[]', double(:total)) AS root(node, budget)", {"total": total_tokens})
     for depth, level in enumerate(levels):
         nodes = leaves.groupBy(
             F.to_json(F.slice(path, 1, depth)).alias("parent"),
@@ -140,7 +140,7 @@ def _share_among_siblings(nodes: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _rank(seed: int, epoch: Column, key: Column) -> Column:
-    """A document's place in an epoch's order. XXH64 is one-to-one on a last input of eight bytes, so there are no ties."""
+    """A document's place in an epoch's order. XXH64 is one-to-one on a last input of eight bytes, so none ties."""
     return F.xxhash64(F.lit(seed).cast("bigint"), epoch.cast("bigint"), key)
 
 
