@@ -1,8 +1,8 @@
 """Finding the documents that contain benchmark items, word for word or paraphrased.
 
 A latent semantic search proposes items for each passage of a document. A proposal is confirmed by the longest common
-subsequence of the item's terms and those around the passage: either it covers most of the item, or a good part of it and
-the item's answer stands nearby. Search and checks run where the documents lie, so no text is shuffled for them.
+subsequence of the item's terms and those around the passage: either it covers most of the item, or a good part of it
+and the item's answer stands nearby. Search and checks run where the documents lie, so no text is shuffled for them.
 """
 
 from bisect import bisect_left

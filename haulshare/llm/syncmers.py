@@ -2,8 +2,8 @@
 
 A k-mer is a run of ``k`` tokens. It is a closed syncmer if the smallest of the runs of ``s`` tokens inside it, by hash,
 is its first or its last. That depends on the k-mer alone, so a passage has the same anchors wherever it stands, and any
-passage of ``2 * k - s - 1`` tokens has one. About ``2 / (k - s + 1)`` of all k-mers are chosen. See Edgar, "Syncmers are
-more sensitive than minimizers for selecting conserved k-mers in biological sequences" (PeerJ, 2021).
+passage of ``2 * k - s - 1`` tokens has one. About ``2 / (k - s + 1)`` of all k-mers are chosen. See Edgar, "Syncmers
+are more sensitive than minimizers for selecting conserved k-mers in biological sequences" (PeerJ, 2021).
 """
 
 from collections.abc import Callable
@@ -24,7 +24,7 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 def with_fingerprint(
     docs: DataFrame, k: int = KMER_TOKENS, s: int = INNER_TOKENS, *, token: str = WORD, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``anchors``, the ``fingerprint`` of each whole text. Nothing is shuffled, and equal texts get equal anchors."""
+    """Add ``anchors``, the ``fingerprint`` of each whole text, without a shuffle. Equal texts get equal anchors."""
     return docs.withColumn("anchors", fingerprint(text_of(text_col), k, s, token=token))
 
 

@@ -1,8 +1,8 @@
 """Judging URLs by lists of rules and of blocked words, without joining the pages to the lists.
 
-A URL gives a few keys: each rule that could fit it, and each word of its host. One pass gathers the distinct keys of the
-whole corpus, a Bloom filter cascade is built over them, and a second pass asks the cascade which of a page's keys are
-listed. Pages are never shuffled, so a host with a third of them is no burden. Only built-in functions are used.
+A URL gives a few keys: each rule that could fit it, and each word of its host. One pass gathers the distinct keys of
+the whole corpus, a Bloom filter cascade is built over them, and a second pass asks the cascade which of a page's keys
+are listed. Pages are never shuffled, so a host with a third of them is no burden. Only built-in functions are used.
 """
 
 import string

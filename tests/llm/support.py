@@ -16,8 +16,9 @@ from haulshare.operators.frames import local_table
 ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "😀 naïve\u00a0Straße\u2028İ", "x" * 100_000, "1234 !!"]
 # Names that operators use for their results or their working columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "key _key _KEY_ _keys id _result _spans spans _cut _scanned _leaks _leaf leaf _plan _count _epoch _salt _salts _rows "
-    "fingerprint node tokens number document length n_words toxicity lang_pred host redacted_text leaks anchors epoch a.b"
+    "key _key _KEY_ _keys id _result _spans spans _cut _scanned _leaks _leaf leaf _plan _count _epoch _salt _salts "
+    "_rows fingerprint node tokens number document length n_words toxicity lang_pred host redacted_text leaks anchors "
+    "epoch a.b"
 ).split()
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}

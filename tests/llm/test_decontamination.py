@@ -27,8 +27,8 @@ def paraphrase(words, share, seed):
 
 def planted(items, share):
     return [
-        " ".join(prose((number, "before"), number % 70) + paraphrase(item, share, number) + prose((number, "after"), 40))
-        for number, item in enumerate(items)
+        " ".join(prose((n, "before"), n % 70) + paraphrase(item, share, n) + prose((n, "after"), 40))
+        for n, item in enumerate(items)
     ]
 
 
@@ -103,7 +103,8 @@ def test_term_weights_come_from_all_documents(spark):
 
 def test_the_randomised_svd_finds_the_leading_singular_vectors():
     chance = np.random.default_rng(1)
-    matrix = chance.normal(size=(300, 5)) * [9, 7, 5, 3, 2] @ chance.normal(size=(5, 200)) + chance.normal(size=(300, 200))
+    matrix = chance.normal(size=(300, 5)) * [9, 7, 5, 3, 2] @ chance.normal(size=(5, 200))
+    matrix += chance.normal(size=matrix.shape)
     found = top_singular_vectors(lambda basis: matrix.T @ (matrix @ basis), 200, rank=5)
     assert np.abs(np.diag(np.linalg.svd(matrix)[2][:5] @ found)).min() > 0.99
 

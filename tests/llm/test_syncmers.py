@@ -26,7 +26,7 @@ def closed_syncmers(tokens, k, s):
 
 
 def compared(spark, pairs, measure):
-    rows = [(number, *(None if words is None else " ".join(words) for words in pair)) for number, pair in enumerate(pairs)]
+    rows = [(n, *(None if words is None else " ".join(words) for words in pair)) for n, pair in enumerate(pairs)]
     table = local_table(spark, rows, "number int, one string, other string")
     anchors = table.withColumns({name: fingerprint(F.col(name)) for name in ("one", "other")})
     return by_id(anchors.withColumn("result", measure(F.col("one"), F.col("other"))), "result")
