@@ -3,8 +3,8 @@
 Case, accents, spacing and punctuation are normalised away. What remains is matched word by word, a model's words only
 within its brand: a rare word gives way to a much more frequent one that it abbreviates or misses by one typing slip.
 Words with digits are never changed, since "VQ 365" and "VQ 379" are different trucks. A tail such as "(vistoria)" is
-dropped as a note if the rest is a more common name on its own, unless it starts with a number, as in "FH - 540". A model
-without a brand gets the brand that it has elsewhere, if there is just one.
+dropped as a note if the rest is a more common name on its own, unless it starts with a number, as in "FH - 540". A
+model without a brand gets the brand that it has elsewhere, if there is just one.
 """
 
 import unicodedata

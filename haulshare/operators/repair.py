@@ -39,7 +39,7 @@ def mend(raw: DataFrame) -> DataFrame:
 
 
 def change_log(mended: DataFrame) -> DataFrame:
-    """One row per changed cell: ``row_seq``, ``column_name``, and the cleaned ``old_value`` and ``new_value`` as text."""
+    """One row per changed cell: ``row_seq``, ``column_name``, and ``old_value`` and ``new_value`` as text."""
     return mended.select("row_seq", F.inline("changes"))
 
 

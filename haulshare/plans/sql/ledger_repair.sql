@@ -21,11 +21,17 @@ FROM (
     FROM ledger_clean AS charge
     JOIN (
         SELECT row_seq, month_date, dropped_copies
-        FROM (SELECT min(row_seq) AS row_seq, count(*) - 1 AS dropped_copies, * EXCLUDE (row_seq) FROM charge_ledger GROUP BY ALL)
+        FROM (
+            SELECT min(row_seq) AS row_seq, count(*) - 1 AS dropped_copies, * EXCLUDE (row_seq)
+            FROM charge_ledger
+            GROUP BY ALL
+        )
     ) AS firsts ON firsts.row_seq = charge.row_seq
     LEFT JOIN month_calendar ON month_calendar.month_label = charge.month_label
     LEFT JOIN plate_spelling_variants AS spelling ON spelling.license_plate = charge.license_plate
     LEFT JOIN plate_spelling_variants AS main ON main.canonical_plate = spelling.canonical_plate AND main.is_main
-    LEFT JOIN money_text_recovery AS amounts ON amounts.row_seq = charge.row_seq AND amounts.column_name = 'transaction_amount'
-    LEFT JOIN money_text_recovery AS worths ON worths.row_seq = charge.row_seq AND worths.column_name = 'equipment_value'
+    LEFT JOIN money_text_recovery AS amounts
+        ON amounts.row_seq = charge.row_seq AND amounts.column_name = 'transaction_amount'
+    LEFT JOIN money_text_recovery AS worths
+        ON worths.row_seq = charge.row_seq AND worths.column_name = 'equipment_value'
 )

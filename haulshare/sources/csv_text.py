@@ -1,8 +1,8 @@
 """Taking CSV text apart with built-in functions.
 
 A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character, as in ``aro 22"``.
-Quoted fields may hold commas, doubled quotes and line breaks. Spark's own reader would give such a file to a single task,
-and it neither tells where a record stood nor reads each file by its own header.
+Quoted fields may hold commas, doubled quotes and line breaks. Spark's own reader would give such a file to a single
+task, and it neither tells where a record stood nor reads each file by its own header.
 """
 
 from functools import cache

@@ -1,8 +1,8 @@
 """Listing and reading a folder's files inside tasks.
 
 Spark's own scans pass over empty files and over every name that begins with ``_`` or ``.``, and one file that is too
-large fails them. So tasks reach the files through pyarrow, which knows local and mounted disks, HDFS, S3, GCS and Azure.
-They only fetch bytes; a file that cannot be fetched gets a ``problem`` and stops nothing.
+large fails them. So tasks reach the files through pyarrow, which knows local and mounted disks, HDFS, S3, GCS and
+Azure. They only fetch bytes; a file that cannot be fetched gets a ``problem`` and stops nothing.
 """
 
 import re
@@ -94,11 +94,11 @@ def _cut_at_records(files: DataFrame, block_bytes: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(block_bytes)))
     splits = _spread(files.withColumn("block_start", starts), shuffle_partitions(files.sparkSession))
     fields = "ends_if_outside boolean, ends_if_inside boolean, cut_if_outside bigint, cut_if_inside bigint"
-    survey = F.udf(partial(_survey_split, block_bytes), fields, useArrow=False)("location", "block_start")
+    probe = F.udf(partial(_probe_split, block_bytes), fields, useArrow=False)("location", "block_start")
     in_file = Window.partitionBy("file_path").orderBy("block_start")
-    surveyed = csv_text.with_quote_states(splits.withColumn("survey", survey).select("*", "survey.*"), in_file)
+    probed = csv_text.with_quote_states(splits.withColumn("probe", probe).select("*", "probe.*"), in_file)
     cut = F.when(F.col("starts_if_outside"), F.col("cut_if_inside")).otherwise(F.col("cut_if_outside"))
-    blocks = surveyed.withColumn("block_start", cut).dropna(subset="block_start")
+    blocks = probed.withColumn("block_start", cut).dropna(subset="block_start")
     ends = F.coalesce(F.lead("block_start").over(in_file), "size_bytes")
     return blocks.withColumn("block_end", ends).select(*files.columns)
 
@@ -167,7 +167,7 @@ def _fetch(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_pylist([row], batch.schema)
 
 
-def _survey_split(length: int, location: str, start: int) -> tuple[bool, bool, int | None, int | None]:
+def _probe_split(length: int, location: str, start: int) -> tuple[bool, bool, int | None, int | None]:
     """For the lines that begin in a split: whether they end inside quotes, and where their first record begins, both
     if they start outside quotes and if they start inside."""
     try:

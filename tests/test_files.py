@@ -62,7 +62,7 @@ def tangled_csv(seed, records=400):
     """A ledger with stray quotes and long quoted fields, and its models as Python's own reader sees them."""
     models = ['aro 22"', 'a""b', '"x,""y"""', '"two\r\nlines, 20"" rim"', '"Baú"s', '"' + "line\n" * 700 + '"', "plain"]
     chosen = random.Random(seed).choices(models, [9, 9, 9, 9, 9, 1, 9], k=records)
-    text = "Modelo,VALOR\r\n" + "".join(f"{model},{number}\r\n" + "\n" * (number % 2) for number, model in enumerate(chosen))
+    text = "Modelo,VALOR\r\n" + "".join(f"{model},{n}\r\n" + "\n" * (n % 2) for n, model in enumerate(chosen))
     _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
     return text.encode("utf-8-sig"), [(number, model, int(amount)) for number, (model, amount) in enumerate(rows, 1)]
 
@@ -188,7 +188,8 @@ def test_no_loose_file_is_passed_over_and_none_stops_the_load(spark, tmp_path):
 
     expected = [("A", 1, 5000), ("AAA", 300, 0), ("B", 2, 0), ("C", 3, 0), ("D", 4, 0)]
     assert rows_of(months.select("license_plate", "current_payment", "equipment_value")) == expected
-    (empty, why_empty), (large, why_large) = rows_of(Table(spark, f"{tmp_path}/out/quarantine").read()["file_path", "reason"])
+    quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
+    (empty, why_empty), (large, why_large) = rows_of(quarantine.select("file_path", "reason"))
     assert (empty, large) == (f"empty_{LEDGER}.csv", f"large_{LEDGER}.xlsx")
     assert "is empty" in why_empty and "the limit is 3000" in why_large
 
@@ -203,7 +204,8 @@ def test_loose_csv_files_are_read_in_blocks_and_still_fail_whole(spark, tmp_path
     with session_settings(spark, SMALL_SPLITS):
         unpacked = drop_folder.UnpackedFiles(drop_folder.read_files(spark, str(tmp_path)))
 
-    assert sorted(unpacked.ledger_rows().select("row_no", "equipment_model", "transaction_amount").collect()) == expected
+    rows = unpacked.ledger_rows().select("row_no", "equipment_model", "transaction_amount")
+    assert sorted(rows.collect()) == expected
     problems = unpacked.problems().collect()
     assert len(problems) == len(faults)
     assert all(row.file_path.removeprefix(LEDGER).removesuffix(".csv") in row.reason for row in problems)
@@ -265,7 +267,8 @@ def test_a_mended_file_is_tried_again_and_the_loaded_tables_give_the_report(spar
     ResumableLoad(spark, str(tmp_path)).run(source_files(spark, files))
     files[f"a/{LEDGER}.csv"] = header + b"Maio/2025,A,1.50\n"
     log = ResumableLoad(spark, str(tmp_path)).run(source_files(spark, files))
-    totals = dict(run_ledger_report(spark, str(tmp_path), f"{tmp_path}/report")["output_name", "control_total"].collect())
+    manifest = run_ledger_report(spark, str(tmp_path), f"{tmp_path}/report")
+    totals = dict(manifest.select("output_name", "control_total").collect())
 
     assert rows_of(log.select("status", "stored_rows")) == [("loaded", 1)] * 3
     assert (totals["headline_summary"], totals["tier_distribution"], totals["detail_table"]) == (21.5, 350, None)

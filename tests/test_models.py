@@ -199,6 +199,6 @@ def test_model_numbers_and_other_brands_models_stay_apart_and_a_model_settles_it
 
 
 def test_two_valued_plates_estimate_each_other(spark, tmp_path):
-    charges = numbered({"license_plate": plate, "equipment_value": value} for plate, value in [("A", "10"), ("B", "40")])
+    charges = numbered([{"equipment_value": "10"}, {"license_plate": "B", "equipment_value": "40"}])
     estimated = estimates.value_estimation_model(spark, write_tables(tmp_path, charge_ledger=charges))
-    assert_same_rows(estimated.select("license_plate", "estimated_value"), [("A", 40.0), ("B", 10.0)])
+    assert_same_rows(estimated.select("license_plate", "estimated_value"), [("AAA1111", 40.0), ("B", 10.0)])

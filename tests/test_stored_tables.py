@@ -12,7 +12,16 @@ from haulshare.operators.frames import local_table
 from haulshare.plans import charges
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import TABLE_BUCKETS, CsvTable, KeyedTable, Table
-from tests.support import SOME_DAY, assert_same_rows, numbered, read_rows, rows_of, session_settings, stated, write_tables
+from tests.support import (
+    SOME_DAY,
+    assert_same_rows,
+    numbered,
+    read_rows,
+    rows_of,
+    session_settings,
+    stated,
+    write_tables,
+)
 
 
 def test_a_replaced_table_shows_only_its_last_complete_write(spark, tmp_path):
@@ -105,7 +114,8 @@ def test_restating_after_a_registry_change_equals_a_full_build(spark, odd_dir, t
         tables["registry_sheets"] = [sheet for sheet in tables["registry_sheets"] if is_listed(sheet["modified_at"])]
         folder = write_tables(tmp_path / name, **tables)
         figures = ["month_label", "license_plate", "equipment_value", "fleet_age", "simulated_payment"]
-        return zip(rows_of(stated(folder, "asset_month_build")), rows_of(stated(folder, "priced_months").select(figures)))
+        months, prices = stated(folder, "asset_month_build"), stated(folder, "priced_months").select(figures)
+        return zip(rows_of(months), rows_of(prices), strict=True)
 
     old = priced("old", lambda modified_at: modified_at < charges.NEW_SHEETS_SINCE)
     new = priced("new", lambda modified_at: modified_at >= charges.SHEETS_WITHDRAWN_BEFORE)

@@ -89,14 +89,16 @@ def test_rules_added_one_by_one(spark, odd_dir, rules, kept_by_view):
         for step_no, rule in enumerate([None, *sorted(rules[view], key=lambda rule: rule["rule_id"])]):
             before, left = left, [month for month in left if (passes(rule, month) if rule else month["label_year"])]
             count, plates, _, _, current, simulated, *_ = headline(left, 0)
-            expected.append((view, step_no, rule and rule["rule_id"], count, plates, current, simulated, len(before) - count))
+            figures = count, plates, current, simulated, len(before) - count
+            expected.append((view, step_no, rule and rule["rule_id"], *figures))
 
     assert_same_rows(reports.added_filter_funnel(spark, odd_dir), expected)
 
 
 def repriced(month, tiers):
     value = month["equipment_value"]
-    holding = [tier for tier in tiers if tier["range_start"] <= value <= (value if tier["range_end"] is None else tier["range_end"])]
+    begun = [tier for tier in tiers if tier["range_start"] <= value]
+    holding = [tier for tier in begun if tier["range_end"] is None or value <= tier["range_end"]]
     label, fee = (holding[0]["tier_label"], holding[0]["monthly_fee"]) if holding else (OUT_OF_RANGE, 0)
     label, fee = (label, fee) if value > 0 else (UNVALUED, 0)
     prices = {"tier": label, "simulated_payment": fee, "difference": fee - month["current_payment"]}

@@ -35,6 +35,7 @@ TIERS = [
     (3, "gap", "small", "0", "100000", "125"),
     (4, "gap", "broken", "x", "", "1"),
 ]
+REGISTRY_ROWS = [(1, 2, ["X", "5"]), (1, 3, ["Y", "5"]), (2, 2, ["9", "X"]), (2, 3, ["1", "Y"]), (2, 4, ["2", "Z"])]
 RULES = [
     (1, "small", "EQUIP_VAL_BUCKET", "in", ["small"], None),
     (2, "not large", "EQUIP_VAL_BUCKET", "not in", ["large"], None),
@@ -128,7 +129,7 @@ def folder(tmp_path_factory):
             (4, "new.xlsx", "c", ["Placa"], LATER),
             (5, "new.xlsx", "d", None, LATER),
         ],
-        registry_rows=[(1, 2, ["X", "5"]), (1, 3, ["Y", "5"]), (2, 2, ["9", "X"]), (2, 3, ["1", "Y"]), (2, 4, ["2", "Z"])],
+        registry_rows=REGISTRY_ROWS,
     )
 
 
@@ -188,14 +189,18 @@ def test_a_repair_logs_every_cell_and_keeps_rows_that_become_equal(spark, tmp_pa
 
 def test_eleven_hundred_tariffs_of_ten_tiers_match_brute_force(spark):
     chance = random.Random(5)
-    tariffs = {
-        f"t{number}": [(start, start + chance.randrange(90), chance.randrange(9)) for start in chance.sample(range(400), 10)]
-        for number in range(1100)
-    }
+
+    def ten_tiers():
+        return [(start, start + chance.randrange(90), chance.randrange(9)) for start in chance.sample(range(400), 10)]
+
+    def fee_of(value, tiers):
+        return next((fee for low, high, fee in sorted(tiers) if max(low, 1) <= value <= high), 0)
+
+    tariffs = {f"t{number}": ten_tiers() for number in range(1100)}
     months = [(chance.randrange(-5, 500), chance.randrange(9)) for _ in range(60)]
     expected = []
     for name, tiers in tariffs.items():
-        fees = [next((fee for low, high, fee in sorted(tiers) if max(low, 1) <= value <= high), 0) for value, _ in months]
+        fees = [fee_of(value, tiers) for value, _ in months]
         expected.append((name, sum(fees), sum(fee < paid for fee, (_, paid) in zip(fees, months, strict=True))))
 
     typed = [(name, None, *map(str, tier)) for name, tiers in tariffs.items() for tier in tiers]
