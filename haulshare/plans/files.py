@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.jobs import file_load
-from haulshare.jobs.report_run import run_folder_report
+from haulshare.jobs.report_run import run_folder_report, run_ledger_report
 from haulshare.jobs.resumable_load import ResumableLoad
 from haulshare.operators.frames import as_doubles
 from haulshare.session import new_work_folder
@@ -53,3 +53,10 @@ def folder_to_asset_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every report table and the CSV export straight from the raw files, and return the manifest."""
     return run_folder_report(spark, data_dir, new_work_folder(spark, "folder_report"), as_of_year=REPORT_YEAR)
+
+
+def loaded_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder into ledger and registry tables, write the whole report from these, and return the manifest."""
+    folder = new_work_folder(spark, "loaded_report")
+    ResumableLoad(spark, folder).run(drop_folder.read_files(spark, data_dir))
+    return run_ledger_report(spark, folder, f"{folder}/report", as_of_year=REPORT_YEAR)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.jobs.cost_inputs import sync_cost_inputs
-from haulshare.jobs.report_run import export_repricing, run_report
+from haulshare.jobs.ledger_repair import repair_ledger
+from haulshare.jobs.report_run import export_repricing, run_ledger_report, run_report
 from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue, views
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
@@ -17,6 +18,13 @@ def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(spark, data_dir, new_work_folder(spark, "report"), as_of_year=REPORT_YEAR).drop("control_total")
 
 
+def repaired_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the ledger, write the whole report from the repaired table, and return the manifest."""
+    folder = new_work_folder(spark, "repaired_report")
+    repair_ledger(Fleet(spark, data_dir).table("charge_ledger"), folder)
+    return run_ledger_report(spark, folder, f"{folder}/report", as_of_year=REPORT_YEAR, tables_folder=data_dir)
+
+
 def reprice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every asset-month with its tier, fee and difference as CSV, and return the export as read back."""
     return as_doubles(export_repricing(Fleet(spark, data_dir), new_work_folder(spark, "export")))

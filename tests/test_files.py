@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -12,8 +13,8 @@ from haulshare.errors import InputError
 from haulshare.jobs import file_load
 from haulshare.jobs.report_run import run_ledger_report
 from haulshare.jobs.resumable_load import ResumableLoad
-from haulshare.operators.frames import as_doubles
-from haulshare.operators.ledger import CHARGE_COLUMNS, HEADERS
+from haulshare.operators.frames import as_doubles, local_table
+from haulshare.operators.ledger import CHARGE_COLUMNS, HEADERS, column_positions, conform
 from haulshare.plans import files as plans
 from haulshare.sources import decoding, drop_folder, large_csv
 from haulshare.sources.tables import Table
@@ -222,6 +223,26 @@ def test_stray_quotes_load_in_full_from_a_packed_file_and_across_splits(spark, t
     assert sorted(packed.select("row_no", "equipment_model", "transaction_amount").collect()) == expected
 
 
+def test_the_sample_csv_files_read_as_python_reads_them(spark, data_root):
+    folder, expected, failed = str(data_root / "sf0.1"), [], set()
+    files = {file["file_path"]: file["file_bytes"] for file in read_rows(folder, "source_files")}
+    for path in filter(re.compile(rf"{LEDGER}[^/]*\.csv\Z").search, files):
+        text = files[path].decode("utf-8-sig", errors="surrogateescape")
+        *records, end = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        is_utf8 = not re.search(r"[\udc80-\udcff]", text)
+        if not (is_utf8 and records and end == ["end"]) or max(map(len, records)) > len(records[0]):
+            failed.add(path)
+        else:
+            expected += [(path, number, records[0], cells) for number, cells in enumerate(records[1:], start=1)]
+    plain = local_table(spark, expected, "file_path string, row_no bigint, headers array<string>, cells array<string>")
+
+    unpacked = drop_folder.UnpackedFiles(drop_folder.read_files(spark, folder), [drop_folder.LEDGER_CSV])
+
+    assert failed and {row.file_path for row in unpacked.problems().collect()} == failed
+    laid_out = plain.withColumn("layout", column_positions())
+    assert_same_rows(unpacked.ledger_rows(), conform(laid_out, ["file_path", "row_no"]))
+
+
 def test_the_sample_loads_alike_in_one_go_and_with_a_stop(spark, sample_dir):
     one_go = {}
     for ingest in (plans.ledger_csv_ingest, plans.ledger_workbook_ingest, plans.registry_workbook_ingest):

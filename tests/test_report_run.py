@@ -11,6 +11,7 @@ from haulshare.errors import InputError
 from haulshare.jobs.report_run import run_folder_report, run_report
 from haulshare.operators import outliers
 from haulshare.operators.frames import as_doubles
+from haulshare.plans import reports
 from haulshare.sources.tables import CsvTable, Table
 from tests.support import arrow_table, assert_same_rows, numbered, rows_of, stated, workbook, write_tables
 
@@ -39,6 +40,12 @@ def test_a_stopped_report_resumes_and_every_output_is_as_stated(spark, odd_dir,
             assert_same_rows(as_doubles(spark.read.parquet(location)), expected)
 
 
+def test_the_report_from_the_repaired_ledger_counts_a_copy_once_and_money_text_in_full(spark, tmp_path):
+    charges = numbered([{"transaction_amount": "10"}, {"transaction_amount": "10"}, {"transaction_amount": "R$ 2,50"}])
+    manifest = reports.repaired_ledger_report(spark, write_tables(tmp_path, charge_ledger=charges))
+    assert manifest.where("output_name = 'headline_summary'").first().control_total == 12.5
+
+
 def test_an_absent_or_unreadable_ledger_is_explained(spark, tmp_path):
     with pytest.raises(InputError, match="charge_ledger is absent"):
         run_report(spark, str(tmp_path), str(tmp_path / "out"))
