@@ -36,7 +36,8 @@ _COUNTING_BYTES = 2 << 20
 _SIEVE_MASK = (1 << 20) - 1
 _LEAST_EVIDENCE = 4.0
 _MOST_REPEATS = 3
-_STEPS = 400
+# Cues that only went along with true ones by chance lose their weight late, once the risk has settled.
+_STEPS = 1500
 _STEP_SIZE = 0.1
 _SPARSITY = 1e-6
 
