@@ -1,8 +1,9 @@
 """Finding the documents that contain benchmark items, word for word or paraphrased.
 
 A latent semantic search proposes items for each passage of a document. A proposal is confirmed by the longest common
-subsequence of the item's terms and those around the passage: either it covers most of the item, or a good part of it
-and the item's answer stands nearby. Search and checks run where the documents lie, so no text is shuffled for them.
+subsequence of the item's terms and those around the passage: it covers most of the item, or a good part of it while the
+item's answer stands nearby, or a long unbroken quotation. Search and checks run where the documents lie, so no text is
+shuffled for them.
 """
 
 from bisect import bisect_left
@@ -31,6 +32,7 @@ class Thresholds(NamedTuple):
         cosine_share: an item is proposed from this share of the cosine that a word-for-word copy would have.
         overlap: the share of the item's terms that must occur in order, within twice its length.
         overlap_with_answer: the share that suffices if the answer is there too.
+        quoted_terms: so many of its terms in an unbroken run suffice, however long the item is.
         min_terms: the fewest terms in order. Shorter items cannot be told from chance, and never match.
         closing_terms: for an item without an answer, so many of its last terms stand in for one.
     """
@@ -38,6 +40,7 @@ class Thresholds(NamedTuple):
     cosine_share: float = 0.4
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
+    quoted_terms: int = 13
     min_terms: int = 8
     closing_terms: int = 5
 
@@ -123,11 +126,16 @@ def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.D
         answer = answer if len(answer) else wanted[-thresholds.closing_terms :]
         nearby = text[window_start : window_start + 2 * len(wanted) + len(answer) + PASSAGE_TERMS]
         overlap, has_answer = common / len(wanted), answer.tobytes() in nearby.tobytes()
-        if overlap >= (thresholds.overlap_with_answer if has_answer else thresholds.overlap):
+        needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
+        if overlap >= needed or _runs(nearby, thresholds.quoted_terms) & _runs(wanted, thresholds.quoted_terms):
             leaks[row].append((benchmark.ids[item], overlap, round(max(cosines), 3), has_answer))
     return pa.array(leaks, result_type)
 
 
+def _runs(terms: np.ndarray, length: int) -> set[bytes]:
+    return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
+
+
 def _best_window(text: np.ndarray, item: np.ndarray, passage_starts: Iterable[int]) -> tuple[int, int]:
     """The longest common subsequence with any window of twice the item's length that meets a passage, and its start."""
     width, step = 2 * len(item), max(len(item) // 2, 1)

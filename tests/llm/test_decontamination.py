@@ -59,15 +59,16 @@ def test_paraphrases_are_caught_in_several_passes_and_clean_texts_left_alone(spa
     assert found[200:] == [[7], *[[]] * 230]
 
 
-def test_an_answer_confirms_a_loose_paraphrase(spark):
+def test_an_answer_or_a_long_quotation_confirms_half_an_item(spark):
     question = prose("question", 30)
-    loose = " ".join(question[:15] + prose("other words", 10, "xu ze"))
+    half, loose = " ".join(question[:15]), " ".join([*question[:8], "and", *question[8:15]])
     benchmark = local_table(spark, [("q1", " ".join(question), "42 km")], "item_id string, text string, result string")
-    docs = documents(spark, [f"{loose}? 42 KM.", f"{loose}? 43 km.", "It is 42 km."])
+    clean = [" ".join(prose(number, 100)) for number in range(50)]
+    docs = documents(spark, [f"{loose}? 42 KM.", f"{half}? 43 km.", f"{loose}? 43 km.", "It is 42 km.", *clean])
 
-    [leak], *others = by_id(with_benchmark_leaks(docs, benchmark, answer_col="result"), "leaks")
-    assert (leak["item_id"], leak["overlap"], leak["has_answer"]) == ("q1", 0.5, True)
-    assert others == [[], []]
+    leaks = by_id(with_benchmark_leaks(docs, benchmark, answer_col="result"), "leaks")
+    found = [[(leak["item_id"], leak["overlap"], leak["has_answer"]) for leak in own] for own in leaks]
+    assert found == [[("q1", 0.5, True)], [("q1", 0.5, False)], *[[]] * 52]
 
 
 def test_the_latent_search_recalls_what_exact_cosines_find(spark):
