@@ -51,7 +51,7 @@ def _block_columns() -> tuple[Column, Column, dict[str, Column]]:
 
     def is_too_long(record: Column) -> Column:
         commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-        return (commas >= F.size("headers")) & (F.size(cells(record)) > F.size("headers"))
+        return F.when(commas >= F.array_size("headers"), F.size(cells(record)) > F.size("headers"))
 
     fault = (
         F.when(~F.is_valid_utf8(text), f"the file {NOT_UTF8}")
