@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from haulshare.llm.rows import WORD, KeyedRows, column, free_name, settle, text_of
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.ordering import with_running_totals
+from haulshare.session import rows_per_task
 
 # Exact, so that sums of weights do not depend on the order of rows.
 _WEIGHT = "decimal(27, 12)"
@@ -111,6 +112,8 @@ def _budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int, max_
     path = F.from_json("leaf", "array<string>")
     for depth, level in enumerate(levels):
         leaves = leaves.where(level.weight(path[depth]) > 0)
+    # The tree is usually far smaller than the corpus for which the session's partitions are chosen.
+    tasks = leaves.count() // rows_per_task(leaves.sparkSession) + 1
 
     budgets = leaves.sparkSession.sql("VALUES ('[]', double(:total)) AS root(node, budget)", {"total": total_tokens})
     for depth, level in enumerate(levels):
@@ -119,22 +122,23 @@ def _budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int, max_
             F.to_json(F.slice(path, 1, depth + 1)).alias("node"),
             level.weight(path[depth]).alias("weight"),
         ).agg((F.sum("leaf_tokens") * max_epochs).alias("capacity"))
-        budgets = settle(_share_among_siblings(nodes, budgets.toDF("parent", "budget")))
+        budgets = settle(_share_among_siblings(nodes, budgets.toDF("parent", "budget"), tasks))
     whole = budgets.select(F.col("node").alias("leaf"), F.round("budget").cast("bigint").alias("budget"))
     return leaves.join(whole.where("budget > 0"), "leaf")
 
 
-def _share_among_siblings(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+def _share_among_siblings(nodes: DataFrame, parents: DataFrame, tasks: int) -> DataFrame:
     """Give each node its weight times its parent's rate, or its capacity if that is less.
 
     Siblings run out in the order of capacity per weight. For each, take the rate that uses up the parent's budget if
     just those before it run out; the highest of these rates is the true one.
     """
     order = [F.col("capacity").cast("double") / F.col("weight"), "node"]
-    ranked = settle(with_running_totals(nodes, ["capacity", "weight"], order, ["parent"]))
+    summed = with_running_totals(nodes.coalesce(tasks), ["capacity", "weight"], order, ["parent"])
+    ranked = settle(summed.coalesce(tasks))
     rate = (F.col("budget") - F.col("capacity_before")) / (F.col("weight_total") - F.col("weight_before"))
     funded = join_lookup(ranked, parents, ["parent"], spread_by=["node"])
-    rates = settle(funded.groupBy("parent").agg(F.max(rate).alias("rate")))
+    rates = settle(funded.groupBy("parent").agg(F.max(rate).alias("rate")).coalesce(tasks))
     shared = join_lookup(ranked, rates, ["parent"], spread_by=["node"])
     return shared.select("node", F.least(F.col("capacity"), F.col("rate") * F.col("weight")).alias("budget"))
 
