@@ -1,11 +1,13 @@
 """DataFrame steps that the corpus operators share. They hold whatever the ids and column names of the caller's rows."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from haulshare.operators.joins import sized_for_join
-from haulshare.session import checkpoint, default_settings, stage
+from haulshare.session import checkpoint, default_settings, new_work_folder, shuffle_partitions, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,6 +46,20 @@ def settle(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def settle_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Like ``settle``, but bucketed, so that no join on ``key`` shuffles these rows again.
+
+    Bucketing needs a catalog entry. It is dropped at once; the files stay, and the result remembers their layout.
+    """
+    spark, buckets = df.sparkSession, shuffle_partitions(df.sparkSession)
+    folder, name = new_work_folder(spark, "buckets"), f"haulshare_{uuid.uuid4().hex}"
+    with default_settings(spark, _DROP_FINISHED_SHUFFLES):
+        df.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def in_sample(value: Column, size: int | Column, total: int | Column) -> Column:
     """True for about ``size`` of ``total`` values. It depends on the value alone, so a retried task picks the same."""
     return F.pmod(F.xxhash64(value, F.lit("sample")), F.greatest(F.lit(total), F.lit(1))) < size

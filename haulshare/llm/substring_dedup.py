@@ -6,7 +6,8 @@ found repeated. That goes on until the wanted length is reached or no candidate
 
 Windows travel as hashes, packed into one parcel per block of texts and hash bucket. Early levels send short hashes,
 since a collision there only keeps a candidate alive; the last level decides on 128 bits. A block sends each distinct
-window once, so a passage that a third of the corpus shares weighs on its bucket with one entry per block.
+window once, so a passage that a third of the corpus shares weighs on its bucket with one entry per block. The texts
+themselves are shuffled once, into a bucketed table that every level and the final cut join in place.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.llm.batches import as_lists, expand, in_pieces, per_text, task_text
-from haulshare.llm.rows import KeyedRows, column, free_name, settle
+from haulshare.llm.rows import KeyedRows, column, free_name, settle, settle_in_buckets
 from haulshare.llm.words import Words, scramble, split_words, utf8_bytes
 from haulshare.session import ship_with_tasks, shuffle_partitions
 
@@ -32,6 +33,7 @@ _PARCELS = "bucket int, is_repeated boolean, windows binary"
 _PLACE = np.dtype([("key", "<i8"), ("start", "<i4")])
 _CUT_TEXT = pa.struct({"text": pa.string(), "n_words": pa.int64()})
 _WHOLE_TEXT = 2**31 - 1
+_BYTES_PER_WORD = 8
 
 
 class _Level(NamedTuple):
@@ -79,9 +81,11 @@ def remove_repeated_passages(
     if min(window, first_window) < 1:
         raise ValueError("A window holds at least one word.")
     keyed = KeyedRows(docs, id_col, text_col)
-    texts = keyed.select(task_text(text_col).alias("text"))
+    stored = settle_in_buckets(keyed.rows, keyed.key)
+    texts = stored.select(F.col(keyed.key).alias("key"), task_text(text_col).alias("text"))
     spans_col, cut_col = free_name(docs, "spans"), free_name(docs, "cut")
-    marked = keyed.with_column(spans_col, _repeated_spans(texts, window, first_window, bucket_bytes))
+    repeated = _repeated_spans(texts, window, first_window, bucket_bytes).toDF(keyed.key, spans_col)
+    marked = stored.join(repeated.hint("shuffle_hash"), keyed.key, "left").drop(keyed.key)
 
     spans, cut = F.coalesce(spans_col, F.array().cast(_SPANS)), F.col(cut_col)
     results = {
@@ -97,15 +101,15 @@ def remove_repeated_passages(
 def _repeated_spans(texts: DataFrame, window: int, first_window: int, bucket_bytes: int) -> DataFrame:
     """``key`` and ``spans`` of the texts that have repeated windows."""
     candidates = texts.withColumn("spans", F.array(F.struct(F.lit(0), F.lit(_WHOLE_TEXT))).cast(_SPANS))
-    length = min(first_window, window)
-    while text_bytes := candidates.agg(F.sum(F.octet_length("text"))).first()[0]:
+    length, text_bytes = min(first_window, window), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    while True:
         buckets = max(shuffle_partitions(texts.sparkSession), -(-text_bytes // bucket_bytes))
         level = _Level(length, min(2 * length, window), buckets)
         runs = settle(_repeated_runs(candidates, level, block_bytes=max(bucket_bytes // 2, 1)))
-        if level.is_last:
+        if level.is_last or not (words := runs.select(F.inline("spans")).agg(F.expr("sum(end - start)")).first()[0]):
             return runs
-        candidates, length = settle(candidates.drop("spans").join(runs, "key")), level.next_length
-    return candidates.select("key", "spans").limit(0)
+        candidates = texts.join(runs.hint("shuffle_hash"), "key")
+        length, text_bytes = level.next_length, min(text_bytes, _BYTES_PER_WORD * words)
 
 
 def _repeated_runs(candidates: DataFrame, level: _Level, block_bytes: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from haulshare.llm import queries
 from haulshare.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan, prose, words_of
 
 
 def kept_words(texts, window):
@@ -27,7 +27,10 @@ def test_the_query_equals_counting_every_window(spark, corpus_dir, corpus_texts)
         (len(words_of(text)), len(words_of(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for text, kept in zip(corpus_texts, kept_words(corpus_texts, 35), strict=True)
     ]
-    assert by_id(queries.repeated_passages(spark, corpus_dir), "n_words", "n_removed", "kept_sha256") == expected
+    result = queries.repeated_passages(spark, corpus_dir)
+    # Only the spans travel to the bucketed texts.
+    assert physical_plan(result).count("Exchange") == 1
+    assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
 
 
 @pytest.mark.parametrize(("window", "first_window"), [(11, 3), (1, 9)])
