@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -15,10 +15,22 @@ from haulshare.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 PIECE_BYTES = 1 << 19
 _SLICE_LENGTH = 1 << 14
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on send tasks Arrow batches of ``BATCH_BYTES``, unless the session has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of a batch outside the heap. The setting has to
+    stay, since Spark reads it only when a result is finally computed.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def task_text(name: str) -> Column:
     """A text column as tasks expect it: never null, and valid UTF-8."""
     return F.make_valid_utf8(text_of(name))
@@ -42,6 +54,7 @@ def per_text(function: Callable[..., pa.Array], result_type: pa.DataType, text_c
     def apply(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(array[piece] for array in arrays)) for piece in pieces(arrays[0])])
 
+    limit_batches(SparkSession.active())
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(task_text(text_col), *others)
 
@@ -67,6 +80,7 @@ def sum_over(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
             total = sum((np.frombuffer(values.as_buffer()) for values in batch["values"]), total)
         yield _slice_row(start, total)
 
+    limit_batches(df.sparkSession)
     schema = "start bigint, values binary"
     totals = df.coalesce(shuffle_partitions(df.sparkSession)).mapInArrow(task_total, schema)
     result = np.zeros(shape)

@@ -76,7 +76,8 @@ def remove_repeated_passages(
 
     Args:
         first_window: the length at which doubling starts. It should be long enough to be rarely repeated by chance.
-        bucket_bytes: how much text's windows one task compares at a time. Neither argument changes the result.
+        bucket_bytes: how much text's windows one task compares at a time. Neither argument changes the result. A block
+            is at most one Arrow batch, so raise the session's ``batches.BATCH_LIMIT`` along with it.
     """
     if min(window, first_window) < 1:
         raise ValueError("A window holds at least one word.")
