@@ -208,3 +208,29 @@ def test_eleven_hundred_tariffs_of_ten_tiers_match_brute_force(spark):
     rows = [tuple(map(Decimal, month)) for month in months]
     compared = scenarios.compare(local_table(spark, rows, "equipment_value decimal, current_payment decimal"), loaded)
     assert sorted(compared.select("scenario", "simulated_total", "cheaper").collect()) == sorted(expected)
+
+
+def test_the_revenue_trend_counts_calendar_months_and_skips_absent_ones(spark, tmp_path):
+    # Month, fund and amount of the charges of one vehicle, whose fee would be 80.
+    charges = [
+        ("Janeiro/2024", "FAP", "100"),
+        ("Fevereiro/2024", "FAP", "0"),
+        ("Dezembro/2024", "FAP", "50"),
+        (JANUARY, "FAP", "130"),
+        (FEBRUARY, "FAP", "30"),
+        (MARCH, "DPA", "60"),
+        ("Someday/2025", "FAP", "999"),
+    ]
+    vehicle = {"license_plate": "A", "equipment_value": "100000"}
+    ledger = (dict(zip(("month_label", "fund", "transaction_amount"), row, strict=True), **vehicle) for row in charges)
+    trend = all_plans()["monthly_revenue_trend"](spark, write_tables(tmp_path, charge_ledger=numbered(ledger)))
+
+    figures = trend.select("fund", "month_start", "running_difference", "trailing_mean", "yearly_change_pct")
+    assert sorted(map(tuple, figures.collect())) == [
+        ("DPA", date(2025, 3, 1), 20.0, 60.0, None),
+        ("FAP", date(2024, 1, 1), -20.0, 100.0, None),
+        ("FAP", date(2024, 2, 1), 60.0, 50.0, None),
+        ("FAP", date(2024, 12, 1), 90.0, 50.0, None),
+        ("FAP", date(2025, 1, 1), 40.0, 60.0, pytest.approx(30.0)),
+        ("FAP", date(2025, 2, 1), 90.0, 70.0, None),
+    ]
