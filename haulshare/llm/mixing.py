@@ -66,6 +66,7 @@ def mix(
 
     Documents without tokens, such as null and empty texts, are never chosen. Every row is a document of its own
     whatever its id. The order depends on seed, epoch and id alone and has no ties, so partitioning does not matter.
+    Unless the ids are unique integers, a row's rank by id and content takes the place of its id.
 
     Args:
         total_tokens: the budget; by default as many tokens as the corpus has.

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share. They hold whatever the ids and column names of the caller's rows."""
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from haulshare.session import checkpoint, default_settings, new_work_folder, shu
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The low bits of ``monotonically_increasing_id`` count a task's rows; the others hold the task's number.
+_ROW_BITS = 33
 
 
 def column(name: str) -> Column:
@@ -68,8 +71,8 @@ def in_sample(value: Column, size: int | Column, total: int | Column) -> Column:
 class KeyedRows:
     """Rows with a unique bigint key, by which results that were computed apart from them find their way back.
 
-    Unique integer ids serve as the keys. Rows with null, repeated or other ids are numbered in the order of their id,
-    nulls last, and checkpointed so that the numbers stay fixed.
+    Unique integer ids serve as the keys. Rows with null, repeated or other ids are numbered from 0 in the order of
+    their id, nulls last, and then of a hash of their content. Either way the keys do not depend on the partitioning.
     """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str) -> None:
@@ -78,8 +81,9 @@ class KeyedRows:
         if self.keys_are_ids:
             self.rows = docs.withColumn(self.key, column(id_col).cast("bigint"))
         else:
-            in_order = docs.orderBy(column(id_col).asc_nulls_last(), F.xxhash64(text_of(text_col)))
-            self.rows = checkpoint(in_order.withColumn(self.key, F.monotonically_increasing_id()))
+            others = F.struct(*(column(name) for name in docs.columns if name != text_col)).cast("string")
+            order = column(id_col).asc_nulls_last(), F.xxhash64(text_of(text_col)), F.xxhash64(others)
+            self.rows = _with_rank(docs, self.key, *order)
 
     def select(self, *columns: Column) -> DataFrame:
         """The column ``key`` and the given ones."""
@@ -96,6 +100,18 @@ class KeyedRows:
         return self.rows.join(keys.toDF(self.key), self.key, "left_anti").drop(self.key)
 
 
+def _with_rank(docs: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Number the rows from 0. They are shuffled once and checkpointed, and one count per task is collected."""
+    # Ties go by the task that read a row, or else all copies of one row would be sorted by a single task.
+    in_order = docs.orderBy(*order, F.spark_partition_id())
+    stored = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    first_ranks = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return stored.withColumn(name, first_ranks[task] + F.col(name) % (1 << _ROW_BITS))
+
+
 def _is_unique_integer(ids: DataFrame) -> bool:
     if not isinstance(ids.schema["id"].dataType, IntegralType):
         return False
