@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from haulshare.llm.batches import as_lists, expand, in_pieces, per_text, task_text
 from haulshare.llm.rows import column, in_sample, settle
 from haulshare.llm.words import hash_ranges, split_terms
+from haulshare.operators.joins import join_lookup
 from haulshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -68,7 +69,7 @@ def fit_from_labels(
     texts = docs.select(column(id_col).alias("id"), task_text(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     given = labels.select(column(id_col).alias("id"), (column(label_col).cast("int") == 1).alias("is_toxic")).dropna()
-    labelled = settle(texts.join(given, "id").groupBy("text_hash").agg(F.max("is_toxic").alias("is_toxic")))
+    labelled = settle(_labels_by_text(texts.drop("text"), given))
     toxic_count, count = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
 
     drawn = labelled.where(F.col("is_toxic") & in_sample(F.col("text_hash"), 2 * max_toxic, toxic_count))
@@ -127,6 +128,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "tex
     return docs.withColumn("toxicity", per_text(partial(_scores, model), pa.float64(), text_col))
 
 
+def _labels_by_text(hashes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Whether any label of each ``text_hash`` says toxic. Labels are merged first, so repeated ids never multiply."""
+    any_toxic = F.max("is_toxic").alias("is_toxic")
+    by_id = settle(labels.groupBy("id").agg(any_toxic))
+    distinct = settle(hashes.dropna().distinct())
+    return join_lookup(distinct, by_id, ["id"], spread_by=["text_hash"]).groupBy("text_hash").agg(any_toxic)
+
+
 def _sample(docs: DataFrame, size: int, text_col: str, is_toxic: bool) -> DataFrame:
     """Up to ``size`` distinct texts. Only their hashes meet in one task to be counted off."""
     texts = docs.select(task_text(text_col).alias("text"))

@@ -12,7 +12,7 @@ from haulshare.llm import language_id, queries, toxicity
 from haulshare.llm.corpus import COLUMNS
 from haulshare.llm.language_id import fit_language_model, with_language
 from haulshare.llm.settings import MIN_LANGUAGE_SCORE
-from haulshare.llm.toxicity import fit_toxicity_model, with_toxicity
+from haulshare.llm.toxicity import fit_from_labels, fit_toxicity_model, with_toxicity
 from haulshare.operators.frames import local_table
 from tests.llm.support import by_id, documents, prose, write_corpus
 from tests.support import read_rows
@@ -71,6 +71,16 @@ def test_insults_are_learned_without_any_clean_example(spark):
     assert [score >= 0.5 for score in scores] == [True, True, True, False, False, False, False]
 
 
+def test_an_id_that_both_tables_repeat_is_not_joined_pair_by_pair(spark, as_if_large):
+    # The pairs of id 0 would be nearly 10**11 rows.
+    rows = spark.range(300_000).withColumn("doc_id", F.when(F.col("id") < 100, F.col("id")).otherwise(0))
+    docs = rows.select("doc_id", F.concat(F.lit("text "), "id").alias("text"))
+    labels = rows.select("doc_id", (F.col("doc_id") > 0).cast("int").alias("toxic"))
+    model = fit_from_labels(docs, labels, max_unlabelled=0)
+
+    assert toxicity._sigmoid(model.bias) == pytest.approx(99 / 300_000)
+
+
 def test_the_non_negative_correction_stops_memorising():
     # Each of 50 toxic texts has a cue of its own, which none of the 200 unlabelled texts has.
     is_toxic, own = np.arange(250) < 50, np.arange(50)
