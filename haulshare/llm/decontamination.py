@@ -1,14 +1,15 @@
 """Finding the documents that contain benchmark items, word for word or paraphrased.
 
-A latent semantic search proposes items for each passage of a document. A proposal is confirmed by the longest common
-subsequence of the item's terms and those around the passage: it covers most of the item, or a good part of it while the
-item's answer stands nearby, or a long unbroken quotation. Search and checks run where the documents lie, so no text is
+A latent semantic search proposes items for each passage of a document, and an exact search adds every place where an
+item is quoted at length or its answer stands. A long unbroken quotation is a leak by itself. Other proposals are
+confirmed by the longest common subsequence of the item's terms and those around the place: it covers most of the item,
+or a good part of it while the item's answer stands nearby. Search and checks run where the documents lie, so no text is
 shuffled for them.
 """
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from haulshare.llm.batches import per_text, task_text
 from haulshare.llm.latent_index import PASSAGE_TERMS, Background, LatentIndex, Terms, build_index, study_corpus
+from haulshare.llm.phrase_index import PhraseIndex
 from haulshare.llm.rows import KeyedRows, column, free_name, settle
 from haulshare.session import ship_with_tasks
 
@@ -48,8 +50,10 @@ class Thresholds(NamedTuple):
 class _Benchmark(NamedTuple):
     ids: list
     items: Terms
-    answers: Terms
+    answers: list[np.ndarray]
     index: LatentIndex
+    quotation_index: PhraseIndex
+    answer_index: PhraseIndex
 
 
 def with_benchmark_leaks(
@@ -69,7 +73,8 @@ def with_benchmark_leaks(
 
     Case and punctuation are ignored. Every passage of every text is searched, and term frequencies are counted over
     all of them. A null or empty text has no leaks, and neither has any text if the benchmark is empty. Repeated
-    documents get equal results; repeated items count once, and items without text are ignored.
+    documents get equal results; repeated items count once, and items without text are ignored. ``cosine`` is 0 for a
+    leak that only the exact search found.
 
     Args:
         benchmark: ``item_id``, ``text`` and, if ``answer_col`` names it, each item's answer.
@@ -104,55 +109,98 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object)
 
 
 def _leaks(items: pa.Table, background: Background, rank: int, thresholds: Thresholds, text_col: str) -> Column:
-    terms, answers = (Terms.of(items[name].combine_chunks()) for name in ("text", "answer"))
-    benchmark = _Benchmark(items["item_id"].to_pylist(), terms, answers, build_index(terms, background, rank))
+    benchmark = _index_benchmark(items, background, rank, thresholds)
     leak = {"item_id": items["item_id"].type, "overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()}
     result_type = pa.list_(pa.struct(leak))
     return per_text(partial(_find_leaks, benchmark, thresholds, result_type), result_type, text_col)
 
 
+def _index_benchmark(items: pa.Table, background: Background, rank: int, thresholds: Thresholds) -> _Benchmark:
+    terms, given = (Terms.of(items[name].combine_chunks()) for name in ("text", "answer"))
+    answers, quotations, openings = [], [], []
+    for item in range(len(items)):
+        wanted, answer = terms.of_text(item), given.of_text(item)
+        answers.append(answer if len(answer) else wanted[-thresholds.closing_terms :])
+        quotations.append((item, wanted, thresholds.quoted_terms))
+        # Answers are looked up by their opening, so that few lengths are searched, and then compared in full.
+        opening = answers[item][: thresholds.quoted_terms]
+        openings.append((item, opening, len(opening)))
+    indexes = build_index(terms, background, rank), PhraseIndex.of(quotations), PhraseIndex.of(openings)
+    return _Benchmark(items["item_id"].to_pylist(), terms, answers, *indexes)
+
+
 def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.DataType, texts: pa.Array) -> pa.Array:
-    terms, proposals = Terms.of(texts), defaultdict(list)
+    terms, proposals, cosines, quoted = Terms.of(texts), defaultdict(set), defaultdict(float), set()
     for row, item, start, cosine in benchmark.index.search(terms, thresholds.cosine_share):
-        proposals[row, item].append((start, cosine))
+        proposals[row, item].update(_windows_at_passage(len(benchmark.items.of_text(item)), start))
+        cosines[row, item] = max(cosines[row, item], cosine)
+    for item, places in benchmark.quotation_index.search(terms):
+        for row, start in _in_texts(terms, places):
+            proposals[row, item].update(_windows_at_passage(len(benchmark.items.of_text(item)), start))
+            quoted.add((row, item))
+    for item, places in benchmark.answer_index.search(terms):
+        wanted = benchmark.items.of_text(item)
+        reach = _answer_reach(len(wanted))
+        # An answer can be an everyday word, so places with too few of the item's terms around are ruled out first.
+        possible = _terms_around(terms.hashes, wanted, places, reach) / len(wanted) >= thresholds.overlap_with_answer
+        for row, start in _in_texts(terms, places[possible]):
+            proposals[row, item].update(_windows(len(wanted), start - reach, start + 1))
 
     leaks = [[] for _ in range(len(texts))]
-    for (row, item), hits in proposals.items():
-        text, wanted, answer = terms.of_text(row), benchmark.items.of_text(item), benchmark.answers.of_text(item)
-        starts, cosines = zip(*hits, strict=True)
-        common, window_start = _best_window(text, wanted, starts)
-        if common < thresholds.min_terms:
-            continue
-        answer = answer if len(answer) else wanted[-thresholds.closing_terms :]
-        nearby = text[window_start : window_start + 2 * len(wanted) + len(answer) + PASSAGE_TERMS]
-        overlap, has_answer = common / len(wanted), answer.tobytes() in nearby.tobytes()
-        needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
-        if overlap >= needed or _runs(nearby, thresholds.quoted_terms) & _runs(wanted, thresholds.quoted_terms):
-            leaks[row].append((benchmark.ids[item], overlap, round(max(cosines), 3), has_answer))
+    for (row, item), windows in proposals.items():
+        text, wanted, answer = terms.of_text(row), benchmark.items.of_text(item), benchmark.answers[item]
+        confirmed = []
+        for start, common in _common_terms(text, wanted, windows):
+            nearby = text[start : start + _answer_reach(len(wanted)) + len(answer)]
+            overlap, has_answer = common / len(wanted), answer.tobytes() in nearby.tobytes()
+            needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
+            if (row, item) in quoted or (common >= thresholds.min_terms and overlap >= needed):
+                confirmed.append((overlap, has_answer))
+        if confirmed:
+            overlap, has_answer = max(confirmed)
+            leaks[row].append((benchmark.ids[item], overlap, round(cosines[row, item], 3), has_answer))
     return pa.array(leaks, result_type)
 
 
-def _runs(terms: np.ndarray, length: int) -> set[bytes]:
-    return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
+def _in_texts(terms: Terms, places: np.ndarray) -> Iterator[tuple[int, int]]:
+    rows = terms.rows_at(places)
+    return zip(rows.tolist(), (places - terms.first[rows]).tolist(), strict=True)
+
+
+def _terms_around(hashes: np.ndarray, item: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """How many of the item's terms occur within ``reach`` of each place. No common subsequence there is longer."""
+    first, end = max(places.min() - reach, 0), places.max() + reach
+    occurrences = (first + np.flatnonzero(hashes[first:end] == term) for term in item)
+    return sum(np.searchsorted(at, places + reach) > np.searchsorted(at, places - reach) for at in occurrences)
+
+
+def _answer_reach(item_length: int) -> int:
+    """How many terms after a window's start the answer may begin."""
+    return 2 * item_length + PASSAGE_TERMS
+
 
+def _window_step(item_length: int) -> int:
+    return max(item_length // 2, 1)
 
-def _best_window(text: np.ndarray, item: np.ndarray, passage_starts: Iterable[int]) -> tuple[int, int]:
-    """The longest common subsequence with any window of twice the item's length that meets a passage, and its start."""
-    width, step = 2 * len(item), max(len(item) // 2, 1)
-    windows = {
-        start
-        for passage in passage_starts
-        for start in range(max(passage - width + step, 0) // step * step, passage + PASSAGE_TERMS, step)
-    }
-    masks = term_masks(item.tolist())
+
+def _windows(item_length: int, first: int, end: int) -> range:
+    """The starts of an item's windows, from the last one that is not after ``first`` up to ``end``."""
+    step = _window_step(item_length)
+    return range(max(first, 0) // step * step, end, step)
+
+
+def _windows_at_passage(item_length: int, start: int) -> range:
+    return _windows(item_length, start - 2 * item_length + _window_step(item_length), start + PASSAGE_TERMS)
+
+
+def _common_terms(text: np.ndarray, item: np.ndarray, windows: set[int]) -> Iterator[tuple[int, int]]:
+    """The start of each window of twice the item's length, and its longest common subsequence with the item."""
+    width, masks = 2 * len(item), term_masks(item.tolist())
     region = enumerate(text[min(windows) : max(windows) + width].tolist(), min(windows))
     shared = [(place, masks[term]) for place, term in region if term in masks]
-
-    def common_from(start: int) -> int:
+    for start in windows:
         inside = shared[bisect_left(shared, (start,)) : bisect_left(shared, (start + width,))]
-        return common_subsequence_length(len(item), [mask for _, mask in inside])
-
-    return max((common_from(start), start) for start in windows)
+        yield start, common_subsequence_length(len(item), [mask for _, mask in inside])
 
 
 def term_masks(terms: Sequence) -> dict[object, int]:

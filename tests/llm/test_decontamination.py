@@ -32,6 +32,14 @@ def planted(items, share):
     ]
 
 
+def leaked_items(spark, texts, items):
+    """The numbers of the items, each its words and its answer, that are found in each list of words."""
+    rows = [(number, " ".join(words), answer) for number, (words, answer) in enumerate(items)]
+    benchmark = local_table(spark, rows, "item_id int, text string, answer string")
+    result = with_benchmark_leaks(documents(spark, list(map(" ".join, texts))), benchmark, answer_col="answer")
+    return [[leak["item_id"] for leak in own] for own in by_id(result, "leaks")]
+
+
 def test_the_query_flags_exactly_the_documents_that_contain_an_item(spark, corpus_dir, corpus_texts):
     def terms(text):
         return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
@@ -71,6 +79,37 @@ def test_an_answer_or_a_long_quotation_confirms_half_an_item(spark):
     assert found == [[("q1", 0.5, True)], [("q1", 0.5, False)], *[[]] * 52]
 
 
+def test_quotations_at_every_offset_equal_a_brute_force_search(spark):
+    def runs(words):
+        return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
+
+    items = [prose(length, length) for length in (45, 59, 64, 200)]
+    items.append(items[0][:20] + prose("same opening", 30))
+    quotations = [item[at : at + size] for item in items for size in (12, 13) for at in range(len(item) - size + 1)]
+    texts = [prose((n, "before"), n % 37) + words + prose((n, "after"), n % 23) for n, words in enumerate(quotations)]
+    expected = [[number for number, item in enumerate(items) if runs(item) & runs(text)] for text in texts]
+
+    found = leaked_items(spark, texts, [(item, None) for item in items])
+    assert sum(map(bool, found)) == sum(map(bool, expected)) > 300
+    assert found == expected
+
+
+def test_two_fifths_of_an_item_with_its_answer_are_found_wherever_they_are_taken_from(spark):
+    item = [f"term{number}" for number in range(60)]
+    parts = [sorted(random.Random(n).sample(item, size), key=item.index) for size in (24, 23) for n in range(50)]
+    spread = [[word for term in part for word in (term, *prose((n, term), 2))] for n, part in enumerate(parts)]
+    texts = [[*prose(n, n), *words, answer] for answer in ("yes", "no") for n, words in enumerate(spread)]
+
+    found = leaked_items(spark, texts, [(item, "Yes")])
+    assert found[:50].count([0]) == 50
+    assert not any(found[50:])
+
+
+def test_a_quotation_does_not_run_on_into_the_next_document(spark):
+    item = [f"term{number}" for number in range(60)]
+    assert not any(leaked_items(spark, [item[10:20] + item[:10]] * 30, [(item, None)]))
+
+
 def test_the_latent_search_recalls_what_exact_cosines_find(spark):
     items = [prose(number, 16 + number % 17) for number in range(500)]
     texts = planted(items, 0.4)
