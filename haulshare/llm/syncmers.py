@@ -73,54 +73,105 @@ def likeness(one: Column, other: Column) -> Column:
 def shared_passages(one: Column, other: Column, k: int = KMER_TOKENS) -> Column:
     """Where two texts run alike: an array of ``start``, ``other_start`` and ``length`` in tokens, by ``start``.
 
-    Anchors that occur exactly once in each fingerprint are paired, by the upper half of their hash. A passage is a run
-    of two or more successive pairs that are all displaced by the same number of tokens, so it may span replaced tokens
-    but ends at inserted or deleted ones. It takes time n log n in the number of anchors.
+    Every occurrence of an anchor that both fingerprints have, by the upper half of its hash, gets a partner: the n-th
+    in one text goes with the n-th in the other, counted from the start and also from the end, and surplus ones go with
+    the last that is reached. Those beside an unrepeated anchor are also paired at its displacement, so a passage with
+    one such anchor is found whole. Not every copy is matched with every other, which keeps the time at n log n in the
+    number of anchors; a passage of nothing but repeats can come in pieces, matched with their other copies.
+
+    A passage is a run of two or more pairs that are displaced by the same number of tokens and whose k-mers touch. It
+    also goes on from one pair of unrepeated anchors to the next if they are displaced alike, so it may span replaced
+    tokens but ends at inserted or deleted ones.
     """
 
-    def chain(pairs: Column) -> Column:
-        def start(at: Column) -> Column:
-            return F.shiftright(F.get(pairs, at), _POSITION_BITS)
-
-        def shift(at: Column) -> Column:
-            return F.get(pairs, at).bitwiseAND(_POSITION_MASK) - start(at)
-
+    def chain(marks: Column) -> Column:
         def passage(first: Column, last: Column) -> Column:
-            fields = {"start": start(first), "other_start": start(first) + shift(first)}
-            fields["length"] = start(last) - start(first) + k
+            start = first.bitwiseAND(_POSITION_MASK)
+            fields = {"start": start, "other_start": start + F.shiftright(first, 32), "length": last - first + k}
             return F.when(last > first, F.struct(*(value.cast("int").alias(name) for name, value in fields.items())))
 
         def between(breaks: Column) -> Column:
-            return F.array_compact(F.transform(_starts(breaks, 2), lambda n: passage(breaks[n], breaks[n + 1] - 1)))
+            return F.transform(_starts(breaks, 2), lambda n: passage(marks[breaks[n]], marks[breaks[n + 1] - 1]))
+
+        def is_break(at: Column) -> Column:
+            return F.coalesce(F.get(marks, at) > F.get(marks, at - 1) + k, F.lit(True))
+
+        return F.sort_array(F.array_compact(_given(F.filter(_starts(marks, 0), is_break), between)))
+
+    return _given(_given(one, lambda one: _given(other, lambda other: _marks(one, other, k))), chain)
+
+
+def _marks(one: Column, other: Column, k: int) -> Column:
+    """Points of passages, packed as displacement and position and sorted; those of a passage are within ``k``."""
+
+    def mark(pair: Column) -> Column:
+        at, other_at = _indexes(pair)
+        start = one["positions"][at].cast("bigint")
+        return F.shiftleft(other["positions"][other_at] - start, 32) + start
+
+    def from_unique(unique: Column) -> Column:
+        def extension(pair: Column, n: Column) -> Column:
+            at, other_at = _indexes(pair)
+            first = F.coalesce(_indexes(F.get(unique, n - 1))[0] + 1, F.lit(0))
+            last = F.coalesce(_indexes(F.get(unique, n + 1))[0], F.size(one["hashes"])) - 1
+            steps = F.sequence(first - at, last - at)
+            equal = F.filter(steps, lambda step: one["hashes"][at + step] == F.get(other["hashes"], other_at + step))
+            return F.when(last > first, F.transform(equal, lambda step: mark(_pair(at + step, other_at + step))))
+
+        def bridge(pair: Column, n: Column) -> Column:
+            first, last = mark(pair), mark(F.get(unique, n + 1))
+            return F.when((last - first).between(k + 1, _POSITION_MASK), F.sequence(first, last, F.lit(k)))
 
-        return _given(F.filter(_starts(pairs, 0), lambda at: ~shift(at).eqNullSafe(shift(at - 1))), between)
+        return F.flatten(F.array_compact(F.concat(F.transform(unique, extension), F.transform(unique, bridge))))
 
-    return _given(_unique_pairs(one, other), chain)
+    def of_pairs(by_anchor: Column) -> Column:
+        unique = F.sort_array(F.flatten(F.filter(by_anchor, lambda pairs: F.size(pairs) == 1)))
+        return F.sort_array(F.concat(F.transform(F.flatten(by_anchor), mark), _given(unique, from_unique)))
 
+    return _given(_pairs_by_anchor(one, other), of_pairs)
 
-def _unique_pairs(one: Column, other: Column) -> Column:
-    """The two positions of every anchor that each side has once, packed into a bigint and sorted."""
+
+def _pair(at: Column, other_at: Column) -> Column:
+    """An index into each of two fingerprints, packed into a bigint."""
+    return F.shiftleft(at.cast("bigint"), _POSITION_BITS) + other_at
+
+
+def _indexes(pair: Column) -> tuple[Column, Column]:
+    return F.shiftright(pair, _POSITION_BITS).cast("int"), pair.bitwiseAND(_POSITION_MASK).cast("int")
+
+
+def _pairs_by_anchor(one: Column, other: Column) -> Column:
+    """For every anchor that both sides have, an array of its pairs. Only an unrepeated anchor has just one."""
 
     def packed(anchors: Column, side: int) -> Column:
-        return F.zip_with(
-            anchors["hashes"],
-            anchors["positions"],
-            lambda value, position: value.bitwiseAND(-1 << 32) + (side << _POSITION_BITS) + position,
-        )
+        offset = side << _POSITION_BITS
+        return F.transform(anchors["hashes"], lambda value, at: value.bitwiseAND(-1 << 32) + offset + at)
 
     def pairs(merged: Column) -> Column:
         def hash_and_side(at: Column) -> Column:
             return F.shiftright(F.get(merged, at), _POSITION_BITS)
 
-        def starts_pair(at: Column) -> Column:
-            before, here, partner, after = (hash_and_side(_after(at, n)) for n in range(-1, 3))
-            return (here % 2 == 0) & (partner == here + 1) & ~before.eqNullSafe(here) & ~after.eqNullSafe(partner)
+        def pair(at: Column, other_at: Column) -> Column:
+            return _pair(merged[at].bitwiseAND(_POSITION_MASK), merged[other_at].bitwiseAND(_POSITION_MASK))
+
+        def of_anchor(first: Column, middle: Column, end: Column) -> Column:
+            def nth(n: Column) -> Column:
+                from_start = pair(F.least(first + n, middle - 1), F.least(middle + n, end - 1))
+                return F.array(from_start, pair(F.greatest(middle - 1 - n, first), F.greatest(end - 1 - n, middle)))
+
+            numbers = F.sequence(F.lit(0), F.greatest(middle - first, end - middle) - 1)
+            repeated = F.flatten(F.transform(numbers, nth))
+            return F.when(end - first == 2, F.array(pair(first, middle))).otherwise(repeated)
+
+        def between(breaks: Column) -> Column:
+            def is_shared(n: Column) -> Column:
+                return hash_and_side(breaks[n]).bitwiseXOR(hash_and_side(breaks[n + 1])) == 1
 
-        def positions(at: Column) -> Column:
-            first, second = merged[at].bitwiseAND(_POSITION_MASK), merged[at + 1].bitwiseAND(_POSITION_MASK)
-            return F.shiftleft(first, _POSITION_BITS) + second
+            shared = F.filter(_starts(breaks, 3), is_shared)
+            return F.transform(shared, lambda n: of_anchor(breaks[n], breaks[n + 1], breaks[n + 2]))
 
-        return F.sort_array(F.transform(F.filter(_starts(merged, 2), starts_pair), positions))
+        changes = F.filter(_starts(merged, 0), lambda at: ~hash_and_side(at).eqNullSafe(hash_and_side(at - 1)))
+        return _given(changes, between)
 
     return _given(F.sort_array(F.concat(packed(one, 0), packed(other, 1))), pairs)
 

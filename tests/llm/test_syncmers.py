@@ -67,3 +67,41 @@ def test_moved_passages_are_located_in_both_texts(spark):
     assert [passage["other_start"] - passage["start"] for passage in moved] == [85, -100]
     assert [passage["start"] for passage in moved] == pytest.approx([1, 101], abs=1)
     assert [passage["length"] for passage in moved] == pytest.approx([98, 58], abs=2)
+
+
+def test_every_copy_of_a_repeated_passage_is_located(spark):
+    passage = prose(1, 60)
+    thrice = passage + prose(2, 20) + passage + prose(3, 30) + passage
+    forth, back = compared(spark, [(thrice, passage), (passage, thrice)], shared_passages)
+
+    assert [found["start"] - found["other_start"] for found in forth] == [0, 80, 170]
+    assert [found["other_start"] - found["start"] for found in back] == [0, 80, 170]
+    assert [found["length"] for found in forth + back] == pytest.approx([58] * 6, abs=2)
+
+
+def test_repetitive_texts_share_their_whole_common_start_or_end(spark):
+    texts = [prose(period, period) * (300 // period) for period in (1, 3, 10, 50)]
+    pairs = [(text, text[:200] + prose("other", 100)) for text in texts]
+    pairs += [(text[:17] + ["x"] + text[:200], ["y"] + text[:200]) for text in texts]
+
+    for (one, other), passages in zip(pairs, compared(spark, pairs, shared_passages), strict=True):
+        assert max((found["length"] for found in passages), default=0) == pytest.approx(198, abs=2)
+        for found in passages:
+            assert one[found["start"] :][: found["length"]] == other[found["other_start"] :][: found["length"]]
+
+
+def test_a_passage_spans_replaced_words_and_a_phrase_that_also_stands_elsewhere(spark):
+    phrase = prose("phrase", 15)
+    text = prose(1, 40) + phrase + prose(2, 80)
+    other = phrase + text[:80] + prose(3, 20) + text[100:] + phrase
+    [passages] = compared(spark, [(text, other)], shared_passages)
+    assert max(found["length"] for found in passages) == pytest.approx(133, abs=2)
+
+
+def test_a_passage_extends_over_ends_that_both_texts_repeat_in_another_order(spark):
+    opening, closing = prose("opening", 30), prose("closing", 30)
+    passage, copies = opening + prose(1, 20) + closing, ["x", *closing, "y", *opening, "z"]
+    [passages] = compared(spark, [(copies + passage, passage + copies)], shared_passages)
+    assert [found["length"] for found in passages if found["start"] == found["other_start"] + 63] == pytest.approx(
+        [78], abs=2
+    )
