@@ -70,6 +70,20 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(F.array_union(one["hashes"], other["hashes"]))), F.lit(1.0))
 
 
+def text_likeness(
+    text: Column, other_text: Column, one: Column, other: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS
+) -> Column:
+    """The ``likeness`` of two texts whose fingerprints by words are ``one`` and ``other``.
+
+    A word lies in up to ``k`` k-mers, so a text with no more anchors than that, being short or without spaces, can lose
+    all of them to one changed character. If either text is such, both are compared by their syncmers of characters.
+    """
+    few_anchors = F.least(F.size(one["hashes"]), F.size(other["hashes"])) <= k
+    by_characters = F.transform(F.array(text, other_text), lambda each: fingerprint(each, k, s, token=CHARACTER))
+    finer = _given(by_characters, lambda both: likeness(both[0], both[1]))
+    return F.when(few_anchors, finer).otherwise(likeness(one, other))
+
+
 def shared_passages(one: Column, other: Column, k: int = KMER_TOKENS) -> Column:
     """Where two texts run alike: an array of ``start``, ``other_start`` and ``length`` in tokens, by ``start``.
 
