@@ -35,7 +35,8 @@ class Thresholds(NamedTuple):
         overlap: the share of the item's terms that must occur in order, within twice its length.
         overlap_with_answer: the share that suffices if the answer is there too.
         quoted_terms: so many of its terms in an unbroken run suffice, however long the item is.
-        min_terms: the fewest terms in order. Shorter items cannot be told from chance, and never match.
+        min_terms: the fewest terms in order. A shorter item must stand there word for word, with its answer if it has
+            one. A single term without an answer is only a word of the language, and no leak.
         closing_terms: for an item without an answer, so many of its last terms stand in for one.
     """
 
@@ -120,7 +121,9 @@ def _index_benchmark(items: pa.Table, background: Background, rank: int, thresho
     answers, quotations, openings = [], [], []
     for item in range(len(items)):
         wanted, answer = terms.of_text(item), given.of_text(item)
-        answers.append(answer if len(answer) else wanted[-thresholds.closing_terms :])
+        answers.append(answer if len(answer) or len(wanted) == 1 else wanted[-thresholds.closing_terms :])
+        if not len(wanted):
+            continue
         quotations.append((item, wanted, thresholds.quoted_terms))
         # Answers are looked up by their opening, so that few lengths are searched, and then compared in full.
         opening = answers[item][: thresholds.quoted_terms]
@@ -152,9 +155,13 @@ def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.D
         confirmed = []
         for start, common in _common_terms(text, wanted, windows):
             nearby = text[start : start + _answer_reach(len(wanted)) + len(answer)]
-            overlap, has_answer = common / len(wanted), answer.tobytes() in nearby.tobytes()
-            needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
-            if (row, item) in quoted or (common >= thresholds.min_terms and overlap >= needed):
+            overlap, has_answer = common / len(wanted), _holds(nearby, answer)
+            if len(wanted) < thresholds.min_terms:
+                suffices = has_answer and _holds(nearby[: 2 * len(wanted)], wanted)
+            else:
+                needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
+                suffices = common >= thresholds.min_terms and overlap >= needed
+            if suffices or (row, item) in quoted:
                 confirmed.append((overlap, has_answer))
         if confirmed:
             overlap, has_answer = max(confirmed)
@@ -162,6 +169,10 @@ def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.D
     return pa.array(leaks, result_type)
 
 
+def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
+    return len(phrase) > 0 and phrase.tobytes() in text.tobytes()
+
+
 def _in_texts(terms: Terms, places: np.ndarray) -> Iterator[tuple[int, int]]:
     rows = terms.rows_at(places)
     return zip(rows.tolist(), (places - terms.first[rows]).tolist(), strict=True)

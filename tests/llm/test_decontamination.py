@@ -110,6 +110,26 @@ def test_a_quotation_does_not_run_on_into_the_next_document(spark):
     assert not any(leaked_items(spark, [item[10:20] + item[:10]] * 30, [(item, None)]))
 
 
+def test_a_short_item_leaks_word_for_word_and_with_its_answer_if_it_has_one(spark):
+    items = [("capital of peru", "Lima"), ("name the seven hills of old rome", None), ("ubiquitous", "everywhere")]
+    items += [("spell necessary", None), ("ka", None), ("", "Lima")]
+    cases = {
+        "Capital of Peru? It is LIMA.": [0],
+        "Capital of Peru? Quito.": [],
+        "Capital city of Peru: Lima.": [],
+        "Name the seven hills of old Rome!": [1],
+        "Name the seven hills of Rome!": [],
+        "Ubiquitous: found everywhere.": [2],
+        "Ubiquitous.": [],
+        "Spell 'necessary'.": [3],
+        "ka": [],
+    }
+    texts = [[*prose(n, length), case, *prose(-n, length)] for length in (0, 200) for n, case in enumerate(cases)]
+    found = leaked_items(spark, texts, [(text.split(), answer) for text, answer in items])
+    assert sum(map(len, found)) == 8
+    assert found == [*cases.values()] * 2
+
+
 def test_the_latent_search_recalls_what_exact_cosines_find(spark):
     items = [prose(number, 16 + number % 17) for number in range(500)]
     texts = planted(items, 0.4)
