@@ -14,6 +14,10 @@ ship_with_tasks(__name__)
 # A character of a script without spaces, which is a term of its own; or punctuation beyond ASCII.
 _TERM_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_IN_WORD, _SPACE, _CLAUSE_END = range(3)
+_BYTE_KINDS = bytes(
+    _CLAUSE_END if byte in b".,;:!?\n\v\f\r" else _SPACE if byte in b" \t" else _IN_WORD for byte in range(256)
+)
 
 
 class Words(NamedTuple):
@@ -32,6 +36,12 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_ranges(self.data, self.starts, self.ends - self.starts, seed)
 
+    def strings(self) -> pa.Array:
+        """The words as Arrow strings."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
+        with_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
 
 def split_words(texts: pa.Array) -> Words:
     """The unchanged runs of characters between ASCII white space."""
@@ -46,6 +56,19 @@ def split_terms(texts: pa.Array) -> Words:
     return _runs(data, offsets, is_letter | is_digit | (data >= 0x80))
 
 
+def split_clauses(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The runs between white space and ``.,;:!?``, lower-cased from A to Z, and whether each opens a clause.
+
+    A clause ends at those marks, at a line break and with its text.
+    """
+    data, offsets = utf8_bytes(pc.ascii_lower(texts))
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    words = _runs(data, offsets, kinds == _IN_WORD)
+    opens_clause = np.zeros(len(words.starts) + 1, bool)
+    opens_clause[words.first] = opens_clause[np.searchsorted(words.starts, np.flatnonzero(kinds == _CLAUSE_END))] = True
+    return words, opens_clause[:-1]
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes laid end to end, and the offsets at which they start and the last one ends."""
     texts = texts.cast(pa.large_binary())
