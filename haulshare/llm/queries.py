@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.llm import settings
+from haulshare.llm.collocations import mine_collocations
 from haulshare.llm.corpus import read_corpus_table
 from haulshare.llm.decontamination import with_benchmark_leaks
 from haulshare.llm.language_id import fit_language_model, with_language
 from haulshare.llm.mixing import mix
 from haulshare.llm.personal_data import with_personal_data
-from haulshare.llm.rows import WORD, text_of
+from haulshare.llm.rows import WORD, settle, text_of
 from haulshare.llm.secret_scan import with_secrets
 from haulshare.llm.simhash import near_duplicate_groups
 from haulshare.llm.substring_dedup import remove_repeated_passages
+from haulshare.llm.suffix_dedup import remove_repeated_bytes
+from haulshare.llm.token_alignment import align_tokens, count_pairs, with_link_support
+from haulshare.llm.token_pairs import TokenizerPair
 from haulshare.llm.toxicity import fit_from_labels, with_toxicity
 from haulshare.llm.url_filter import judge_urls
 
@@ -104,6 +108,27 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_to_targets(read_corpus_table(spark, folder, "documents")).drop("text", "n_chars")
 
 
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that occur together most beyond chance."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"), 2000, min_count=100, max_words=5)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens align in each document, and how usual its links are in the whole corpus."""
+    aligned = align_tokens(read_corpus_table(spark, folder, "documents"), TokenizerPair.read(*settings.TOKENIZERS))
+    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = settle(aligned.select(*sizes, digest, "links"))
+    return with_link_support(stored, count_pairs(stored)).select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in repeated strings of 200 bytes, and a digest of the others."""
+    cleaned = remove_repeated_bytes(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), window=200)
+    spans, digest = F.size("removed_spans").cast("bigint"), F.sha2("kept_bytes", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
 def mix_to_targets(docs: DataFrame) -> DataFrame:
     """Give each document the ``domain`` of its source, and mix them by domain, language and source."""
     domain = reduce(

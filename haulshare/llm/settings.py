@@ -16,6 +16,9 @@ URL_RULES = (
 # Words in a host name that mark gambling, adult, drug and advertising sites.
 BLOCKED_HOST_WORDS = ("casino", "bets", "betting", "poker", "adult", "porn", "xxx", "pills", "ads", "adserver", "spam")
 
+# The byte-level and the SentencePiece vocabulary whose tokens are aligned, in the folder that TOKENIZER_DIR names.
+TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 # The sources that are not general web text.
 DEFAULT_DOMAIN = "web"
 DOMAIN_SOURCES = {

@@ -18,7 +18,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "😀 naïve\u00a0Straße\u2028
 CLASHING_NAMES = (
     "key _key _KEY_ _keys id _result _spans spans _cut _scanned _leaks _leaf leaf _plan _count _epoch _salt _salts "
     "_rows fingerprint node tokens number document length n_words toxicity lang_pred host redacted_text leaks anchors "
-    "epoch a.b"
+    "epoch start windows anchor copies count origin _marks _removal _support links n_links a_id phrase domain a.b"
 ).split()
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}

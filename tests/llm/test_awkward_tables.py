@@ -3,14 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from haulshare.llm.collocations import mine_collocations
 from haulshare.llm.decontamination import with_benchmark_leaks
 from haulshare.llm.language_id import fit_language_model, with_language
 from haulshare.llm.mixing import Level, mix
 from haulshare.llm.personal_data import with_personal_data
 from haulshare.llm.secret_scan import with_secrets
-from haulshare.llm.simhash import drop_near_duplicates
+from haulshare.llm.settings import TOKENIZERS
+from haulshare.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from haulshare.llm.substring_dedup import remove_repeated_passages
+from haulshare.llm.suffix_dedup import remove_repeated_bytes
 from haulshare.llm.syncmers import with_fingerprint
+from haulshare.llm.token_alignment import align_tokens, count_pairs, with_link_support
+from haulshare.llm.token_pairs import TokenizerPair
 from haulshare.llm.toxicity import fit_from_labels, with_toxicity
 from haulshare.llm.url_filter import judge_urls
 from tests.llm.support import CLASHING_NAMES, awkward_documents
@@ -26,6 +31,11 @@ def urls(docs):
     return judge_urls(docs, rules, url_col="text")
 
 
+def alignment(docs):
+    aligned = align_tokens(docs, TokenizerPair.read(*TOKENIZERS)).checkpoint()
+    return with_link_support(aligned, count_pairs(aligned))
+
+
 # Each operator, the columns that it adds or replaces, and how many of the awkward rows it returns.
 OPERATORS = {
     "passages": (remove_repeated_passages, {"kept_text", "n_words", "n_removed", "removed_spans"}, 18),
@@ -38,6 +48,8 @@ OPERATORS = {
     "fingerprint": (with_fingerprint, {"anchors"}, 18),
     "near_duplicates": (drop_near_duplicates, set(), 7),
     "mixing": (lambda docs: mix(docs, [Level("lang")]), {"epoch", "n_tokens", "tokens_used", "leaf_budget"}, 12),
+    "alignment": (alignment, {"n_a", "n_b", "n_groups", "n_links", "groups", "links", "n_best", "count_sum"}, 18),
+    "bytes": (remove_repeated_bytes, {"n_bytes", "n_removed", "removed_spans", "kept_bytes"}, 18),
 }
 
 
@@ -59,3 +71,16 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
     result = operator(awkward_documents(spark).limit(0))
     assert added <= set(result.columns)
     assert result.collect() == []
+
+
+def test_collocations_count_repeated_rows_and_give_nothing_for_nothing(spark):
+    docs = awkward_documents(spark)
+    found = mine_collocations(docs, min_count=2, max_words=2).where("lang = 'en' AND phrase LIKE '😀%'")
+    assert found.select("phrase", "a").collect() == [("😀 naïve\u00a0straße\u2028İ", 2)]
+    assert mine_collocations(docs.limit(0)).collect() == []
+
+
+def test_near_duplicate_groups_have_a_row_for_every_row(spark):
+    docs = awkward_documents(spark)
+    assert near_duplicate_groups(docs).count() == 18
+    assert near_duplicate_groups(docs.limit(0)).collect() == []

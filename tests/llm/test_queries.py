@@ -9,7 +9,12 @@ from haulshare.llm.__main__ import main
 from haulshare.llm.corpus import COLUMNS
 from tests.support import assert_same_rows
 
-STATEMENTS = {"repeated_passages": sql.REPEATED_PASSAGES, "url_verdicts": sql.URL_VERDICTS}
+STATEMENTS = {
+    "repeated_passages": sql.REPEATED_PASSAGES,
+    "url_verdicts": sql.URL_VERDICTS,
+    "top_collocations": sql.TOP_COLLOCATIONS,
+    "repeated_bytes": sql.REPEATED_BYTES,
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
