@@ -24,13 +24,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or [])
 
 
-def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
-    """The name of each entry of ``folder`` and whether it is a folder, fetched as they are needed."""
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of what lies directly in ``folder``, fetched as they are needed."""
     file_system, hadoop_path = resolve(spark, folder)
     statuses = file_system.listStatusIterator(hadoop_path)
     while statuses.hasNext():
-        status = statuses.next()
-        yield status.getPath().getName(), status.isDirectory()
+        yield statuses.next().getPath().getName()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +44,19 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; None for a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getLen() if status.isFile() else None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they are there."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     file_system, hadoop_path = resolve(spark, path)

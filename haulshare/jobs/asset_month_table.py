@@ -1,89 +1,126 @@
 """The stored asset-months: built whole, or kept current by merging batches of charges."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulshare.errors import InputError
+from haulshare.functions import vehicles
 from haulshare.operators import asset_months
-from haulshare.operators.frames import where_computed
+from haulshare.session import stage
 from haulshare.sources.fleet import Fleet
-from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
+from haulshare.sources.tables import UNCHANGED, BucketedTable, KeyedTable, Table, change_kind, changed_by
 
 # The figures of which a stored row also keeps the ones that it replaced.
-_HISTORY = {"previous_payment": "current_payment", "previous_value": "equipment_value", "previous_age": "fleet_age"}
+_HISTORY = {
+    "previous_payment": "current_payment",
+    "previous_value": "equipment_value",
+    "previous_year_base": "fleet_year_base",
+}
+
+
+def built_table(spark: SparkSession, folder: str) -> BucketedTable:
+    """The table ``asset_months`` of a job that builds it whole. It is bucketed by plate, so reports do not shuffle it."""
+    return BucketedTable(spark, f"{folder}/asset_months", "license_plate")
+
+
+def kept_table(spark: SparkSession, folder: str) -> Table:
+    """The table ``asset_months`` in the folder of any job, whether that built, merged, synced or streamed it."""
+    for table in (KeyedTable(spark, f"{folder}/asset_months"), built_table(spark, folder)):
+        if table.last_batch() is not None:
+            return table
+    raise InputError(f"The asset-months are absent: no job has stored any in {folder}.")
+
+
+def read_kept(table: Table, as_of_year: int | None = None) -> DataFrame:
+    """The asset-months of a ``kept_table``, all with the ages of one year."""
+    return asset_months.published(asset_months.with_ages(table.read(), as_of_year))
 
 
 def build_asset_months(
     spark: SparkSession, input_folder: str, output_folder: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Replace the table ``asset_months`` by the roll-up of the input tables, and return its rows."""
-    return Table(spark, f"{output_folder}/asset_months").replace(Fleet(spark, input_folder, as_of_year).asset_months())
+    return built_table(spark, output_folder).replace(Fleet(spark, input_folder, as_of_year).asset_months())
 
 
 class AssetMonthTable:
     """Asset-months into which charges are merged batch by batch, in any order.
 
     Each stored row keeps its summary beside its published columns. One new charge can raise its plate's highest value
-    and so restate every month of the plate; a merge therefore reads the stored rows of the batch's plates, and no
-    others, and writes those that change. It is a single write, so it either happens or does not.
+    and so restate every month of the plate; a merge therefore fills all stored rows of the batch's plates anew, and no
+    others. It is a single write, so it either happens or does not.
 
+    No age is stored. Every row is aged as of ``as_of_year`` when it is read, so a new year needs no write at all.
     With ``money_only`` the table keeps just payment and value, which is all that pricing needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of_year: int | None = None, money_only: bool = False):
-        self.table = KeyedTable(spark, path, ["license_plate", "month_label"])
+        self.table = KeyedTable(spark, path)
+        self.as_of_year = as_of_year
+        self.money_only = money_only
         self.columns = asset_months.MONEY_COLUMNS if money_only else asset_months.COLUMNS
+        self._stored_row = F.struct(*(asset_months.MONEY_COLUMNS if money_only else asset_months.AGELESS_COLUMNS))
         self._summarise = asset_months.summarise_money if money_only else asset_months.summarise
-        self._fill = asset_months.fill_values if money_only else partial(asset_months.fill, as_of_year=as_of_year)
+        self._fill = asset_months.fill_values if money_only else asset_months.fill
 
     def merge(self, ledger: DataFrame, registry: DataFrame, batch_id: int | str) -> None:
         """Merge cleaned charges. A batch whose id was merged before changes nothing."""
-        if self.table.has_batch(batch_id):
-            return
-        summaries, published = self._summarise(ledger), F.struct(*self.columns)
         if self.table.last_batch() is None:
-            merged = self._fill(summaries, registry).withColumns(
-                {"previous": F.when(F.lit(False), published), "charged": F.lit(True)}
-            )
-        else:
-            is_stored = F.col("is_stored")
-            combined = asset_months.combine(
-                self.table.with_stored(summaries, ledger.select("license_plate").distinct()),
-                F.first(F.when(is_stored, published), ignorenulls=True).alias("previous"),
-                F.bool_or(~is_stored).alias("charged"),
-            )
-            merged = self._fill(combined, registry)
-        self._store(merged, batch_id)
+            filled = self._fill(self._summarise(ledger), registry)
+            nothing = F.when(F.lit(False), self._stored_row)
+            self.table.replace(self._marked(filled.withColumn("previous", nothing), batch_id), batch_id)
+        elif not self.table.has_batch(batch_id):
+            self._refill(stage(ledger.select("license_plate").distinct()), registry, batch_id, self._summarise(ledger))
 
     def restate(self, plates: DataFrame, registry: DataFrame, batch_id: int | str) -> None:
         """Fill these plates' blanks anew from another registry. A batch whose id was stored before changes nothing."""
-        stored = self.table.with_stored(None, plates)
-        summaries = asset_months.combine(stored, F.first(F.struct(*self.columns)).alias("previous"))
-        self._store(self._fill(summaries, registry).withColumn("charged", F.lit(False)), batch_id)
+        self._refill(plates, registry, batch_id)
 
-    def read(self) -> DataFrame:
-        """The asset-months of all charges merged so far."""
-        return asset_months.published(self.table.read(), self.columns)
+    def read(self, *more: Column) -> DataFrame:
+        """The asset-months of all charges merged so far, and any further expressions on the stored rows."""
+        stored = self.table.read() if self.money_only else asset_months.with_ages(self.table.read(), self.as_of_year)
+        return asset_months.published(stored, [*self.columns, *more])
 
     def read_with_changes(self, batch_id: int | str) -> DataFrame:
         """The asset-months, each with the ``change_kind`` that the latest batch, ``batch_id``, gave it."""
-        return asset_months.published(self.table.read(), [*self.columns, changed_by(batch_id)])
+        return self.read(changed_by(batch_id))
+
+    def read_with_earlier_ages(self, batch_id: int | str, earlier_year: int) -> DataFrame:
+        """The asset-months, each with the age and bucket that it had in that year, before the latest batch.
+
+        Both are null for a row that the batch inserted.
+        """
+        age = vehicles.age(before_batch(batch_id, "previous_year_base"), earlier_year)
+        bucket = F.when(changed_by(batch_id) != "inserted", vehicles.age_bucket(age))
+        return self.read(age.alias("previous_age"), bucket.alias("previous_bucket"))
 
     def movements(self, batch_id: int | str) -> DataFrame:
-        """What a batch did to the totals: each row it wrote with ``sign`` 1, and the row it replaced with -1."""
+        """What a batch did to the totals: each row it changed with ``sign`` 1, and the row it replaced with -1."""
         both_states = F.stack(
             F.lit(2),
             *(F.lit(1), "current_payment", "equipment_value"),
             *(F.lit(-1), "previous_payment", "previous_value"),
         )
-        written = self.table.read_batch(batch_id)
+        written = self.table.read_batch(batch_id).where(changed_by(batch_id) != UNCHANGED)
         return written.select("month_label", both_states.alias("sign", "current_payment", "equipment_value")).dropna()
 
-    def _store(self, merged: DataFrame, batch_id: int | str) -> None:
+    def _refill(
+        self, plates: DataFrame, registry: DataFrame, batch_id: int | str, arrivals: DataFrame | None = None
+    ) -> None:
+        summaries = self.table.read_keys(plates).withColumn("previous", self._stored_row)
+        if arrivals is not None:
+            summaries = summaries.unionByName(arrivals, allowMissingColumns=True)
+        # One shuffle by plate serves both the merging of summaries and the filling.
+        previous = F.first("previous", ignorenulls=True).alias("previous")
+        filled = self._fill(asset_months.combine(summaries.repartition("license_plate"), previous), registry)
+        self.table.replace_keys(plates, self._marked(filled, batch_id), batch_id)
+
+    def _marked(self, filled: DataFrame, batch_id: int | str) -> DataFrame:
         previous = F.col("previous")
         history = {name: previous[column] for name, column in _HISTORY.items() if column in self.columns}
-        marked = merged.withColumns(history | change_kind(previous, F.struct(*self.columns), batch_id))
-        # A charge can alter a summary without altering what is published, so charged rows are always written.
-        changed = where_computed(marked, F.col("charged") | (F.col("change_kind") != UNCHANGED))
-        self.table.upsert(changed.drop("charged", "previous"), batch_id)
+        return filled.withColumns(history | change_kind(previous, self._stored_row, batch_id)).drop("previous")
+
+
+def before_batch(batch_id: int | str, figure: str) -> Column:
+    """A stored row's ``previous_value``, ``previous_payment`` or ``previous_year_base`` as of the latest batch."""
+    return F.when(F.col("batch_id") == str(batch_id), F.col(figure)).otherwise(F.col(_HISTORY[figure]))

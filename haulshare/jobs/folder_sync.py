@@ -1,29 +1,33 @@
 """Keeping the stored asset-months in step with a drop folder whose files are added, mended, replaced and removed."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.operators import asset_months, registry
-from haulshare.operators.joins import join_lookup
 from haulshare.session import run_together, stage
 from haulshare.sources import drop_folder
 from haulshare.sources.drop_folder import DEFAULT_PATTERNS, VERSION, Patterns, UnpackedFiles
-from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
+from haulshare.sources.tables import KeyedTable, Table, change_kind, changed_by
 
 DELETED = "deleted"
 
-_FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, loaded_in bigint"
-_LOAD = ["file_path", "loaded_in"]
+_FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
+_TOUCHED_SCHEMA = "file_path string, license_plate string"
+_QUARANTINE_SCHEMA = "file_path string, role string, sheet_name string, reason string"
 
 
 class FolderSync:
-    """The tables ``asset_months`` and ``quarantine`` below a folder, and what it takes to keep them current.
+    """The tables ``asset_months``, ``registry_master`` and ``quarantine`` below a folder, and what keeps them current.
 
-    Each version of a file is decoded once. What it adds to each plate is kept in ``charges`` and ``vehicles``, marked
-    with the number of the sync that loaded it, and counts as long as the table ``files`` names that load. A sync
-    rebuilds the plates of the files that came or went from these contributions, and writes the rows that differ.
+    Each version of a file is decoded once. What it adds to each plate is kept in ``charges`` and ``vehicles``, and
+    ``file_plates`` says which plates those are. A sync exchanges the contributions of the files that came, changed or
+    went, and rebuilds their plates. It reads and writes only those plates' buckets.
 
-    ``files`` is written last. What a stopped sync stored is thus never counted, and the next rebuilds its plates too.
+    A sync first lists its files and plates in ``touched``, and writes ``files`` last. If it stops in between, the next
+    one takes that list over, whatever has become of the folder. The asset-months change in a single write, so a reader
+    always finds them true to one state of the folder.
     """
 
     def __init__(
@@ -37,78 +41,95 @@ class FolderSync:
         self.as_of_year = as_of_year
         self.patterns = patterns
         self.files = Table(spark, f"{output_folder}/files", _FILES_SCHEMA)
-        self.charges = Table(spark, f"{output_folder}/charges")
-        self.vehicles = Table(spark, f"{output_folder}/vehicles")
-        self.problems = Table(spark, f"{output_folder}/problems")
-        self.quarantine = Table(spark, f"{output_folder}/quarantine")
-        self.months = KeyedTable(spark, f"{output_folder}/asset_months", ["license_plate", "month_label"])
+        self.touched = Table(spark, f"{output_folder}/touched", _TOUCHED_SCHEMA)
+        self.file_plates = KeyedTable(spark, f"{output_folder}/file_plates", "file_path")
+        self.charges = KeyedTable(spark, f"{output_folder}/charges")
+        self.vehicles = KeyedTable(spark, f"{output_folder}/vehicles")
+        self.master = KeyedTable(spark, f"{output_folder}/registry_master")
+        self.months = KeyedTable(spark, f"{output_folder}/asset_months")
+        self.quarantine = Table(spark, f"{output_folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def sync_folder(self, input_folder: str) -> DataFrame:
         """``sync`` with the files that lie in a drop folder now."""
-        return self.sync(drop_folder.read_files(self.spark, input_folder, self.patterns))
+        return self.sync(drop_folder.read_files(self.spark, input_folder))
 
     def sync(self, files: DataFrame) -> DataFrame:
         """Bring the tables in step with ``files``, and return the asset-months with the ``change_kind`` it gave them.
 
         Rows that it deleted are among them, with their earlier values. If no file has changed, nothing is written.
         """
-        finished = int(self.files.last_batch() or 0)
-        number = max(int(table.last_batch() or 0) for table in (self.charges, self.vehicles, self.problems)) + 1
-        known, listed = self.files.read(), drop_folder.versions(files, self.patterns)
-        current = stage(listed.join(known, VERSION, "left").fillna({"loaded_in": number}))
-        fresh, gone = current.where(F.col("loaded_in") == number), known.join(current, _LOAD, "left_anti")
-
-        if finished == 0 or number > finished + 1 or not fresh.unionByName(gone).isEmpty():
-            self._load(UnpackedFiles(drop_folder.with_paths(files, fresh), patterns=self.patterns), number)
-            self._rebuild(self._touched_plates(gone, finished), current, number)
-            self.quarantine.replace(self.problems.read().join(current, _LOAD, "left_semi").drop("loaded_in"), number)
-            self.files.replace(current, number)
-        shown = self.months.read().where((F.col("change_kind") != DELETED) | (F.col("batch_id") == str(number)))
-        return shown.select(*asset_months.COLUMNS, changed_by(number))
+        attempt, finished = self.touched.last_batch(), self.files.last_batch()
+        number, left_over = int(attempt or 0) + 1, self.touched.read().where(F.lit(attempt != finished))
+        listed = stage(drop_folder.versions(files, self.patterns))
+        differing = listed.union(self.files.read()).groupBy(*VERSION).count().where("count = 1").select("file_path")
+        paths = stage(differing.union(left_over.select("file_path")).dropna().distinct())
+        if finished is not None and attempt == finished and paths.isEmpty():
+            return self._with_changes(self.months.read(), number)
+
+        unpacked = UnpackedFiles(drop_folder.with_paths(files, paths), patterns=self.patterns)
+        deleted = self._exchange(paths, unpacked, left_over, number)
+        self.files.replace(listed, number)
+        return self._with_changes(self.months.read().unionByName(deleted), number)
 
     def read(self) -> DataFrame:
-        """The asset-months of the folder as it was at the last sync."""
-        return self.months.read().where(F.col("change_kind") != DELETED).select(*asset_months.COLUMNS)
+        """The asset-months of the folder as it was at the last sync, all with the ages of one year."""
+        return asset_months.with_ages(self.months.read(), self.as_of_year).select(*asset_months.COLUMNS)
 
-    def _load(self, unpacked: UnpackedFiles, number: int) -> None:
-        def store(table: Table, rows: DataFrame) -> None:
-            table.append(rows.withColumn("loaded_in", F.lit(number).cast("long")), number)
+    def _with_changes(self, rows: DataFrame, number: int) -> DataFrame:
+        return asset_months.with_ages(rows, self.as_of_year).select(*asset_months.COLUMNS, changed_by(number))
 
+    def _exchange(self, paths: DataFrame, unpacked: UnpackedFiles, left_over: DataFrame, number: int) -> DataFrame:
+        """Put what the unpacked files hold in place of all that ``paths`` held, and return the deleted asset-months."""
         summaries = asset_months.summarise(unpacked.ledger_rows(), F.struct("file_path", "row_no"), ["file_path"])
         vehicles = unpacked.vehicles().groupBy("license_plate", "file_path").agg(*registry.best_figures())
-        run_together(
-            self.spark,
-            lambda: store(self.charges, summaries),
-            lambda: store(self.vehicles, vehicles),
-            lambda: store(self.problems, unpacked.problems()),
-        )
+        summaries, vehicles = run_together(self.spark, partial(stage, summaries), partial(stage, vehicles))
+        pairs = reduce(DataFrame.union, (rows.select(*left_over.columns) for rows in (summaries, vehicles))).distinct()
+
+        concerned = self._with_stored(pairs.union(left_over), self.file_plates, paths).select("license_plate").distinct()
+        touched = self.touched.replace(paths.unionByName(concerned, allowMissingColumns=True), number)
+        plates = touched.select("license_plate").dropna()
 
-    def _touched_plates(self, gone: DataFrame, finished: int) -> DataFrame:
-        charged, registered = (table.read().select("license_plate", *_LOAD) for table in (self.charges, self.vehicles))
-        plates = charged.union(registered)
-        unsettled = plates.where(F.col("loaded_in") > finished)
-        return stage(unsettled.union(_from_loads(plates, gone)).select("license_plate").distinct())
+        def exchange(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
+            table.replace_keys(plates, self._with_stored(arrivals, table, plates, without=paths), number)
+            return table.read_keys(plates)
 
-    def _rebuild(self, plates: DataFrame, current: DataFrame, number: int) -> None:
-        summaries, vehicles = (
-            _from_loads(join_lookup(table.read(), plates, ["license_plate"], spread_by=_LOAD), current)
-            for table in (self.charges, self.vehicles)
+        still_unreadable = self.quarantine.read().join(paths, "file_path", "left_anti")
+        summaries, vehicles, *_ = run_together(
+            self.spark,
+            partial(exchange, self.charges, summaries),
+            partial(exchange, self.vehicles, vehicles),
+            lambda: self.file_plates.replace_keys(paths, pairs, number),
+            lambda: self.quarantine.replace(still_unreadable.union(unpacked.problems()), number),
         )
-        filled = asset_months.fill(asset_months.combine(summaries), registry.master(vehicles), self.as_of_year)
-        rows = asset_months.published(filled).withColumn("is_stored", F.lit(False))
-        if self.months.last_batch() is not None:
-            rows = self.months.with_stored(rows, plates).where(~F.col("change_kind").eqNullSafe(DELETED))
-
-        whole_row, before, after = F.struct(*asset_months.COLUMNS), F.col("before"), F.col("after")
-        paired = rows.groupBy(*self.months.key).agg(
-            F.first(F.when(F.col("is_stored"), whole_row), ignorenulls=True).alias("before"),
-            F.first(F.when(~F.col("is_stored"), whole_row), ignorenulls=True).alias("after"),
+        deleted, _ = run_together(
+            self.spark,
+            lambda: self._rebuild(plates, summaries, registry.master(vehicles), number),
+            lambda: self.master.replace_keys(plates, registry.master(vehicles), number),
         )
+        return deleted
+
+    def _rebuild(self, plates: DataFrame, summaries: DataFrame, master: DataFrame, number: int) -> DataFrame:
+        key, whole_row = list(asset_months.KEY), F.struct(*asset_months.AGELESS_COLUMNS)
+        before, after = F.col("before"), F.col("after")
         marks = change_kind(before, after, number)
         marks["change_kind"] = F.when(after.isNull(), DELETED).otherwise(marks["change_kind"])
-        marked = paired.withColumns(marks | {"shown": F.coalesce(after, before)})
-        self.months.upsert(marked.where(F.col("change_kind") != UNCHANGED).select("shown.*", *marks), number)
-
 
-def _from_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return join_lookup(rows, loads.select(*_LOAD), _LOAD, spread_by=["license_plate"])
+        def marked(paired: DataFrame) -> DataFrame:
+            return paired.withColumns(marks | {"shown": F.coalesce(after, before)}).select("shown.*", *marks)
+
+        filled = asset_months.fill(asset_months.combine(summaries), master)
+        rebuilt = asset_months.published(filled, [*key, whole_row.alias("after")])
+        if self.months.last_batch() is None:
+            return self.months.replace(marked(rebuilt.withColumn("before", F.when(F.lit(False), after))), number).limit(0)
+        stored = self.months.read_keys(plates).select(*key, whole_row.alias("before"))
+        changes, is_deleted = stage(marked(rebuilt.join(stored, key, "full"))), F.col("change_kind") == DELETED
+        self.months.replace_keys(plates, changes.where(~is_deleted), number)
+        return changes.where(is_deleted)
+
+    @staticmethod
+    def _with_stored(rows: DataFrame, table: KeyedTable, keys: DataFrame, without: DataFrame | None = None) -> DataFrame:
+        """``rows`` and whatever the table holds for ``keys``, except from the files ``without``."""
+        if table.last_batch() is None:
+            return rows
+        stored = table.read_keys(keys)
+        return rows.unionByName(stored if without is None else stored.join(without, "file_path", "left_anti"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.operators import registry
-from haulshare.session import checkpoint, run_together
+from haulshare.session import run_together, stage
 from haulshare.sources.fleet import Fleet
-from haulshare.sources.tables import UNCHANGED, KeyedTable, Table, change_kind, changed_by
+from haulshare.sources.tables import KeyedTable, Table, change_kind, changed_by
 
 
 def build_registry_master(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -30,28 +30,26 @@ class RegistryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, counters: Sequence[str] = ()):
-        self.table = KeyedTable(spark, path, ["license_plate"])
+        self.table = KeyedTable(spark, path)
         self.counters = counters
         self.columns = ["license_plate", *registry.MEASURES, *counters]
 
     def merge(self, arrivals: DataFrame, batch_id: int | str) -> None:
-        """Merge one row per plate, writing only the plates that change. A batch merged before changes nothing."""
+        """Merge one row per plate. A batch whose id was merged before changes nothing."""
         if self.table.has_batch(batch_id):
             return
-        if self.table.last_batch() is None:
-            rows = arrivals.withColumn("is_stored", F.lit(False))
-        else:
-            arrivals = checkpoint(arrivals)
-            rows = self.table.with_stored(arrivals, arrivals.select("license_plate"))
-
-        whole_row = F.struct(*self.columns)
+        whole_row, is_first = F.struct(*self.columns), self.table.last_batch() is None
+        arrivals = arrivals if is_first else stage(arrivals)
+        plates, rows = arrivals.select("license_plate"), arrivals.withColumn("previous", F.when(F.lit(False), whole_row))
+        if not is_first:
+            rows = rows.unionByName(self.table.read_keys(plates).select(*self.columns, whole_row.alias("previous")))
         merged = rows.groupBy("license_plate").agg(
             *registry.best_figures(),
             *(F.sum(name).alias(name) for name in self.counters),
-            F.first(F.when(F.col("is_stored"), whole_row), ignorenulls=True).alias("previous"),
+            F.first("previous", ignorenulls=True).alias("previous"),
         )
         marked = merged.withColumns(change_kind(F.col("previous"), whole_row, batch_id))
-        self.table.upsert(marked.where(F.col("change_kind") != UNCHANGED).drop("previous"), batch_id)
+        self.table.replace_keys(plates, marked.drop("previous"), batch_id)
 
     def read(self) -> DataFrame:
         """The master of everything merged so far."""

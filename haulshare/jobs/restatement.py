@@ -1,12 +1,15 @@
 """Restating the stored asset-months when the vehicle registry changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulshare.jobs.asset_month_table import AssetMonthTable
-from haulshare.operators import asset_months, registry
+from haulshare.functions import vehicles
+from haulshare.jobs.asset_month_table import AssetMonthTable, before_batch
+from haulshare.operators import registry
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
-from haulshare.sources.tables import UNCHANGED, Table
+from haulshare.sources.tables import Table, changed_by
 
 
 class RegistryRestatement:
@@ -19,7 +22,8 @@ class RegistryRestatement:
     def __init__(self, spark: SparkSession, folder: str, as_of_year: int | None = None):
         self.master = Table(spark, f"{folder}/registry_master")
         self.changed_plates = Table(spark, f"{folder}/changed_plates")
-        self.asset_months = AssetMonthTable(spark, f"{folder}/asset_months", as_of_year)
+        self.as_of_year = date.today().year if as_of_year is None else as_of_year
+        self.asset_months = AssetMonthTable(spark, f"{folder}/asset_months", self.as_of_year)
 
     def start(self, ledger: DataFrame, master: DataFrame) -> None:
         """Write the first master and the asset-months of a cleaned ledger, unless they are there."""
@@ -41,13 +45,11 @@ class RegistryRestatement:
 
     def read_with_changes(self, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
         """The asset-months, with the value and age that they had before the latest restatement and its fee change."""
-        is_restated = F.col("batch_id") == f"registry.{self.master.last_batch()}"
-        value = F.col("equipment_value")
-        previous_value = F.when(is_restated, F.col("previous_value")).otherwise(value)
-        changes = [
+        batch_id = f"registry.{self.master.last_batch()}"
+        previous_value = before_batch(batch_id, "previous_value")
+        return self.asset_months.read(
             previous_value.alias("previous_value"),
-            F.when(is_restated, F.col("previous_age")).otherwise(F.col("fleet_age")).alias("previous_age"),
-            (tariff.fee_of(value) - tariff.fee_of(previous_value)).alias("fee_change"),
-            F.when(is_restated, F.col("change_kind")).otherwise(UNCHANGED).alias("change_kind"),
-        ]
-        return asset_months.published(self.asset_months.table.read(), [*asset_months.COLUMNS, *changes])
+            vehicles.age(before_batch(batch_id, "previous_year_base"), self.as_of_year).alias("previous_age"),
+            (tariff.fee_of(F.col("equipment_value")) - tariff.fee_of(previous_value)).alias("fee_change"),
+            changed_by(batch_id),
+        )

@@ -19,10 +19,12 @@ from haulshare.operators.ledger import LABEL_COLUMNS, YEAR_COLUMNS, substitute_v
 
 KEY = ("month_label", "license_plate")
 MONEY_COLUMNS = (*KEY, "current_payment", "equipment_value")
-COLUMNS = (
+# What a kept table stores. The age depends on the year in which the table is read, so ``with_ages`` adds it then.
+AGELESS_COLUMNS = (
     *MONEY_COLUMNS, "equipment_type", "equipment_brand", "equipment_model", "manufacture_year", "model_year",
-    "entry_type", "fund", "fleet_year_base", "fleet_age", "age_bucket",
+    "entry_type", "fund", "fleet_year_base",
 )
+COLUMNS = (*AGELESS_COLUMNS, "fleet_age", "age_bucket")
 
 # Summary columns that come from the earliest charge, null or not, each with the ledger column that it holds.
 _FROM_FIRST_CHARGE = {name: name for name in ("equipment_type", *LABEL_COLUMNS)} | {
@@ -47,7 +49,7 @@ def build(
         split_by: ``fund``, ``entry_type`` or both, to give each its own row instead of crediting a month's whole
             payment to the first.
     """
-    return published(fill(summarise(ledger, order, split_by), registry, as_of_year))
+    return published(with_ages(fill(summarise(ledger, order, split_by), registry), as_of_year))
 
 
 def summarise(ledger: DataFrame, order: Column | None = None, split_by: Sequence[str] = ()) -> DataFrame:
@@ -72,19 +74,19 @@ def combine(summaries: DataFrame, *extra_aggregates: Column, split_by: Sequence[
     return summaries.groupBy("license_plate", "month_label", *split_by).agg(*aggregates, *extra_aggregates)
 
 
-def fill(summaries: DataFrame, registry: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    """Add the filled value, years and age to summaries. All summaries of a plate must be present.
+def fill(summaries: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the filled value and years to summaries. All summaries of a plate must be present.
 
     The result is partitioned by plate, so later steps that group by plate need no further shuffle.
     """
-    as_of_year = date.today().year if as_of_year is None else as_of_year
-    year_base, age, bucket = _age_columns(as_of_year)
-    return (
-        _with_plate_figures(summaries, registry)
-        .select(*summaries.columns, _filled_value(), *_filled_years())
-        .withColumns({"fleet_year_base": year_base, "fleet_age": age})
-        .withColumn("age_bucket", bucket)
-    )
+    filled = _with_plate_figures(summaries, registry).select(*summaries.columns, _filled_value(), *_filled_years())
+    return filled.withColumn("fleet_year_base", vehicles.base_year(F.col("model_year"), F.col("manufacture_year")))
+
+
+def with_ages(months: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Give every row the ``fleet_age`` and ``age_bucket`` of one year, by default this one, in place of any other."""
+    age, bucket = _age_columns(date.today().year if as_of_year is None else as_of_year)
+    return months.withColumn("fleet_age", age).withColumn("age_bucket", bucket)
 
 
 def fill_values(summaries: DataFrame, registry: DataFrame) -> DataFrame:
@@ -152,6 +154,5 @@ def _filled_years() -> list[Column]:
 
 
 @cache
-def _age_columns(as_of_year: int) -> tuple[Column, Column, Column]:
-    year_base = vehicles.base_year(F.col("model_year"), F.col("manufacture_year"))
-    return year_base, vehicles.age(year_base, as_of_year), vehicles.age_bucket(F.col("fleet_age"))
+def _age_columns(as_of_year: int) -> tuple[Column, Column]:
+    return vehicles.age(F.col("fleet_year_base"), as_of_year), vehicles.age_bucket(F.col("fleet_age"))

@@ -55,6 +55,17 @@ def asset_month_upsert(spark: SparkSession, data_dir: str, since: datetime = LAT
     return as_doubles(table.read_with_changes("late"))
 
 
+def as_of_year_rollover(spark: SparkSession, data_dir: str, old_year: int = REPORT_YEAR) -> DataFrame:
+    """Store the asset-months at the end of a year, merge the next year's charges in, and show how every row has aged."""
+    fleet, path = Fleet(spark, data_dir), new_work_folder(spark, "asset_months")
+    charges, registry = fleet.ledger(), stage(fleet.registry())
+    is_new = ledger.posted_since(datetime(old_year + 1, 1, 1, tzinfo=UTC))
+    AssetMonthTable(spark, path, old_year).merge(charges.where(~is_new), registry, "old_year")
+    table = AssetMonthTable(spark, path, old_year + 1)
+    table.merge(charges.where(is_new), registry, "new_year")
+    return as_doubles(table.read_with_earlier_ages("new_year", old_year))
+
+
 def registry_change_restatement(
     spark: SparkSession,
     data_dir: str,

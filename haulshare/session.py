@@ -18,6 +18,8 @@ from haulshare import filesystem
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.haulshare.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+BUCKET_BYTES = "spark.haulshare.bucketBytes"
+DEFAULT_BUCKET_BYTES = "256m"
 
 
 def build_session(app_name: str = "haulshare") -> SparkSession:
@@ -56,12 +58,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def byte_setting(spark: SparkSession, name: str) -> int:
+def byte_setting(spark: SparkSession, name: str, *default: str) -> int:
     """A size setting such as ``128m``, in bytes."""
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name, *default).strip().lower()).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def bucket_count(df: DataFrame) -> int:
+    """How many buckets suit what is derived from ``df``, by the size of the files that it reads. No job is run."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    size = sum(scan.relation().sizeInBytes() for scan in scans)
+    return size // byte_setting(df.sparkSession, BUCKET_BYTES, DEFAULT_BUCKET_BYTES) + 1
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

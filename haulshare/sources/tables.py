@@ -6,25 +6,29 @@ has one writer at a time.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulshare import filesystem
 from haulshare.errors import InputError
 from haulshare.operators.frames import local_table
-from haulshare.operators.joins import null_safe_join, sized_for_join
+from haulshare.session import bucket_count
 
 UNCHANGED = "unchanged"
-TABLE_BUCKETS = "spark.haulshare.tableBuckets"
-DEFAULT_TABLE_BUCKETS = 8
 
-_FULL, _DELTA, _FOLD = "full", "delta", "fold"
+_FULL, _PART = "full", "part"
 _COMMIT_GLOB = "[0-9]*-*-*"
+# The marker is set once everything else is in place, so Spark must not set it earlier.
+_OWN_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# The location of a catalog table cannot be escaped, so Spark is told not to take it for a pattern.
+_LITERAL_PATH = {"__globPaths__": "false"}
+_LEAST_KEYED_BUCKETS = 4
 
 
 class _Commit(NamedTuple):
@@ -35,7 +39,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "_Commit":
-        number, kind, batch_id = path.rpartition("/")[2].split("-", 2)
+        number, kind, batch_id = re.search(r"[/=](\d+)-(\w+)-([^/]+)\Z", path).groups()
         return cls(int(number), kind, batch_id, path)
 
 
@@ -46,6 +50,7 @@ class Table:
     """
 
     file_format = "parquet"
+    folder_prefix = ""
     write_options: dict[str, object] = {}
     read_options: dict[str, object] = {}
 
@@ -65,11 +70,11 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add ``rows``, unless a batch of this id was stored before."""
         if not self.has_batch(batch_id):
-            self._commit(rows, _DELTA, batch_id)
+            self._commit(rows, _PART, batch_id)
 
     def redo(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add ``rows`` in place of whatever an earlier attempt at this batch stored."""
-        self._commit(rows, _DELTA, batch_id)
+        self._commit(rows, _PART, batch_id)
 
     def read_batch(self, batch_id: int | str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -95,7 +100,7 @@ class Table:
         return self.location(), filesystem.modified_at(self.spark, f"{self.location()}/_SUCCESS")
 
     def _commits(self, pattern: str = _COMMIT_GLOB) -> list[_Commit]:
-        markers = filesystem.glob(self.spark, self.path, f"{pattern}/_SUCCESS")
+        markers = filesystem.glob(self.spark, self.path, f"{self.folder_prefix}{pattern}/_SUCCESS")
         return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _batch_commits(self, batch_id: int | str) -> list[_Commit]:
@@ -106,28 +111,30 @@ class Table:
         last_full = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
         return sorted({commit.batch_id: commit for commit in commits[last_full:]}.values())
 
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int | str) -> _Commit:
+    def _commit(self, rows: DataFrame, kind: str, batch_id: int | str, **layout: object) -> _Commit:
         if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
             raise InputError(f"A batch id may hold only letters, digits, '_', '.' and '-', not {batch_id!r}.")
-        attempts = filesystem.glob(self.spark, self.path, _COMMIT_GLOB)
+        attempts = filesystem.glob(self.spark, self.path, self.folder_prefix + _COMMIT_GLOB)
         number = _Commit.at(attempts[-1]).number + 1 if attempts else 1
-        folder = f"{self.path}/{number:010d}-{kind}-{batch_id}"
-        self._write(rows, folder)
-        # Some clusters configure Spark to leave the marker out.
+        folder = f"{self.path}/{self.folder_prefix}{number:010d}-{kind}-{batch_id}"
+        self._write(rows, folder, **layout)
         filesystem.touch(self.spark, f"{folder}/_SUCCESS")
         self.schema = rows.schema
         return _Commit.at(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**self.write_options).save(folder, self.file_format)
+        self._writer(rows).save(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.write_options, **_OWN_MARKER)
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._read_folders([commit.path for commit in commits])
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str], **options: str) -> DataFrame:
         if folders:
             paths = list(map(filesystem.literal, folders))
-            return self.spark.read.load(paths, self.file_format, self.schema, **self.read_options)
+            return self.spark.read.load(paths, self.file_format, self.schema, **self.read_options, **options)
         if self.schema is None:
             raise InputError(f"No table has been written at {self.path}.")
         return local_table(self.spark, [], self.schema)
@@ -149,111 +156,145 @@ class CsvTable(Table):
     read_options = write_options | {"multiLine": True, "nullValue": "\uffff"}
 
 
-class SplitTable(Table):
-    """A Parquet table whose every write is divided into subfolders by a column, so that a part can be read alone."""
+class BucketedTable(Table):
+    """A Parquet table that is replaced whole and keeps its rows in Spark's buckets by a key, sorted within each.
 
-    read_options = {"recursiveFileLookup": True}
-
-    def __init__(self, spark: SparkSession, path: str, part: Column, schema: StructType | str | None = None):
-        super().__init__(spark, path, schema)
-        self.part = part
-        self._listed: dict[str, list[str]] = {}
+    Grouping, joining and windows by that key then need no shuffle, in this application or any later one. The folder is
+    still plain Parquet to other tools. Spark learns the layout from a catalog entry that exists only for a moment.
+    """
 
-    def read_parts(self, names: Iterable[str]) -> DataFrame:
-        """The rows that were written to these parts."""
-        current = self._current_folders()
-        return self._read_some([folder for name in names for folder in current[name]])
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
+        self.key = key
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.withColumn("part", self.part).write.partitionBy("part").parquet(f"{folder}/rows")
-        if not self._folders_of(folder):
-            # Without rows Spark writes no file, and the table would not know its columns.
-            local_table(self.spark, [], rows.schema).write.parquet(f"{folder}/columns")
-
-    def _folders_of(self, commit_path: str) -> list[str]:
-        if commit_path not in self._listed:
-            self._listed[commit_path] = filesystem.glob(self.spark, commit_path, "rows/part=*")
-        return self._listed[commit_path]
+        # A reader has one task per bucket, so even a small table gets a bucket for every core.
+        wanted = max(bucket_count(rows), self.spark.sparkContext.defaultParallelism)
+        count = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        writer = self._writer(rows.repartition(count, self.key)).bucketBy(count, self.key).sortBy(self.key)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, path=filesystem.qualified(self.spark, folder), **_LITERAL_PATH)
+        filesystem.touch(self.spark, f"{folder}/_BUCKETS-{self.key}-{count}")
 
-    def _current_folders(self) -> dict[str, list[str]]:
-        """Each part's folders, oldest first, from its latest fold on."""
-        current = defaultdict(list)
-        for commit in self._current_commits():
-            for folder in self._folders_of(commit.path):
-                name = folder.rpartition("=")[2]
-                current[name] = [folder] if commit.kind == _FOLD else [*current[name], folder]
-        return current
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        plain = super()._load(commits)
+        markers = filesystem.glob(self.spark, commits[0].path, f"_BUCKETS-{self.key}-*") if len(commits) == 1 else []
+        if not markers:
+            return plain
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in _LITERAL_PATH.items())
+        layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {markers[0].rpartition('-')[2]} BUCKETS"
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet OPTIONS ({options}) {layout} LOCATION :at",
+                {"at": filesystem.qualified(self.spark, commits[0].path)},
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """An unused name for an external table, whose entry is dropped afterwards. That leaves its files alone."""
+        name = f"haulshare_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class PartitionedTable(Table):
+    """A Parquet table that is partitioned by a column with a few known values, so that a filter on it skips files."""
+
+    folder_prefix = "commit="
+
+    def __init__(self, spark: SparkSession, path: str, column: str, values: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.column = column
+        self.values = values
+
+    def _write(self, rows: DataFrame, folder: str, values: Sequence[str] = ()) -> None:
+        self._writer(rows).partitionBy(self.column).save(folder)
+        written = {path.rpartition("=")[2] for path in filesystem.glob(self.spark, folder, f"{self.column}=*")}
+        empty = [f"{folder}/{self.column}={value}" for value in values or self.values if value not in written]
+        if empty and not written:
+            # Without rows Spark writes no file, and the table would not know its columns.
+            local_table(self.spark, [], rows.drop(self.column).schema).write.parquet(empty.pop())
+        for path in [folder, *empty]:
+            filesystem.make_folder(self.spark, path)
 
-    def _read_some(self, folders: Sequence[str]) -> DataFrame:
-        return self._read_folders(folders) if folders else self._load(self._commits()[-1:]).where(F.lit(False))
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return super()._read_folders(folders, basePath=self.path).drop("commit")
 
 
-class KeyedTable(SplitTable):
-    """A Parquet table with one row per key, to which each batch writes only the rows that it changes.
+class KeyedTable(PartitionedTable):
+    """A Parquet table in which the rows of some keys can be replaced. It is partitioned by the hash of the key.
 
-    Rows lie in buckets by the hash of their first key column, and a merge reads only the buckets that it touches.
-    Reading takes each key's newest row. A bucket that has had more than ``max_deltas`` writes is folded into one copy.
-    The setting ``spark.haulshare.tableBuckets`` gives the number of buckets of a new table.
+    A change joins the buckets that it touches with its keys and writes them anew, whole; a bucket's latest folder is all
+    there is to it. The number of buckets follows from the size of the first write, and is set again whenever the table
+    has doubled.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: StructType | str | None = None,
-        max_deltas: int = 32,
-    ):
-        super().__init__(spark, path, F.lit(None), schema)
-        self.key = list(key)
-        self.max_deltas = max_deltas
-        in_use = (name.rpartition("-of-")[2] for name in self._current_folders())
-        buckets = int(next(in_use, None) or spark.conf.get(TABLE_BUCKETS, str(DEFAULT_TABLE_BUCKETS)))
-        # With the hash that shuffles use, a task that holds one partition of the keys writes to few buckets.
-        self.part = F.concat(F.pmod(F.hash(self.key[0]), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+    def __init__(self, spark: SparkSession, path: str, key: str = "license_plate"):
+        super().__init__(spark, path, "bucket")
+        self.key = key
 
     def read(self) -> DataFrame:
-        """Each key's newest row."""
-        current = self._current_folders().values()
-        base = self._read_some([folders[0] for folders in current])
-        if not (later := [folder for folders in current for folder in folders[1:]]):
-            return base
-        changes = _with_version(self._read_folders(later))
-        unchanged = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(self._without_superseded(changes).drop("_version"))
-
-    def with_stored(self, arrivals: DataFrame | None, touched: DataFrame) -> DataFrame:
-        """``arrivals``, if any, together with the current rows that match ``touched``; these are marked ``is_stored``.
-
-        ``touched`` holds values of the leading key columns. The one shuffle, on those columns, both weeds out old
-        versions and brings each stored row to its arrivals, so merging them by key needs no other.
-        """
-        wanted, _ = sized_for_join(touched)
-        buckets = [row[0] for row in wanted.select(self.part).distinct().collect()]
-        rows = _with_version(self.read_parts(buckets)).join(wanted, touched.columns, "left_semi")
-        if arrivals is not None:
-            rows = rows.unionByName(arrivals, allowMissingColumns=True)
-        current = self._without_superseded(rows.repartition(*touched.columns))
-        return current.withColumn("is_stored", F.isnotnull("_version")).drop("_version")
+        """The table as it stands now. Later writes do not change the returned DataFrame."""
+        return self._with_buckets()[0].drop(self.column)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of these keys, which should be stored. Other buckets are not read."""
+        stored, count = self._with_buckets()
+        touched = stored.where(F.col(self.column).isin(self._touched(keys, count)))
+        return touched.drop(self.column).join(keys, self.key, "left_semi")
 
-    def upsert(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Insert or overwrite the given rows by key, unless a batch of this id was stored before."""
-        self.append(rows, batch_id)
-        if due := [name for name, folders in self._current_folders().items() if len(folders) > self.max_deltas]:
-            folded = self._without_superseded(_with_version(self.read_parts(due)).repartition(self.key[0]))
-            self._commit(folded.drop("_version"), _FOLD, f"folded.{batch_id}")
+    def replace(self, rows: DataFrame, batch_id: int | str = "all", buckets: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return it as stored."""
+        count = buckets or max(bucket_count(rows), _LEAST_KEYED_BUCKETS)
+        names = [f"{number}-of-{count}" for number in range(count)]
+        return self._load([self._commit(self._in_buckets(rows, count), _FULL, batch_id, values=names)])
 
-    def _without_superseded(self, rows: DataFrame) -> DataFrame:
-        newest = F.max("_version").over(Window.partitionBy(*self.key))
-        return rows.withColumn("_newest", newest).where("_version IS NULL OR _version = _newest").drop("_newest")
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | str) -> None:
+        """Make ``rows`` all that the table holds for ``keys``, unless a batch of this id was stored before.
 
+        ``keys`` should be stored, and must include those of ``rows``. A key without rows is deleted.
+        """
+        if self.last_batch() is None:
+            self.replace(rows, batch_id)
+        elif not self.has_batch(batch_id):
+            stored, count = self._with_buckets()
+            touched, due = self._touched(keys, count), bucket_count(stored)
+            others = stored.join(keys, self.key, "left_anti")
+            if due > 2 * count:
+                self.replace(rows.unionByName(others.drop(self.column)), batch_id, due)
+            else:
+                merged = rows.unionByName(others.where(F.col(self.column).isin(touched)).drop(self.column))
+                self._commit(self._in_buckets(merged, count), _PART, batch_id, values=touched)
+
+    def _with_buckets(self) -> tuple[DataFrame, int]:
+        """The latest folder of every bucket, and their number. Older commits are opened only until all are found."""
+        latest = {}
+        for commit in reversed(self._current_commits()):
+            for folder in filesystem.glob(self.spark, commit.path, f"{self.column}=*"):
+                latest.setdefault(folder.rpartition("=")[2], folder)
+                if folder.endswith(f"-of-{len(latest)}"):
+                    return self._read_folders(list(latest.values())), len(latest)
+        raise InputError(f"No whole table lies at {self.path}.")
+
+    def _bucket(self, count: int) -> Column:
+        return F.concat(F.pmod(F.hash(self.key), F.lit(count)), F.lit(f"-of-{count}"))
+
+    def _touched(self, keys: DataFrame, count: int) -> list[str]:
+        """The buckets of these keys; at least one, so that every commit can be read."""
+        return [row[0] for row in keys.select(self._bucket(count)).distinct().collect()] or [f"0-of-{count}"]
+
+    def _in_buckets(self, rows: DataFrame, count: int) -> DataFrame:
+        return rows.withColumn(self.column, self._bucket(count)).hint("rebalance", self.column)
 
-def _with_version(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("_version", F.col("_metadata.file_path"))
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        return super()._load(commits).drop(self.column)
 
 
 def change_kind(previous: Column, merged: Column, batch_id: int | str) -> dict[str, Column]:
-    """The columns by which a stored row records which batch wrote it last, and to what effect."""
+    """The columns by which a stored row records the last batch that concerned it, and to what effect."""
     kind = F.when(previous.isNull(), "inserted").when(previous.eqNullSafe(merged), UNCHANGED).otherwise("updated")
     return {"change_kind": kind, "batch_id": F.lit(str(batch_id))}
 

@@ -4,8 +4,11 @@ import os
 
 import pytest
 
+from haulshare.cli import main
 from haulshare.jobs.folder_sync import FolderSync
-from tests.support import rows_of, workbook
+from haulshare.jobs.report_run import run_folder_report
+from haulshare.sources.tables import Table
+from tests.support import assert_same_rows, rows_of, workbook
 
 LEDGER = "Rateios_Consolidado"
 HEADER = "MONTH_LABEL,PLACA,VALOR,Valor Equipamento\n"
@@ -44,25 +47,48 @@ def test_added_mended_replaced_and_removed_files(spark, drop, tmp_path):
         ("D", "m3", 4, 0, "inserted"),
     ]
     assert tables.quarantine.read().isEmpty()
-    assert rows_of(tables.charges.read_batch(2).select("file_path")) == [(f"{LEDGER}_mended.csv",)]
+    assert rows_of(tables.master.read()) == [("B", 50, None, None)]
+    assert {row.file_path for row in tables.charges.read().collect()} == {f"_{LEDGER}_stays.csv", f"{LEDGER}_mended.csv"}
+    touched = {name for row in tables.touched.read().collect() for name in row}
+    assert touched >= {"A", "B", "D"} and not touched & {"C", f"_{LEDGER}_stays.csv"}
 
     written = set(output.rglob("*"))
     assert [row.change_kind for row in tables.sync_folder(str(drop)).collect()] == ["unchanged"] * 4
     assert set(output.rglob("*")) == written
 
 
-def test_a_file_that_only_a_stopped_sync_saw_leaves_no_trace(spark, drop, tmp_path, monkeypatch):
+def test_files_that_came_or_left_only_for_a_stopped_sync_leave_no_trace(spark, drop, tmp_path, monkeypatch):
     def crash(*_):
         raise OSError("stopped")
 
     tables = FolderSync(spark, str(tmp_path / "out"))
     expected = rows_of(tables.sync_folder(str(drop)).select(*SHOWN))
     (drop / f"{LEDGER}_briefly.csv").write_text(f"{HEADER}m1,C,5,7000\nm1,E,5,\n")
+    away = (drop / f".{LEDGER}_goes.csv").rename(tmp_path / "away")
     monkeypatch.setattr(tables.files, "replace", crash)
     with pytest.raises(OSError, match="stopped"):
         tables.sync_folder(str(drop))
 
     (drop / f"{LEDGER}_briefly.csv").unlink()
+    away.rename(drop / f".{LEDGER}_goes.csv")
     resumed = FolderSync(spark, str(tmp_path / "out"))
     resumed.sync_folder(str(drop))
     assert rows_of(resumed.read().select(*SHOWN)) == expected
+
+
+def test_a_new_year_ages_all_rows_and_the_kept_table_gives_the_report_of_its_files(spark, tmp_path):
+    drop, kept = tmp_path / "drop", str(tmp_path / "kept")
+    drop.mkdir()
+    for year, plate in ((2025, "A"), (2026, "B")):
+        (drop / f"{LEDGER}_{plate}.csv").write_text(f"MONTH_LABEL,PLACA,VALOR,Ano Modelo\nMaio/2025,{plate},7,2020\n")
+        synced = FolderSync(spark, kept, year).sync_folder(str(drop))
+    ages = synced.select("license_plate", "fleet_age", "age_bucket", "change_kind")
+    assert rows_of(ages) == [("A", 6, "6 a 8 anos", "unchanged"), ("B", 6, "6 a 8 anos", "inserted")]
+
+    expected = run_folder_report(spark, str(drop), f"{tmp_path}/direct", as_of_year=2030).collect()
+    drop.rename(tmp_path / "gone")
+    assert main(["report", "--kept", "--input", kept, "--output", f"{tmp_path}/report", "--as-of-year", "2030"]) == 0
+
+    manifest = Table(spark, f"{tmp_path}/report/manifest").read().collect()
+    assert_same_rows([row[:3] for row in manifest], [row[:3] for row in expected])
+    assert rows_of(Table(spark, f"{tmp_path}/report/fleet_age_report").read().select("plates", "mean_age")) == [(2, 10)]

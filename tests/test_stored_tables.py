@@ -1,17 +1,21 @@
 """Stored tables, and the jobs that merge into them."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from haulshare.errors import InputError
-from haulshare.jobs.asset_month_table import AssetMonthTable
+from haulshare.jobs.asset_month_table import AssetMonthTable, build_asset_months, kept_table, read_kept
 from haulshare.jobs.cost_inputs import sync_cost_inputs
 from haulshare.jobs.restatement import RegistryRestatement
-from haulshare.operators.frames import local_table
+from haulshare.operators import composition, revenue
+from haulshare.operators.frames import as_doubles, local_table
+from haulshare.operators.tariffs import reprice
 from haulshare.plans import charges
+from haulshare.session import BUCKET_BYTES, stage
 from haulshare.sources.fleet import Fleet
-from haulshare.sources.tables import TABLE_BUCKETS, CsvTable, KeyedTable, Table
+from haulshare.sources.tables import CsvTable, KeyedTable, Table
 from tests.support import (
     SOME_DAY,
     assert_same_rows,
@@ -45,24 +49,46 @@ def test_a_batch_is_appended_once(spark, tmp_path):
         table.append(spark.range(1), "../elsewhere")
 
 
-def test_a_keyed_table_keeps_the_newest_row_across_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=3)
-    for batch_id in [0, 1, 2, 3, 4, 5, 2]:
-        rows = [(None, batch_id), (str(batch_id % 4), batch_id)]
-        table.upsert(local_table(spark, rows, "key string, version int"), batch_id)
+def test_a_keyed_table_replaces_and_deletes_the_rows_of_keys_once_per_batch(spark, tmp_path):
+    def change(batch_id, keys, rows):
+        keys, rows = local_table(spark, list(zip(keys)), "key string"), local_table(spark, rows, "key string, n int")
+        KeyedTable(spark, f"{tmp_path}/a=b [1]", "key").replace_keys(keys, rows, batch_id)
+        return rows_of(KeyedTable(spark, f"{tmp_path}/a=b [1]", "key").read())
 
-    assert dict(table.read().collect()) == {None: 5, "0": 4, "1": 5, "2": 2, "3": 3}
-    assert len(list(tmp_path.glob("*-fold-*/rows/part=*"))) == len(list(tmp_path.glob("*-fold-*"))) > 0
+    assert change(0, "", []) == []
+    assert change(1, "abc", [("a", 1), ("a", 2), ("b", 1), ("c", 1)]) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
+    assert change(2, "ab", [("a", 3)]) == change(1, "c", []) == change(3, "", []) == [("a", 3), ("c", 1)]
+    assert change(4, "ac", []) == []
 
 
-def test_a_merge_of_one_key_reads_only_its_bucket(spark, tmp_path):
-    with session_settings(spark, {TABLE_BUCKETS: "20"}):
-        KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(500), "first")
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    merged = table.with_stored(spark.range(7, 8), spark.range(7, 8))
+def test_buckets_follow_the_size_of_a_table_and_a_change_touches_only_its_own(spark, tmp_path, capsys):
+    def buckets_written():
+        return len(list(Path(table.location().removeprefix("file:")).glob("bucket=*")))
 
-    assert rows_of(merged) == [(7, False), (7, True)]
-    assert [len({Path(file).parent for file in rows.inputFiles()}) for rows in (merged, table.read())] == [1, 20]
+    table, one = KeyedTable(spark, str(tmp_path), "id"), spark.range(7, 8)
+    with session_settings(spark, {BUCKET_BYTES: "8k"}):
+        table.replace(stage(spark.range(12_000)))
+        at_first = buckets_written()
+        table.replace_keys(spark.range(40_000), spark.range(40_000), "grown")
+        table.replace_keys(one, one, "spread")
+        assert buckets_written() > 2 * at_first > 8
+        table.replace_keys(one, one.union(one), "small")
+
+    assert (buckets_written(), table.read().count(), rows_of(table.read_keys(one))) == (1, 40_001, [(7,), (7,)])
+    table.read_keys(one).explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+-of-", capsys.readouterr().out)
+
+
+def test_reports_from_the_stored_asset_months_do_not_shuffle_by_plate(spark, odd_dir, tmp_path, capsys):
+    build_asset_months(spark, odd_dir, f"{tmp_path}/it's [100%]", as_of_year=1999)
+    priced = reprice(read_kept(kept_table(spark.newSession(), f"{tmp_path}/it's [100%]"), as_of_year=2025))
+
+    for name, report in {"headline_summary": revenue.headline, "fleet_age_report": composition.fleet_age}.items():
+        report(priced).explain()
+        plan = capsys.readouterr().out
+        assert "Bucketed: true" in plan and "partitioning(license_plate" not in plan
+        assert_same_rows(as_doubles(report(priced)), stated(odd_dir, name))
+    assert spark.catalog.listTables() == []
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
