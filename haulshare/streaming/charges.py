@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 
 from haulshare.functions.months import label_year, month_start
 from haulshare.jobs.asset_month_table import AssetMonthTable
-from haulshare.operators import ledger, outliers
+from haulshare.operators import amount_sketches, ledger, outliers
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
-from haulshare.sources.tables import SplitTable, Table
+from haulshare.session import stage
+from haulshare.sources.tables import KeyedTable, PartitionedTable, Table
 from haulshare.streaming.job import StreamJob, add_to_totals, first_occurrences
 
 _SECONDS_PER_DAY = 86_400
+_TARGETS = ("main", "no_month")
 
 
 class LedgerIngest(StreamJob):
     """Cleans charges and appends each to the table ``main``, or to ``no_month`` if no month report can use it.
 
-    Both are parts of ``charges``, so that a batch is read once and lands in both or in neither.
+    Both are partitions of ``charges``, so that a batch is read once and lands in both or in neither.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.charges = SplitTable(spark, f"{folder}/charges", F.col("target"))
+        self.charges = PartitionedTable(spark, f"{folder}/charges", "target", _TARGETS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         target = F.when(F.isnull("month_label"), "no_month").otherwise("main").alias("target")
         self.charges.append(ledger.clean(batch).select("row_seq", *ledger.CHARGE_COLUMNS, target), batch_id)
 
-    def read(self, targets: Sequence[str] = ("main", "no_month")) -> DataFrame:
-        return self.charges.read_parts(targets)
+    def read(self, targets: Sequence[str] = _TARGETS) -> DataFrame:
+        return self.charges.read().where(F.col("target").isin(*targets))
 
 
 class AssetMonths(StreamJob):
@@ -145,3 +147,32 @@ class OutlierAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+class RollingFences(StreamJob):
+    """Keeps ``amount_sketches``, from which the outlier fences of any months follow without reading a charge again.
+
+    A batch is reduced to one sketch per month, fund and entry type, and merged into the stored sketches of its months.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, window_months: int = 12):
+        super().__init__(spark, folder)
+        self.window_months = window_months
+        self.sketches = KeyedTable(spark, f"{folder}/amount_sketches", "month_start")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sketches.has_batch(batch_id):
+            return
+        sketches = stage(amount_sketches.summarise(ledger.clean(batch)))
+        months = sketches.select("month_start")
+        if self.sketches.last_batch() is not None:
+            sketches = amount_sketches.combine(sketches.unionByName(self.sketches.read_keys(months)))
+        self.sketches.replace_keys(months, sketches, batch_id)
+
+    def read(self) -> DataFrame:
+        return amount_sketches.rolling_fences(self.sketches.read(), self.window_months)
+
+    def fences_of(self, months: Sequence[date]) -> DataFrame:
+        """Each fund's and entry type's fences over the months in which these days lie."""
+        chosen = F.col("month_start").isin([day.replace(day=1) for day in months])
+        return amount_sketches.fences(self.sketches.read().where(chosen))

@@ -1,5 +1,7 @@
 """Streaming jobs on hand-worked batches. Every job is killed once after storing a batch, so that batch is replayed."""
 
+import math
+import random
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulshare.errors import InputError
+from haulshare.functions.months import MONTH_NAMES
 from haulshare.operators.frames import as_doubles
 from haulshare.sources.fleet import Fleet
 from haulshare.streaming import charges
@@ -108,6 +111,35 @@ def test_alerts_use_the_fences_of_history(spark, run, tmp_path):
     assert_same_rows(job.read().select("row_seq", "lower_fence", "upper_fence"), [(1, 8, 16), (6, 8, 16)])
 
 
+def test_sketched_fences_of_any_months_are_within_one_percent_of_rank(run):
+    chance = random.Random(3)
+    sizes = {date(2023, 1, 1): 3, date(2023, 12, 1): 30_000, date(2024, 1, 1): 9_000, date(2024, 12, 1): 40}
+    amounts = {month: [round(chance.lognormvariate(size % 7, 1), 2) for _ in range(size)] for month, size in sizes.items()}
+    rows = [
+        {"month_label": f"{MONTH_NAMES[month.month - 1]}/{month.year}", "transaction_amount": str(amount)}
+        for month in sizes
+        for amount in amounts[month]
+    ]
+    rows += [{"transaction_amount": "n/d"}, {"month_label": "2024-01", "transaction_amount": "1"}] * 4
+    rows = numbered(chance.sample(rows, len(rows)) + [{"fund": "too small", "transaction_amount": "1"}] * 3)
+
+    job = run(charges.RollingFences, [], rows[:15_000], rows[15_000:])
+
+    january, december, next_january, next_december = sizes
+    windows = {december: [january, december], next_january: [december, next_january]}
+    windows[next_december] = [next_january, next_december]
+    results = [(row, windows.pop(row.month_start)) for row in job.read().collect()]
+    results.append((job.fences_of([date(2023, 12, 24), next_december]).first(), [december, next_december]))
+    assert not windows
+    for row, months in results:
+        ordered = sorted(amount for month in months for amount in amounts[month])
+        assert (row.fund, row.charges) == (None, len(ordered))
+        for share, estimate in ((0.25, row.q1), (0.75, row.q3)):
+            assert ordered[math.floor((share - 0.01) * len(ordered))] <= estimate
+            assert estimate <= ordered[math.ceil((share + 0.01) * len(ordered))]
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+
+
 def test_a_workbook_delivered_twice_counts_once(run):
     def arrival(name, content):
         return f"Base_Veiculos_Unificada_{name}.xlsx", SOME_DAY, content
