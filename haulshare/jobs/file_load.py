@@ -1,11 +1,13 @@
 """Loading raw files into tables in one go. Each job replaces its tables below the output folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulshare.errors import explaining_bad_rows
-from haulshare.operators import ledger
+from haulshare.errors import InputError, explaining_bad_rows
+from haulshare.jobs.asset_month_table import built_table
+from haulshare.operators import asset_months, ledger, registry
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, large_csv
 from haulshare.sources.drop_folder import DEFAULT_PATTERNS, Patterns, UnpackedFiles
@@ -30,13 +32,15 @@ def ingest_ledgers(
     patterns: Patterns = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Load the ledger files into the table ``ledger`` and return its rows. Failed files go to ``quarantine``."""
-    return _load(UnpackedFiles(files, roles, patterns), UnpackedFiles.ledger_rows, output_folder, "ledger")
+    unpacked = UnpackedFiles(files, roles, patterns)
+    return _load(unpacked, unpacked.ledger_rows(), Table(files.sparkSession, f"{output_folder}/ledger"), output_folder)
 
 
 def ingest_registry(files: DataFrame, output_folder: str, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
     """Unpack the registry workbooks into ``registry_rows`` and return them. What is skipped goes to ``quarantine``."""
     unpacked = UnpackedFiles(files, [drop_folder.REGISTRY], patterns)
-    return _load(unpacked, UnpackedFiles.registry_rows, output_folder, "registry_rows")
+    table = Table(files.sparkSession, f"{output_folder}/registry_rows")
+    return _load(unpacked, unpacked.registry_rows(), table, output_folder)
 
 
 def load_folder(
@@ -47,16 +51,39 @@ def load_folder(
     patterns: Patterns = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Turn a drop folder into the table ``asset_months`` and return its rows. What fails goes to ``quarantine``."""
-    unpacked = UnpackedFiles(drop_folder.read_files(spark, input_folder, patterns), patterns=patterns)
-    return _load(unpacked, lambda files: files.asset_months(as_of_year), output_folder, "asset_months")
+    unpacked = UnpackedFiles(drop_folder.read_files(spark, input_folder), patterns=patterns)
+    return _load(unpacked, unpacked.asset_months(as_of_year), built_table(spark, output_folder), output_folder)
 
 
-def _load(unpacked: UnpackedFiles, rows: Callable[[UnpackedFiles], DataFrame], folder: str, name: str) -> DataFrame:
-    problems = unpacked.problems()
-    spark = problems.sparkSession
-    stored, _ = run_together(
+def load_consolidated_workbooks(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    as_of_year: int | None = None,
+    patterns: Patterns = DEFAULT_PATTERNS,
+) -> DataFrame:
+    """Load a ledger and a vehicle base that come as a few workbooks of any size, and return their asset-months.
+
+    Writes the tables ``ledger``, ``registry_master`` and ``asset_months``. Broken registry sheets go to ``quarantine``.
+    Each ledger file is a large share of all charges here, so an unreadable one raises ``InputError`` instead, and so
+    does a folder without any; the three tables then stay as they were.
+    """
+    files = drop_folder.read_files(spark, input_folder)
+    drop_folder.require_ledger(files, input_folder, patterns)
+    unpacked = UnpackedFiles(files, patterns=patterns)
+    quarantine = Table(spark, f"{output_folder}/quarantine").replace(unpacked.problems())
+    if failed := quarantine.where(F.col("role").isin(*drop_folder.LEDGER_ROLES)).orderBy("file_path").first():
+        raise InputError(f"The ledger is unreadable: {failed.file_path}: {failed.reason}.")
+
+    charges, master = run_together(
         spark,
-        lambda: Table(spark, f"{folder}/{name}").replace(rows(unpacked)),
-        lambda: Table(spark, f"{folder}/quarantine").replace(problems),
+        lambda: Table(spark, f"{output_folder}/ledger").replace(unpacked.ledger_rows()),
+        lambda: Table(spark, f"{output_folder}/registry_master").replace(registry.master(unpacked.vehicles())),
     )
-    return stored
+    months = asset_months.build(charges, master, as_of_year, F.struct("file_path", "row_no"))
+    return built_table(spark, output_folder).replace(months)
+
+
+def _load(unpacked: UnpackedFiles, rows: DataFrame, table: Table, folder: str) -> DataFrame:
+    quarantine = Table(table.spark, f"{folder}/quarantine")
+    return run_together(table.spark, lambda: table.replace(rows), lambda: quarantine.replace(unpacked.problems()))[0]

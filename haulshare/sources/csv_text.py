@@ -16,10 +16,13 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|(?<![^,\r\n])"{_QUOTED_TEXT}"|(?<=[^,\r\n])")*+"'
-CLOSES_MID_FIELD = rf'\A{_QUOTED_TEXT}"[^,\r]'
+_ANY_RECORD = rf"(?=[^\r\n]){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+# A quoted field that runs over a line break and goes on after its closing quote has swallowed other records.
+_SWALLOWS_RECORDS = rf'\A(?:{_ANY_FIELD},)*?"(?:[^"\n]++|"")*+\n{_QUOTED_TEXT}"[^,\r]'
 
 NOT_UTF8 = "is not valid utf-8"
 TOO_LONG = "is longer than the header"
+UNCLOSED = "ends inside quotes"
 
 
 def cells(record: Column) -> Column:
@@ -43,21 +46,48 @@ def with_records(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("records", records).withColumn("headers", headers).withColumns(results).drop("content")
 
 
-@cache
-def _block_columns() -> tuple[Column, Column, dict[str, Column]]:
-    text, records, is_first = F.col("content").cast("string"), F.col("records"), F.col("block_start") == 0
-    unmarked = F.when(is_first & text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    found = F.regexp_extract_all(unmarked, F.lit(rf"(?=[^\r\n]){_ANY_FIELD}(?:,{_ANY_FIELD})*+"), 0)
+def raw_records() -> Column:
+    """The records of a block's ``content``, the header included, in a form from which ``record_fault`` can judge them.
+
+    They keep bytes that are no UTF-8, and a carriage return that is no part of a line end.
+    """
+    pattern, text = F.lit(rf"{_ANY_RECORD}(?:\r(?=[^\r\n]))?"), _unmarked_text()
+    # Latin-1 gives one character per byte.
+    bytewise = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), pattern, 0)
+    restored = F.transform(bytewise, lambda record: F.encode(record, "ISO-8859-1").cast("string"))
+    return F.when(F.is_valid_utf8(text), F.regexp_extract_all(text, pattern, 0)).otherwise(restored)
+
+
+def record_fault(record: Column) -> Column:
+    """Why one of the ``raw_records`` cannot be loaded in full under the row's ``headers``; null if it can."""
+    return (
+        F.when(~F.is_valid_utf8(record), NOT_UTF8)
+        .when(record.contains("\n") & record.rlike(_SWALLOWS_RECORDS), "leaves a quote open")
+        .when(record.endswith("\r"), "has an unquoted carriage return")
+        .when(_is_too_long(record), TOO_LONG)
+    )
+
+
+def _unmarked_text() -> Column:
+    content, mark = F.col("content"), "\N{BYTE ORDER MARK}".encode()
+    is_marked = (F.col("block_start") == 0) & F.startswith(content, F.lit(mark))
+    return F.when(is_marked, F.substr(content, F.lit(len(mark) + 1))).otherwise(content).cast("string")
+
 
-    def is_too_long(record: Column) -> Column:
-        commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-        return F.when(commas >= F.array_size("headers"), F.size(cells(record)) > F.size("headers"))
+def _is_too_long(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(commas >= F.array_size("headers"), F.size(cells(record)) > F.size("headers"))
 
+
+@cache
+def _block_columns() -> tuple[Column, Column, dict[str, Column]]:
+    records, is_first = F.col("records"), F.col("block_start") == 0
+    found = F.regexp_extract_all(_unmarked_text(), F.lit(_ANY_RECORD), 0)
     fault = (
-        F.when(~F.is_valid_utf8(text), f"the file {NOT_UTF8}")
-        .when(F.try_element_at(records, F.lit(-1)).rlike(ENDS_INSIDE_QUOTES), "the file ends inside quotes")
+        F.when(~F.is_valid_utf8(F.col("content").cast("string")), f"the file {NOT_UTF8}")
+        .when(F.try_element_at(records, F.lit(-1)).rlike(ENDS_INSIDE_QUOTES), f"the file {UNCLOSED}")
         .when(is_first & F.isnull("headers"), "the file is empty")
-        .when(F.exists(records, is_too_long), f"a record {TOO_LONG}")
+        .when(F.exists(records, _is_too_long), f"a record {TOO_LONG}")
     )
     results = {
         "records": F.when(is_first, F.slice(records, 2, F.size(records))).otherwise(records),

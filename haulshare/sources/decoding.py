@@ -1,7 +1,8 @@
-"""Turning the bytes of workbooks into rows of text cells, inside Spark tasks.
+"""Turning workbooks into rows of text cells, inside Spark tasks.
 
 This is the only step that Spark cannot express. It does no more than unpack: headers, types and validity are left to
-DataFrame operators.
+DataFrame operators. An archive is read by ranges and its rows are passed on as they are parsed, so a task's memory does
+not grow with a workbook or a sheet. What a task cannot finish alone is marked ``is_open`` for ``workbooks.completed``.
 """
 
 import hashlib
@@ -11,17 +12,22 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
+from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
 from haulshare.session import ship_with_tasks
+from haulshare.sources.loose_files import CHANGED_FILE, open_file
 
 ship_with_tasks(__name__)
 
 # One record per data row, and one without a row_no that closes each sheet or file and says what was wrong with it.
-# Only that one has the sheet's headers; its rows carry their digest, the layout_id.
+# Only that one has the sheet's headers; its rows carry their digest, the layout_id. A record with a string_no holds
+# one of the shared strings that tasks do not keep, and string_nos says in which columns a row or header needs these.
 RECORD_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -31,13 +37,20 @@ RECORD_SCHEMA = pa.schema(
         "layout_id": pa.string(),
         "headers": pa.list_(pa.string()),
         "cells": pa.list_(pa.string()),
+        "string_nos": pa.map_(pa.int32(), pa.int64()),
+        "is_open": pa.bool_(),
+        "string_no": pa.int64(),
         "problem": pa.string(),
     }
 )
 
 _BATCH_ROWS = 5_000
+_READ_BYTES = 1 << 20
+_PARSED_BYTES = 1 << 14
+# What Python spends on holding a string, beside its characters.
+_STRING_OVERHEAD = 64
 _INT_MAX = 2**31 - 1
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x((?i:00[0-9a-f]{2}|fff[ef]))_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
@@ -45,114 +58,218 @@ _DAMAGE = (
 Cells = list[str | None]
 
 
-def decode_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: from ``file_path``, ``role``, ``only_sheet`` and ``content`` or ``problem`` to records."""
-    records = (
-        (file["file_path"], file["role"], *record)
-        for batch in batches
-        for file in batch.to_pylist()
-        for record in _workbook_records(file["content"], file["only_sheet"], file["problem"])
-    )
+class _Record(NamedTuple):
+    sheet_name: str | None = None
+    row_no: int | None = None
+    layout_id: str | None = None
+    headers: Cells | None = None
+    cells: Cells | None = None
+    string_nos: list[tuple[int, int]] | None = None
+    is_open: bool = False
+    string_no: int | None = None
+    problem: str | None = None
+
+
+class _StoreError(Exception):
+    """A read that may succeed next time. It is no damage to the workbook, so it fails the task and Spark retries."""
+
+
+class _RangedFile(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file = file
+        self.seek, self.tell, self.seekable, self.readable = file.seek, file.tell, file.seekable, file.readable
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self.file.readinto(buffer) if self.tell() < self.file.size() else 0
+        except OSError as error:
+            raise _StoreError(str(error)) from error
+
+
+def plan_parts(part_bytes: int, location: str, size_bytes: int, only_sheet: str | None) -> list[list[str] | None]:
+    """A workbook's sheets in groups for a task each: a large sheet alone, small ones up to ``part_bytes`` together.
+
+    None stands for all sheets. That is also the plan for a damaged workbook, whose task then finds the reason.
+    """
+    if only_sheet is not None or size_bytes <= part_bytes:
+        return [None]
+    try:
+        with _open_archive({"location": location, "size_bytes": size_bytes}) as archive:
+            sheets, sizes = _index(archive)[0], {entry.filename: entry.compress_size for entry in archive.infolist()}
+    except _DAMAGE:
+        return [None]
+    parts, room = [], 0
+    for name, member in sheets.items():
+        if not parts or sizes.get(member, 0) > room:
+            parts, room = [*parts, []], part_bytes
+        parts[-1].append(name)
+        room -= sizes.get(member, 0)
+    return parts if len(parts) > 1 else [None]
+
+
+def decode_workbooks(held_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: from parts of workbooks to records. A task keeps at most ``held_bytes`` of shared strings.
+
+    A part has ``file_path``, ``role`` and ``only_sheet``, and either the whole ``content`` or else a ``location`` with
+    ``size_bytes``, its ``sheets`` and its ``part_no``.
+    """
+    parts = (part for batch in batches for row in range(len(batch)) for part in batch.slice(row, 1).to_pylist())
+    records = ((part["file_path"], part["role"], *record) for part in parts for record in _records(part, held_bytes))
     for chunk in batched(records, _BATCH_ROWS):
         yield pa.record_batch(list(zip(*chunk, strict=True)), RECORD_SCHEMA)
 
 
-def _failed(sheet_name: str | None, problem: str) -> tuple:
-    return sheet_name, None, None, None, None, problem
+@contextmanager
+def _open_archive(part: dict) -> Iterator[zipfile.ZipFile]:
+    if "content" in part:
+        yield zipfile.ZipFile(io.BytesIO(part["content"]))
+        return
+    with open_file(part["location"]) as file:
+        if file.size() != part["size_bytes"]:
+            raise OSError(CHANGED_FILE)
+        yield zipfile.ZipFile(io.BufferedReader(_RangedFile(file), _READ_BYTES))
 
 
-def _workbook_records(content: bytes, only_sheet: str | None, problem: str | None) -> Iterator[tuple]:
+def _records(part: dict, held_bytes: int) -> Iterator[_Record]:
+    only_sheet, has_passed_on = part["only_sheet"], part.get("sheets") is not None
     try:
-        if problem:
-            raise OSError(problem)
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        parts, strings = _workbook_index(archive)
-        if only_sheet is not None:
-            parts = {name: part for name, part in parts.items() if name == only_sheet}
-        if not parts:
-            raise ValueError(f"it has no sheet named {only_sheet}" if only_sheet else "it has no sheets")
+        with _open_archive(part) as archive:
+            sheets, shared_strings = _index(archive)
+            if only_sheet not in (None, *sheets) or not sheets:
+                raise ValueError(f"it has no sheet named {only_sheet}" if only_sheet else "it has no sheets")
+            reader = _SheetReader(part["file_path"], shared_strings, held_bytes)
+            if not part.get("part_no"):
+                for string_no, text in enumerate(shared_strings, start=len(reader.strings)):
+                    has_passed_on = True
+                    yield _Record(cells=[text], is_open=True, string_no=string_no)
+            for name in [only_sheet] if only_sheet else part.get("sheets") or sheets:
+                yield from reader.records(name, _children(archive, sheets[name], "sheetData"))
     except _DAMAGE as error:
-        yield _failed(None, f"unreadable workbook: {error}")
-        return
-    for name, part in parts.items():
-        try:
-            rows = _sheet_rows(archive, part, strings)
-        except _DAMAGE as error:
-            yield _failed(name, f"broken sheet {name}: {error}")
-            continue
-        headers = rows.pop(1, [])
-        layout_id = hashlib.blake2b(repr(headers).encode(), digest_size=12).hexdigest()
-        for row_no, cells in rows.items():
-            yield name, row_no, layout_id, None, cells, None
-        yield name, None, layout_id, headers, None, None
-
-
-def _workbook_index(archive: zipfile.ZipFile) -> tuple[dict[str, str | None], list[str]]:
-    """The archive member of each sheet, by the sheet's name, and the shared strings."""
-    members, strings = {}, []
+        yield _Record(is_open=has_passed_on, problem=f"unreadable workbook: {error}")
+
+
+def _index(archive: zipfile.ZipFile) -> tuple[dict[str, str | None], Iterator[str]]:
+    """The archive member of each sheet, by the sheet's name, and the shared strings, which are not read yet."""
+    members, strings = {}, iter(())
     for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         member = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
         members[link.attrib["Id"]] = member
         if link.attrib["Type"].endswith("/sharedStrings"):
-            strings = [_rich_text(item) for item in _elements(archive, member, "si")]
-    parts = {}
-    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+            strings = (_rich_text(item) for item in _children(archive, member) if _tag(item) == "si")
+    sheets = {}
+    for sheet in _children(archive, "xl/workbook.xml", "sheets"):
         link_id = next((value for name, value in sheet.items() if name.endswith("}id")), None)
-        parts[sheet.attrib["name"]] = members.get(link_id)
-    return parts, strings
-
-
-def _sheet_rows(archive: zipfile.ZipFile, member: str | None, strings: list[str]) -> dict[int, Cells]:
-    """The non-empty rows by number. The file format limits a sheet to about a million rows."""
-    rows, row_no = {}, 0
-    for row in _elements(archive, member, "row"):
-        row_no = int(row.get("r", row_no + 1))
-        if not 0 < row_no <= _INT_MAX:
-            raise ValueError(f"{row_no} is no row number")
-        texts, column = {}, 0
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            if text := _cell_text(cell, strings):
-                texts[column] = text
-        if texts:
-            rows[row_no] = [texts.get(position) for position in range(1, max(texts) + 1)]
-    return rows
-
-
-def _elements(archive: zipfile.ZipFile, member: str | None, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _tag(element) == tag:
-                yield element
-                element.clear()
+        sheets[sheet.attrib["name"]] = members.get(link_id)
+    return sheets, strings
 
 
-def _tag(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+class _SheetReader:
+    """Reads a workbook's sheets with its first shared strings. These include the common ones, which are used early."""
+
+    def __init__(self, file_path: str, shared_strings: Iterator[str], held_bytes: int) -> None:
+        self.file_path, self.strings, self.has_all_strings, self._columns = file_path, [], True, {"": 0}
+        for text in shared_strings:
+            self.strings.append(text)
+            if (held_bytes := held_bytes - len(text) - _STRING_OVERHEAD) < 0:
+                self.has_all_strings = False
+                break
+
+    def records(self, name: str, rows: Iterator[Element]) -> Iterator[_Record]:
+        """A sheet's data rows and its closing record. If it breaks after rows were passed on, that record is open."""
+        headers, header_strings, layout_id, has_passed_on = [], None, _layout_id([]), False
+        try:
+            for chunk in batched(self._rows(rows), _BATCH_ROWS):
+                has_passed_on = True
+                for row_no, cells, string_nos in chunk:
+                    if row_no == 1:
+                        headers, header_strings = cells, string_nos
+                        layout_id = _layout_id([self.file_path, cells, string_nos] if string_nos else cells)
+                    else:
+                        yield _Record(name, row_no, layout_id, None, cells, string_nos, bool(string_nos))
+        except _DAMAGE as error:
+            yield _Record(name, is_open=has_passed_on, problem=f"broken sheet {name}: {error}")
+        else:
+            yield _Record(name, None, layout_id, headers, None, header_strings, bool(header_strings))
+
+    def _rows(self, rows: Iterator[Element]) -> Iterator[tuple[int, Cells, list[tuple[int, int]] | None]]:
+        """The number, the cells and the missing strings of each row that is not empty."""
+        row_no = 0
+        for row in rows:
+            earlier, row_no = row_no, int(row.get("r", row_no + 1))
+            if not earlier < row_no <= _INT_MAX:
+                raise ValueError(f"row {row_no} follows row {earlier}")
+            texts, string_nos, column = {}, {}, 0
+            for cell in row:
+                column = self._column(cell.get("r", "")) or column + 1
+                content = self._content(cell)
+                if isinstance(content, int):
+                    texts[column], string_nos[column - 1] = None, content
+                elif content:
+                    texts[column] = content
+            if texts:
+                yield row_no, list(map(texts.get, range(1, max(texts) + 1))), list(string_nos.items()) or None
+
+    def _column(self, cell_address: str) -> int:
+        letters = cell_address.rstrip("0123456789")
+        if letters not in self._columns:
+            if not re.fullmatch("[A-Z]{1,3}", letters):
+                raise ValueError(f"{cell_address} is no cell address")
+            self._columns[letters] = 26 * self._column(letters[:-1]) + ord(letters[-1]) - ord("A") + 1
+        return self._columns[letters]
 
+    def _content(self, cell: Element) -> str | int | None:
+        """A cell's text, or the number of its shared string if that is not at hand."""
+        for child in cell:
+            tag, kind = _tag(child), cell.get("t")
+            if tag == "is":
+                return _rich_text(child)
+            if tag == "v" and child.text:
+                if kind == "s":
+                    return self._shared_string(int(child.text))
+                return ("TRUE" if child.text in ("1", "true") else "FALSE") if kind == "b" else child.text
+        return None
 
-def _column_number(cell_address: str) -> int:
-    letters = cell_address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"{cell_address} is no cell address")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    def _shared_string(self, number: int) -> str | int:
+        if not 0 <= number < (len(self.strings) if self.has_all_strings else _INT_MAX):
+            raise ValueError(f"there is no shared string {number}")
+        return self.strings[number] if number < len(self.strings) else number
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
-    for child in cell:
-        if _tag(child) == "is":
-            return _rich_text(child)
-        if _tag(child) == "v" and child.text:
-            if cell.get("t") == "s":
-                return strings[int(child.text)]
-            if cell.get("t") == "b":
-                return "TRUE" if child.text in ("1", "true") else "FALSE"
-            return child.text
-    return None
+def _layout_id(header: object) -> str:
+    return hashlib.blake2b(repr(header).encode(), digest_size=12).hexdigest()
+
+
+def _children(archive: zipfile.ZipFile, member: str | None, parent_tag: str | None = None) -> Iterator[Element]:
+    """The elements below a member's root, or below that child of it. Each leaves the tree once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+
+    def take(stop: int | None) -> list[Element]:
+        parent = document.find(f"*/{{*}}{parent_tag}" if parent_tag else "*")
+        if parent is None:
+            return []
+        complete = parent[:stop]
+        del parent[:stop]
+        return complete
+
+    with archive.open(member) as stream:
+        while piece := stream.read(_PARSED_BYTES):
+            parser.feed(piece)
+            yield from take(-1)
+    parser.close()
+    yield from take(None)
+
+
+def _tag(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element) -> str:
     """The text of all runs, without the phonetic hints."""
-    nodes = (node for child in item if _tag(child) != "rPh" for node in child.iter() if _tag(node) == "t")
-    text = "".join(node.text or "" for node in nodes)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = ""
+    for child in item:
+        if (tag := _tag(child)) == "t":
+            text += child.text or ""
+        elif tag != "rPh":
+            text += "".join(node.text or "" for node in child.iter() if _tag(node) == "t")
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text

@@ -6,8 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from haulshare import filesystem
 from haulshare.errors import InputError
@@ -15,7 +14,7 @@ from haulshare.operators import asset_months, ledger, registry
 from haulshare.operators.frames import local_table
 from haulshare.operators.joins import join_lookup, sized_for_join
 from haulshare.session import stage
-from haulshare.sources import csv_text, decoding, loose_files
+from haulshare.sources import csv_text, loose_files, workbooks
 from haulshare.sources.inputs import read_input
 
 REGISTRY = "registry"
@@ -30,14 +29,15 @@ VERSION = ["file_path", "size_bytes", "modified_at"]
 OUTCOME_SCHEMA = "file_path string, role string, status string, stored_rows bigint, reason string"
 REGISTRY_ROWS_SCHEMA = "file_path string, sheet_name string, row_no bigint, headers array<string>, cells array<string>"
 
-# One large workbook is decoded by one task; staging it in parts lets many tasks share the steps after that.
+# One large sheet is decoded by one task; staging it in parts lets many tasks share the steps after that.
 _STAGED_ROWS_PER_FILE = 100_000
 
-_RECORDS = from_arrow_schema(decoding.RECORD_SCHEMA).add("layout", ArrayType(IntegerType()))
+_RECORDS = StructType([*workbooks.RECORDS, StructField("layout", ArrayType(IntegerType()))])
 _IS_ROW = "row_no IS NOT NULL"
 _IS_READABLE_SHEET = "row_no IS NULL AND problem IS NULL"
 
 Patterns = Mapping[str, Sequence[str]]
+_Reader = Callable[[DataFrame], DataFrame]
 
 # The relative paths that give a file its role; the first role that matches wins. "*" stands for any text without a
 # slash, and "**/" for any number of folders.
@@ -52,12 +52,12 @@ DEFAULT_PATTERNS: Patterns = {
 }
 
 
-def read_files(spark: SparkSession, folder: str, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, whatever its name or size: ``file_path``, ``modified_at`` and ``size_bytes``.
 
     A loose file has its ``location``, and is not read yet. Files can also be packed in a ``source_files`` table, the
-    cheaper way to keep millions of small ones; these have their ``file_bytes``. Beside that table, the loose files that
-    have a role count too and replace packed ones of the same path, while other tables and files are left out.
+    cheaper way to keep millions of small ones; these have their ``file_bytes``. The loose files beside that table count
+    too and replace packed ones of the same path; only the other tables are left out.
     """
     if not filesystem.exists(spark, folder):
         raise InputError(f"The drop folder is absent: nothing lies at {folder}.")
@@ -65,12 +65,9 @@ def read_files(spark: SparkSession, folder: str, patterns: Patterns = DEFAULT_PA
         return loose_files.list_files(spark, folder)
 
     packed = with_sizes(read_input(spark, folder, "source_files"))
-    has_role = re.compile("|".join(_as_regex(glob) for globs in patterns.values() for glob in globs)).fullmatch
-    beside = filesystem.entries(spark, folder)
-    if not any(not name.endswith(".parquet") and (is_folder or has_role(name)) for name, is_folder in beside):
+    if all(name.endswith(".parquet") for name in filesystem.entries(spark, folder)):
         return packed
     loose = loose_files.list_files(spark, folder, skip_tables=True)
-    loose = loose.where(file_role(F.col("file_path"), patterns) != IGNORED)
     return with_paths(packed, loose, "left_anti").unionByName(loose, allowMissingColumns=True)
 
 
@@ -100,6 +97,12 @@ def discover(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFra
     return sizes.select("file_path", file_role(F.col("file_path"), patterns).alias("role"), "size_bytes")
 
 
+def require_ledger(files: DataFrame, folder: str, patterns: Patterns = DEFAULT_PATTERNS) -> None:
+    """Raise ``InputError`` unless one of the files of ``folder`` is named like a ledger."""
+    if files.where(file_role(F.col("file_path"), patterns).isin(*LEDGER_ROLES)).isEmpty():
+        raise InputError(f"The ledger is absent: no file in {folder} is named like one.")
+
+
 def versions(files: DataFrame, patterns: Patterns = DEFAULT_PATTERNS) -> DataFrame:
     """The ``VERSION`` of each file that has a role."""
     return files.where(file_role(F.col("file_path"), patterns) != IGNORED).select(*VERSION).distinct()
@@ -127,8 +130,8 @@ def select_files(files: DataFrame, roles: Sequence[str] = (), patterns: Patterns
 class UnpackedFiles:
     """The content of the files of some roles. They are decoded once, on construction, however many outputs are taken.
 
-    Files are spread over tasks, and so are the blocks of a loose CSV file. A file that cannot be read becomes a row of
-    ``problems`` and never stops the job.
+    Files are spread over tasks, and so are the blocks of a loose CSV file and the sheets of a loose workbook. A file
+    that cannot be read becomes a row of ``problems`` and never stops the job.
     """
 
     def __init__(self, files: DataFrame, roles: Sequence[str] = (), patterns: Patterns = DEFAULT_PATTERNS):
@@ -139,7 +142,8 @@ class UnpackedFiles:
             decoded.append(_csv_records(selected.where(is_csv)))
         if self._roles != {LEDGER_CSV}:
             decoded.append(_workbook_records(selected.where(~is_csv)))
-        self._records = stage(_stacked(decoded), _STAGED_ROWS_PER_FILE)
+        stored = stage(_stacked(decoded), _STAGED_ROWS_PER_FILE)
+        self._records = stored if self._roles == {LEDGER_CSV} else workbooks.completed(stored)
         self._registries = self._of_role(REGISTRY)
 
     def ledger_rows(self) -> DataFrame:
@@ -191,8 +195,7 @@ class UnpackedFiles:
 
 def _csv_records(files: DataFrame) -> DataFrame:
     """A row per record with its file's layout, and from each file's first block a closing one with its problem."""
-    alone = {"block_start": F.lit(0).cast("bigint"), "headers": F.lit(None).cast("array<string>")}
-    blocks = _with_content(files, loose_files.csv_blocks, alone | {"earlier_rows": F.lit(0).cast("bigint")})
+    blocks = _by_storage(files, _packed_csv_blocks, loose_files.csv_blocks)
     readable = F.when(F.isnull("problem"), F.col("records")).otherwise(F.array())
     laid_out = csv_text.with_records(blocks).withColumn("layout", ledger.column_positions())
     rows = laid_out.select("*", F.posexplode(F.concat(F.array(F.lit(None)), readable)).alias("number", "record"))
@@ -206,23 +209,24 @@ def _csv_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _packed_csv_blocks(files: DataFrame) -> DataFrame:
+    alone = dict.fromkeys(("block_start", "earlier_rows"), F.lit(0).cast("bigint"))
+    unknown = {"headers": F.lit(None).cast("array<string>"), "problem": F.lit(None).cast("string")}
+    return files.select("file_path", "role", F.col("file_bytes").alias("content")).withColumns(alone | unknown)
+
+
 def _workbook_records(files: DataFrame) -> DataFrame:
-    workbooks = _with_content(files, lambda loose: loose_files.with_content(loose_files.whole_files(loose)), {})
-    only_sheet = F.when(F.col("role") == LEDGER_WORKBOOK, LEDGER_SHEET).alias("only_sheet")
-    hinted = workbooks.select("file_path", "role", "content", "problem", only_sheet)
-    return hinted.mapInArrow(decoding.decode_workbooks, from_arrow_schema(decoding.RECORD_SCHEMA))
+    only_sheet = F.when(F.col("role") == LEDGER_WORKBOOK, LEDGER_SHEET)
+    return _by_storage(files.withColumn("only_sheet", only_sheet), workbooks.packed_records, workbooks.loose_records)
 
 
-def _with_content(
-    files: DataFrame, read_loose: Callable[[DataFrame], DataFrame], if_packed: dict[str, Column]
-) -> DataFrame:
-    """Packed and loose files alike, with their ``content`` or a ``problem``."""
+def _by_storage(files: DataFrame, read_packed: _Reader, read_loose: _Reader) -> DataFrame:
+    """Packed and loose files, each read in its own way."""
     kinds = []
     if "file_bytes" in files.columns:
-        packed = files.dropna(subset="file_bytes").select("file_path", "role", F.col("file_bytes").alias("content"))
-        kinds.append(packed.withColumns(if_packed | {"problem": F.lit(None).cast("string")}))
+        kinds.append(read_packed(files.dropna(subset="file_bytes")))
     if "location" in files.columns:
-        kinds.append(read_loose(files.dropna(subset="location").select("file_path", "role", "location", "size_bytes")))
+        kinds.append(read_loose(files.dropna(subset="location").drop("file_bytes", "modified_at")))
     return _stacked(kinds)
 
 

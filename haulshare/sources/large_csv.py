@@ -1,141 +1,52 @@
-"""Reading one very large CSV ledger in parallel from any store that Spark reads, with every record's position.
+"""Reading one very large CSV ledger, or a folder of its parts, with every record's position over all of them.
 
-The files are read as lines, which splits freely. Each split counts its records twice, as if it started outside quotes
-and as if inside; one row per split then settles which is true and places every line.
+The files are cut into blocks of whole records like any loose CSV file. One row per block settles how many records come
+before it, so no text is shuffled. Unlike in a drop folder nothing is set aside: a faulty record stops the load.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare import filesystem
-from haulshare.errors import InputError, explaining_absence
-from haulshare.operators.joins import sized_for_join
-from haulshare.session import checkpoint, stage
-from haulshare.sources import csv_text
+from haulshare.errors import InputError
+from haulshare.operators.ordering import with_running_totals
+from haulshare.session import stage
+from haulshare.sources import csv_text, loose_files
 
-_SPLIT = ["file", "split_start"]
-_STARTS = ("if_outside", "if_inside")
+# What Spark and Hadoop leave beside the parts that they write: markers, checksums and unfinished attempts.
+_BY_PRODUCT = r"(?s)(?:\A|/)(?:_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/|\.spark-staging-)"
 
 
 def read_records(spark: SparkSession, path: str, layout: Column) -> DataFrame:
-    """The data records of a UTF-8 CSV file, or of a folder's files in name order, each file with a header.
+    """The data records of a UTF-8 CSV file, or of all files below a folder in name order, each file with a header.
 
-    Returns ``record_no``, from 1 without gaps over all files, ``layout`` and the array ``cells``. ``layout`` is the
-    given expression on the array ``headers``, which is evaluated per split and not per record. A record that cannot be
-    loaded in full fails the job that reads it, with its file and number; see ``errors.explaining_bad_rows``.
+    Every part counts whatever its name; only the markers and checksums that Spark writes are left out. Returns
+    ``record_no``, from 1 without gaps over all files, ``layout`` and the array ``cells``. ``layout`` is the given
+    expression on the array ``headers``, which is evaluated per block and not per record. A record that cannot be loaded
+    in full fails the job that reads it, with its file and number; see ``errors.explaining_bad_rows``.
     """
-    # Spark sizes splits by the cores that it has at the time, so a second scan might cut the files elsewhere.
-    lines = stage(_count_within_splits(_read_lines(spark, path)))
-    splits = checkpoint(_place_splits(lines))
-    headers, fault = splits.agg(F.count("header"), F.min("fault")).first()
+    if not filesystem.exists(spark, path):
+        raise InputError(f"The ledger is absent: nothing lies at {path}.")
+    parts = loose_files.list_files(spark, path).where(~F.col("file_path").rlike(_BY_PRODUCT)).where("size_bytes > 0")
+    blocks = stage(loose_files.counted_blocks(parts))
+    unread = F.when(F.isnull("rows"), F.concat_ws(": ", "file_path", "problem"))
+    headed, fault = blocks.agg(F.count("headers"), F.min(unread)).first()
     if fault is not None:
         raise InputError(f"The ledger is unreadable: {fault}.")
-    if not headers:
+    if not headed:
         raise InputError(f"The ledger is absent: there is no CSV text at {path}.")
 
-    headed = splits.withColumn("headers", csv_text.cells(F.col("header")))
-    laid_out = headed.withColumns({"layout": layout, "width": F.size("headers")}).drop("header", "headers", "fault")
-    records = _assemble(lines.join(sized_for_join(laid_out)[0], _SPLIT))
-    cells = F.col("cells")
-    fault = _text_fault(F.col("text")).when(F.size(cells) > F.col("width"), csv_text.TOO_LONG)
-    parsed = records.withColumn("cells", csv_text.cells(F.col("text")))
-    return parsed.select("record_no", "layout", _unless(fault, cells).alias("cells"))
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    with explaining_absence("The ledger", path):
-        text = spark.read.text(filesystem.literal(path), lineSep="\n")
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        # Only its order within a split is used, and a retried task reads its split in the same order.
-        F.monotonically_increasing_id().alias("line_id"),
-        line.alias("text"),
-        (line.contains('"') & line.rlike(csv_text.ENDS_INSIDE_QUOTES)).alias("ends_if_outside"),
-        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(csv_text.ENDS_INSIDE_QUOTES)).alias("ends_if_inside"),
-        line.isin("", "\r").alias("blank"),
-    )
-
-
-def _count_within_splits(lines: DataFrame) -> DataFrame:
-    """Count the records begun up to each line twice: as if the split started outside quotes, and as if inside."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begun = {start: F.count_if(~F.col("blank") & ~F.col(f"starts_{start}")).over(so_far) for start in _STARTS}
-    return csv_text.with_quote_states(lines, in_split).withColumns(begun)
-
-
-def _place_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside quotes, the records before it, and its file's header."""
-    is_header = (F.col("split_start") == 0) & (F.col("if_outside") == 1) & ~F.col("blank")
-    headers = lines.where(is_header).groupBy("file").agg(_unended(_joined_text()).alias("header"))
-    counts = lines.groupBy(*_SPLIT).agg(
-        *(F.max(start).alias(start) for start in _STARTS),
-        *(F.max_by(_pick("ends_", F.col(f"starts_{start}")), "line_id").alias(f"ends_{start}") for start in _STARTS),
-    )
-
-    # These windows hold one row per split, which is about as many as the scan has tasks.
-    file_so_far = Window.partitionBy("file").orderBy("split_start")
-    all_so_far = Window.orderBy(_file_name(), "split_start")
-    starts_inside = F.col("starts_if_outside")
-    records = _pick("", starts_inside)
-    data_records = records - ((F.col("split_start") == 0) & (records > 0)).cast("int")
-    fault = (
-        F.when(F.lead("file").over(file_so_far).isNull() & _pick("ends_", starts_inside), "ends inside quotes")
-        .when(F.isnull("header") & (records > 0), "does not begin with a header")
-        .otherwise(F.concat(F.lit("has a header that "), _text_fault(F.col("header"))))
-    )
-    return csv_text.with_quote_states(counts.join(headers, "file", "left"), file_so_far).select(
-        *_SPLIT,
-        "header",
-        starts_inside.alias("split_starts_inside"),
-        F.concat(_file_name(), F.lit(" "), fault).alias("fault"),
-        (F.sum(records).over(file_so_far) - records).alias("earlier_in_file"),
-        (F.sum(data_records).over(all_so_far) - F.sum(data_records).over(file_so_far)).alias("in_earlier_files"),
-    )
-
-
-def _assemble(lines: DataFrame) -> DataFrame:
-    """One row per data record. Only the records that span several lines are shuffled again."""
-    split_starts_inside = F.col("split_starts_inside")
-    starts_inside = _pick("starts_", split_starts_inside)
-    placed = (
-        lines.withColumn("row_no", F.col("earlier_in_file") + _pick("", split_starts_inside) - 1)
-        .where((F.col("row_no") > 0) & (starts_inside | ~F.col("blank")))
-        .withColumn("record_no", F.col("in_earlier_files") + F.col("row_no"))
-    )
-    whole = ~starts_inside & ~F.col("ends_if_outside")
-    # A quote that is left open would swallow all records up to the next one, so that is caught before lines are joined.
-    left_open = F.when(starts_inside & F.col("text").rlike(csv_text.CLOSES_MID_FIELD), "leaves a quote open")
-    parts = placed.where(~whole).withColumn("text", _unless(left_open, F.col("text")))
-    joined = parts.groupBy("record_no", "file", "row_no", "layout", "width").agg(_joined_text().alias("text"))
-    return placed.where(whole).select(*joined.columns).unionByName(joined).withColumn("text", _unended(F.col("text")))
-
-
-def _pick(prefix: str, starts_inside: Column) -> Column:
-    return F.when(starts_inside, F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
-
-
-def _text_fault(record: Column) -> Column:
-    has_bare_return = record.contains("\r") & ~record.rlike(rf"\A{csv_text.RECORD}\z")
-    return F.when(~F.is_valid_utf8(record), csv_text.NOT_UTF8).when(has_bare_return, "has an unquoted carriage return")
-
-
-def _unless(fault: Column, value: Column) -> Column:
-    message = F.format_string("The ledger is unreadable: record %d of %s %s.", "row_no", _file_name(), fault)
-    return F.when(fault.isNull(), value).otherwise(F.raise_error(message))
-
-
-def _file_name() -> Column:
-    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-
-
-def _unended(record: Column) -> Column:
-    """The record without the carriage return of a CRLF. It is cut as bytes, which need not be valid text."""
-    shorter = F.substring(record.cast("binary"), 1, F.octet_length(record) - 1).cast("string")
-    return F.when(record.endswith("\r"), shorter).otherwise(record)
-
-
-def _joined_text() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))["text"], "\n")
+    # The other problems are found again below, where each record has its number.
+    placed = with_running_totals(blocks, ["rows"], ["file_path", "block_start"])
+    fetched = loose_files.with_content(placed.withColumn("problem", F.lit(None).cast("string")))
+    records = fetched.withColumn("layout", layout).select("*", F.posexplode_outer(csv_text.raw_records()))
+    in_block, record = F.coalesce("pos", F.lit(0)) + (F.col("block_start") > 0).cast("int"), F.col("col")
+    numbered = records.withColumn("row_no", F.col("earlier_rows") + in_block)
+
+    which = F.when(F.col("row_no") > 0, F.format_string("record %d of %s", "row_no", "file_path"))
+    subject = F.coalesce(which, F.concat("file_path", F.lit(" has a header that")))
+    fault = F.coalesce(F.concat(F.lit("was not read: "), "problem"), csv_text.record_fault(record))
+    refusal = F.raise_error(F.format_string("The ledger is unreadable: %s %s.", subject, fault))
+    is_data = F.when(fault.isNotNull(), refusal).otherwise(record.isNotNull() & (F.col("row_no") > 0))
+    record_no = (F.col("rows_before") + in_block).alias("record_no")
+    return numbered.where(is_data).select(record_no, "layout", csv_text.cells(record).alias("cells"))

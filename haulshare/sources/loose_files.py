@@ -6,13 +6,15 @@ Azure. They only fetch bytes; a file that cannot be fetched gets a ``problem`` a
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,7 +26,9 @@ from haulshare.sources import csv_text
 
 ship_with_tasks(__name__)
 
-_ENTRY = pa.schema({"location": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()})
+ENTRY = pa.schema({"location": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()})
+CHANGED_FILE = "the file changed while it was read"
+
 _LOCATION = re.compile(r"(?s)(\w+):(?://([^/]*))?(/.*)")
 # Hadoop's names for stores that pyarrow knows under another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -36,28 +40,52 @@ _ENDS_INSIDE_QUOTES = re.compile(csv_text.ENDS_INSIDE_QUOTES.encode())
 _FIRST_RECORD = re.compile(rf"{csv_text.RECORD}[\r\n]".encode())
 
 
+class Entry(NamedTuple):
+    """A file, or a folder: that has a final slash, and neither time nor size."""
+
+    location: str
+    modified_at: datetime | None = None
+    size_bytes: int | None = None
+
+
 def list_files(spark: SparkSession, folder: str, skip_tables: bool = False) -> DataFrame:
     """Every file below ``folder``: its relative ``file_path``, its ``location``, ``modified_at`` and ``size_bytes``.
 
-    The folders of one depth are listed side by side. With ``skip_tables``, top-level ``*.parquet`` is left out.
+    The folders of one depth are listed side by side. With ``skip_tables``, top-level ``*.parquet`` is left out. If
+    ``folder`` is a single file, that is listed under its name.
     """
-    root = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    try:
-        _open_store(root)
-    except (pa.ArrowException, OSError) as error:
-        raise InputError(f"The loose files in {folder} are out of reach; pack them as source_files. {error}") from error
+    root = reachable_root(spark, folder)
+    if (size := filesystem.file_size(spark, folder)) is not None:
+        only = Entry(root[:-1], datetime.fromtimestamp(filesystem.modified_at(spark, folder) / 1000, UTC), size)
+        name = F.substring_index("location", "/", -1)
+        return local_table(spark, [only], from_arrow_schema(ENTRY)).withColumn("file_path", name)
 
-    path = F.substr("location", F.lit(len(root) + 1))
+    path = relative_path(root)
     wanted = ~path.rlike(r"\A[^/]*\.parquet\z") if skip_tables else F.lit(True)
     folders, count, levels = local_table(spark, [(root,)], "location string"), 1, []
     while count:
-        entries = _spread(folders, count).mapInArrow(_list_folders, from_arrow_schema(_ENTRY))
+        entries = _spread(folders, count).mapInArrow(_list_folders, from_arrow_schema(ENTRY))
         levels.append(stage(entries.where(wanted)))
         folders = levels[-1].where("size_bytes IS NULL").select("location")
         count = folders.count()
     return reduce(DataFrame.union, levels).dropna(subset="size_bytes").withColumn("file_path", path)
 
 
+def reachable_root(spark: SparkSession, folder: str) -> str:
+    """The folder's qualified path with a final slash. Raises ``InputError`` if tasks cannot open its store."""
+    root = filesystem.qualified(spark, folder).rstrip("/") + "/"
+    try:
+        open_store(root)
+    except (pa.ArrowException, OSError) as error:
+        raise InputError(f"The loose files in {folder} are out of reach; pack them as source_files. {error}") from error
+    return root
+
+
+def relative_path(root: str) -> Column:
+    """The ``location`` of an entry without the ``reachable_root`` below which it lies."""
+    return F.substr("location", F.lit(len(root) + 1))
+
+
 def with_content(ranges: DataFrame) -> DataFrame:
     """Add ``content``, the bytes from ``block_start`` to ``block_end`` at ``location``, or else a ``problem``.
 
@@ -69,24 +97,36 @@ def with_content(ranges: DataFrame) -> DataFrame:
     return ranges.mapInArrow(partial(_fetch, limit), ranges.schema)
 
 
-def whole_files(files: DataFrame) -> DataFrame:
-    """Each file as one range for ``with_content``."""
-    whole = {"block_start": F.lit(0).cast("bigint"), "block_end": F.col("size_bytes")}
-    return files.withColumns(whole | {"problem": F.lit(None).cast("string")})
-
-
 def csv_blocks(files: DataFrame) -> DataFrame:
     """CSV files of any size in blocks of whole records, for ``csv_text.with_records``. No content is shuffled.
 
     A block of a file that has several also gets the file's ``headers`` and ``problem``, and its ``earlier_rows``.
     """
-    block_bytes = min(byte_setting(files.sparkSession, "spark.sql.files.maxPartitionBytes"), _LARGEST_BLOCK)
-    alone = {"headers": F.lit(None).cast("array<string>"), "earlier_rows": F.lit(0).cast("bigint")}
-    files, fits = whole_files(files).withColumns(alone), F.col("size_bytes") <= block_bytes
-    if files.where(~fits).isEmpty():
-        return with_content(files)
-    blocks = _with_file_context(_cut_at_records(files.where(~fits), block_bytes))
-    return with_content(files.where(fits).unionByName(blocks.select(*files.columns)))
+    fits = F.col("size_bytes") <= _block_bytes(files.sparkSession)
+    blocks = _whole_files(files.where(fits)).withColumn("earlier_rows", F.lit(0).cast("bigint"))
+    if not files.where(~fits).isEmpty():
+        blocks = blocks.unionByName(counted_blocks(files.where(~fits)).drop("rows"))
+    return with_content(blocks)
+
+
+def counted_blocks(files: DataFrame) -> DataFrame:
+    """Non-empty CSV files as ranges of whole records for ``with_content``, each with its number of data ``rows``.
+
+    A block also gets its file's ``headers`` and ``problem``, and the ``earlier_rows`` of that file. ``rows`` is null for
+    a block that was not read.
+    """
+    blocks = _cut_at_records(_whole_files(files), _block_bytes(files.sparkSession))
+    return _with_file_context(blocks).select(*blocks.columns, "earlier_rows", "rows")
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    return min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), _LARGEST_BLOCK)
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    whole = {"block_start": F.lit(0).cast("bigint"), "block_end": F.col("size_bytes")}
+    unknown = {"headers": F.lit(None).cast("array<string>"), "problem": F.lit(None).cast("string")}
+    return files.withColumns(whole | unknown)
 
 
 def _cut_at_records(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -98,14 +138,19 @@ def _cut_at_records(files: DataFrame, block_bytes: int) -> DataFrame:
     in_file = Window.partitionBy("file_path").orderBy("block_start")
     probed = csv_text.with_quote_states(splits.withColumn("probe", probe).select("*", "probe.*"), in_file)
     cut = F.when(F.col("starts_if_outside"), F.col("cut_if_inside")).otherwise(F.col("cut_if_outside"))
-    blocks = probed.withColumn("block_start", cut).dropna(subset="block_start")
+    # After a quote that is never closed the rest of the file would be one block, so such a file is not read at all.
+    ends_inside = F.when(F.col("starts_if_outside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
+    is_unclosed = F.max_by(ends_inside, "block_start").over(Window.partitionBy("file_path"))
+    judged = probed.withColumn("problem", F.when(is_unclosed, f"the file {csv_text.UNCLOSED}"))
+    blocks = judged.withColumn("block_start", cut).dropna(subset="block_start")
     ends = F.coalesce(F.lead("block_start").over(in_file), "size_bytes")
     return blocks.withColumn("block_end", ends).select(*files.columns)
 
 
 def _with_file_context(blocks: DataFrame) -> DataFrame:
     widest = F.array_max(F.transform("records", lambda record: F.size(csv_text.cells(record))))
-    parsed = csv_text.with_records(with_content(blocks)).withColumns({"rows": F.size("records"), "widest": widest})
+    sizes = {"rows": F.array_size("records"), "widest": widest}
+    parsed = csv_text.with_records(with_content(blocks)).withColumns(sizes)
     whole_file = Window.partitionBy("file_path")
     headers = F.max("headers").over(whole_file)
     too_long = F.when(F.max("widest").over(whole_file) > F.size(headers), f"a record {csv_text.TOO_LONG}")
@@ -123,7 +168,7 @@ def _spread(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(min(count, shuffle_partitions(rows.sparkSession)))
 
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The store of a qualified Hadoop path, which is not percent-encoded, and the path within that store."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups("")
     store, base = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
@@ -131,21 +176,29 @@ def _open_store(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def entries(folder: str) -> Iterator[tuple]:
-        store, path = _open_store(folder)
-        for entry in store.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True)):
-            if entry.is_file:
-                yield folder + entry.base_name, entry.mtime, entry.size
-            elif entry.type == fs.FileType.Directory:
-                yield f"{folder}{entry.base_name}/", None, None
+    folders = (folder for batch in batches for folder in batch["location"].to_pylist())
+    return entry_batches(entry for folder in folders for entry in folder_entries(folder))
+
+
+def folder_entries(folder: str) -> Iterator[Entry]:
+    """What lies directly in a folder; nothing if that has gone."""
+    store, path = open_store(folder)
+    for entry in store.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True)):
+        if entry.is_file:
+            yield Entry(folder + entry.base_name, entry.mtime, entry.size)
+        elif entry.type == fs.FileType.Directory:
+            yield Entry(f"{folder}{entry.base_name}/")
+
 
-    found = (entry for batch in batches for folder in batch["location"].to_pylist() for entry in entries(folder))
-    for chunk in batched(found, _ENTRIES_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), _ENTRY)
+def entry_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
+    """Entries as Arrow batches of a bounded size."""
+    for chunk in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), ENTRY)
 
 
-def _open(location: str) -> pa.NativeFile:
-    store, path = _open_store(location)
+def open_file(location: str) -> pa.NativeFile:
+    """A file of which any range can be read."""
+    store, path = open_store(location)
     return store.open_input_file(path)
 
 
@@ -158,10 +211,10 @@ def _fetch(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 row["problem"] = f"{length} bytes would have to be read at once, and the limit is {limit}"
             elif row["problem"] is None:
                 try:
-                    with _open(row["location"]) as file:
+                    with open_file(row["location"]) as file:
                         row["content"] = file.read_at(length, row["block_start"])
                         if file.size() != row["size_bytes"]:
-                            row["problem"] = "the file changed while it was read"
+                            row["problem"] = CHANGED_FILE
                 except (FileNotFoundError, PermissionError) as error:
                     row["problem"] = str(error)
             yield pa.RecordBatch.from_pylist([row], batch.schema)
@@ -171,7 +224,7 @@ def _probe_split(length: int, location: str, start: int) -> tuple[bool, bool, in
     """For the lines that begin in a split: whether they end inside quotes, and where their first record begins, both
     if they start outside quotes and if they start inside."""
     try:
-        with _open(location) as file:
+        with open_file(location) as file:
             first, end = _next_line(file, start), _next_line(file, start + length)
             lines = file.read_at(end - first, first)
     except (FileNotFoundError, PermissionError):

@@ -176,6 +176,7 @@ def test_no_loose_file_is_passed_over_and_none_stops_the_load(spark, tmp_path):
         f"large_{LEDGER}.csv": MANY_RECORDS,
         f"backup_unused/_{REGISTRY}.xlsx": workbook({"a": [["Placa", "FIPE"], ["A", 5000]]}),
         f"empty_{LEDGER}.csv": b"",
+        "notes.txt": b"",
         f"large_{LEDGER}.xlsx": workbook({"MASTER_DATA": [["PLACA"], *[["E"]] * 100]}),
     }
     for path, content in loose.items():
@@ -187,12 +188,12 @@ def test_no_loose_file_is_passed_over_and_none_stops_the_load(spark, tmp_path):
     with session_settings(spark, SMALL_SPLITS | {"spark.sql.sources.binaryFile.maxLength": "3000"}):
         months = file_load.load_folder(spark, str(folder), str(tmp_path / "out"))
 
-    expected = [("A", 1, 5000), ("AAA", 300, 0), ("B", 2, 0), ("C", 3, 0), ("D", 4, 0)]
+    expected = [("A", 1, 5000), ("AAA", 300, 0), ("B", 2, 0), ("C", 3, 0), ("D", 4, 0), ("E", 0, 0)]
     assert rows_of(months.select("license_plate", "current_payment", "equipment_value")) == expected
     quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
-    (empty, why_empty), (large, why_large) = rows_of(quarantine.select("file_path", "reason"))
-    assert (empty, large) == (f"empty_{LEDGER}.csv", f"large_{LEDGER}.xlsx")
-    assert "is empty" in why_empty and "the limit is 3000" in why_large
+    assert [(row.file_path, "is empty" in row.reason) for row in quarantine.collect()] == [(f"empty_{LEDGER}.csv", True)]
+    listed = {row.file_path for row in plans.source_file_discovery(spark, str(folder)).collect()}
+    assert listed == {*loose, f"packed_{LEDGER}.csv"}
 
 
 def test_loose_csv_files_are_read_in_blocks_and_still_fail_whole(spark, tmp_path):
@@ -309,6 +310,21 @@ def test_one_large_csv_is_read_in_many_splits_with_its_order(spark, tmp_path):
     assert read == [(number, "n" if number <= 90 else "N", cells) for number, cells in enumerate(records, start=1)]
 
 
+def test_every_part_of_a_consolidated_ledger_loads_and_no_text_is_shuffled(spark, tmp_path, capsys):
+    for amount, name in enumerate([".a.csv", "_b.csv", "c.csv", "d/e.csv", "_temporary/0/part-0.csv"], start=1):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"VALOR\n{amount}\n")
+    for name, content in {"_SUCCESS": b"{}\n{}", ".c.csv.crc": b"crc\x00\xff", "blank.csv": b"\n", "empty.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+
+    records = large_csv.read_records(spark, str(tmp_path), F.col("headers")[0])
+
+    assert rows_of(records) == [(number, "VALOR", [str(number)]) for number in (1, 2, 3, 4)]
+    records.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search("content|records|col#|cells", " ".join(shuffled))
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     [
@@ -338,8 +354,8 @@ def test_no_damage_to_a_workbook_stops_the_task(sample_dir):
         for _ in range(chance.randint(1, 4)):
             content[chance.randrange(len(content))] = chance.randrange(256)
         damaged.append({"file_path": str(number), "content": bytes(content)})
-    files = pa.RecordBatch.from_pylist([file | {"role": "", "problem": None, "only_sheet": None} for file in damaged])
+    files = pa.RecordBatch.from_pylist([file | {"role": "", "only_sheet": None} for file in damaged])
 
-    records = pa.Table.from_batches(decoding.decode_workbooks([files]))
+    records = pa.Table.from_batches(decoding.decode_workbooks(1000, [files]))
 
     assert len(records["file_path"].unique()) == len(damaged)
