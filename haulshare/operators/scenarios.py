@@ -1,106 +1,84 @@
 """Pricing the fleet under many proposed tariffs at once.
 
 The tier edges of all tariffs cut the value axis into *bands* within which no tariff changes its price. Each row finds
-its band by one binary search, and an equi-join with the price list does the rest. Summaries aggregate by band before
-that join, so their cost hardly depends on the number of tariffs. The application holds a few values per tier; only
-Spark spells out the price of every tariff in every band.
+its band by one binary search. A tier is listed under the few nodes of the dyadic index that cover its bands, so the
+price list grows with the tiers times the logarithm of the bands, and an equi-join on the node does the rest. Summaries
+aggregate by band before that, so their cost hardly depends on the number of tariffs.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from decimal import Decimal
+from dataclasses import replace
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from haulshare.functions.cells import MONEY, MONEY_TOTAL
+from haulshare.functions.cells import MONEY
 from haulshare.functions.figures import or_zero, percent, ratio
+from haulshare.operators.bands import SMALLEST_AMOUNT, Grid
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import DEFAULT_TARIFF, OUT_OF_RANGE, UNVALUED, Tariff, Tier
 
-_SMALLEST_AMOUNT = Decimal(1).scaleb(-MONEY.scale)
-_MONEY = MONEY.simpleString()
+# One digit more than typed money has, for the fees of varied tariffs.
+_MONEY = f"decimal({MONEY.precision + 1}, {MONEY.scale})"
+_STRETCH = (
+    f"scenario string, first int, stop int, to_tier string, fee {_MONEY}, in_tier boolean, tier_rank int, "
+    "payment_band int"
+)
 _MAX_BROADCAST_PRICES = 200_000
+_CENT = Decimal("0.01")
 
 
-class Bands:
-    """The stretches of money between some cut points. Band i starts at the i-th cut; band 0 lies below them all."""
-
-    def __init__(self, cuts: Iterable[Decimal]):
-        self.cuts = sorted(set(cuts))
-
-    def of(self, amount: Decimal) -> int:
-        """The band of one amount."""
-        return bisect_right(self.cuts, amount)
-
-    def assign(self, df: DataFrame, amount: str, band: str) -> DataFrame:
-        """Add the band of ``amount``. The binary search is unrolled into projections and stays in generated code."""
-        cuts = F.split(F.lit(",".join(map(str, self.cuts))), ",").cast(ArrayType(MONEY_TOTAL))
-        found, value = F.col(band), F.col(amount)
-        df = df.withColumn(band, F.lit(0))
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            step = 1 << bit
-            df = df.withColumn(band, found + F.when(F.get(cuts, found + (step - 1)) <= value, step).otherwise(0))
-        return df
-
-
-class PriceList:
-    """What each of several tariffs charges in each band of equipment value. Band 0 holds the unvalued rows."""
+class PriceList(Grid):
+    """What each of several tariffs charges in each band of equipment value."""
 
     def __init__(self, tariffs: Sequence[Tariff]):
         tiers = [tier for tariff in tariffs for tier in tariff.tiers]
-        edges = [tier.start for tier in tiers] + [tier.end + _SMALLEST_AMOUNT for tier in tiers if tier.end is not None]
+        edges = [tier.start for tier in tiers] + [tier.end + SMALLEST_AMOUNT for tier in tiers if tier.end is not None]
+        super().__init__(edges, (tier.fee for tier in tiers))
         self.tariffs = tariffs
-        self.bands = Bands([_SMALLEST_AMOUNT, *(edge for edge in edges if edge > 0)])
 
-    def with_band(self, rows: DataFrame) -> DataFrame:
-        """Add the ``band`` of each row's equipment value."""
-        return self.bands.assign(rows, "equipment_value", "band")
+    def stretches(self, spark: SparkSession) -> DataFrame:
+        """Each ``scenario`` as ranges of bands, from ``first`` up to ``stop``, that leave no gap and do not overlap.
 
-    def with_prices(self, banded: DataFrame) -> DataFrame:
-        """Repeat each row once per ``scenario``, with its ``to_tier``, its ``fee`` and whether it is ``in_tier``."""
-        stretches, free, bands = [], Decimal(0), len(self.bands.cuts) + 1
+        A range has its ``to_tier``, its ``fee``, whether it is ``in_tier``, the label's ``tier_rank`` in display order
+        and the fee's ``payment_band``.
+        """
+        listed, free = [], Decimal(0)
         for tariff in self.tariffs:
-            stretches.append((0, 1, tariff.name, UNVALUED, free, False))
-            priced_until = 1
+            own, priced_until = [(0, 1, UNVALUED, free, False)], 1
             for tier, _, first_won, stop in self.reaches(tariff):
                 if first_won < stop:
-                    stretches.append((priced_until, first_won, tariff.name, OUT_OF_RANGE, free, False))
-                    stretches.append((first_won, stop, tariff.name, tier.label, tier.fee, True))
+                    own.append((priced_until, first_won, OUT_OF_RANGE, free, False))
+                    own.append((first_won, stop, tier.label, tier.fee, True))
                     priced_until = stop
-            stretches.append((priced_until, bands, tariff.name, OUT_OF_RANGE, free, False))
-        schema = f"first int, stop int, scenario string, to_tier string, fee {_MONEY}, in_tier boolean"
-        table = local_table(banded.sparkSession, stretches, schema).where("first < stop")
-        prices = table.withColumn("band", F.explode(F.sequence("first", F.col("stop") - 1))).drop("first", "stop")
+            own.append((priced_until, self.values.count, OUT_OF_RANGE, free, False))
+            ranks = {label: rank for rank, label in enumerate(tariff.labels)}
+            listed += [
+                (tariff.name, first, stop, label, fee, in_tier, ranks[label], self.payments.of(fee))
+                for first, stop, label, fee, in_tier in own
+                if first < stop
+            ]
+        return local_table(spark, listed, _STRETCH)
+
+    def with_prices(self, banded: DataFrame) -> DataFrame:
+        """Repeat each row once per ``scenario``, with the columns of the stretch that holds its band."""
+        prices = self.split_into_nodes(self.stretches(banded.sparkSession)).drop("first", "stop", "payment_band")
         # Spark would take the list for as small as the stretches that it is made from, and always broadcast it.
-        is_small = len(self.tariffs) * bands <= _MAX_BROADCAST_PRICES
-        return banded.join(prices.hint("broadcast" if is_small else "merge"), "band")
+        most_rows = sum(2 * len(tariff.tiers) + 2 for tariff in self.tariffs) * 2 * self.values.height
+        strategy = "broadcast" if most_rows <= _MAX_BROADCAST_PRICES else "merge"
+        return self.by_node(banded).join(prices.hint(strategy), "node").drop("node")
 
     def reaches(self, tariff: Tariff) -> Iterator[tuple[Tier, int, int, int]]:
         """Each tier with its first band, the first that no earlier tier takes from it, and the one after its last."""
         taken_until = 1
         for tier in tariff.tiers:
-            first = max(self.bands.of(tier.start), 1)
-            stop = len(self.bands.cuts) + 1 if tier.end is None else self.bands.of(tier.end) + 1
+            first = max(self.values.of(tier.start), 1)
+            stop = self.values.count if tier.end is None else self.values.of(tier.end) + 1
             yield tier, first, min(max(first, taken_until), stop), stop
             taken_until = max(taken_until, stop)
 
-    def cells(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Rows summed by ``keys``, by band and by a band of payment, so that a cell compares alike with any fee."""
-        fees = {Decimal(0)} | {tier.fee for tariff in self.tariffs for tier in tariff.tiers}
-        payment_bands = Bands(fees | {fee + _SMALLEST_AMOUNT for fee in fees})
-        payment = F.col("current_payment")
-        alone = {"rows": F.lit(1), "paid": payment, "payment": payment, "worth": F.col("equipment_value")}
-        banded = payment_bands.assign(self.with_band(rows), "current_payment", "payment_band")
-        return merge_cells(banded.withColumns(alone), *keys)
-
-
-def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
-    """Cells summed by fewer keys. ``payment`` is that of any one row."""
-    sums = [F.sum(name).alias(name) for name in ("rows", "paid", "worth")]
-    return cells.groupBy(*keys, "band", "payment_band").agg(*sums, F.min("payment").alias("payment"))
-
 
 def cell_sums() -> dict[str, Column]:
     """What a cell with its price adds to each total of a tariff."""
@@ -135,30 +113,26 @@ def reprice_all(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
 
 def compare(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
     """One row per tariff: its effect on revenue, and how many charges get cheaper or dearer."""
-    prices, sums = PriceList(tariffs), cell_sums()
-    by_scenario = prices.with_prices(prices.cells(rows)).groupBy("scenario")
-    totals = by_scenario.agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-    listed = local_table(
-        rows.sparkSession,
-        [(tariff.name, len(tariff.tiers), len(tariff.rejections)) for tariff in tariffs],
-        "scenario string, valid_tiers bigint, rejected_tiers bigint",
-    )
-    difference = F.col("simulated_total") - F.col("current_total")
-    return (
-        listed.join(totals, "scenario", "left")
-        .withColumns({name: or_zero(name) for name in sums})
-        .select(
-            *listed.columns,
-            "current_total",
-            "simulated_total",
-            difference.alias("difference_total"),
-            or_zero(percent(difference, F.col("current_total"))).alias("change_pct"),
-            "cheaper",
-            "dearer",
-            "unvalued",
-            "out_of_range",
-        )
-    )
+    counts = [(tariff.name, len(tariff.tiers), len(tariff.rejections)) for tariff in tariffs]
+    listed = local_table(rows.sparkSession, counts, "scenario string, valid_tiers bigint, rejected_tiers bigint")
+    return listed.join(_impacts(rows, tariffs), "scenario")
+
+
+def sensitivity(
+    rows: DataFrame,
+    tariffs: Sequence[Tariff],
+    edge_shifts: Iterable[int] = range(-20, 21, 2),
+    fee_shifts: Iterable[int] = range(-10, 11, 2),
+) -> DataFrame:
+    """The figures of ``compare`` for every tariff with all its edges, and all its fees, moved by these percentages.
+
+    Moved amounts are rounded to the cent, and tiers keep their matching order.
+    """
+    variants = list(product(tariffs, edge_shifts, fee_shifts))
+    moved = [replace(_moved(*variant), name=str(number)) for number, variant in enumerate(variants)]
+    named = [(str(number), tariff.name, *shifts) for number, (tariff, *shifts) in enumerate(variants)]
+    listed = local_table(rows.sparkSession, named, "variant string, scenario string, edge_pct int, fee_pct int")
+    return listed.join(_impacts(rows, moved).withColumnRenamed("scenario", "variant"), "variant").drop("variant")
 
 
 def migration(priced: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
@@ -183,19 +157,20 @@ def migration(priced: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
 def overlap_audit(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
     """For every tier, the valued rows in its range, and how many of them an earlier tier takes away."""
     spark, prices = rows.sparkSession, PriceList(tariffs)
-    reaches = [(tariff.name, tier.seq, *bands) for tariff in tariffs for tier, *bands in prices.reaches(tariff)]
-    reach = (
-        local_table(spark, reaches, "scenario string, tier_seq bigint, first int, first_won int, stop int")
-        .where("first < stop")
-        .withColumn("band", F.explode(F.sequence("first", F.col("stop") - 1)))
-    )
-    # There are at most two bands per tier, and the tiers are already held in the application.
-    by_band = F.broadcast(prices.with_band(rows).groupBy("band").agg(F.count("*").alias("rows")))
-    rows_won = F.when(F.col("band") >= F.col("first_won"), F.col("rows"))
+    ranges = [
+        (tariff.name, tier.seq, start, stop, is_won)
+        for tariff in tariffs
+        for tier, first, first_won, stop in prices.reaches(tariff)
+        for start, is_won in ((first, False), (first_won, True))
+    ]
+    reach = local_table(spark, ranges, "scenario string, tier_seq bigint, first int, stop int, is_won boolean")
+    by_band = prices.with_band(rows).groupBy("band").count()
+    by_node, count = prices.by_node(by_band).groupBy("node").agg(F.sum("count").alias("rows")), F.col("rows")
     counts = (
-        reach.join(by_band, "band")
+        prices.split_into_nodes(reach)
+        .join(by_node, "node")
         .groupBy("scenario", "tier_seq")
-        .agg(F.sum("rows").alias("in_range"), F.sum(rows_won).alias("won"))
+        .agg(F.sum(F.when(~F.col("is_won"), count)).alias("in_range"), F.sum(F.when(F.col("is_won"), count)).alias("won"))
     )
     in_range, won = or_zero("in_range"), or_zero("won")
     return (
@@ -287,6 +262,34 @@ def threshold_sweep(
     ).where(F.col("threshold").between(step, steps * step))
 
 
+def _impacts(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
+    prices, count, is_valued = PriceList(tariffs), F.col("rows"), F.col("first") > 0
+    current, simulated = F.sum("paid"), F.sum(F.col("fee") * count)
+    figures = {
+        "current_total": current,
+        "simulated_total": simulated,
+        "difference_total": simulated - current,
+        "change_pct": percent(simulated - current, current),
+        "cheaper": F.sum("cheaper"),
+        "dearer": F.sum("dearer"),
+        "unvalued": F.sum(F.when(~is_valued, count)),
+        "out_of_range": F.sum(F.when(is_valued & ~F.col("in_tier"), count)),
+    }
+    effects = prices.effects(rows, prices.stretches(rows.sparkSession))
+    return effects.groupBy("scenario").agg(*(or_zero(figure).alias(name) for name, figure in figures.items()))
+
+
+def _moved(tariff: Tariff, edge_shift: int, fee_shift: int) -> Tariff:
+    def moved(amount: Decimal | None, shift: int) -> Decimal | None:
+        return (amount * (100 + shift) / 100).quantize(_CENT, ROUND_HALF_UP) if amount and shift else amount
+
+    tiers = (
+        Tier(tier.seq, tier.label, moved(tier.start, edge_shift), moved(tier.end, edge_shift), moved(tier.fee, fee_shift))
+        for tier in tariff.tiers
+    )
+    return replace(tariff, tiers=tuple(tiers))
+
+
 def _yearly_totals(priced: DataFrame, tariffs: Sequence[Tariff], *keys: str) -> DataFrame:
     prices = PriceList(tariffs)
     banded = prices.with_band(priced).groupBy(*keys, "label_year", "band")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulshare.functions import cells
-from haulshare.functions.figures import or_zero
+from haulshare.functions.figures import listed_order, or_zero
 from haulshare.functions.months import label_year
 from haulshare.functions.vehicles import brand_model
 from haulshare.operators.frames import local_table
@@ -79,6 +79,11 @@ DEFAULT_TARIFF = Tariff(
 )
 
 
+def tier_order(order: Tariff | Column) -> Column:
+    """A sort key for the column ``tier``: a tariff's display order, or a key that rows of several tariffs carry."""
+    return listed_order(F.col("tier"), order.labels) if isinstance(order, Tariff) else order
+
+
 def validate_tiers(typed: DataFrame) -> DataFrame:
     """Parse hand-typed tiers, give each a ``status`` and number a scenario's valid ones in ``match_order``."""
     valid = F.col("status") == VALID

@@ -1,9 +1,11 @@
 """Queries that try out other ways to price the fleet: proposed tariffs, other edges and shares by value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulshare.operators import allocation, asset_months, history, scenarios, tariffs
 from haulshare.operators.frames import as_doubles
+from haulshare.operators.tariff_search import efficient_tariffs
 from haulshare.sources.fleet import Fleet
 
 
@@ -24,6 +26,20 @@ def tariff_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(scenarios.compare(fleet.reported(), fleet.tariffs()))
 
 
+def tariff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each proposed tariff's effect changes if its edges move by up to a fifth and its fees by up to a tenth."""
+    fleet = Fleet(spark, data_dir)
+    return as_doubles(scenarios.sensitivity(fleet.reported(), fleet.tariffs()))
+
+
+def tariff_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-tier tariffs that reach each level of revenue with the least total increase in monthly charges."""
+    found = efficient_tariffs(Fleet(spark, data_dir).reported(), tiers=3)
+    names = {"edges": ("low_edge", "high_edge"), "fees": ("low_fee", "mid_fee", "high_fee")}
+    spelt_out = [F.col(array)[at].cast("long").alias(name) for array in names for at, name in enumerate(names[array])]
+    return as_doubles(found.select("tariff_no", *spelt_out, *found.drop("tariff_no", *names).columns))
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How asset-months move from the default tiers to each proposed tariff's, and what that does to fees."""
     fleet = Fleet(spark, data_dir)
