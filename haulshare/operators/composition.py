@@ -1,4 +1,9 @@
-"""What the fleet is made of: tiers, models, ages and the entry types that cost most."""
+"""What the fleet is made of: tiers, models, ages and the entry types that cost most.
+
+Where a report takes ``by``, it is made separately for each combination of those columns, which lead its rows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,35 +12,36 @@ from haulshare.functions.figures import count_label, listed_order, percent, perc
 from haulshare.functions.months import ALL_MONTHS
 from haulshare.functions.vehicles import AGE_BUCKETS, UNKNOWN_AGE, age_bucket
 from haulshare.operators import filters
-from haulshare.operators.tariffs import DEFAULT_TARIFF, UNVALUED, Tariff
+from haulshare.operators.tariffs import DEFAULT_TARIFF, UNVALUED, Tariff, tier_order
 
 
-def tier_distribution(priced: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+def tier_distribution(priced: DataFrame, order: Tariff | Column = DEFAULT_TARIFF, by: Sequence[str] = ()) -> DataFrame:
     """Asset-months and repriced revenue per tier, with each tier's share of all rows and of the valued ones."""
-    count, all_tiers = F.col("asset_months"), Window.partitionBy()
+    count, all_tiers = F.col("asset_months"), Window.partitionBy(*by)
     valued = F.when(F.col("tier") != UNVALUED, count)
     return (
-        priced.groupBy("tier")
+        priced.groupBy(*by, "tier", tier_order(order).alias("place"))
         .agg(F.count("*").alias("asset_months"), F.sum("simulated_payment").alias("simulated_revenue"))
         .withColumns(
             {
                 "share_pct": percent(count, F.sum(count).over(all_tiers)),
                 "valued_share_pct": percent(valued, F.sum(valued).over(all_tiers)),
-                "tier_position": F.row_number().over(all_tiers.orderBy(listed_order(F.col("tier"), tariff.labels))),
+                "tier_position": F.row_number().over(all_tiers.orderBy("place")),
             }
         )
+        .drop("place")
     )
 
 
-def tier_counts(priced: DataFrame) -> DataFrame:
+def tier_counts(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``asset_months`` per fund, month and tier. Every month label of ``priced`` is in it."""
-    return priced.groupBy("fund", "month_label", "label_year", "tier").agg(F.count("*").alias("asset_months"))
+    return priced.groupBy(*by, "fund", "month_label", "label_year", "tier").agg(F.count("*").alias("asset_months"))
 
 
-def tier_mix(counts: DataFrame) -> DataFrame:
+def tier_mix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``tier_counts`` of the reported funds, each with its share of the fund's month."""
     count = F.col("asset_months")
-    month_total = F.sum(count).over(Window.partitionBy("fund", "month_label"))
+    month_total = F.sum(count).over(Window.partitionBy(*by, "fund", "month_label"))
     reported = filters.in_reported_funds(counts).drop("label_year")
     return reported.withColumn("share_pct", rounded_percent(count, month_total))
 
@@ -50,14 +56,16 @@ def with_chart_labels(mix: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def top_models(priced: DataFrame, top: int = 10, by_month: bool = True) -> DataFrame:
+def top_models(priced: DataFrame, top: int = 10, by_month: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """The brand and model pairs with most plates in every slice by fund, tier and period.
 
-    The periods are all months together and, with ``by_month``, each month alone.
+    The periods are all months together and, with ``by_month``, each month alone. A month whose label is the name of
+    the former has no slice of its own.
     """
-    slice_key = ["fund", "tier", "period"]
+    slice_key = [*by, "fund", "tier", "period"]
     model, earlier_model = F.col("brand_model"), F.col("earlier_model")
-    by_model = Window.partitionBy("license_plate", "fund", "tier").orderBy(model)
+    by_model = Window.partitionBy("license_plate", *by, "fund", "tier").orderBy(model)
+    has_own_slice = F.lit(by_month) & (F.col("month_label") != ALL_MONTHS)
 
     def tally(period: Column, name: Column, counts: Column) -> Column:
         return F.when(counts, F.struct(period.alias("period"), name.alias("brand_model")))
@@ -65,8 +73,8 @@ def top_models(priced: DataFrame, top: int = 10, by_month: bool = True) -> DataF
     # A plate has one row per month; over all months only its first row with a model counts. It also counts once under
     # the null model, whose row so holds the slice's total and always ranks first.
     tallies = F.array(
-        tally(F.col("month_label"), model, F.lit(by_month)),
-        tally(F.col("month_label"), F.lit(None), F.lit(by_month)),
+        tally(F.col("month_label"), model, has_own_slice),
+        tally(F.col("month_label"), F.lit(None), has_own_slice),
         tally(F.lit(ALL_MONTHS), model, ~earlier_model.eqNullSafe(model)),
         tally(F.lit(ALL_MONTHS), F.lit(None), earlier_model.isNull()),
     )
@@ -74,7 +82,7 @@ def top_models(priced: DataFrame, top: int = 10, by_month: bool = True) -> DataF
     return (
         filters.in_reported_funds(priced)
         .withColumn("earlier_model", F.lag(model).over(by_model))
-        .select("fund", "tier", F.inline(tallies))
+        .select(*by, "fund", "tier", F.inline(tallies))
         .dropna(subset="period")
         .groupBy(*slice_key, "brand_model")
         .agg(F.count("*").alias("plates"))
@@ -104,24 +112,24 @@ def asset_profiles(priced: DataFrame) -> DataFrame:
     )
 
 
-def fleet_age(priced: DataFrame, keep: Column | None = None) -> DataFrame:
+def fleet_age(priced: DataFrame, keep: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Plates per age bucket and their mean age, over the rows that pass ``keep``, by default the default filters.
 
     There are no rows if none of those plates has a known age.
     """
     keep = filters.passes() if keep is None else keep
-    kept, all_buckets = F.col("kept"), Window.partitionBy()
+    kept, all_buckets = F.col("kept"), Window.partitionBy(*by)
     young_to_old = all_buckets.orderBy(listed_order(F.col("age_bucket"), [*AGE_BUCKETS, UNKNOWN_AGE]))
     plates = (
         priced.withColumn("kept", keep)
-        .groupBy("license_plate")
+        .groupBy("license_plate", *by)
         .agg(
             F.bool_or(kept).alias("kept"),
             F.max(F.when(kept, F.col("fleet_age"))).alias("age"),
             F.max("fleet_age").alias("base_age"),
         )
     )
-    buckets = plates.groupBy(F.when(kept, age_bucket(F.col("age"))).alias("age_bucket")).agg(
+    buckets = plates.groupBy(*by, F.when(kept, age_bucket(F.col("age"))).alias("age_bucket")).agg(
         F.count("*").alias("plates"),
         F.sum("age").alias("age_total"),
         F.count("age").alias("aged_plates"),
@@ -132,6 +140,7 @@ def fleet_age(priced: DataFrame, keep: Column | None = None) -> DataFrame:
         buckets.withColumns(fleet_totals)
         .where("age_bucket IS NOT NULL AND aged_plates > 0")
         .select(
+            *by,
             "age_bucket",
             F.row_number().over(young_to_old).alias("bucket_position"),
             "plates",
@@ -142,23 +151,25 @@ def fleet_age(priced: DataFrame, keep: Column | None = None) -> DataFrame:
     )
 
 
-def payments_by_age(priced: DataFrame) -> DataFrame:
+def payments_by_age(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Current payments per age bucket and entry type, over the asset-months of known age."""
     aged = priced.dropna(subset="fleet_age")
-    return aged.groupBy("age_bucket", "entry_type").agg(F.sum("current_payment").alias("payment_total"))
+    return aged.groupBy(*by, "age_bucket", "entry_type").agg(F.sum("current_payment").alias("payment_total"))
 
 
-def top_entry_types(priced: DataFrame, top: int = 3, share_within: str = "entry_type") -> DataFrame:
+def top_entry_types(
+    priced: DataFrame, top: int = 3, share_within: str = "entry_type", by: Sequence[str] = ()
+) -> DataFrame:
     """The entry types that cost most in each age bucket.
 
     ``share_pct`` spreads each entry type's returned total over the buckets. With ``share_within="age_bucket"`` it
     spreads each bucket's over the entry types.
     """
     total = F.col("payment_total")
-    dearest_first = Window.partitionBy("age_bucket").orderBy(total.desc(), "entry_type")
+    dearest_first = Window.partitionBy(*by, "age_bucket").orderBy(total.desc(), "entry_type")
     return (
-        payments_by_age(priced)
-        .select("age_bucket", "entry_type", F.row_number().over(dearest_first).alias("entry_rank"), total)
+        payments_by_age(priced, by)
+        .select(*by, "age_bucket", "entry_type", F.row_number().over(dearest_first).alias("entry_rank"), total)
         .where(F.col("entry_rank") <= top)
-        .withColumn("share_pct", rounded_percent(total, F.sum(total).over(Window.partitionBy(share_within))))
+        .withColumn("share_pct", rounded_percent(total, F.sum(total).over(Window.partitionBy(*by, share_within))))
     )

@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from haulshare.errors import InputError
 from haulshare.functions.figures import listed_order
 from haulshare.functions.months import ALL_MONTHS, month_order
-from haulshare.operators.frames import local_table, stacked
+from haulshare.operators.frames import stacked
 from haulshare.operators.ledger import REPORTED_FUNDS
 from haulshare.operators.ordering import with_position
+from haulshare.operators.pattern_search import SEARCH_FLAGS
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
 
 log = logging.getLogger(__name__)
@@ -32,9 +33,6 @@ FIELDS = {
     "ENTRY_TYPE": "entry_type",
 }
 
-# Ignore case, know Unicode, and take only the line feed as a line end.
-_SEARCH_FLAGS = "(?iUd)"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,7 +51,7 @@ class Rule:
     def pattern(self) -> str | None:
         """The regular expression that the rule searches for, if any."""
         text = (self.search_text or "").strip()
-        return _SEARCH_FLAGS + text if text and self.operator == "contains" and self.field in FIELDS else None
+        return SEARCH_FLAGS + text if text and self.operator == "contains" and self.field in FIELDS else None
 
     def keeps(self) -> Column:
         """Whether a row passes; never null. Null is in no selection, so unlike in SQL ``not in`` keeps it."""
@@ -92,15 +90,32 @@ def all_of(conditions: Sequence[Column]) -> Column:
     return all_of(conditions[: len(conditions) // 2]) & all_of(conditions[len(conditions) // 2 :])
 
 
+def pattern_fault(spark: SparkSession, rule: Rule) -> str | None:
+    """What is wrong with the rule's pattern for the regular-expression engine that will run it, if anything."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(rule.pattern)
+    except IllegalArgumentException as error:
+        fault = str(error).splitlines()[0].partition(" near index")[0]
+        return f"Invalid pattern {rule.search_text!r} for {rule.field}: {fault}."
+    return None
+
+
 def check_rules(spark: SparkSession, rules: Iterable[Rule]) -> None:
-    """Raise ``InputError`` if a pattern is invalid for the regular-expression engine that will run it."""
+    """Raise ``InputError`` if a pattern is invalid."""
     for rule in rules:
-        if rule.pattern is not None:
-            try:
-                spark._jvm.java.util.regex.Pattern.compile(rule.pattern)
-            except IllegalArgumentException as error:
-                fault = str(error).splitlines()[0].partition(" near index")[0]
-                raise InputError(f"Invalid pattern {rule.search_text!r} for {rule.field}: {fault}.") from None
+        if rule.pattern is not None and (fault := pattern_fault(spark, rule)):
+            raise InputError(fault)
+
+
+def with_tiers_reset(rules: Sequence[Rule], priced: DataFrame) -> list[Rule]:
+    """The rules with every selection of tiers that names one which no row has widened to all tiers.
+
+    Such a selection was made under another tariff, and would otherwise hide rows only because a label has changed.
+    """
+    listed = [set(rule.selected or ()) - {None} if FIELDS.get(rule.field) == "tier" else set() for rule in rules]
+    in_use = {row.tier for row in priced.select("tier").distinct().collect()} if any(listed) else set()
+    pairs = zip(rules, listed, strict=True)
+    return [replace(rule, selected=sorted(in_use)) if tiers - in_use else rule for rule, tiers in pairs]
 
 
 def load_views(rule_table: DataFrame) -> list[View]:
@@ -119,23 +134,6 @@ def load_views(rule_table: DataFrame) -> list[View]:
     return views
 
 
-def view_table(spark: SparkSession, views: Sequence[View]) -> DataFrame:
-    """One row per view, with its number of ``rules`` and the ``problem`` for which it is rejected, if any."""
-    rows = [(view.name, len(view.rules), view.problem) for view in views]
-    return local_table(spark, rows, "view_name string, rules bigint, problem string")
-
-
-def matching_views(views: Sequence[View]) -> Column:
-    """The array of names of the views that keep a row."""
-    names = [F.when(passes(view.rules), view.name) for view in views if view.problem is None]
-    return F.array_compact(F.array(*names).cast("array<string>"))
-
-
-def view_rows(priced: DataFrame, views: Sequence[View]) -> DataFrame:
-    """One row per view and asset-month that it keeps. All views are applied in one pass."""
-    return priced.withColumn("view_name", F.explode(matching_views(views)))
-
-
 def in_reported_funds(rows: DataFrame, funds: Sequence[str] = REPORTED_FUNDS) -> DataFrame:
     """The rows of the funds that have reports of their own."""
     return rows.where(F.col("fund").isin(*funds))

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from haulshare.functions import cells
-from haulshare.functions.figures import listed_order
 from haulshare.functions.months import ALL_MONTHS
 from haulshare.functions.vehicles import brand_model
 from haulshare.operators import quantiles
 from haulshare.operators.frames import stacked
 from haulshare.operators.joins import join_lookup
-from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
+from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff, tier_order
 
 REACH = Decimal("1.5")
 MIN_GROUP_ROWS = 4
@@ -96,9 +95,14 @@ def value_outliers(ledger: DataFrame) -> DataFrame:
 
 
 def report_outliers(
-    tiers: DataFrame, composition: DataFrame, models: DataFrame, ages: DataFrame, tariff: Tariff = DEFAULT_TARIFF
+    tiers: DataFrame,
+    composition: DataFrame,
+    models: DataFrame,
+    ages: DataFrame,
+    order: Tariff | Column = DEFAULT_TARIFF,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The unusual points of all report series in one table.
+    """The unusual points of all report series in one table, separately for each combination of the columns ``by``.
 
     The arguments are the tier distribution, the funds' tier composition, the top models and the fleet ages. Monthly
     series are tested per fund and tier; models are those of each fund's first tier over all months.
@@ -106,6 +110,7 @@ def report_outliers(
 
     def series(df: DataFrame, title: Column, item: str, measure: str, monthly: bool = False) -> DataFrame:
         return df.select(
+            *by,
             title.alias("series"),
             (F.col("month_label") if monthly else F.lit(ALL_MONTHS)).alias("period"),
             F.col(item).alias("item"),
@@ -116,7 +121,7 @@ def report_outliers(
     def of_fund(title: Column) -> Column:
         return F.concat_ws(" — ", "fund", title)
 
-    first_tier = F.min_by("tier", listed_order(F.col("tier"), tariff.labels)).over(Window.partitionBy("fund"))
+    first_tier = F.min_by("tier", tier_order(order)).over(Window.partitionBy(*by, "fund"))
     default_slice = models.where(F.col("period") == ALL_MONTHS).withColumn("first", first_tier).where("tier = first")
     titles = {"asset_months": "Quantidade por Faixa e Mês", "share_pct": "Composição por Faixa"}
     both = stacked((title, F.col(measure).cast("double")) for measure, title in titles.items())
@@ -128,7 +133,7 @@ def report_outliers(
         series(ages, F.lit("Distribuição da Frota por Faixa de Idade"), "age_bucket", "plates"),
     ]
     # A line has at most a point per month label, so its quartiles fit in a window.
-    line = Window.partitionBy("series", "line")
+    line = Window.partitionBy(*by, "series", "line")
     quartiles = {name: F.percentile("measure", float(share)).over(line) for name, share in QUARTILES.items()}
     points = reduce(DataFrame.unionByName, all_series).withColumns(quartiles | {"points": F.count("*").over(line)})
     tested = points.where(F.isnull("line") | (F.col("points") >= MIN_GROUP_ROWS)).withColumns(fence_columns())

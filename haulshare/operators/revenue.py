@@ -13,38 +13,42 @@ from haulshare.functions.figures import money_label, or_zero, percent, ratio
 from haulshare.functions.months import month_index
 from haulshare.operators import filters
 from haulshare.operators.calendar import in_calendar_months
-from haulshare.operators.tariffs import UNVALUED
+from haulshare.operators.view_index import ViewIndex
 
 SUBTOTAL_DIMENSIONS = ("label_year", "fund", "equipment_type", "tier")
 
 
-def headline(priced: DataFrame, keep: Column | None = None) -> DataFrame:
-    """The main figures in one row, over the priced asset-months that pass ``keep``, by default the default filters."""
+def headline(priced: DataFrame, keep: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The main figures over the priced asset-months that pass ``keep``, by default the default filters.
+
+    There is one row, or one for each combination of the columns ``by``.
+    """
     keep = filters.passes() if keep is None else keep
     terms = _terms()
-    by_plate = priced.withColumn("kept", keep).groupBy("license_plate")
-    totals = by_plate.agg(*(F.sum(F.when(F.col("kept"), term)).alias(name) for name, term in terms.items())).agg(
-        F.count("asset_months").alias("plates"), F.count("*").alias("base_plates"), *_sums(terms)
+    return (
+        priced.withColumn("kept", keep)
+        .groupBy("license_plate", *by)
+        .agg(*(F.sum(F.when(F.col("kept"), term)).alias(name) for name, term in terms.items()))
+        .groupBy(*by)
+        .agg(F.count("asset_months").alias("plates"), F.count("*").alias("base_plates"), *_sums(terms))
+        .select(*by, *headline_columns())
     )
-    return totals.select(*headline_columns())
 
 
-def view_headlines(priced: DataFrame, views: Sequence[filters.View]) -> DataFrame:
+def view_headlines(priced: DataFrame, index: ViewIndex) -> DataFrame:
     """The headline figures and a ``status`` for every saved view, in one pass over the priced asset-months."""
     terms = _terms()
     # Every row also counts under the null view, which yields the number of plates before any filter.
-    memberships = F.explode(F.array_append(filters.matching_views(views), F.lit(None).cast("string")))
+    memberships = F.explode(F.array_append("view_ids", F.lit(None).cast("long")))
     by_plate = (
-        priced.withColumn("view_name", memberships)
-        .groupBy("license_plate", "view_name")
+        index.with_view_ids(priced)
+        .withColumn("view_id", memberships)
+        .groupBy("license_plate", "view_id")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    totals = (
-        by_plate.unionByName(filters.view_table(priced.sparkSession, views), allowMissingColumns=True)
-        .groupBy("view_name")
-        .agg(F.count("license_plate").alias("plates"), F.count("problem").alias("problems"), *_sums(terms))
-    )
-    status = F.when(F.col("problems") > 0, "rejected").when(F.col("plates") == 0, "empty").otherwise("ok")
+    by_view = by_plate.groupBy("view_id").agg(F.count("*").alias("plates"), *_sums(terms))
+    totals = by_view.join(index.views, "view_id", "full")
+    status = F.when(F.col("is_rejected"), "rejected").when(F.isnull("plates"), "empty").otherwise("ok")
     return (
         totals.withColumn("base_plates", F.max("plates").over(Window.partitionBy()))
         .dropna(subset="view_name")
@@ -124,7 +128,7 @@ def _terms() -> dict[str, Column]:
         "simulated_total": F.col("simulated_payment"),
         "cheaper": (difference < 0).cast("int"),
         "dearer": (difference > 0).cast("int"),
-        "unvalued": (F.col("tier") == UNVALUED).cast("int"),
+        "unvalued": (value <= 0).cast("int"),
     }
 
 

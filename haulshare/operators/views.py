@@ -1,61 +1,73 @@
 """Saved views in combination: with every proposed tariff, and rule by rule on top of the default filters."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulshare.functions.figures import or_zero
-from haulshare.operators import filters, revenue, scenarios
-from haulshare.operators.filters import Rule, View
+from haulshare.operators import filters, pattern_search, revenue, scenarios
+from haulshare.operators.bands import merge_cells
+from haulshare.operators.filters import View
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import Tariff
+from haulshare.operators.view_index import ViewIndex
 from haulshare.session import stage
 
-_TIER_FIELD = "EQUIP_VAL_BUCKET"
-_PAIR = ["scenario", "view_name"]
+PAIR = ["scenario", "view_name"]
 
 
-def scenario_headlines(priced: DataFrame, tariffs: Sequence[Tariff], views: Sequence[View]) -> DataFrame:
-    """The headline figures of every tariff under every view, from one pass over the asset-months.
+class ScenarioViews:
+    """Every tariff under every saved view of a rule table.
 
     A rule on the tier sees each tariff's own labels. If it lists one that no asset-month has under that tariff, its
-    list stands for all labels, which ``tiers_reset`` reports. The other rules do not depend on the tariff, so they are
-    applied first, and rows are reduced to bands of value before anything is repeated per tariff.
+    list stands for all labels. The other rules do not depend on the tariff, so they are applied first, and rows are
+    reduced to bands of value before anything is repeated per tariff.
+
+    ``pairs`` has a row per ``scenario`` and ``view_name``, with ``is_rejected``, ``tiers_reset`` and the kept ``tiers``.
     """
-    prices = scenarios.PriceList(tariffs)
-    untiered = [replace(view, rules=tuple(rule for rule in view.rules if rule.field != _TIER_FIELD)) for view in views]
-    cells = stage(prices.cells(priced.withColumn("views", filters.matching_views(untiered)), "license_plate", "views"))
-    occupied = stage(prices.with_prices(cells.select("band").distinct()).withColumnRenamed("to_tier", "tier"))
-
-    listed = local_table(priced.sparkSession, [(tariff.name,) for tariff in tariffs], "scenario string")
-    in_use = listed.unionByName(occupied, allowMissingColumns=True).groupBy("scenario")
-    labels = in_use.agg(F.collect_set("tier").alias("labels"))
-    admitting = F.array(*(F.when(_admits_tier(view), view.name) for view in views)).cast("array<string>")
-    admitted = occupied.join(labels, "scenario").withColumn("view_name", F.explode(F.array_compact(admitting)))
-
-    in_views, sums = cells.withColumn("view_name", F.explode("views")), scenarios.cell_sums()
-    totals = (
-        scenarios.merge_cells(in_views, "view_name")
-        .join(admitted, ["view_name", "band"])
-        .groupBy(*_PAIR)
-        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-    )
-    status = F.when(F.col("is_rejected"), "rejected").when(F.isnull("plates"), "empty").otherwise("ok")
-    return (
-        labels.select("scenario", F.inline(_view_states(views)))
-        .join(totals, _PAIR, "left")
-        .join(_plate_counts(in_views, admitted), _PAIR, "left")
-        .withColumn("base_plates", F.lit(cells.select("license_plate").distinct().count()).cast("long"))
-        .select(
-            *_PAIR,
-            status.alias("status"),
-            "tiers_reset",
-            *revenue.headline_columns(),
-            or_zero("out_of_range").alias("out_of_range"),
+
+    def __init__(self, priced: DataFrame, tariffs: Sequence[Tariff], rules: DataFrame):
+        self.prices, self.index = scenarios.PriceList(tariffs), ViewIndex(rules, ignoring=["tier"])
+        self._matched = self.index.with_view_ids(priced)
+        self._cells = stage(self.prices.cells(self._matched, "license_plate", "view_ids"))
+        occupied = stage(self.prices.with_prices(self._cells.select("band").distinct()))
+
+        listed = local_table(priced.sparkSession, [(tariff.name,) for tariff in tariffs], "scenario string")
+        in_use = listed.unionByName(occupied, allowMissingColumns=True).groupBy("scenario")
+        names = F.from_json(F.lit(json.dumps([tariff.name for tariff in tariffs])), "array<string>")
+        paired = self.index.views.withColumn("scenario", F.explode(names))
+        labelled = paired.join(in_use.agg(F.collect_set("to_tier").alias("labels")), "scenario")
+        self.pairs = stage(labelled.select(*PAIR, "view_id", "is_rejected", *_tier_selection()))
+        kept_tiers = self.pairs.select(*PAIR, "view_id", F.explode("tiers").alias("to_tier"))
+        self._admitted = stage(kept_tiers.join(occupied, ["scenario", "to_tier"]))
+
+    def rows(self) -> DataFrame:
+        """The asset-months that each pair keeps, with its tier, fee and difference, and the tier's ``tier_rank``."""
+        in_views = self.prices.with_band(self._matched).withColumn("view_id", F.explode("view_ids"))
+        fee = F.col("fee")
+        repriced = {"tier": F.col("to_tier"), "simulated_payment": fee, "difference": fee - F.col("current_payment")}
+        kept = in_views.join(self._admitted, ["view_id", "band"]).withColumns(repriced)
+        return kept.select(*PAIR, *self._matched.drop("view_ids").columns, "tier_rank")
+
+    def headlines(self) -> DataFrame:
+        """Each pair's ``status``, ``tiers_reset`` and headline figures, without another pass over the asset-months."""
+        in_views, sums = self._cells.withColumn("view_id", F.explode("view_ids")), scenarios.cell_sums()
+        totals = (
+            merge_cells(in_views, "view_id")
+            .join(self._admitted, ["view_id", "band"])
+            .groupBy(*PAIR)
+            .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+        )
+        status = F.when(F.col("is_rejected"), "rejected").when(F.isnull("plates"), "empty").otherwise("ok")
+        figures = *revenue.headline_columns(), or_zero("out_of_range").alias("out_of_range")
+        return (
+            self.pairs.join(totals, PAIR, "left")
+            .join(_plate_counts(in_views, self._admitted), PAIR, "left")
+            .withColumn("base_plates", F.lit(self._cells.select("license_plate").distinct().count()).cast("long"))
+            .select(*PAIR, status.alias("status"), "tiers_reset", *figures)
         )
-    )
 
 
 def filter_funnel(priced: DataFrame, views: Sequence[View]) -> DataFrame:
@@ -100,33 +112,24 @@ def _last_step(view: View) -> Column:
     return stop.otherwise(len(view.rules))
 
 
-def _tier_rules(view: View) -> list[Rule]:
-    return [rule for rule in view.rules if rule.field == _TIER_FIELD and view.problem is None]
-
-
-def _is_reset(rule: Rule) -> Column:
-    """Whether the rule lists a label that is not among the tariff's ``labels``."""
-    listed = set(rule.selected or ()) - {None} if rule.operator in ("in", "not in") else ()
-    return F.size(F.array_except(F.lit(sorted(listed)).cast("array<string>"), "labels")) > 0
-
-
-def _admits_tier(view: View) -> Column:
-    verdicts = [F.when(_is_reset(rule), rule.operator == "in").otherwise(rule.keeps()) for rule in _tier_rules(view)]
-    return filters.all_of(verdicts)
+def _tier_selection() -> tuple[Column, Column]:
+    """From a view's ``rules`` and the ``labels`` that a tariff has in use: ``tiers_reset``, and the ``tiers`` kept."""
+    rules = F.filter("rules", lambda rule: (rule["field"] == "tier") & ~F.col("is_rejected"))
 
+    def is_reset(rule: Column) -> Column:
+        return (F.array_size(F.array_except(rule["selected"], "labels")) > 0).eqNullSafe(True)
 
-def _view_states(views: Sequence[View]) -> Column:
-    def state(view: View) -> Column:
-        none_reset = filters.all_of([~_is_reset(rule) for rule in _tier_rules(view)])
-        return F.struct(F.lit(view.name), F.lit(view.problem is not None), ~none_reset)
+    def keeps(rule: Column, label: Column) -> Column:
+        is_named = F.coalesce(F.array_contains(rule["selected"], label), pattern_search.contains(label, rule["pattern"]))
+        return (is_reset(rule) | is_named) != rule["excludes"]
 
-    states = F.array(*map(state, views))
-    return states.cast("array<struct<view_name: string, is_rejected: boolean, tiers_reset: boolean>>")
+    tiers = F.filter("labels", lambda label: F.forall(rules, lambda rule: keeps(rule, label)))
+    return F.exists(rules, is_reset).alias("tiers_reset"), tiers.alias("tiers")
 
 
 def _plate_counts(in_views: DataFrame, admitted: DataFrame) -> DataFrame:
     """The plates with a row in any admitted band. Plates that occupy the same bands are counted together."""
-    by_plate = in_views.groupBy("license_plate", "view_name").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    alike = by_plate.groupBy("view_name", "bands").count().withColumn("band", F.explode("bands"))
-    reached = alike.join(admitted, ["view_name", "band"]).select(*_PAIR, "bands", "count").distinct()
-    return reached.groupBy(*_PAIR).agg(F.sum("count").alias("plates"))
+    by_plate = in_views.groupBy("license_plate", "view_id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    alike = by_plate.groupBy("view_id", "bands").count().withColumn("band", F.explode("bands"))
+    reached = alike.join(admitted, ["view_id", "band"]).select(*PAIR, "bands", "count").distinct()
+    return reached.groupBy(*PAIR).agg(F.sum("count").alias("plates"))

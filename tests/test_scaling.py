@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from haulshare.operators import quantiles
 from haulshare.operators.components import connected_components
-from haulshare.operators.filters import load_views, view_rows
 from haulshare.operators.frames import local_table
 from haulshare.operators.joins import join_lookup
 from haulshare.operators.ordering import with_running_totals
+from haulshare.operators.view_index import ViewIndex
 from haulshare.plans import pricing, reports, vehicles
 from haulshare.schemas import SCHEMAS
 from haulshare.session import shared_folder
@@ -128,9 +128,9 @@ def test_the_headline_reads_four_columns_of_the_ledger(spark, sample_dir, capsys
 def test_a_view_may_have_thousands_of_rules(spark):
     rules = [(number, "many", "MONTH", "not in", [str(number)], None) for number in range(1500)]
     rules += [(-number, "idle", "MONTH", "in", None, None) for number in range(1, 9000)]
-    views = load_views(local_table(spark, rules, SCHEMAS["filter_rules"]))
+    views = ViewIndex(local_table(spark, rules, SCHEMAS["filter_rules"]))
     months = local_table(spark, [("7",), ("1500",)], "month_label string")
-    assert_same_rows(view_rows(months, views), [("7", "idle"), ("1500", "idle"), ("1500", "many")])
+    assert_same_rows(views.view_rows(months), [("7", "idle"), ("1500", "idle"), ("1500", "many")])
 
 
 def test_the_bytes_of_files_that_are_listed_once_are_not_shuffled(spark, tmp_path, capsys):
