@@ -5,28 +5,36 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulshare.errors import InputError
 from haulshare.jobs import file_load, report_run
+from haulshare.jobs.asset_month_table import kept_table, read_kept
 from haulshare.jobs.folder_sync import FolderSync
 from haulshare.jobs.ledger_repair import repair_ledger
+from haulshare.jobs.plate_counts import PlateCounts
 from haulshare.jobs.restatement import RegistryRestatement
 from haulshare.jobs.resumable_load import ResumableLoad
-from haulshare.operators.filters import DEFAULT_RULES, FIELDS, Rule
-from haulshare.operators.tariffs import DEFAULT_TARIFF
+from haulshare.jobs.scenario_reports import run_scenario_reports
+from haulshare.operators.filters import DEFAULT_RULES, FIELDS, Rule, passes
+from haulshare.operators.plate_bitmaps import DIMENSIONS
+from haulshare.operators.tariff_search import DEFAULT_EDGES, DEFAULT_FEES, efficient_tariffs
+from haulshare.operators.tariffs import DEFAULT_TARIFF, reprice
 from haulshare.plans.catalog import all_plans
 from haulshare.session import build_session, stage
 from haulshare.sources.drop_folder import read_files
 from haulshare.sources.fleet import Fleet
 from haulshare.sources.tables import Table
 from haulshare.streaming import charges
-from haulshare.streaming.job import watch_folder
+from haulshare.streaming.drop_folder import WatchedFolder
+from haulshare.streaming.folder_source import watch_files
+from haulshare.streaming.job import StreamJob, watch_folder
 from haulshare.streaming.registry_files import RegistryFiles
 
-_STREAM_JOBS = ("ledger", "asset-months", "tier-revenue", "daily-postings", "alerts", "registry")
+_STREAM_JOBS = ("ledger", "asset-months", "tier-revenue", "daily-postings", "alerts", "fences", "registry")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,11 +63,38 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         *(Rule(_field(field), "contains", search_text=pattern) for field, pattern in options.matching),
     ]
     run = report_run.run_folder_report if options.raw_files else report_run.run_report
-    if options.loaded:
-        run = partial(report_run.run_ledger_report, tables_folder=options.tables)
+    if options.loaded or options.kept:
+        from_table = report_run.run_kept_report if options.kept else report_run.run_ledger_report
+        run = partial(from_table, tables_folder=options.tables)
     return run(spark, options.input, options.output, tariff, rules, options.as_of_year).orderBy("output_name")
 
 
+def _scenario_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the summary tables for every proposed tariff under every saved view."""
+    manifest = run_scenario_reports(spark, options.input, options.output, options.as_of_year)
+    return manifest.orderBy("scenario", "view_name", "output_name")
+
+
+def _search_tariffs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the tariffs that reach each level of revenue with the least increase in monthly charges."""
+    found = efficient_tariffs(Fleet(spark, options.input).reported(), options.edges, options.fees, options.tiers)
+    return Table(spark, options.output).replace(found).orderBy("tariff_no")
+
+
+def _index_plates(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the plate bitmaps of the asset-months that another command keeps, under the default tariff and filters."""
+    counts = PlateCounts(spark, options.output)
+    priced = reprice(read_kept(kept_table(spark, options.input)))
+    counts.store(priced.where(passes()), ["brand_model"] if options.by_model else [])
+    return counts.count()
+
+
+def _count_plates(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the vehicles of any months, funds and tiers exactly, from the output of index-plates."""
+    counted = PlateCounts(spark, options.input).count(options.months, options.funds, options.tiers, options.by)
+    return Table(spark, options.output).replace(counted) if options.output else counted
+
+
 def _roll_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn a drop folder into the asset-month table."""
     return file_load.load_folder(spark, options.input, options.output, options.as_of_year)
@@ -75,6 +110,16 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return file_load.load_consolidated_csv(spark, options.input, options.output)
 
 
+def _load_workbooks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a ledger and a vehicle base that come as a few very large workbooks."""
+    return file_load.load_consolidated_workbooks(spark, options.input, options.output, options.as_of_year)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep the registry master and the asset-months current while files arrive in a drop folder."""
+    return _follow(WatchedFolder(spark, options.output, options.as_of_year), watch_files(spark, options.input), options)
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the asset-month table in step with a drop folder whose files have changed."""
     changes = FolderSync(spark, options.output, options.as_of_year).sync_folder(options.input)
@@ -113,9 +158,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "tier-revenue": lambda: charges.TierRevenue(spark, output, stage(fleet().registry())),
         "daily-postings": lambda: charges.DailyPostings(spark, output),
         "alerts": lambda: charges.OutlierAlerts(spark, output, fleet().ledger(), needed("since")),
+        "fences": lambda: charges.RollingFences(spark, output),
         "registry": lambda: RegistryFiles(spark, output),
     }[options.job]()
     stream = watch_folder(spark, options.input, "source_files" if options.job == "registry" else "charge_ledger")
+    return _follow(job, stream, options)
+
+
+def _follow(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> DataFrame:
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(stream, **trigger).awaitTermination()
     return job.read()
@@ -154,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--input", required=True, help="where to read")
-        sub.add_argument("--output", required=run is not _query, help="the folder to write to")
+        sub.add_argument("--output", required=run not in (_query, _count_plates), help="the folder to write to")
         sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
         if takes_year:
             sub.add_argument("--as-of-year", type=int, help="the year at which ages are taken; this year by default")
@@ -164,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     source = report.add_mutually_exclusive_group()
     source.add_argument("--raw-files", action="store_true", help="the input is a drop folder, not a folder of tables")
     source.add_argument("--loaded", action="store_true", help="the input is the output of load, load-csv or repair")
-    report.add_argument("--tables", help="the folder of tariffs and views; with --loaded also of registry and costs")
+    source.add_argument("--kept", action="store_true", help="the input is a job's output with a table asset_months")
+    report.add_argument("--tables", help="the folder of tariffs and views, and of what a loaded or kept table lacks")
     tariff = report.add_mutually_exclusive_group()
     tariff.add_argument("--tariff", help="a scenario of the table tariff_tiers")
     tariff.add_argument("--tier", nargs=4, action="append", metavar=("LABEL", "START", "END", "FEE"), help="one tier")
@@ -174,9 +225,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--without", nargs="+", metavar=("FIELD", "VALUE"), help="drop these values", **rule)
     report.add_argument("--matching", nargs=2, metavar=("FIELD", "PATTERN"), help="keep what matches", **rule)
 
+    command("scenario-reports", _scenario_reports, takes_year=True)
+    search = command("search-tariffs", _search_tariffs)
+    search.add_argument("--edges", nargs="+", type=Decimal, default=DEFAULT_EDGES, help="where a tier may end")
+    search.add_argument("--fees", nargs="+", type=Decimal, default=DEFAULT_FEES, help="what a tier may cost")
+    search.add_argument("--tiers", type=int, default=3, help="how many tiers a tariff has")
+    command("index-plates", _index_plates).add_argument("--by-model", action="store_true", help="also per model")
+    count = command("count-plates", _count_plates)
+    for name in ("months", "funds", "tiers"):
+        count.add_argument(f"--{name}", nargs="+", help=f"the {name} to count; all by default")
+    count.add_argument("--by", nargs="+", default=[], choices=[*DIMENSIONS, "brand_model"], help="count per group")
+
     command("roll-up", _roll_up, takes_year=True)
     command("load", _load).add_argument("--max-batches", type=int, help="stop after this many batches")
     command("load-csv", _load_csv)
+    command("load-workbooks", _load_workbooks, takes_year=True)
     command("sync", _sync, takes_year=True)
     command("repair", _repair)
     command("restate", _restate, takes_year=True)
@@ -185,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--tables", help="the folder of tables with the registry, or with the history for alerts")
     stream.add_argument("--since", type=_instant, help="for alerts: the instant at which history ends, in UTC")
-    stream.add_argument("--every", help="keep running, as in '5 minutes'; by default stop once caught up")
+    for follower in (stream, command("watch", _watch, takes_year=True)):
+        follower.add_argument("--every", help="keep running, as in '5 minutes'; by default stop once caught up")
 
     command("query", _query).add_argument("name", choices=sorted(all_plans()), metavar="NAME")
     return parser

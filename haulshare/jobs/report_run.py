@@ -1,19 +1,20 @@
 """The whole report in one restartable run, and the CSV export on its own."""
 
-import hashlib
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulshare.errors import InputError
-from haulshare.functions.cells import MONEY_TOTAL
+from haulshare.jobs.asset_month_table import kept_table, read_kept
+from haulshare.jobs.outputs import ASSET_MONTHS, EXPORT, Outputs, digest
 from haulshare.operators import asset_months, billing, composition, filters, outliers, registry, revenue
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff, TypedTier, parse_tariff, reprice
+from haulshare.operators.view_index import ViewIndex, rule_table
 from haulshare.schemas import SCHEMAS
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, inputs
@@ -22,27 +23,12 @@ from haulshare.sources.tables import CsvTable, Table
 
 _SIDE_INPUTS = ("registry_sheets", "registry_rows", "cost_inputs")
 _INPUTS = ("charge_ledger", *_SIDE_INPUTS)
-_EXPORT = "reprice_export"
-
-# The column of each output whose sum the manifest gives as its control total.
-_CONTROL_COLUMNS = {
-    "asset_month_build": "equipment_value",
-    "monthly_bill": "bill_amount",
-    "reprice_export": "difference",
-    "headline_summary": "current_total",
-    "tier_distribution": "simulated_revenue",
-    "fund_tier_composition": "asset_months",
-    "top_models_by_slice": "plates",
-    "fleet_age_report": "plates",
-    "top_entry_types_by_age": "payment_total",
-    "outlier_report": "measure",
-}
 _MANIFEST_SCHEMA = "output_name string, row_count bigint, control_total double, location string"
 
 
 def export_repricing(fleet: Fleet, output_folder: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Replace the CSV export by the priced asset-months that pass the default filters, and return it as read back."""
-    return CsvTable(fleet.spark, f"{output_folder}/{_EXPORT}").replace(fleet.reported(tariff))
+    return CsvTable(fleet.spark, f"{output_folder}/{EXPORT}").replace(fleet.reported(tariff))
 
 
 def run_report(
@@ -59,12 +45,13 @@ def run_report(
 
     Args:
         tariff: a tariff, or hand-typed tiers. These are validated, and the rejected ones are logged and left out.
-        rules: the report filters; None means the default filters.
+        rules: the report filters; None means the default filters. A selection of tiers that names one which no
+            asset-month has under this tariff stands for all tiers.
         as_of_year: the year at which ages are taken; this year by default.
     """
     run_together(spark, *(partial(inputs.check_input, spark, input_folder, name) for name in _INPUTS))
     fleet = Fleet(spark, input_folder, date.today().year if as_of_year is None else as_of_year)
-    version = _digest(inputs.input_files(spark, input_folder, *_INPUTS)), fleet.as_of_year
+    version = digest(inputs.input_files(spark, input_folder, *_INPUTS)), fleet.as_of_year
     return ReportRun(spark, output_folder, version, tariff, rules).run(fleet.asset_months, fleet.table("cost_inputs"))
 
 
@@ -81,9 +68,8 @@ def run_folder_report(
 
     Unreadable files are listed in the table ``quarantine``. Without a ``cost_inputs`` table the bill is all zeros.
     """
-    files = drop_folder.read_files(spark, input_folder, patterns)
-    if files.where(drop_folder.file_role(F.col("file_path"), patterns).isin(*drop_folder.LEDGER_ROLES)).isEmpty():
-        raise InputError(f"The ledger is absent: no file in {input_folder} is named like one.")
+    files = drop_folder.read_files(spark, input_folder)
+    drop_folder.require_ledger(files, input_folder, patterns)
     as_of_year = date.today().year if as_of_year is None else as_of_year
 
     def roll_up() -> DataFrame:
@@ -92,7 +78,7 @@ def run_folder_report(
         return unpacked.asset_months(as_of_year)
 
     cost_inputs = inputs.read_optional_input(spark, input_folder, "cost_inputs")
-    version = _digest(drop_folder.versions(files, patterns)), _digest(cost_inputs), as_of_year, patterns
+    version = digest(drop_folder.versions(files, patterns)), digest(cost_inputs), as_of_year, patterns
     return ReportRun(spark, output_folder, version, tariff, rules).run(roll_up, cost_inputs)
 
 
@@ -123,26 +109,44 @@ def run_ledger_report(
         run_together(spark, *(partial(inputs.check_input, spark, tables_folder, name) for name in _SIDE_INPUTS))
         fleet = Fleet(spark, tables_folder)
         master, cost_inputs = fleet.registry(), fleet.table("cost_inputs")
-        side_version = _digest(inputs.input_files(spark, tables_folder, *_SIDE_INPUTS))
+        side_version = digest(inputs.input_files(spark, tables_folder, *_SIDE_INPUTS))
 
     charges = ledger.read()
     run = ReportRun(spark, output_folder, (ledger.version(), side_version, as_of_year), tariff, rules)
     return run.run(lambda: asset_months.build(charges, master, as_of_year, _load_order(charges)), cost_inputs)
 
 
+def run_kept_report(
+    spark: SparkSession,
+    kept_folder: str,
+    output_folder: str,
+    tariff: Tariff | Sequence[TypedTier] = DEFAULT_TARIFF,
+    rules: Sequence[filters.Rule] | None = None,
+    as_of_year: int | None = None,
+    tables_folder: str | None = None,
+) -> DataFrame:
+    """Like ``run_report``, but from the asset-months that any job built, synced, merged or streamed into a folder.
+
+    No charge and no file is read again. The report describes the table's latest complete write, even if a job is at
+    work on it, and every earlier edition stays where its manifest says. The cost inputs are those of ``tables_folder``;
+    without one the bill is all zeros.
+    """
+    table, as_of_year = kept_table(spark, kept_folder), date.today().year if as_of_year is None else as_of_year
+    cost_inputs = local_table(spark, [], SCHEMAS["cost_inputs"])
+    if tables_folder is not None:
+        cost_inputs = inputs.read_optional_input(spark, tables_folder, "cost_inputs")
+    run = ReportRun(spark, output_folder, (table.version(), digest(cost_inputs), as_of_year), tariff, rules)
+    return run.run(lambda: read_kept(table, as_of_year), cost_inputs)
+
+
 def _load_order(charges: DataFrame) -> Column:
     """What makes one charge earlier than another, which depends on the job that stored them."""
     numbers = [name for name in ("row_seq", "record_no") if name in charges.columns]
     return F.col(numbers[0]) if numbers else F.struct("file_path", "row_no")
 
 
-def _digest(df: DataFrame) -> str:
-    """Text that changes whenever a row of ``df`` is added, removed or altered."""
-    return str(df.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))).first()[0])
-
-
 class ReportRun:
-    """The outputs of one report. Each is stamped with a digest of the parameters and of ``version``, the input's."""
+    """The eleven outputs of one report. ``version`` must change whenever the input does."""
 
     def __init__(
         self,
@@ -154,58 +158,39 @@ class ReportRun:
     ):
         filters.check_rules(spark, rules or ())
         self.spark = spark
-        self.folder = output_folder
         self.tariff = tariff if isinstance(tariff, Tariff) else parse_tariff(spark, "typed", tariff)
-        self.keep = filters.passes(rules)
-        self.run_id = hashlib.sha256(repr((version, self.tariff, rules)).encode()).hexdigest()[:16]
-        self._manifest: dict[str, tuple[int, float | None, str]] = {}
-        self._has_written = False
+        self.rules = rules
+        self.outputs = Outputs(spark, output_folder, (version, self.tariff, rules))
 
     def run(self, roll_up: Callable[[], DataFrame], cost_inputs: DataFrame) -> DataFrame:
-        """Store the asset-months, derive all other outputs from that one table, and publish the manifest last."""
-        months = self._output("asset_month_build", roll_up)
+        """Store the asset-months in buckets by plate, derive all other outputs from them, and publish the manifest."""
+        months = self.outputs.store(ASSET_MONTHS, roll_up)
         calendar = month_calendar(months).select("month_label", "month_position")
         priced = reprice(months, self.tariff)
-        reported = priced.where(self.keep)
-        self._together(
-            outlier_report=lambda: outliers.report_outliers(*self._store_series(priced, calendar), self.tariff),
-            monthly_bill=lambda: billing.monthly_bill(calendar, cost_inputs),
-            reprice_export=lambda: reported,
-            detail_table=lambda: revenue.detail_table(reported),
-            headline_summary=lambda: revenue.headline(priced, self.keep),
-            top_entry_types_by_age=lambda: composition.top_entry_types(reported),
-        )
-        entries = [(name, *entry) for name, entry in sorted(self._manifest.items())]
-        manifest = Table(self.spark, f"{self.folder}/manifest")
-        if manifest.last_batch() == self.run_id and not self._has_written:
-            return manifest.read()
-        return manifest.replace(local_table(self.spark, entries, _MANIFEST_SCHEMA), self.run_id)
-
-    def _store_series(self, priced: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-        """Store the four outputs in which the outlier report looks for unusual points."""
-        reported = priced.where(self.keep)
+        judged, keep = self._judged(priced)
+        reported = judged.where(keep).select(*priced.columns)
         mix = composition.tier_mix(composition.tier_counts(reported))
-        return self._together(
+        store_series = partial(
+            self.outputs.store_together,
             tier_distribution=lambda: composition.tier_distribution(reported, self.tariff),
             fund_tier_composition=lambda: composition.with_chart_labels(mix, calendar),
             top_models_by_slice=lambda: composition.top_models(reported),
-            fleet_age_report=lambda: composition.fleet_age(priced, self.keep),
+            fleet_age_report=lambda: composition.fleet_age(judged, keep),
         )
-
-    def _together(self, **builders: Callable[[], DataFrame]) -> list[DataFrame]:
-        return run_together(self.spark, *(partial(self._output, name, build) for name, build in builders.items()))
-
-    def _output(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = (CsvTable if name == _EXPORT else Table)(self.spark, f"{self.folder}/{name}")
-        control = F.col(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(0)
-        if table.last_batch() == self.run_id:
-            stored, typed = table.read(), control.cast(MONEY_TOTAL) if name == _EXPORT else control
-            rows, total = stored.agg(F.count("*"), F.sum(typed)).first()
-        else:
-            # Counting while writing saves reading the output again, which for the CSV export is a full parse.
-            observed, self._has_written = Observation(), True
-            figures = F.count("*").alias("rows"), F.sum(control).alias("total")
-            stored = table.replace(build().observe(observed, *figures), self.run_id)
-            rows, total = observed.get["rows"], observed.get["total"]
-        self._manifest[name] = rows, float(total or 0) if name in _CONTROL_COLUMNS else None, table.location()
-        return stored
+        self.outputs.store_together(
+            outlier_report=lambda: outliers.report_outliers(*store_series(), self.tariff),
+            monthly_bill=lambda: billing.monthly_bill(calendar, cost_inputs),
+            reprice_export=lambda: reported,
+            detail_table=lambda: revenue.detail_table(reported),
+            headline_summary=lambda: revenue.headline(judged, keep),
+            top_entry_types_by_age=lambda: composition.top_entry_types(reported),
+        )
+        entries = [(name, *entry) for name, entry in sorted(self.outputs.written.items())]
+        return self.outputs.publish(lambda: local_table(self.spark, entries, _MANIFEST_SCHEMA))
+
+    def _judged(self, priced: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows with all that the filters need, and the condition. Patterns run here, once per distinct value."""
+        if self.rules is None or tuple(self.rules) == filters.DEFAULT_RULES:
+            return priced, filters.passes()
+        index = ViewIndex(rule_table(self.spark, {"report": filters.with_tiers_reset(self.rules, priced)}))
+        return index.with_view_ids(priced), F.size("view_ids") > 0

@@ -1,13 +1,19 @@
 """The report's tables under the default tariff, its filters and saved views, and the monthly bill."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haulshare.jobs.asset_month_table import build_asset_months, kept_table, read_kept
 from haulshare.jobs.cost_inputs import sync_cost_inputs
 from haulshare.jobs.ledger_repair import repair_ledger
+from haulshare.jobs.plate_counts import PlateCounts
 from haulshare.jobs.report_run import export_repricing, run_ledger_report, run_report
-from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue, views
+from haulshare.jobs.scenario_reports import run_scenario_reports
+from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue, segments, views
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
+from haulshare.operators.tariffs import reprice
+from haulshare.operators.view_index import ViewIndex
 from haulshare.session import new_work_folder, stage
 from haulshare.sources.fleet import REPORT_YEAR, Fleet
 from haulshare.sources.tables import Table
@@ -40,6 +46,16 @@ def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(revenue.headline(Fleet(spark, data_dir).priced()))
 
 
+def stored_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the asset-months in buckets, and give each year's headline and fleet age without shuffling them again."""
+    folder, by = new_work_folder(spark, "yearly"), ["label_year"]
+    build_asset_months(spark, data_dir, folder, REPORT_YEAR)
+    reported = reprice(read_kept(kept_table(spark, folder), REPORT_YEAR)).where(filters.passes())
+    ages = composition.fleet_age(reported, by=by).where("bucket_position = 1").select(*by, "mean_age", "aged_plates")
+    figures = revenue.headline(reported, by=by).drop("base_plates").join(ages, by, "left")
+    return as_doubles(figures.withColumn("aged_plates", F.coalesce("aged_plates", F.lit(0))))
+
+
 def impact_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue impact by year, fund, equipment type and tier, with every subtotal."""
     return as_doubles(revenue.subtotals(Fleet(spark, data_dir).reported()))
@@ -108,20 +124,44 @@ def drilldown_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset-months that each saved view keeps. Views with an invalid pattern are logged and keep nothing."""
     fleet = Fleet(spark, data_dir)
-    rows = filters.view_rows(fleet.priced(), fleet.views())
+    rows = ViewIndex(fleet.table("filter_rules")).view_rows(fleet.priced())
     return as_doubles(rows.select("view_name", "month_label", "license_plate", "tier", "current_payment", "difference"))
 
 
 def saved_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every saved view, or why it has none."""
     fleet = Fleet(spark, data_dir)
-    return as_doubles(revenue.view_headlines(fleet.priced(), fleet.views()))
+    return as_doubles(revenue.view_headlines(fleet.priced(), ViewIndex(fleet.table("filter_rules"))))
 
 
 def scenario_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every proposed tariff under every saved view, whose tier rules see its own labels."""
     fleet = Fleet(spark, data_dir)
-    return as_doubles(views.scenario_headlines(fleet.priced(), fleet.tariffs(), fleet.views()))
+    return as_doubles(views.ScenarioViews(fleet.priced(), fleet.tariffs(), fleet.table("filter_rules")).headlines())
+
+
+def scenario_view_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary tables for every proposed tariff under every saved view, and return the manifest."""
+    return run_scenario_reports(spark, data_dir, new_work_folder(spark, "scenario_reports"), REPORT_YEAR)
+
+
+def segment_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of a view for every brand, entry type and year, and of one without the main fund."""
+    priced = reprice(build_asset_months(spark, data_dir, new_work_folder(spark, "segments"), REPORT_YEAR))
+    return as_doubles(revenue.view_headlines(priced, ViewIndex(segments.segment_rules(priced))))
+
+
+def model_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of a search for every model designation, whatever its case, spacing and annotations."""
+    priced = reprice(build_asset_months(spark, data_dir, new_work_folder(spark, "model_search"), REPORT_YEAR))
+    return as_doubles(revenue.view_headlines(priced, ViewIndex(segments.model_search_rules(priced))))
+
+
+def selection_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store plate bitmaps, and count from these the vehicles of every span of months and choice of funds and tiers."""
+    counts = PlateCounts(spark, new_work_folder(spark, "plate_counts"))
+    counts.store(Fleet(spark, data_dir).reported())
+    return counts.count_spans()
 
 
 def added_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

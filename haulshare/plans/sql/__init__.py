@@ -1,7 +1,7 @@
 """The queries' results stated as plain DuckDB SQL over the input tables, for checking the Spark plans against.
 
 Each ``NAME.sql`` is one SELECT, written for clarity and not for scale. It may select from another file by its name,
-and may apply the shorthands below to a column.
+may apply the shorthands below to a column, and may list the ``HEADLINE_FIGURES`` of its priced rows.
 """
 
 import re
@@ -14,6 +14,20 @@ _MISSING = (
     "'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
 )
 
+_HEADLINE_FIGURES = """
+    count(license_plate) AS asset_months,
+    count(DISTINCT license_plate) AS plates,
+    (SELECT count(DISTINCT license_plate) FROM rolled_up_months) AS base_plates,
+    coalesce(avg(equipment_value) FILTER (equipment_value > 0), 0)::DOUBLE AS mean_value,
+    coalesce(sum(current_payment), 0)::DOUBLE AS current_total,
+    coalesce(sum(simulated_payment), 0)::DOUBLE AS simulated_total,
+    coalesce(sum(difference), 0)::DOUBLE AS difference_total,
+    coalesce(difference_total / nullif(current_total, 0) * 100, 0) AS change_pct,
+    count(*) FILTER (difference < 0) AS cheaper,
+    count(*) FILTER (difference > 0) AS dearer,
+    count(*) FILTER (tier = 'Sem Valor Definido') AS unvalued
+"""
+
 # Each shorthand may use those after it.
 _SHORTHANDS = {
     "lower_fence_of": "round(quantile_cont(CELL, 0.25) - 1.5 * spread_of(CELL), 6)",
@@ -44,7 +58,7 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """One self-contained statement that gives the named result."""
     steps = ",\n".join(f"{step} AS (\n{select})" for step, select in _steps(name).items())
-    sql = f"WITH {steps}\nSELECT * FROM {name}"
+    sql = f"WITH {steps}\nSELECT * FROM {name}".replace("HEADLINE_FIGURES", _HEADLINE_FIGURES)
     for shorthand, body in _SHORTHANDS.items():
         sql = re.sub(rf"\b{shorthand}\((\w+)\)", lambda call, body=body: f"({body.replace('CELL', call[1])})", sql)
     return sql

@@ -1,13 +1 @@
-SELECT
-    count(*) AS asset_months,
-    count(DISTINCT license_plate) AS plates,
-    (SELECT count(DISTINCT license_plate) FROM rolled_up_months) AS base_plates,
-    coalesce(avg(equipment_value) FILTER (equipment_value > 0), 0)::DOUBLE AS mean_value,
-    coalesce(sum(current_payment), 0)::DOUBLE AS current_total,
-    coalesce(sum(simulated_payment), 0)::DOUBLE AS simulated_total,
-    coalesce(sum(difference), 0)::DOUBLE AS difference_total,
-    coalesce(difference_total / nullif(current_total, 0) * 100, 0) AS change_pct,
-    count(*) FILTER (difference < 0) AS cheaper,
-    count(*) FILTER (difference > 0) AS dearer,
-    count(*) FILTER (tier = 'Sem Valor Definido') AS unvalued
-FROM reported_months
+SELECT HEADLINE_FIGURES FROM reported_months

@@ -76,6 +76,7 @@ def test_query_matches_its_sql(results, odd_dir, empty_dir, data, name):
         "repeated_outlier_trimming",
         "resumable_file_load",
         "saved_view_summary",
+        "scenario_view_reports",
         "scenario_view_summary",
     ],
 )

@@ -8,6 +8,7 @@ import pytest
 
 from haulshare.cli import main
 from haulshare.errors import InputError
+from haulshare.jobs.asset_month_table import kept_table
 from haulshare.jobs.report_run import run_folder_report, run_report
 from haulshare.operators import outliers
 from haulshare.operators.frames import as_doubles
@@ -101,15 +102,15 @@ def test_the_command_line_lists_and_answers_queries(spark, sample_dir, tmp_path,
     assert_same_rows(Table(spark, str(tmp_path)).read(), stated(sample_dir, "monthly_bill"))
 
 
-@pytest.mark.parametrize(
-    ("command", "table"), [("roll-up", "asset_months"), ("load", "ledger"), ("load-csv", "ledger"), ("sync", "charges")]
-)
-def test_the_command_line_loads_files(spark, tmp_path, command, table):
+@pytest.mark.parametrize("command", ["roll-up", "load", "load-csv", "load-workbooks", "sync", "watch"])
+def test_the_command_line_loads_files(spark, tmp_path, command):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "Rateios_Consolidado.csv").write_text("PLACA\n abc1234 \n")
 
     assert main([command, "--input", f"{tmp_path}/drop", "--output", f"{tmp_path}/out"]) == 0
-    assert rows_of(Table(spark, f"{tmp_path}/out/{table}").read().select("license_plate")) == [("ABC1234",)]
+    is_ledger = command in ("load", "load-csv")
+    table = Table(spark, f"{tmp_path}/out/ledger") if is_ledger else kept_table(spark, f"{tmp_path}/out")
+    assert rows_of(table.read().select("license_plate")) == [("ABC1234",)]
 
 
 def test_the_command_line_follows_a_stream(spark, empty_dir, tmp_path, capsys):
