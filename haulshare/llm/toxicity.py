@@ -6,7 +6,9 @@ below zero; whenever it does, training steps back. See Kiryo et al., "Positive-U
 Estimator" (NeurIPS 2017).
 
 The classifier is linear in the counts of cues: words and word beginnings that are markedly more common in the toxic
-texts. A cue counts up to three times and can only raise a score, so no amount of harmless text hides an insult.
+texts. It scores every window of a fixed number of words, and a text is as toxic as its worst window. So no amount of
+harmless text hides an insult, and chance cues that lie far apart in a long text never add up. Training alternates
+between finding each example's worst window and fitting the weights to those windows.
 """
 
 import math
@@ -30,17 +32,20 @@ ship_with_tasks(__name__)
 
 MAX_TOXIC = 5_000
 MAX_UNLABELLED = 15_000
+WINDOW_TERMS = 300
 
 _STEM_BYTES = (4, 5, 6, 7)
 _TEXTS_PER_TASK = 2000
 _COUNTING_BYTES = 2 << 20
 _SIEVE_MASK = (1 << 20) - 1
 _LEAST_EVIDENCE = 4.0
-_MOST_REPEATS = 3
+_ROUNDS = 3
 # Cues that only went along with true ones by chance lose their weight late, once the risk has settled.
 _STEPS = 1500
 _STEP_SIZE = 0.1
 _SPARSITY = 1e-6
+# Running sums of multiples of this are exact, so a text's score does not depend on the rest of its batch.
+_WEIGHT_STEP = 2.0**-16
 
 
 class ToxicityModel(NamedTuple):
@@ -90,7 +95,6 @@ def fit_toxicity_model(
     *,
     max_toxic: int = MAX_TOXIC,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_cues: int = 2_000,
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from toxic texts and a corpus in which they have the share ``prior``. Repeated texts count once.
@@ -99,7 +103,7 @@ def fit_toxicity_model(
 
     Args:
         max_toxic, max_unlabelled: the most texts of each table that the classifier is fitted on, chosen by hash.
-        max_cues: the most cues. Only the numbers of the cues in each sampled text are collected, never a text.
+            Only the numbers of the cues in one window of each are collected, never a text.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
@@ -109,15 +113,14 @@ def fit_toxicity_model(
     if not (toxic_count and unlabelled_count and 0 < prior < 1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _log_odds(prior))
 
-    cues = _choose_cues(examples, prior, toxic_count, unlabelled_count, max_cues)
-    found = per_text(lambda texts: as_lists(*_find_cues(cues, texts), len(texts)), pa.list_(pa.int32()), "text")
-    table = examples.select("is_toxic", "text_hash", found.alias("cues")).toArrow()
-    table = table.sort_by([("is_toxic", "ascending"), ("text_hash", "ascending")])
-    rows, _ = expand(pc.list_value_length(table["cues"]).to_numpy())
-    weights, bias = _minimise_risk(
-        rows, pc.list_flatten(table["cues"]).to_numpy(), len(cues), table["is_toxic"].to_numpy(), prior
-    )
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    cues = _choose_cues(examples, prior, toxic_count, unlabelled_count)
+    model = ToxicityModel(cues, np.ones(len(cues)), 0.0)
+    for _ in range(_ROUNDS):
+        found = per_text(partial(_worst_window_cues, model), pa.list_(pa.int32()), "text")
+        table = examples.select("is_toxic", "text_hash", found.alias("cues")).toArrow()
+        table = table.sort_by([("is_toxic", "ascending"), ("text_hash", "ascending")])
+        model = _refitted(model, table["cues"].combine_chunks(), table["is_toxic"].to_numpy(), prior)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -139,36 +142,39 @@ def _labels_by_text(hashes: DataFrame, labels: DataFrame) -> DataFrame:
 def _sample(docs: DataFrame, size: int, text_col: str, is_toxic: bool) -> DataFrame:
     """Up to ``size`` distinct texts. Only their hashes meet in one task to be counted off."""
     texts = docs.select(task_text(text_col).alias("text"))
-    drawn = texts.where(in_sample(F.col("text"), size, texts.count())).distinct()
+    distinct_texts = texts.agg(F.approx_count_distinct("text", 0.02)).first()[0]
+    drawn = texts.where(in_sample(F.col("text"), size, distinct_texts)).distinct()
     drawn = settle(drawn.withColumn("text_hash", F.xxhash64("text")))
     kept = F.broadcast(drawn.select("text_hash").orderBy("text_hash").limit(size))
     return drawn.join(kept, "text_hash", "left_semi").withColumn("is_toxic", F.lit(is_toxic))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every term, and of its first few bytes."""
+    """The place and the hash of every term, and of its first few bytes. A place has the row in its upper 32 bits."""
     terms = split_terms(texts)
-    rows, lengths = expand(terms.counts())[0], terms.ends - terms.starts
-    found = [(rows, terms.hashes())]
+    (rows, numbers), lengths = expand(terms.counts()), terms.ends - terms.starts
+    places = rows << 32 | numbers
+    found = [(places, terms.hashes())]
     for size in _STEM_BYTES:
         long = np.flatnonzero(lengths >= size)
-        found.append((rows[long], hash_ranges(terms.data, terms.starts[long], np.full(len(long), size), seed=1)))
+        found.append((places[long], hash_ranges(terms.data, terms.starts[long], np.full(len(long), size), seed=1)))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and unlabelled texts of each piece a feature occurs."""
     for piece in in_pieces(batches, _COUNTING_BYTES):
-        rows, hashes = _features(piece["text"])
+        places, hashes = _features(piece["text"])
         features, numbers = np.unique(hashes, return_inverse=True)
-        rows, numbers = _sorted_pairs(rows, numbers, repeats=1)
+        pairs = np.sort(places >> 32 << 32 | numbers)
+        rows, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
         is_toxic = piece["is_toxic"].to_numpy(zero_copy_only=False)[rows]
         toxic, unlabelled = (np.bincount(numbers[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))
         yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "unlabelled": unlabelled})
 
 
-def _choose_cues(examples: DataFrame, prior: float, toxic_count: int, unlabelled_count: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the features with the strongest evidence of belonging to toxic texts.
+def _choose_cues(examples: DataFrame, prior: float, toxic_count: int, unlabelled_count: int) -> np.ndarray:
+    """The sorted hashes of the features with enough evidence of belonging to toxic texts.
 
     The evidence is the log-likelihood ratio of a feature's split between the two samples: if it occurs in toxic texts
     only, against if it is unrelated to toxicity.
@@ -177,29 +183,42 @@ def _choose_cues(examples: DataFrame, prior: float, toxic_count: int, unlabelled
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     per_toxic = math.log((toxic_count + unlabelled_count) / (toxic_count + prior * unlabelled_count))
     evidence = per_toxic * F.col("toxic") + (per_toxic + math.log(prior)) * F.col("unlabelled")
-    strongest = counts.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "feature").limit(limit)
-    return np.sort(np.array([row.feature for row in strongest.collect()], np.int64).view(np.uint64))
-
+    cues = counts.where(evidence >= _LEAST_EVIDENCE).select("feature").toArrow()
+    return np.sort(cues["feature"].to_numpy().view(np.uint64))
 
-def _sorted_pairs(rows: np.ndarray, numbers: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in order, each at most ``repeats`` times."""
-    pairs = np.sort(rows << 32 | numbers)
-    pairs = np.concatenate([pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]]])
-    return pairs >> 32, pairs.astype(np.int32)
 
-
-def _find_cues(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the cue's number for each occurrence of a cue that counts, by row."""
-    rows, hashes = _features(texts)
+def _worst_windows(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cue's number for each cue in its text's heaviest window, the first of equals; by row."""
+    places, hashes = _features(texts)
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
-    sieve[cues & _SIEVE_MASK] = True
+    sieve[model.cues & _SIEVE_MASK] = True
     likely = np.flatnonzero(sieve[hashes.view(np.int64) & _SIEVE_MASK])
-    found = likely[np.isin(hashes[likely], cues)]
-    return _sorted_pairs(rows[found], np.searchsorted(cues, hashes[found]), _MOST_REPEATS)
+    found = likely[np.isin(hashes[likely], model.cues)]
+    found = found[np.argsort(places[found], kind="stable")]
+    places, numbers = places[found], np.searchsorted(model.cues, hashes[found]).astype(np.int32)
+
+    # No weight is negative, so a heaviest window begins with a cue.
+    ends, before = np.searchsorted(places, places + WINDOW_TERMS), np.cumsum(np.append(0, model.weights[numbers]))
+    heaviest_first = np.lexsort([before[:-1] - before[ends], places >> 32])
+    starts = heaviest_first[np.diff(places >> 32, prepend=-1) > 0]
+    window, step = expand(ends[starts] - starts)
+    return places[starts[window]] >> 32, numbers[starts[window] + step]
+
+
+def _worst_window_cues(model: ToxicityModel, texts: pa.Array) -> pa.ListArray:
+    return as_lists(*_worst_windows(model, texts), len(texts))
+
+
+def _refitted(model: ToxicityModel, windows: pa.ListArray, is_toxic: np.ndarray, prior: float) -> ToxicityModel:
+    """The model that fits these windows' cues best, without the cues that get no weight."""
+    rows, _ = expand(pc.list_value_length(windows).to_numpy())
+    weights, bias = _minimise_risk(rows, windows.flatten().to_numpy().astype(np.intp), len(model.cues), is_toxic, prior)
+    weights = np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+    return ToxicityModel(model.cues[weights > 0], weights[weights > 0], bias)
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, numbers = _find_cues(model.cues, texts)
+    rows, numbers = _worst_windows(model, texts)
     return pa.array(_sigmoid(np.bincount(rows, model.weights[numbers], len(texts)) + model.bias))
 
 
