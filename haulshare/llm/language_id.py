@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulshare.errors import InputError
 from haulshare.llm.batches import expand, in_pieces, per_text, sum_over, task_text
 from haulshare.llm.rows import column, in_sample, settle, with_fields
 from haulshare.session import ship_with_tasks
@@ -30,6 +29,7 @@ SEGMENT_CHARS = 4096
 _GRAM_BITS = 15
 _SEGMENTS_AT_ONCE = 64
 _EXAMPLES_PER_TASK = 1000
+_FEWEST_PER_LANGUAGE = 2
 # Landmarks and extra examples are excerpts of 2**n characters for these n, so that short texts are learned too.
 _LANDMARK_POWERS = (5, 12)
 _EXCERPT_POWERS = (3, 6)
@@ -65,14 +65,15 @@ def fit_language_model(
 
     Args:
         max_examples: the most texts to learn from. They are chosen by their hash, equally many of each language.
-        landmarks: the most landmarks, likewise divided. There cannot be more languages than this.
+        landmarks: the number of landmarks, likewise divided. Both numbers grow where they would leave a language with
+            fewer than two, so there can be any number of languages.
     """
     labelled = docs.select(task_text(text_col).alias("text"), column(lang_col).cast("string").alias("lang")).dropna()
-    counts = dict(labelled.groupBy("lang").count().take(landmarks + 1))
-    if len(counts) > landmarks:
-        raise InputError(f"{lang_col} has more than {landmarks} values; each language needs at least one landmark.")
-    examples = settle(_sample(labelled, counts, max(max_examples // max(len(counts), 1), 1)))
-    chosen = examples.where(F.col("number") <= landmarks // max(len(counts), 1))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+    quota, own_landmarks = (max(total // max(len(counts), 1), _FEWEST_PER_LANGUAGE) for total in (max_examples, landmarks))
+    examples = settle(_sample(labelled, counts, quota))
+    chosen = examples.where(F.col("number") <= own_landmarks)
     landmark_rows = sorted(_excerpts(chosen, _LANDMARK_POWERS).collect())
     languages = sorted({row.lang for row in landmark_rows})
     if not languages:
@@ -88,7 +89,8 @@ def fit_language_model(
     )
     system = products[:, : len(grams)] + ridge * _kernel(grams.astype(np.float32), grams.astype(np.float32))
     coefficients = np.linalg.lstsq(system, products[:, len(grams) :], rcond=1e-7)[0]
-    weights = np.einsum("lg,lc->gc", grams, coefficients / np.sqrt(grams.sum(axis=1, keepdims=True)))
+    coefficients /= np.sqrt(grams.sum(axis=1, keepdims=True))
+    weights = np.vstack([some_grams @ coefficients for some_grams in np.array_split(grams.T, 16)])
     return LanguageModel(languages, longest_gram, (np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32))
 
 
@@ -104,7 +106,7 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "tex
 def _sample(labelled: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
     """Up to ``quota`` distinct texts of each language, numbered. Only about twice as many are shuffled."""
     sizes = F.map_from_arrays(F.lit([*counts]).cast("array<string>"), F.lit([*counts.values()]).cast("array<bigint>"))
-    drawn = labelled.where(in_sample(F.col("text"), 2 * quota, sizes[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    drawn = labelled.where(in_sample(F.col("text"), 2 * quota, sizes[F.col("lang")]))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     return drawn.distinct().withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= quota)
 

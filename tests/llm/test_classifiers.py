@@ -1,5 +1,6 @@
 """Toxicity and language identification, by their accuracy on texts that they have not seen."""
 
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from haulshare.errors import InputError
 from haulshare.llm import language_id, queries, toxicity
 from haulshare.llm.corpus import COLUMNS
 from haulshare.llm.language_id import fit_language_model, with_language
@@ -40,16 +40,35 @@ def misleading_dir(corpus_dir, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("misleading"), **rows)
 
 
-def test_toxicity_is_accurate_on_the_held_out_fifth(spark, data_root):
-    folder = str(data_root / "sf0.1")
+def test_toxicity_is_accurate_on_the_held_out_fifth_and_does_not_score_length(spark, data_root, monkeypatch):
+    folder, models = str(data_root / "sf0.1"), []
+    monkeypatch.setattr(queries, "with_toxicity", lambda docs, model: models.append(model) or with_toxicity(docs, model))
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, folder).collect()}
     held_out = [label for label in read_rows(folder, "labels") if fold(label, 5) == 0]
     truth, predicted = np.array([(label["toxic"], scored[label["doc_id"]].predicted) for label in held_out], bool).T
 
     assert all(row.held_out == (fold(row, 5) == 0) and row.predicted == (row.score >= 0.5) for row in scored.values())
-    assert predicted[truth].mean() > 0.85
+    assert predicted[truth].mean() >= 0.9
     assert truth[predicted].mean() > 0.95
 
+    texts = {row["doc_id"]: row["text"] for row in read_rows(folder, "documents")}
+    clean = [texts[label["doc_id"]] for label, is_toxic in zip(held_out, truth | predicted, strict=True) if not is_toxic]
+    long_texts = [" ".join(" ".join(random.Random(n).choices(clean, k=300)).split()[:50_000]) for n in range(20)]
+    tried = documents(spark, [*long_texts, f"{long_texts[0]} You pathetic clown."])
+    *flagged, insult = (score >= 0.5 for score in by_id(with_toxicity(tried, models[0]), "toxicity"))
+    assert sum(flagged) <= 1 and insult
+
+
+def test_a_toxicity_score_is_that_of_the_worst_of_all_windows(spark):
+    weights = {"ka": 0.125, "ri": 0.25, "sul": 0.5}
+    cues = dict(zip(toxicity._features(pa.array([*weights]))[1], weights.values(), strict=True))
+    model = toxicity.ToxicityModel(np.array(sorted(cues)), np.array([cues[cue] for cue in sorted(cues)]), -6.0)
+    texts, width = [prose(length, length) for length in (0, 1, 40, 299, 300, 301, 2000)], toxicity.WINDOW_TERMS
+
+    sums = [[sum(weights.get(word, 0) for word in text[at : at + width]) for at in range(2000)] for text in texts]
+    scores = by_id(with_toxicity(documents(spark, list(map(" ".join, texts))), model), "toxicity")
+    assert scores == pytest.approx([1 / (1 + np.exp(6 - max(own))) for own in sums])
+
 
 def test_toxicity_ignores_held_out_labels_languages_and_row_order(spark, corpus_dir, misleading_dir):
     scores, again = (by_id(queries.toxicity_scores(spark, folder), "score") for folder in (corpus_dir, misleading_dir))
@@ -124,6 +143,30 @@ def test_the_kernel_counts_shared_ngrams_of_every_length_once():
     assert (presence @ presence.T).tolist() == expected
 
 
-def test_a_column_of_too_many_values_is_no_language(spark):
-    with pytest.raises(InputError, match="more than 5 values"):
-        fit_language_model(spark.range(9).select(F.lit("a").alias("text"), F.col("id").alias("lang")), landmarks=5)
+def test_the_model_equals_plain_ridge_regression_on_the_landmarks(spark):
+    def kernel(texts, others):
+        ones, twos = (next(language_id._segments(pa.array(some), 4))[2].astype(float) for some in (texts, others))
+        return ones @ twos.T / np.sqrt(np.outer(ones.sum(axis=1), twos.sum(axis=1)))
+
+    # Texts this short are their own excerpts, so each is a landmark once and an example twice.
+    rows = [("karimo", "aa"), ("tensul", "aa"), ("schung", "bb"), ("eiberzu", "bb"), ("ökari", "bb")]
+    texts, tried = [text for text, _ in rows], ["kari ten", "zuschung", "rimober"]
+    gram, targets = kernel(texts, texts), np.eye(2)[[0, 0, 1, 1, 1]]
+    outputs = kernel(tried, texts) @ np.linalg.solve(2 * gram @ gram + 0.1 * gram, 2 * gram @ targets)
+
+    # Empty and repeated rows must not crowd the others out of the sample.
+    crowd = spark.range(200_000).selectExpr("IF(id % 2 = 0, '', 'schung') AS text", "'bb' AS lang")
+    model = fit_language_model(local_table(spark, rows, "text string, lang string").union(crowd))
+    languages, scores = zip(*by_id(with_language(documents(spark, tried), model), "lang_pred", "lang_score"))
+    assert languages == tuple(model.languages[best] for best in outputs.argmax(axis=1))
+    assert scores == pytest.approx(outputs.max(axis=1), abs=1e-3)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    def text(language, seed):
+        return " ".join(prose(seed, 30, " ".join(chr(0x4E00 + 5 * language + letter) for letter in range(5))))
+
+    rows = [(text(language, seed), f"l{language}") for language in range(300) for seed in range(2)]
+    model = fit_language_model(local_table(spark, rows, "text string, lang string"))
+    unseen = documents(spark, [text(language, "unseen") for language in range(300)])
+    assert by_id(with_language(unseen, model), "lang_pred") == [f"l{language}" for language in range(300)]
