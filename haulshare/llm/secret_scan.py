@@ -8,12 +8,13 @@ parent, so a finding at any depth is reported at its place in the original text.
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections import deque
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -28,8 +29,9 @@ from haulshare.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNOPENED = "unopened"
-DECODING_ALLOWANCE = 32 << 20
-_ALLOWANCE_PER_BYTE = 32
+DECODING_ALLOWANCE = 1 << 18
+# About twice what one layer of deflate can reach.
+_ALLOWANCE_PER_BYTE = 2048
 
 _Locate = Callable[[int, int], tuple[int, int]]
 
@@ -38,11 +40,13 @@ class Rule(NamedTuple):
     """One kind of secret. Matches are taken leftmost and without overlap, on UTF-8 bytes.
 
     ``pattern`` must suit both Python and RE2. A match counts if its last group, or else all of it, has ``min_length``.
+    ``context`` is the fewest bytes that a match has besides these. Together they say how short an encoded secret can be.
     """
 
     kind: str
     pattern: str
     min_length: int = 0
+    context: int = 0
 
 
 class Secret(NamedTuple):
@@ -55,12 +59,12 @@ class Secret(NamedTuple):
 
 
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("bearer", r"Bearer +([A-Za-z0-9+/_.=~-]+)", 24),
-    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 6),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*(?:-----END [A-Z ]*-----)?"),
+    Rule("hex", r"[0-9a-f]{16,}", 16),
+    Rule("bearer", r"Bearer +([A-Za-z0-9+/_.=~-]+)", 24, 7),
+    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 6, 6),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*(?:-----END [A-Z ]*-----)?", 27),
 )
 
 _URL_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
@@ -69,10 +73,10 @@ _UNICODE_ESCAPE = re.compile(
     rb"\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|&#[xX][0-9A-Fa-f]{1,5};|&#[0-9]{1,6};"
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe2\x80[\x8b-\x8d]|\xef\xbb\xbf"
 )
-# Enough characters for the shortest secret, in the standard or the URL alphabet; long lines may be continued.
-_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{22}(?:[A-Za-z0-9+/_-]{38,}\r?\n)*[A-Za-z0-9+/_-]*")
+# A character of the standard or the URL alphabet.
+_BASE64 = "[A-Za-z0-9+/_-]"
 _URL_ALPHABET = bytes.maketrans(b"-_", b"+/")
-_LINE_BREAK = re.compile(rb"\r?\n")
+_LINE_BREAK = re.compile(rb"\r?\n[ \t]*")
 # The first bytes of each kind of compressed stream, and its decompressor.
 _COMPRESSIONS = {
     "gzip": (re.compile(rb"\x1f\x8b\x08"), partial(zlib.decompressobj, wbits=31)),
@@ -81,6 +85,9 @@ _COMPRESSIONS = {
     "xz": (re.compile(rb"\xfd7zXZ\x00"), lzma.LZMADecompressor),
 }
 _FEED_BYTES = 4096
+# A longer stream is scanned in pieces. Only a secret or an inner stream that is longer than their overlap can be cut.
+_PIECE_BYTES = 16 << 20
+_OVERLAP_BYTES = 1 << 20
 
 
 class _Layer(NamedTuple):
@@ -109,39 +116,59 @@ def with_secrets(
     several layers is reported once, with the fewest encodings.
 
     Args:
-        allowance: a guard against decompression bombs. The layers of a text may add up to this many bytes beyond 32
-            times its own size. What does not fit is reported and masked as a finding of the kind ``unopened``.
+        allowance: a guard against decompression bombs. The layers below an encoded span may add up to this many bytes
+            beyond 2048 times its size. One that has more is reported and masked as a finding of the kind ``unopened``,
+            at no cost to the spans beside it.
     """
-    encoded = [pattern.pattern.decode() for pattern in (_URL_ESCAPE, _UNICODE_ESCAPE, _BASE64)]
-    hints = [*(rule.pattern for rule in rules), *encoded]
     find = partial(find_secrets, rules=rules, allowance=allowance)
-    return with_findings(docs, "secrets", find, {"encodings": pa.list_(pa.string())}, hints, text_col)
+    return with_findings(docs, "secrets", find, {"encodings": pa.list_(pa.string())}, secret_hints(rules), text_col)
+
+
+def secret_hints(rules: Sequence[Rule] = RULES) -> list[str]:
+    """RE2 patterns, of which every text with a secret matches one."""
+    escapes = [pattern.pattern.decode() for pattern in (_URL_ESCAPE, _UNICODE_ESCAPE)]
+    return [*(rule.pattern for rule in rules), *escapes, _shortest_base64(rules)]
 
 
 def find_secrets(text: str, rules: Sequence[Rule] = RULES, allowance: int = DECODING_ALLOWANCE) -> list[Secret]:
     """The secrets in one text and in all that can be decoded from it."""
-    original = text.encode()
-    allowance += _ALLOWANCE_PER_BYTE * len(original)
-    worklist, seen, found = deque([_Layer(original)]), set(), {}
+    original, seen, spent, found = text.encode(), set(), Counter(), {}
+    run = f"{_BASE64}++(?:{_LINE_BREAK.pattern.decode()}{_BASE64}++)*+"
+    base64_run = re.compile(f"(?<!{_BASE64})(?={_shortest_base64(rules)}){run}".encode())
+
+    def report(secret: Secret) -> None:
+        found[secret[:3]] = min(found.get(secret[:3], secret), secret, key=lambda one: len(one.encodings))
+
+    def fits(layer: _Layer) -> bool:
+        whole = layer.in_original(UNOPENED, 0, len(layer.content))
+        return spent[whole.start] <= allowance + _ALLOWANCE_PER_BYTE * (whole.end - whole.start)
+
+    # Each entry yields the layers inside one layer. Taking the latest first keeps one layer per depth in memory.
+    worklist = [iter([_Layer(original)])]
     while worklist:
-        layer = worklist.popleft()
-        for secret in _scan(layer, rules):
-            found.setdefault(secret[:3], secret)
-        for inner in _inner_layers(layer, allowance):
-            whole = inner.in_original(UNOPENED, 0, len(inner.content))
-            if (state := (whole.start, whole.end, inner.content)) in seen:
-                continue
-            if len(inner.content) > allowance:
-                found.setdefault(whole[:3], whole)
-            else:
-                seen.add(state)
-                worklist.append(inner)
-            allowance = max(allowance - len(inner.content), 0)
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
+            continue
+        whole = layer.in_original(UNOPENED, 0, len(layer.content))
+        spent[whole.start] += len(layer.content) if layer.parent else 0
+        if not fits(layer):
+            report(whole)
+        elif (state := (whole.start, whole.end, hashlib.blake2b(layer.content).digest())) not in seen:
+            seen.add(state)
+            for secret in _scan(layer, rules):
+                report(secret)
+            worklist.append(_inner_layers(layer, base64_run, fits))
 
     kinds = [*(rule.kind for rule in rules), UNOPENED]
     return sorted(_in_code_points(original, list(found.values())), key=lambda s: (s.start, kinds.index(s.kind), s.end))
 
 
+def _shortest_base64(rules: Sequence[Rule]) -> str:
+    """A pattern for as many characters as encode the shortest secret, over lines of any width and indentation."""
+    size = max(min((rule.min_length + rule.context for rule in rules), default=1), 1)
+    return f"(?:{_BASE64}(?:{_LINE_BREAK.pattern.decode()})?){{{-(-4 * size // 3)}}}"
+
+
 def _scan(layer: _Layer, rules: Sequence[Rule]) -> Iterator[Secret]:
     for rule in rules:
         for match in re.finditer(rule.pattern.encode(), layer.content):
@@ -157,11 +184,11 @@ def _in_code_points(original: bytes, secrets: list[Secret]) -> list[Secret]:
     return [secret._replace(start=start, end=end) for secret, (start, end) in zip(secrets, spans, strict=True)]
 
 
-def _inner_layers(layer: _Layer, allowance: int) -> Iterator[_Layer]:
+def _inner_layers(layer: _Layer, base64_run: re.Pattern, fits: Callable[[_Layer], bool]) -> Iterator[_Layer]:
     yield from _unescaped_lines(layer, "url", _URL_ESCAPE, lambda escape: bytes([int(escape[1:], 16)]))
     yield from _unescaped_lines(layer, "unicode", _UNICODE_ESCAPE, _unescape_character)
-    yield from _base64_payloads(layer)
-    yield from _decompressed_streams(layer, allowance)
+    yield from _base64_payloads(layer, base64_run)
+    yield from _decompressed_streams(layer, fits)
 
 
 def _unescaped_lines(
@@ -208,9 +235,9 @@ def _substitute(
     return bytes(result + content[position:end]), lambda first, last: (source(first)[0], source(last - 1)[1])
 
 
-def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
+def _base64_payloads(layer: _Layer, run: re.Pattern) -> Iterator[_Layer]:
     """Every run at its four alignments, since a payload may follow a path or a word without a break."""
-    for match in _BASE64.finditer(layer.content):
+    for match in run.finditer(layer.content):
         characters, locate = _substitute(layer.content, *match.span(), _LINE_BREAK, lambda _: b"")
         for shift in range(4):
             payload = characters[shift:].translate(_URL_ALPHABET)
@@ -222,28 +249,31 @@ def _locate_in_base64(locate: _Locate, shift: int, start: int, end: int) -> tupl
     return locate(shift + 4 * start // 3, shift + (4 * end + 2) // 3)
 
 
-def _decompressed_streams(layer: _Layer, allowance: int) -> Iterator[_Layer]:
-    """Every compressed stream, as far as it is intact. All of its bytes stand for the whole stream."""
+def _decompressed_streams(layer: _Layer, fits: Callable[[_Layer], bool]) -> Iterator[_Layer]:
+    """Every compressed stream, as far as it is intact and ``fits``. A piece stands for all of the stream up to there."""
     for encoding, (signature, new_decompressor) in _COMPRESSIONS.items():
         end = 0
         while match := signature.search(layer.content, end):
-            decoded, stream_end = _decompress(new_decompressor, layer.content, match.start(), allowance)
-            end = stream_end if decoded else match.end()
-            if decoded:
-                allowance = max(allowance - len(decoded), 0)
-                yield _Layer(decoded, encoding, lambda *_, span=(match.start(), end): span, layer)
-
-
-def _decompress(new_decompressor: Callable, content: bytes, start: int, allowance: int) -> tuple[bytes, int]:
-    """A stream's bytes, up to one more than the allowance, and where it ends."""
-    decompressor, decoded, end = new_decompressor(), bytearray(), start
-    while end < len(content) and not decompressor.eof:
-        fed = content[end : end + _FEED_BYTES]
+            end = match.end()
+            for decoded, end in _decompress(new_decompressor, layer.content, match.start()):
+                yield (piece := _Layer(decoded, encoding, lambda *_, span=(match.start(), end): span, layer))
+                if not fits(piece):
+                    break
+
+
+def _decompress(new_decompressor: Callable, content: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """A stream's bytes in overlapping pieces, each with the place up to which the stream has been read."""
+    decompressor, decoded, end, is_full = new_decompressor(), bytearray(), start, False
+    while not decompressor.eof and (is_full or end < len(content)):
+        # After a full piece, zlib hands back the input that it has not used, while the others keep it.
+        fed = getattr(decompressor, "unconsumed_tail", b"") if is_full else content[end : end + _FEED_BYTES]
         try:
-            decoded += decompressor.decompress(fed, allowance + 1 - len(decoded))
+            decoded += decompressor.decompress(fed, _PIECE_BYTES - len(decoded))
         except (zlib.error, lzma.LZMAError, OSError):
             break
-        end += len(fed) - len(decompressor.unused_data)
-        if len(decoded) > allowance:
-            return bytes(decoded), len(content)
-    return bytes(decoded), end
+        end += (0 if is_full else len(fed)) - len(decompressor.unused_data)
+        if is_full := len(decoded) == _PIECE_BYTES:
+            yield bytes(decoded), end
+            del decoded[:-_OVERLAP_BYTES]
+    if decoded:
+        yield bytes(decoded), end
