@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from haulshare.llm.rows import WORD, text_of
 
 CHARACTER = r"(?s)."
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and ideographs, which are written without spaces.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF"
+# A word, a part of an overlong one, or else a single character of those scripts.
+ANY_SCRIPT = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}+|[^\x20\x09-\x0D]"
 KMER_TOKENS = 5
 INNER_TOKENS = 2
 
@@ -28,21 +32,32 @@ def with_fingerprint(
     return docs.withColumn("anchors", fingerprint(text_of(text_col), k, s, token=token))
 
 
-def fingerprint(text: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS, *, token: str = WORD) -> Column:
+def fingerprint(
+    text: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS, *, token: str = WORD, margins: bool = False
+) -> Column:
     """A struct of two arrays: the ``positions`` of a text's closed syncmers, in tokens from 0, and their ``hashes``.
 
     An inner run that only ties with the first or last does not disqualify a k-mer. A text too short to have a syncmer
     is its own single anchor, and one without tokens, null included, has none.
 
     Args:
-        token: the regular expression of a token. Take ``CHARACTER`` and a larger ``k`` for scripts without spaces.
+        token: the regular expression of a token. ``ANY_SCRIPT`` also serves scripts without spaces.
+        margins: put ``k - 1`` blank tokens, which count as positions, around the text. A blank run is the smallest of
+            all, so the text's first and last few tokens are anchors, and even two words are like their beginning.
     """
     if not 0 < s < k:
         raise ValueError("The inner runs must be shorter than the k-mers, and not empty.")
 
+    def inner_runs(tokens: Column) -> Column:
+        return F.transform(_starts(tokens, s), lambda at: F.xxhash64(*(tokens[_after(at, n)] for n in range(s))))
+
+    def with_margins(tokens: Column) -> Column:
+        blanks, blank_runs = F.array_repeat(F.lit(" "), s - 1), F.array_repeat(F.lit(-(2**63)), k - s)
+        runs = F.concat(blank_runs, _given(F.concat(blanks, tokens, blanks), inner_runs), blank_runs)
+        return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+
     def of_tokens(tokens: Column) -> Column:
-        inner = F.transform(_starts(tokens, s), lambda at: F.xxhash64(*(tokens[_after(at, n)] for n in range(s))))
-        return _given(inner, lambda inner: of_inner_runs(tokens, inner))
+        return _given(with_margins(tokens) if margins else inner_runs(tokens), lambda runs: of_inner_runs(tokens, runs))
 
     def of_inner_runs(tokens: Column, inner: Column) -> Column:
         def is_closed(at: Column) -> Column:
@@ -59,7 +74,7 @@ def fingerprint(text: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS, *, to
                 whole_text
             )
 
-        return _given(F.filter(_starts(tokens, k), is_closed), anchors)
+        return _given(F.filter(_starts(inner, k - s + 1), is_closed), anchors)
 
     return _given(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0), of_tokens)
 
@@ -70,18 +85,9 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(F.array_union(one["hashes"], other["hashes"]))), F.lit(1.0))
 
 
-def text_likeness(
-    text: Column, other_text: Column, one: Column, other: Column, k: int = KMER_TOKENS, s: int = INNER_TOKENS
-) -> Column:
-    """The ``likeness`` of two texts whose fingerprints by words are ``one`` and ``other``.
-
-    A word lies in up to ``k`` k-mers, so a text with no more anchors than that, being short or without spaces, can lose
-    all of them to one changed character. If either text is such, both are compared by their syncmers of characters.
-    """
-    few_anchors = F.least(F.size(one["hashes"]), F.size(other["hashes"])) <= k
-    by_characters = F.transform(F.array(text, other_text), lambda each: fingerprint(each, k, s, token=CHARACTER))
-    finer = _given(by_characters, lambda both: likeness(both[0], both[1]))
-    return F.when(few_anchors, finer).otherwise(likeness(one, other))
+def listing(anchors: Column) -> Column:
+    """A fingerprint as text: its anchors' hashes in order, in hexadecimal, with a space between them."""
+    return F.array_join(F.transform(anchors["hashes"], F.hex), " ")
 
 
 def shared_passages(one: Column, other: Column, k: int = KMER_TOKENS) -> Column:
