@@ -1,8 +1,9 @@
 """Judging URLs by lists of rules and of blocked words, without joining the pages to the lists.
 
-A URL gives a few keys: each rule that could fit it, and each word of its host. One pass gathers the distinct keys of
-the whole corpus, a Bloom filter cascade is built over them, and a second pass asks the cascade which of a page's keys
-are listed. Pages are never shuffled, so a host with a third of them is no burden. Only built-in functions are used.
+A URL gives a few keys. One pass gathers the distinct keys of the whole corpus, a Bloom filter cascade is built over
+them, and the cascade then tells which of a page's keys are listed. That is done twice: for the words and the suffixes
+of the host, and then for the rules that could fit the path, but only below a suffix that has any. Pages are never
+shuffled, so a host with a third of them is no burden. Only built-in functions are used.
 """
 
 import string
@@ -19,7 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HOST_WORD = "[a-z0-9]+"
-_BLOCKED_WORD = "word"
+_BLOCKED_WORD, _HOST_WITH_RULES = "word", "host"
 
 
 def judge_urls(
@@ -47,12 +48,13 @@ def judge_urls(
     rules = _usable_rules(rules)
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     keys = free_name(pages, "keys")
-    pages = pages.withColumns({"host": _lower_ascii(host), "path": path}).withColumn(keys, _keys_of_url(rules))
-
-    universe = settle(_universe(pages.select(F.explode(keys).alias("key")), _listed_keys(rules, blocked_words)))
-    passes = universe.where("is_listed").count() // keys_per_cascade + 1
-    for number in range(passes):
-        pages = _keep_listed(checkpoint(pages) if number else pages, keys, universe, number, passes)
+    pages = pages.withColumns({"host": _lower_ascii(host), "path": path})
+    for keys_of_url, listed in _questions(rules, blocked_words, F.col(keys)):
+        pages = pages.withColumn(keys, keys_of_url)
+        universe = settle(_universe(pages.select(F.explode_outer(keys).alias("key")).dropna(), listed))
+        passes = universe.where("is_listed").count() // keys_per_cascade + 1
+        for number in range(passes):
+            pages = _keep_listed(checkpoint(pages) if number else pages, keys, universe, number, passes)
 
     fitting = F.filter(keys, lambda key: key["list"] != _BLOCKED_WORD)
     best = F.array_max(F.transform(fitting, _ranked))
@@ -68,8 +70,8 @@ def _key(list_name: Column, host: Column, path: Column) -> Column:
     return F.struct(list_name.alias("list"), host.alias("host"), path.alias("path"))
 
 
-def _word_key(word: Column) -> Column:
-    return _key(F.lit(_BLOCKED_WORD), word, F.lit(""))
+def _host_key(list_name: str, name: Column) -> Column:
+    return _key(F.lit(list_name), name, F.lit(""))
 
 
 def _usable_rules(rules: DataFrame) -> DataFrame:
@@ -77,24 +79,38 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
     return tidy.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
 
 
-def _listed_keys(rules: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    words = rules.sparkSession.range(1).select(F.explode(F.lit(list(blocked_words)).cast("array<string>")))
-    of_rules = rules.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
-    return of_rules.union(words.select(_word_key(_lower_ascii(F.col("col")))))
-
+def _questions(rules: DataFrame, blocked_words: Sequence[str], found: Column) -> list[tuple[Column, DataFrame]]:
+    """A URL's keys and the listed ones, first for its host and then for its path. ``found`` are its listed host keys.
 
-def _keys_of_url(rules: DataFrame) -> Column:
-    """The host's words, and the host and path cut to each shape that a rule has: so many labels, so long a path."""
-    shape = F.struct("verdict", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"))
+    Hosts and paths are cut only to the shapes that some rule has: so many labels, and below them so long a path.
+    """
+    shape = F.struct("verdict", _labels(F.col("host")).alias("labels"), F.length("path").alias("length"))
     listing = rules.select(shape.alias("shape")).distinct().agg(F.to_json(F.collect_list("shape"))).first()[0]
     shapes = F.from_json(F.lit(listing), "array<struct<verdict: string, labels: int, length: int>>")
 
-    def cut(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return _key(shape["verdict"], host, F.left("path", shape["length"]))
+    def suffix(labels: Column) -> Column:
+        return _host_key(_HOST_WITH_RULES, F.call_function("substring_index", F.col("host"), F.lit("."), -labels))
+
+    def paths(key: Column) -> Column:
+        own = F.filter(shapes, lambda s: (s["labels"] == _labels(key["host"])) & (s["length"] <= F.octet_length("path")))
+        cuts = F.transform(own, lambda shape: _key(shape["verdict"], key["host"], F.left("path", shape["length"])))
+        return F.when(key["list"] == _HOST_WITH_RULES, cuts).otherwise(F.array(key))
+
+    def words(names: Column) -> Column:
+        return F.transform(names, lambda name: _host_key(_BLOCKED_WORD, name))
+
+    suffixes = F.transform(F.array_distinct(shapes["labels"]), suffix)
+    of_host = F.concat(suffixes, words(F.regexp_extract_all("host", F.lit(_HOST_WORD), 0)))
+    names = F.transform(F.lit(list(blocked_words)).cast("array<string>"), _lower_ascii)
+    blocked = rules.sparkSession.range(1).select(F.explode(words(names)).alias("key"))
+    return [
+        (of_host, blocked.union(rules.select(_host_key(_HOST_WITH_RULES, F.col("host"))))),
+        (F.flatten(F.transform(found, paths)), blocked.union(rules.select(_key(*map(F.col, rules.columns))))),
+    ]
+
 
-    of_rules = F.transform(F.filter(shapes, lambda shape: shape["length"] <= F.octet_length("path")), cut)
-    return F.concat(of_rules, F.transform(F.regexp_extract_all("host", F.lit(_HOST_WORD), 0), _word_key))
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
 def _universe(asked: DataFrame, listed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from haulshare.llm import queries, settings
+from haulshare.llm import queries, settings, url_filter
 from haulshare.llm.bloom_cascade import BloomCascade
 from haulshare.llm.url_filter import judge_urls
 from haulshare.operators.frames import local_table
@@ -58,6 +58,18 @@ def test_many_overlapping_rules_in_several_cascades(spark):
     assert by_id(judged, *RESULTS) == [plain_verdict(url, rules, ["bets"]) for url in urls]
 
 
+def test_a_host_without_rules_gives_no_path_keys_however_many_rules_there_are(spark, monkeypatch):
+    asked, universe = [], url_filter._universe
+    monkeypatch.setattr(url_filter, "_universe", lambda keys, listed: asked.append(keys) or universe(keys, listed))
+    rules = [("block", "a." * (n % 4) + f"site{n}.net", "/" + "p" * (n % 41)) for n in range(5000)]
+    urls = ["http://a.a.a.unlisted.net/" + "p" * 60, "http://site4.net/pppp"]
+    pages = local_table(spark, list(enumerate(urls)), "page_id bigint, url string")
+    judged = judge_urls(pages, local_table(spark, rules, "verdict string, host string, path string"))
+
+    assert by_id(judged, "verdict") == ["allow", "block"]
+    assert asked[0].count() < 20 and {row.key.host for row in asked[1].collect()} == {"site4.net"}
+
+
 def test_a_cascade_corrects_the_mistakes_of_its_first_filter_in_few_bytes(spark):
     universe = spark.range(50_000).selectExpr("string(id) AS key", "id % 100 = 0 AS is_listed")
     cascade, key = BloomCascade.of(universe), F.col("key")
