@@ -61,8 +61,8 @@ def mix(
     """One row per chosen document and epoch, with ``epoch`` from 0, ``n_tokens``, ``tokens_used`` and ``leaf_budget``.
 
     ``tokens_used`` is ``n_tokens`` but for a leaf's last document, of which it may count only the first tokens; texts
-    are not cut. It adds up to exactly each leaf's budget, which is rounded to a whole token. If the whole corpus is
-    short of ``total_tokens``, everything with a weight is taken ``max_epochs`` times.
+    are not cut, which ``used_text`` does. It adds up to exactly each leaf's budget, which is rounded to a whole token.
+    If the whole corpus is short of ``total_tokens``, everything with a weight is taken ``max_epochs`` times.
 
     Documents without tokens, such as null and empty texts, are never chosen. Every row is a document of its own
     whatever its id. The order depends on seed, epoch and id alone and has no ties, so partitioning does not matter.
@@ -101,6 +101,12 @@ def mix(
     return repeated.withColumns(results).drop(keyed.key, leaf_col, plan_col, count_col, epoch_col)
 
 
+def used_text(text_col: str = "text") -> Column:
+    """The text of a row of ``mix`` up to the end of its last used token, where tokens are words."""
+    opening = F.regexp_substr(column(text_col), F.format_string(r"\A(?:\s*+\S++){%d}+", "tokens_used"))
+    return F.when(F.col("tokens_used") < F.col("n_tokens"), opening).otherwise(column(text_col))
+
+
 def _with_plan(rows: DataFrame, plans: DataFrame, leaf_col: str, key_col: str) -> DataFrame:
     """Join by leaf, with the caller's columns under neutral names so that none can clash with those of the join."""
     neutral = [name if name in (leaf_col, key_col) else f"column_{number}" for number, name in enumerate(rows.columns)]

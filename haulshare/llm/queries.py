@@ -1,6 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a corpus folder, and runs one operator over a whole table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,11 +130,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
-def mix_to_targets(docs: DataFrame) -> DataFrame:
-    """Give each document the ``domain`` of its source, and mix them by domain, language and source."""
+def mix_to_targets(docs: DataFrame, domain_col: str = "domain") -> DataFrame:
+    """Give each document the domain of its source, in ``domain_col``, and mix them by domain, language and source."""
     domain = reduce(
         lambda otherwise, listed: F.when(F.col("source").isin(*listed[1]), listed[0]).otherwise(otherwise),
         settings.DOMAIN_SOURCES.items(),
         F.lit(settings.DEFAULT_DOMAIN),
     )
-    return mix(docs.withColumn("domain", domain), settings.MIXTURE, max_epochs=settings.MAX_EPOCHS)
+    levels = replace(settings.MIXTURE[0], column=domain_col), *settings.MIXTURE[1:]
+    return mix(docs.withColumn(domain_col, domain), levels, max_epochs=settings.MAX_EPOCHS)
