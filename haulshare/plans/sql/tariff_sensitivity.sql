@@ -4,9 +4,9 @@ WITH variants AS (
 ), moved AS (
     SELECT
         scenario, edge_pct, fee_pct, match_order,
-        if(edge_pct = 0, range_start, round(range_start * (100 + edge_pct) * 0.01, 2)) AS low,
-        if(edge_pct = 0, range_end, round(range_end * (100 + edge_pct) * 0.01, 2)) AS high,
-        if(fee_pct = 0, monthly_fee, round(monthly_fee * (100 + fee_pct) * 0.01, 2)) AS tier_fee
+        if(edge_pct = 0, range_start, round(range_start * (100 + edge_pct) * 0.01, 2)::DECIMAL(24, 6)) AS low,
+        if(edge_pct = 0, range_end, round(range_end * (100 + edge_pct) * 0.01, 2)::DECIMAL(24, 6)) AS high,
+        if(fee_pct = 0, monthly_fee, round(monthly_fee * (100 + fee_pct) * 0.01, 2)::DECIMAL(24, 6)) AS tier_fee
     FROM variants JOIN parsed_tiers USING (scenario)
     WHERE status = 'valid'
 ), winners AS (

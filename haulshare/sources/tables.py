@@ -174,7 +174,11 @@ class BucketedTable(Table):
         writer = self._writer(rows.repartition(count, self.key)).bucketBy(count, self.key).sortBy(self.key)
         with self._catalog_name() as name:
             writer.saveAsTable(name, path=filesystem.qualified(self.spark, folder), **_LITERAL_PATH)
-        filesystem.touch(self.spark, f"{folder}/_BUCKETS-{self.key}-{count}")
+        if any(name.endswith(".parquet") for name in filesystem.entries(self.spark, folder)):
+            filesystem.touch(self.spark, f"{folder}/_BUCKETS-{self.key}-{count}")
+        else:
+            # Without rows Spark writes no bucket, and the table would not know its columns.
+            self._writer(local_table(self.spark, [], rows.schema)).save(folder, mode="append")
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         plain = super()._load(commits)
