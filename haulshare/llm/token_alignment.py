@@ -30,7 +30,7 @@ _LINK = pa.struct({"a_id": pa.int32(), "b_id": pa.int32(), "n_links": pa.int64()
 _SIZES = dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), pa.int64())
 _ALIGNMENT = pa.struct(_SIZES | {"groups": pa.string(), "links": pa.list_(_LINK)})
 
-_ALIGNED_AT_ONCE = 1 << 20
+_ALIGNED_AT_ONCE = 1 << 18
 _STRETCH_TOKENS = 64
 _LARGEST_SPELT_GROUP = 64
 # A text's row and a linked pair are packed into one number, which leaves 23 bits for the row.
@@ -63,6 +63,8 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, *, text_col: str =
         aligner = _Aligner(tokenizers)
         for texts in batches:
             yield pa.concat_arrays([aligner.align(texts[piece]) for piece in pieces(texts, _ALIGNED_AT_ONCE)])
+            # The word memory is copied as it grows, and Arrow's allocator would keep every outgrown copy.
+            pa.default_memory_pool().release_unused()
 
     limit_batches(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(align, from_arrow_type(_ALIGNMENT)).asNondeterministic()(task_text(text_col)))

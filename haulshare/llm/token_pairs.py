@@ -24,7 +24,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 256
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 6 << 20
 # The bytes that a byte-level vocabulary spells as themselves; the others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes of UTF-8 characters with which no white space begins.
@@ -110,16 +110,21 @@ class PairEncoder:
         """Each word's place in the memory, into which the new ones are encoded."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known, self._words = len(self._words), numbered.dictionary
-        new = self._words[known:]
+        # The memory is looked up in a hash table of the batch's words; one of the whole memory would be far larger.
+        distinct = words.dictionary_encode()
+        places = np.full(len(distinct.dictionary) + 1, -1)
+        places[pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown], new = len(self._words) + np.arange(len(unknown)), distinct.dictionary.take(unknown)
+        self._words = pa.concat_arrays([self._words, new])
+
         is_faithful = np.ones(len(new), bool)
         for side, encodings in enumerate(self._encode_words(new.cast(pa.large_string()).to_pylist())):
             spelt = pa.ListArray.from_arrays(encodings.offsets, self.spellings[side].take(encodings.values))
             is_faithful &= pc.equal(pc.binary_join(spelt, b""), new).to_numpy(zero_copy_only=False)
             self._encodings[side] = pa.concat_arrays([self._encodings[side], encodings])
         self._is_faithful = np.concatenate([self._is_faithful, is_faithful])
-        return numbered.indices[known:].to_numpy()
+        return places[distinct.indices.to_numpy()]
 
     def _encode_words(self, words: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         by_a, by_b = [pa.array([], _IDS)], [pa.array([], _IDS)]
