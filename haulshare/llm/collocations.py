@@ -1,7 +1,7 @@
 """Mining each language's strongest collocations by best-first branch and bound.
 
 Phrases form a tree in which a child is its parent and one more word. A phrase occurs no more often than the rest after
-any cut, so a cut after a prefix that occurs ``l`` times scores at most ``1000 * n / l``. The counts of a node's prefixes
+any cut, so a cut after a prefix that occurs ``l`` times scores at most ``1000 * n / l``. A node's prefix counts
 thus bound its own score and that of everything below it, before any of these is counted.
 
 The search runs in waves. Each takes the nodes with the best bounds off the frontier and reads the corpus once, to count
@@ -59,9 +59,9 @@ def mine_collocations(
     """Each language's ``top`` phrases of 2 to ``max_words`` words that occur at least ``min_count`` times.
 
     Texts are lower-cased from A to Z, and no phrase crosses one of ``.,;:!?`` or a line break. Cutting a phrase that
-    occurs ``a`` times into parts that occur ``l`` and ``r`` times scores ``1000 * a * n / (l * r)``, rounded down, where
+    occurs ``a`` times into parts that occur ``l`` and ``r`` times scores ``1000 * a * n / (l * r)``, rounded down, if
     the language has ``n`` words. The lowest cut counts, the first of equals. Returns ``lang``, ``rank``, ``phrase``,
-    ``a``, ``l``, ``r``, ``n`` and ``score``, ranked by falling score, then by falling ``a``, then by the phrase's bytes.
+    ``a``, ``l``, ``r``, ``n`` and ``score``, ranked by falling score, then falling ``a``, then the phrase's bytes.
 
     A null text is empty and a null language is ``und``. Repeated rows all count, and other columns are ignored. A
     language without such a phrase has no rows, and so an empty table gives none. ``docs`` is read once per wave.
@@ -99,7 +99,7 @@ def score(a: Column, n: Column, left: Column, right: Column) -> Column:
 
 
 def _next_wave(frontier: DataFrame, width: int) -> Column | None:
-    """The condition for at least ``width`` nodes, which have the best bounds of their languages; None if none is left."""
+    """The condition for at least ``width`` nodes with the best bounds of their languages; None if none is left."""
     step = F.floor(F.log2(F.array_max("prefix_counts")) * _STEPS_PER_DOUBLING)
     last_step = None
     for last_step, nodes in sorted(frontier.groupBy(step).count().collect()):

@@ -71,7 +71,7 @@ def fit_language_model(
     labelled = docs.select(task_text(text_col).alias("text"), column(lang_col).cast("string").alias("lang")).dropna()
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
-    quota, own_landmarks = (max(total // max(len(counts), 1), _FEWEST_PER_LANGUAGE) for total in (max_examples, landmarks))
+    quota, own_landmarks = (max(n // max(len(counts), 1), _FEWEST_PER_LANGUAGE) for n in (max_examples, landmarks))
     examples = settle(_sample(labelled, counts, quota))
     chosen = examples.where(F.col("number") <= own_landmarks)
     landmark_rows = sorted(_excerpts(chosen, _LANDMARK_POWERS).collect())

@@ -1,6 +1,6 @@
 """Comparing each document, by fingerprint alone, with a revision of it and with the document that follows it.
 
-The follower is an unrelated text as a rule, so it shows what likeness arises by chance. Only built-in functions are used.
+The follower is unrelated as a rule, so it shows what likeness arises by chance. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -40,7 +40,7 @@ class Rule(NamedTuple):
     """One kind of secret. Matches are taken leftmost and without overlap, on UTF-8 bytes.
 
     ``pattern`` must suit both Python and RE2. A match counts if its last group, or else all of it, has ``min_length``.
-    ``context`` is the fewest bytes that a match has besides these. Together they say how short an encoded secret can be.
+    ``context`` is the fewest bytes that a match has besides these. The two say how short an encoded secret can be.
     """
 
     kind: str
@@ -250,7 +250,7 @@ def _locate_in_base64(locate: _Locate, shift: int, start: int, end: int) -> tupl
 
 
 def _decompressed_streams(layer: _Layer, fits: Callable[[_Layer], bool]) -> Iterator[_Layer]:
-    """Every compressed stream, as far as it is intact and ``fits``. A piece stands for all of the stream up to there."""
+    """Every compressed stream, as far as it is intact and ``fits``. A piece stands for the stream up to there."""
     for encoding, (signature, new_decompressor) in _COMPRESSIONS.items():
         end = 0
         while match := signature.search(layer.content, end):

@@ -10,7 +10,7 @@ No group grows with the corpus. Equal pieces are counted before they are shuffle
 weight. The pieces of an anchor that is still too common for one bucket are cut again, by longer anchors.
 
 Results are gathered as signed ranges of window starts: 1 for every piece that may hold a repeat, and -1 for what turns
-out single or is passed on to be cut again. Only a piece without copies can be single, so nothing is sent back to copies.
+out single or is passed on to be cut again. Only a piece without copies can be single, so nothing goes back to copies.
 """
 
 from collections.abc import Iterator
@@ -172,7 +172,8 @@ def _merge_bucket(window: int, bucket: pa.Table) -> pa.Table:
 
     edges = np.flatnonzero((step == 0) | (is_single != np.roll(is_single, 1)))
     firsts, windows = edges[is_single[edges]], np.diff(edges, append=len(step))[is_single[edges]]
-    runs = {"start": pieces["start"][piece[firsts]] + step[firsts], "windows": windows, "sign": np.full(len(firsts), -1)}
+    starts = pieces["start"][piece[firsts]] + step[firsts]
+    runs = {"start": starts, "windows": windows, "sign": np.full(len(firsts), -1)}
     return pa.table({"key": pieces["key"][piece[firsts]]} | {name: run.astype(np.int32) for name, run in runs.items()})
 
 

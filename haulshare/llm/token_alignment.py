@@ -40,7 +40,7 @@ _SEPARATORS = (",", "|", ";", "")
 
 
 class Groups(NamedTuple):
-    """Blocks of links: each A token from ``a_start`` up to ``a_stop`` with each B token likewise. The stops are cuts."""
+    """Blocks of links: each A token from ``a_start`` up to ``a_stop`` with each B token likewise. Stops are cuts."""
 
     a_start: np.ndarray
     b_start: np.ndarray

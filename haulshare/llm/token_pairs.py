@@ -48,7 +48,7 @@ class TokenizerPair(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Some texts' tokens and the byte at which each ends. Text ``i`` has those from ``first[i]`` to ``first[i + 1]``."""
+    """Tokens and the byte at which each ends. Text ``i`` has those from ``first[i]`` to ``first[i + 1]``."""
 
     ids: np.ndarray
     ends: np.ndarray
@@ -129,7 +129,8 @@ class PairEncoder:
     def _encode_words(self, words: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         by_a, by_b = [pa.array([], _IDS)], [pa.array([], _IDS)]
         for some in batched(words, _WORDS_PER_CALL):
-            by_a.append(pa.array([each.ids for each in self._a.encode_batch_fast(some, add_special_tokens=False)], _IDS))
+            encodings = self._a.encode_batch_fast(some, add_special_tokens=False)
+            by_a.append(pa.array([encoding.ids for encoding in encodings], _IDS))
             by_b.append(pa.array(self._b.encode([word[1:] for word in some], num_threads=1), _IDS))
         return pa.concat_arrays(by_a), pa.concat_arrays(by_b)
 

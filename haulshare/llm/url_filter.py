@@ -92,7 +92,8 @@ def _questions(rules: DataFrame, blocked_words: Sequence[str], found: Column) ->
         return _host_key(_HOST_WITH_RULES, F.call_function("substring_index", F.col("host"), F.lit("."), -labels))
 
     def paths(key: Column) -> Column:
-        own = F.filter(shapes, lambda s: (s["labels"] == _labels(key["host"])) & (s["length"] <= F.octet_length("path")))
+        short_enough = F.filter(shapes, lambda shape: shape["length"] <= F.octet_length("path"))
+        own = F.filter(short_enough, lambda shape: shape["labels"] == _labels(key["host"]))
         cuts = F.transform(own, lambda shape: _key(shape["verdict"], key["host"], F.left("path", shape["length"])))
         return F.when(key["list"] == _HOST_WITH_RULES, cuts).otherwise(F.array(key))
 

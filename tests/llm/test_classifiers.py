@@ -42,7 +42,7 @@ def misleading_dir(corpus_dir, tmp_path_factory):
 
 def test_toxicity_is_accurate_on_the_held_out_fifth_and_does_not_score_length(spark, data_root, monkeypatch):
     folder, models = str(data_root / "sf0.1"), []
-    monkeypatch.setattr(queries, "with_toxicity", lambda docs, model: models.append(model) or with_toxicity(docs, model))
+    monkeypatch.setattr(queries, "with_toxicity", lambda docs, fit: models.append(fit) or with_toxicity(docs, fit))
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, folder).collect()}
     held_out = [label for label in read_rows(folder, "labels") if fold(label, 5) == 0]
     truth, predicted = np.array([(label["toxic"], scored[label["doc_id"]].predicted) for label in held_out], bool).T
@@ -52,7 +52,7 @@ def test_toxicity_is_accurate_on_the_held_out_fifth_and_does_not_score_length(sp
     assert truth[predicted].mean() > 0.95
 
     texts = {row["doc_id"]: row["text"] for row in read_rows(folder, "documents")}
-    clean = [texts[label["doc_id"]] for label, is_toxic in zip(held_out, truth | predicted, strict=True) if not is_toxic]
+    clean = [texts[label["doc_id"]] for label, toxic in zip(held_out, truth | predicted, strict=True) if not toxic]
     long_texts = [" ".join(" ".join(random.Random(n).choices(clean, k=300)).split()[:50_000]) for n in range(20)]
     tried = documents(spark, [*long_texts, f"{long_texts[0]} You pathetic clown."])
     *flagged, insult = (score >= 0.5 for score in by_id(with_toxicity(tried, models[0]), "toxicity"))

@@ -26,7 +26,7 @@ def brute_force(rows, top, min_count, max_words=5, replace_percent=100):
         candidates = {" ".join(words): words for words, a in f.items() if len(words) > 1 and a >= min_count}
         for phrase, words in candidates.items():
             a, cuts = f[words], [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            longer = [f[more] for other, more in candidates.items() if other != phrase and f" {phrase} " in f" {other} "]
+            longer = [f[candidates[other]] for other in candidates if other != phrase and f" {phrase} " in f" {other} "]
             if 100 * max(longer, default=0) < replace_percent * a:
                 left, right = min(cuts, key=lambda cut, a=a, n=n: 1000 * a * n // (cut[0] * cut[1]))
                 ranking.append((phrase, a, left, right, n, 1000 * a * n // (left * right)))
@@ -46,7 +46,8 @@ def chatter(seed, idioms, length=60):
     return " ".join(chance.choices(choices, [30, 20, 15, 10, 8, 4, 4, 1, *[0.5] * len(idioms)], k=length))
 
 
-IDIOMS = ["New York", "new york city", "the Rio de la Plata delta", "ad hoc", "ÉCOLE libre", "École libre", "～ z", "😀 z"]
+IDIOMS = ["New York", "new york city", "the Rio de la Plata delta", "ad hoc", "ÉCOLE libre", "École libre"]
+IDIOMS += ["～ z", "😀 z"]
 
 
 @pytest.mark.parametrize(("top", "options"), [(400, {}), (6, {"max_words": 3, "replace_percent": 40})])

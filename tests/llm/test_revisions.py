@@ -1,4 +1,4 @@
-"""The likeness of documents to their revisions and followers, against a recomputation from the returned fingerprints."""
+"""The likeness of documents to their revisions and followers, against a recomputation from the fingerprints."""
 
 import re
 
@@ -14,7 +14,8 @@ def jaccard(one, other):
 
 
 def shortened(docs):
-    return compare_with_edit(with_next_document(docs).withColumn("edited", F.expr("left(text, int(length(text) * 0.7))")))
+    edited = F.expr("left(text, int(length(text) * 0.7))")
+    return compare_with_edit(with_next_document(docs).withColumn("edited", edited))
 
 
 def test_likeness_follows_from_the_returned_fingerprints_alone(spark, corpus_texts):

@@ -7,7 +7,6 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,7 +80,8 @@ def test_planted_repeats_go_to_the_byte(spark):
     results = removed(spark, texts)
 
     assert results == list(brute_force(texts, 200))
-    assert [row[1] for row in results[len(ODD_TEXTS) :]] == [200, 200, 251, 251, 0, 0, 0, 0, 201, 0, 204, 800, *[900] * 3]
+    removed_bytes = [row[1] for row in results[len(ODD_TEXTS) :]]
+    assert removed_bytes == [200, 200, 251, 251, 0, 0, 0, 0, 201, 0, 204, 800, *[900] * 3]
 
 
 def test_a_passage_in_a_third_of_all_texts_is_cut_again_until_no_anchor_is_crowded(spark, as_if_large, monkeypatch):

@@ -23,7 +23,7 @@ from tests.llm.support import by_id, documents, prose
 PAIR = TokenizerPair.read(*TOKENIZERS)
 A, B = Tokenizer.from_buffer(PAIR.byte_level), SentencePieceProcessor(model_proto=PAIR.piece_model)
 A.encode_special_tokens = True
-FRAGMENTS = [*" " * 6, *"\t\n\r  　\x85\x1fa'sé漢あ😀▁.0", "the", "<|endoftext|>", "<s>", "<0x41>"]
+FRAGMENTS = [*" " * 6, *"\t\n\r\u00a0\u2028\u3000\x85\x1fa'sé漢あ😀▁.0", "the", "<|endoftext|>", "<s>", "<0x41>"]
 
 
 def plain_groups(text):
