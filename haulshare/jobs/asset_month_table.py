@@ -19,7 +19,7 @@ _HISTORY = {
 
 
 def built_table(spark: SparkSession, folder: str) -> BucketedTable:
-    """The table ``asset_months`` of a job that builds it whole. It is bucketed by plate, so reports do not shuffle it."""
+    """The table ``asset_months`` of a job that builds it whole, bucketed by plate so that reports do not shuffle it."""
     return BucketedTable(spark, f"{folder}/asset_months", "license_plate")
 
 

@@ -85,12 +85,12 @@ class FolderSync:
         summaries, vehicles = run_together(self.spark, partial(stage, summaries), partial(stage, vehicles))
         pairs = reduce(DataFrame.union, (rows.select(*left_over.columns) for rows in (summaries, vehicles))).distinct()
 
-        concerned = self._with_stored(pairs.union(left_over), self.file_plates, paths).select("license_plate").distinct()
-        touched = self.touched.replace(paths.unionByName(concerned, allowMissingColumns=True), number)
+        concerned = _with_stored(pairs.union(left_over), self.file_plates, paths).select("license_plate")
+        touched = self.touched.replace(paths.unionByName(concerned.distinct(), allowMissingColumns=True), number)
         plates = touched.select("license_plate").dropna()
 
         def exchange(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
-            table.replace_keys(plates, self._with_stored(arrivals, table, plates, without=paths), number)
+            table.replace_keys(plates, _with_stored(arrivals, table, plates, without=paths), number)
             return table.read_keys(plates)
 
         still_unreadable = self.quarantine.read().join(paths, "file_path", "left_anti")
@@ -120,16 +120,17 @@ class FolderSync:
         filled = asset_months.fill(asset_months.combine(summaries), master)
         rebuilt = asset_months.published(filled, [*key, whole_row.alias("after")])
         if self.months.last_batch() is None:
-            return self.months.replace(marked(rebuilt.withColumn("before", F.when(F.lit(False), after))), number).limit(0)
+            inserted = marked(rebuilt.withColumn("before", F.when(F.lit(False), after)))
+            return self.months.replace(inserted, number).limit(0)
         stored = self.months.read_keys(plates).select(*key, whole_row.alias("before"))
         changes, is_deleted = stage(marked(rebuilt.join(stored, key, "full"))), F.col("change_kind") == DELETED
         self.months.replace_keys(plates, changes.where(~is_deleted), number)
         return changes.where(is_deleted)
 
-    @staticmethod
-    def _with_stored(rows: DataFrame, table: KeyedTable, keys: DataFrame, without: DataFrame | None = None) -> DataFrame:
-        """``rows`` and whatever the table holds for ``keys``, except from the files ``without``."""
-        if table.last_batch() is None:
-            return rows
-        stored = table.read_keys(keys)
-        return rows.unionByName(stored if without is None else stored.join(without, "file_path", "left_anti"))
+
+def _with_stored(rows: DataFrame, table: KeyedTable, keys: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """``rows`` and whatever the table holds for ``keys``, except from the files ``without``."""
+    if table.last_batch() is None:
+        return rows
+    stored = table.read_keys(keys)
+    return rows.unionByName(stored if without is None else stored.join(without, "file_path", "left_anti"))

@@ -65,7 +65,8 @@ class Outputs:
             rows, total = observed.get["rows"], observed.get["total"]
         else:
             stored = table.replace(build(), self.run_id) if is_new else table.read()
-            rows, total = stored.agg(F.count("*"), F.sum(control.cast(MONEY_TOTAL) if name == EXPORT else control)).first()
+            typed = control.cast(MONEY_TOTAL) if name == EXPORT else control
+            rows, total = stored.agg(F.count("*"), F.sum(typed)).first()
         self._has_news |= is_new
         self.written[name] = Written(rows, float(total or 0) if name in CONTROL_COLUMNS else None, table.location())
         return stored

@@ -20,10 +20,12 @@ class PlateCounts:
         self.table = Table(spark, f"{folder}/plate_bitmaps")
 
     def store(self, priced: DataFrame, also_by: Sequence[str] = ()) -> None:
-        """Replace the table by the summaries per month, fund and tier, and by further columns such as ``brand_model``."""
+        """Store the summaries per month, fund and tier anew, and by further columns such as ``brand_model``."""
         self.table.replace(plate_bitmaps.summarise(priced, [*plate_bitmaps.DIMENSIONS, *also_by]))
 
-    def count(self, months: Choice = None, funds: Choice = None, tiers: Choice = None, by: Sequence[str] = ()) -> DataFrame:
+    def count(
+        self, months: Choice = None, funds: Choice = None, tiers: Choice = None, by: Sequence[str] = ()
+    ) -> DataFrame:
         """The asset-months and distinct plates in any sets of month labels, funds and tiers; None stands for all."""
         chosen = plate_bitmaps.select(self.table.read(), month_label=months, fund=funds, tier=tiers)
         return plate_bitmaps.count_plates(chosen, *by)

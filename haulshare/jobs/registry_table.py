@@ -40,7 +40,8 @@ class RegistryTable:
             return
         whole_row, is_first = F.struct(*self.columns), self.table.last_batch() is None
         arrivals = arrivals if is_first else stage(arrivals)
-        plates, rows = arrivals.select("license_plate"), arrivals.withColumn("previous", F.when(F.lit(False), whole_row))
+        plates = arrivals.select("license_plate")
+        rows = arrivals.withColumn("previous", F.when(F.lit(False), whole_row))
         if not is_first:
             rows = rows.unionByName(self.table.read_keys(plates).select(*self.columns, whole_row.alias("previous")))
         merged = rows.groupBy("license_plate").agg(

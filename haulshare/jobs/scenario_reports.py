@@ -35,7 +35,7 @@ def run_scenario_reports(
 ) -> DataFrame:
     """Write the ``SUMMARY_TABLES`` with a ``scenario`` and ``view_name`` on every row, then publish the manifest.
 
-    It is returned, with one row per scenario, accepted view and table. The tables ``rejected_tiers``, ``rejected_views``
+    It is returned, with one row per scenario, accepted view and table. Tables ``rejected_tiers``, ``rejected_views``
     and ``tier_resets`` say what was left out or reset. Each table takes one pass over the stored asset-months however
     many pairs there are. A restarted run keeps the finished tables, unless an input file or the year has changed.
     """

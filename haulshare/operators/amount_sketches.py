@@ -49,7 +49,7 @@ def fences(sketches: DataFrame, group: Sequence[str] = CHARGE_GROUP) -> DataFram
 
 
 def rolling_fences(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """For each month in which a group has charges, its ``fences`` over the ``months`` calendar months that end there."""
+    """For each month in which a group has charges, its ``fences`` over so many calendar months that end there."""
     month = F.col("month_start")
     ahead = Window.partitionBy(*CHARGE_GROUP).orderBy(month_index(month)).rangeBetween(0, months - 1)
     in_windows = sketches.withColumn("window_ends", F.collect_list(month).over(ahead))

@@ -47,10 +47,11 @@ def matches(values: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def candidates(values: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each ``field``, ``value`` and ``pattern`` of that field that could match it, once; both inputs may repeat rows."""
+    """Each ``field``, ``value`` and ``pattern`` of that field that could match it, once; inputs may repeat rows."""
     trigrams = F.explode(F.array_append(_trigrams(F.col("value")), "")).alias("trigram")
     dictionary = values.select("field", "value").dropna().distinct().select("*", trigrams)
-    sets = patterns.select("field", "pattern", F.explode(required_trigrams(F.col("pattern"))).alias("required")).distinct()
+    required = F.explode(required_trigrams(F.col("pattern"))).alias("required")
+    sets = patterns.select("field", "pattern", required).distinct()
     return (
         dictionary.join(sets.withColumn("trigram", F.explode("required")), ["field", "trigram"])
         .groupBy("field", "value", "pattern", "required")

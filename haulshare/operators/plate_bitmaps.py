@@ -49,7 +49,7 @@ def select(summaries: DataFrame, **chosen: Iterable[str | None] | None) -> DataF
 
 
 def count_plates(summaries: DataFrame, *group: str) -> DataFrame:
-    """The ``asset_months`` and distinct ``plates`` of each group of summaries; without a group, one row for them all."""
+    """The ``asset_months`` and distinct ``plates`` of each group of summaries; without a group, one row for all."""
     return _added_up(_united(summaries, *group).withColumn("plates", F.bitmap_count("bitmap")), *group)
 
 
@@ -67,7 +67,8 @@ def count_spans(summaries: DataFrame, choices: Mapping[str, Mapping[str, Column]
     chosen, every = summaries.join(calendar, "month_label"), summaries.limit(1).join(calendar, "month_label")
     for column, conditions in choices.items():
         names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-        chosen, every = chosen.withColumn(column, F.explode(names)), every.withColumn(column, F.explode(F.lit([*conditions])))
+        chosen = chosen.withColumn(column, F.explode(names))
+        every = every.withColumn(column, F.explode(F.lit([*conditions])))
     blanks = every.withColumns({"asset_months": F.lit(0), "bitmap": F.lit(b"")})
 
     def sweep(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def count_spans(summaries: DataFrame, choices: Mapping[str, Mapping[str, Column]
             names = {column: pa.repeat(name, len(spans["last"])) for column, name in zip(group[:-2], key, strict=False)}
             yield pa.record_batch(names | spans)
 
-    schema = ", ".join([*(f"{name} string" for name in choices), *(f"{name} bigint" for name in [*group[-2:], *_FIGURES])])
+    schema = ", ".join(f"{name} {'string' if name in choices else 'bigint'}" for name in [*group, *_FIGURES])
     by_month = _united(chosen.unionByName(blanks), *choices, "month_position")
     spans = _added_up(by_month.groupBy(*choices, *_BLOCK).applyInArrow(sweep, schema), *group)
     for end in ("first", "last"):
@@ -101,5 +102,6 @@ def _sweep(block: pa.Table, months: int) -> Iterator[dict[str, np.ndarray]]:
         start, lasts = np.searchsorted(positions, first), np.arange(first, months + 1)
         plates = np.bitwise_count(np.bitwise_or.accumulate(bitmaps[start:])).sum(axis=1, dtype=np.int64)
         reached = np.searchsorted(positions[start:], lasts, "right")
-        so_far = {"asset_months": np.append(0, np.cumsum(rows[start:]))[reached], "plates": np.append(0, plates)[reached]}
-        yield {"first": np.full(len(lasts), first), "last": lasts} | so_far
+        so_far = {"asset_months": np.cumsum(rows[start:]), "plates": plates}
+        figures = {name: np.append(0, totals)[reached] for name, totals in so_far.items()}
+        yield {"first": np.full(len(lasts), first), "last": lasts} | figures

@@ -165,12 +165,13 @@ def overlap_audit(rows: DataFrame, tariffs: Sequence[Tariff]) -> DataFrame:
     ]
     reach = local_table(spark, ranges, "scenario string, tier_seq bigint, first int, stop int, is_won boolean")
     by_band = prices.with_band(rows).groupBy("band").count()
-    by_node, count = prices.by_node(by_band).groupBy("node").agg(F.sum("count").alias("rows")), F.col("rows")
+    by_node = prices.by_node(by_band).groupBy("node").agg(F.sum("count").alias("rows"))
+    count, is_won = F.col("rows"), F.col("is_won")
     counts = (
         prices.split_into_nodes(reach)
         .join(by_node, "node")
         .groupBy("scenario", "tier_seq")
-        .agg(F.sum(F.when(~F.col("is_won"), count)).alias("in_range"), F.sum(F.when(F.col("is_won"), count)).alias("won"))
+        .agg(F.sum(F.when(~is_won, count)).alias("in_range"), F.sum(F.when(is_won, count)).alias("won"))
     )
     in_range, won = or_zero("in_range"), or_zero("won")
     return (
@@ -283,11 +284,11 @@ def _moved(tariff: Tariff, edge_shift: int, fee_shift: int) -> Tariff:
     def moved(amount: Decimal | None, shift: int) -> Decimal | None:
         return (amount * (100 + shift) / 100).quantize(_CENT, ROUND_HALF_UP) if amount and shift else amount
 
-    tiers = (
-        Tier(tier.seq, tier.label, moved(tier.start, edge_shift), moved(tier.end, edge_shift), moved(tier.fee, fee_shift))
-        for tier in tariff.tiers
-    )
-    return replace(tariff, tiers=tuple(tiers))
+    def moved_tier(tier: Tier) -> Tier:
+        start, end = moved(tier.start, edge_shift), moved(tier.end, edge_shift)
+        return replace(tier, start=start, end=end, fee=moved(tier.fee, fee_shift))
+
+    return replace(tariff, tiers=tuple(map(moved_tier, tariff.tiers)))
 
 
 def _yearly_totals(priced: DataFrame, tariffs: Sequence[Tariff], *keys: str) -> DataFrame:

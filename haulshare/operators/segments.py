@@ -15,11 +15,12 @@ def segment_rules(priced: DataFrame, main_fund: str = REPORTED_FUNDS[0]) -> Data
     left_out = F.explode(F.array(F.lit(None), F.lit(main_fund))).alias("without_fund")
     views = priced.select(*fields.values()).dropna().distinct().select("*", left_out)
     rules = [_rule(field, "in", selected=F.col(column)) for field, column in fields.items()]
-    return _rule_table(views, F.to_json(F.struct("*")), *rules, _rule("FUNDO", "not in", selected=F.col("without_fund")))
+    rules.append(_rule("FUNDO", "not in", selected=F.col("without_fund")))
+    return _rule_table(views, F.to_json(F.struct("*")), *rules)
 
 
 def model_search_rules(priced: DataFrame) -> DataFrame:
-    """A view for each designation with which a model's name begins. It finds it anywhere, with any spaces or hyphens."""
+    """A view for each designation that begins a model's name. It finds it anywhere, with any spaces or hyphens."""
     word, number = (F.upper(F.regexp_extract("equipment_model", _DESIGNATION, group)) for group in (1, 2))
     models = priced.select("equipment_model").distinct()
     views = models.select(word.alias("word"), number.alias("number")).where("word != ''").distinct()

@@ -40,7 +40,7 @@ def efficient_tariffs(
     """
     edges, fees = sorted(set(map(Decimal, edges))), sorted(set(map(Decimal, fees)))
     if not (fees and 0 < tiers <= len(edges) + 1) or fees[0] < 0 or min(edges, default=1) <= 0:
-        raise InputError(f"{tiers} tiers need at least {tiers - 1} edges, all positive, and fees that are not negative.")
+        raise InputError(f"{tiers} tiers need at least {tiers - 1} edges, all positive, and fees of 0 or more.")
     offers, stop = stage(_single_tiers(rows, edges, fees)), F.col("stop")
     top = len(edges) + 2
 

@@ -33,8 +33,8 @@ _LOGGED_REJECTIONS = 100
 def rule_table(spark: SparkSession, views: Mapping[str, Iterable[Rule]]) -> DataFrame:
     """Named sets of rules in the form of the table ``filter_rules``. A view without rules gets one that keeps all."""
     rules = [(name, rule) for name, own in views.items() for rule in list(own) or [Rule("MONTH", "in")]]
-    rows = [(n, name, rule.field, rule.operator, rule.selected, rule.search_text) for n, (name, rule) in enumerate(rules)]
-    return local_table(spark, rows, SCHEMAS["filter_rules"])
+    rows = [(name, rule.field, rule.operator, rule.selected, rule.search_text) for name, rule in rules]
+    return local_table(spark, [(rule_id, *row) for rule_id, row in enumerate(rows)], SCHEMAS["filter_rules"])
 
 
 class ViewIndex:
@@ -78,7 +78,7 @@ class ViewIndex:
         return self._faults.select("view_name", reason.alias("reason"))
 
     def with_view_ids(self, priced: DataFrame) -> DataFrame:
-        """Add ``view_ids``, the array of the views that keep each row. Columns that a pattern searches are read twice."""
+        """Add ``view_ids``, the views that keep each row. Columns that a pattern searches are read twice."""
         is_searched = dict(self._rules.groupBy("field").agg(F.count("pattern") > 0).collect())
         postings = stage(self._postings(priced, sorted(field for field in is_searched if is_searched[field])))
         # The constant must not look like one, or Spark would turn its lookup into a cross join.
@@ -92,13 +92,15 @@ class ViewIndex:
                 rows = rows.join(lookup, field, "left")
             else:
                 rows = join_lookup(rows, lookup, [field], "left", spread_by=priced.columns[:2])
-        met, ruled_out = (F.concat(*(F.coalesce(f"_{name}.{kind}", no_ids) for name in fields)) for kind in ("met", "out"))
+
+        def listed(kind: str) -> Column:
+            return F.concat(*(F.coalesce(f"_{field}.{kind}", no_ids) for field in fields))
 
         def complete(ids: Column) -> Column:
             return F.filter(ids, lambda one, at: F.get(ids, at + (one % (1 << _COUNT_BITS)).cast("int") - 1) == one)
 
         # As the element of an array the ids are sorted once; as a column Spark might sort them again for each of them.
-        view_ids = F.array_except(F.transform(F.array(F.sort_array(met)), complete)[0], ruled_out)
+        view_ids = F.array_except(F.transform(F.array(F.sort_array(listed("met"))), complete)[0], listed("out"))
         return rows.select(*priced.columns, view_ids.alias("view_ids"))
 
     def view_rows(self, priced: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ class ViewIndex:
         return join_lookup(rows, names, ["view_id"], spread_by=priced.columns[:2]).drop("view_id")
 
     def _postings(self, priced: DataFrame, searched: Sequence[str]) -> DataFrame:
-        """For each ``field`` and ``value``, the ``lists`` of the views whose rules it has ``met``, and that it rules ``out``."""
+        """For each ``field`` and ``value``, ``lists`` of the views whose rules it has ``met`` or that are ``out``."""
         includes = F.count_if(~F.col("excludes"))
         rules = self._rules.withColumn("needed", includes.over(Window.partitionBy("view_id", "field")))
         named = ["view_id", "field", "excludes", "needed"]

@@ -25,7 +25,7 @@ class ScenarioViews:
     list stands for all labels. The other rules do not depend on the tariff, so they are applied first, and rows are
     reduced to bands of value before anything is repeated per tariff.
 
-    ``pairs`` has a row per ``scenario`` and ``view_name``, with ``is_rejected``, ``tiers_reset`` and the kept ``tiers``.
+    ``pairs`` has a row per ``scenario`` and ``view_name``, with ``is_rejected``, ``tiers_reset`` and kept ``tiers``.
     """
 
     def __init__(self, priced: DataFrame, tariffs: Sequence[Tariff], rules: DataFrame):
@@ -120,7 +120,8 @@ def _tier_selection() -> tuple[Column, Column]:
         return (F.array_size(F.array_except(rule["selected"], "labels")) > 0).eqNullSafe(True)
 
     def keeps(rule: Column, label: Column) -> Column:
-        is_named = F.coalesce(F.array_contains(rule["selected"], label), pattern_search.contains(label, rule["pattern"]))
+        is_listed = F.array_contains(rule["selected"], label)
+        is_named = F.coalesce(is_listed, pattern_search.contains(label, rule["pattern"]))
         return (is_reset(rule) | is_named) != rule["excludes"]
 
     tiers = F.filter("labels", lambda label: F.forall(rules, lambda rule: keeps(rule, label)))

@@ -56,7 +56,7 @@ def asset_month_upsert(spark: SparkSession, data_dir: str, since: datetime = LAT
 
 
 def as_of_year_rollover(spark: SparkSession, data_dir: str, old_year: int = REPORT_YEAR) -> DataFrame:
-    """Store the asset-months at the end of a year, merge the next year's charges in, and show how every row has aged."""
+    """Store the asset-months at a year's end, merge the next year's charges in, and show how every row has aged."""
     fleet, path = Fleet(spark, data_dir), new_work_folder(spark, "asset_months")
     charges, registry = fleet.ledger(), stage(fleet.registry())
     is_new = ledger.posted_since(datetime(old_year + 1, 1, 1, tzinfo=UTC))

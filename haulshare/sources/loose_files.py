@@ -112,8 +112,8 @@ def csv_blocks(files: DataFrame) -> DataFrame:
 def counted_blocks(files: DataFrame) -> DataFrame:
     """Non-empty CSV files as ranges of whole records for ``with_content``, each with its number of data ``rows``.
 
-    A block also gets its file's ``headers`` and ``problem``, and the ``earlier_rows`` of that file. ``rows`` is null for
-    a block that was not read.
+    A block also gets its file's ``headers`` and ``problem``, and the ``earlier_rows`` of that file. ``rows`` is null
+    for a block that was not read.
     """
     blocks = _cut_at_records(_whole_files(files), _block_bytes(files.sparkSession))
     return _with_file_context(blocks).select(*blocks.columns, "earlier_rows", "rows")

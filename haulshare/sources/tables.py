@@ -231,9 +231,9 @@ class PartitionedTable(Table):
 class KeyedTable(PartitionedTable):
     """A Parquet table in which the rows of some keys can be replaced. It is partitioned by the hash of the key.
 
-    A change joins the buckets that it touches with its keys and writes them anew, whole; a bucket's latest folder is all
-    there is to it. The number of buckets follows from the size of the first write, and is set again whenever the table
-    has doubled.
+    A change joins the buckets that it touches with its keys and writes them anew, whole; a bucket's latest folder is
+    all there is to it. The number of buckets follows from the size of the first write, and is set again whenever the
+    table has doubled.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "license_plate"):

@@ -191,7 +191,8 @@ def test_no_loose_file_is_passed_over_and_none_stops_the_load(spark, tmp_path):
     expected = [("A", 1, 5000), ("AAA", 300, 0), ("B", 2, 0), ("C", 3, 0), ("D", 4, 0), ("E", 0, 0)]
     assert rows_of(months.select("license_plate", "current_payment", "equipment_value")) == expected
     quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
-    assert [(row.file_path, "is empty" in row.reason) for row in quarantine.collect()] == [(f"empty_{LEDGER}.csv", True)]
+    [only] = quarantine.collect()
+    assert only.file_path == f"empty_{LEDGER}.csv" and "is empty" in only.reason
     listed = {row.file_path for row in plans.source_file_discovery(spark, str(folder)).collect()}
     assert listed == {*loose, f"packed_{LEDGER}.csv"}
 
@@ -314,7 +315,8 @@ def test_every_part_of_a_consolidated_ledger_loads_and_no_text_is_shuffled(spark
     for amount, name in enumerate([".a.csv", "_b.csv", "c.csv", "d/e.csv", "_temporary/0/part-0.csv"], start=1):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(f"VALOR\n{amount}\n")
-    for name, content in {"_SUCCESS": b"{}\n{}", ".c.csv.crc": b"crc\x00\xff", "blank.csv": b"\n", "empty.csv": b""}.items():
+    no_parts = {"_SUCCESS": b"{}\n{}", ".c.csv.crc": b"crc\x00\xff", "blank.csv": b"\n", "empty.csv": b""}
+    for name, content in no_parts.items():
         (tmp_path / name).write_bytes(content)
 
     records = large_csv.read_records(spark, str(tmp_path), F.col("headers")[0])

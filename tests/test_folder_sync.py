@@ -48,7 +48,8 @@ def test_added_mended_replaced_and_removed_files(spark, drop, tmp_path):
     ]
     assert tables.quarantine.read().isEmpty()
     assert rows_of(tables.master.read()) == [("B", 50, None, None)]
-    assert {row.file_path for row in tables.charges.read().collect()} == {f"_{LEDGER}_stays.csv", f"{LEDGER}_mended.csv"}
+    contributing = {row.file_path for row in tables.charges.read().collect()}
+    assert contributing == {f"_{LEDGER}_stays.csv", f"{LEDGER}_mended.csv"}
     touched = {name for row in tables.touched.read().collect() for name in row}
     assert touched >= {"A", "B", "D"} and not touched & {"C", f"_{LEDGER}_stays.csv"}
 

@@ -40,17 +40,19 @@ def test_a_workbook_beyond_the_binary_file_limit_loads_and_a_late_break_takes_it
     charges = [["MONTH_LABEL", "PLACA", "VALOR"], *(["m1", plate, 1] for plate in "AB" * 3000)]
     (tmp_path / f"{LEDGER}.xlsx").write_bytes(workbook({"notes": "<row>", "MASTER_DATA": charges}))
     (tmp_path / f"{BASE}.xlsx").write_bytes(workbook(sheets, texts))
-    (tmp_path / f"{BASE}_cut.xlsx").write_bytes(workbook(dict.fromkeys("ab", shared([0, 2], [3, 5])), texts * 999 + "<"))
+    cut_strings = workbook(dict.fromkeys("ab", shared([0, 2], [3, 5])), texts * 999 + "<")
+    (tmp_path / f"{BASE}_cut.xlsx").write_bytes(cut_strings)
 
     with session_settings(spark, SMALL_TASKS):
         base = read_files(spark, str(tmp_path)).where(F.col("file_path") == f"{BASE}.xlsx")
-        records = workbooks.loose_records(base.withColumns(dict.fromkeys(("role", "only_sheet"), F.expr("string(NULL)"))))
+        records = workbooks.loose_records(base.selectExpr("*", "'registry' AS role", "string(NULL) AS only_sheet"))
         assert records.dropna(subset="sheet_name").select(F.spark_partition_id()).distinct().count() == 3
         months = load_consolidated_workbooks(spark, str(tmp_path), f"{tmp_path}/out")
 
     figures = months.select("license_plate", "current_payment", "equipment_value")
     assert rows_of(figures) == [("A", 3000, 500), ("B", 3000, 500)]
-    assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("ledger", "registry_master")] == [6000, 2]
+    stored = [Table(spark, f"{tmp_path}/out/{name}").read() for name in ("ledger", "registry_master")]
+    assert [table.count() for table in stored] == [6000, 2]
     quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
     assert rows_of(quarantine.select("file_path", "sheet_name", F.substring_index("reason", " ", 2))) == [
         (f"{BASE}.xlsx", "breaks late", "broken sheet"),

@@ -17,8 +17,8 @@ from haulshare.operators.tariffs import Tariff, Tier
 
 
 def fleet_of(spark, months):
-    rows = local_table(spark, [tuple(map(Decimal, month)) for month in months], "value decimal(18, 6), paid decimal(28, 6)")
-    return rows.toDF("equipment_value", "current_payment")
+    rows = [tuple(map(Decimal, month)) for month in months]
+    return local_table(spark, rows, "equipment_value decimal(18, 6), current_payment decimal(28, 6)")
 
 
 def test_a_band_and_a_range_share_one_node_if_it_lies_inside_and_else_none(spark):

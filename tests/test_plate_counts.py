@@ -23,7 +23,7 @@ def test_any_selection_is_counted_exactly_from_the_stored_bitmaps_alone(spark, o
     assert main(["index-plates", "--input", f"{tmp_path}/kept", "--output", f"{tmp_path}/index", "--by-model"]) == 0
     (tmp_path / "kept").rename(tmp_path / "gone")
     months, chance = stated(odd_dir, "reported_months").to_pylist(), random.Random(1)
-    offered = [list(dict.fromkeys([*(month[name] for month in months), "nowhere"])) for name in plate_bitmaps.DIMENSIONS]
+    offered = [[*dict.fromkeys(month[name] for month in months), "nowhere"] for name in plate_bitmaps.DIMENSIONS]
 
     for share in (0, 0.3, 0.5, 0.7, 0.9, 1):
         chosen = [chance.sample(values, round(share * len(values))) for values in offered]

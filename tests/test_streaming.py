@@ -114,7 +114,7 @@ def test_alerts_use_the_fences_of_history(spark, run, tmp_path):
 def test_sketched_fences_of_any_months_are_within_one_percent_of_rank(run):
     chance = random.Random(3)
     sizes = {date(2023, 1, 1): 3, date(2023, 12, 1): 30_000, date(2024, 1, 1): 9_000, date(2024, 12, 1): 40}
-    amounts = {month: [round(chance.lognormvariate(size % 7, 1), 2) for _ in range(size)] for month, size in sizes.items()}
+    amounts = {month: [round(chance.lognormvariate(n % 7, 1), 2) for _ in range(n)] for month, n in sizes.items()}
     rows = [
         {"month_label": f"{MONTH_NAMES[month.month - 1]}/{month.year}", "transaction_amount": str(amount)}
         for month in sizes
@@ -137,7 +137,8 @@ def test_sketched_fences_of_any_months_are_within_one_percent_of_rank(run):
         for share, estimate in ((0.25, row.q1), (0.75, row.q3)):
             assert ordered[math.floor((share - 0.01) * len(ordered))] <= estimate
             assert estimate <= ordered[math.ceil((share + 0.01) * len(ordered))]
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        margin = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - margin, row.q3 + margin)
 
 
 def test_a_workbook_delivered_twice_counts_once(run):

@@ -13,8 +13,8 @@ from haulshare.session import stage
 from tests.support import rows_of
 
 PATTERN_PARTS = [
-    *"abc ski abc ski 12- a b k . ^ $ | | * + ? {2} {0,1}? \\d \\| \\. \\b [ab] [^|] []a] (abc|12) (a(b)) (?:ab)".split(),
-    *["(?x)", "(?-i)", " ", "\\Qa*\\E", "\\x61", "\\p{L}", "(?!abc)", "(", "é", "SKI"],
+    *"abc ski abc ski 12- a b k . ^ $ | | * + ? {2} {0,1}? \\d \\| \\. \\b [ab] [^|] []a] (abc|12)".split(),
+    *["(a(b))", "(?:ab)", "(?x)", "(?-i)", " ", "\\Qa*\\E", "\\x61", "\\p{L}", "(?!abc)", "(", "é", "SKI"],
 ]
 VALUE_PARTS = ["abc", "ABC", "ab", "ski", "ſKİ", "skı", "12-", "1", " ", "|", ".", "É", "c", "]", "\n"]
 
