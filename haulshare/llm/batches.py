@@ -1,11 +1,13 @@
 """Running numpy code on a text column, a bounded piece at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -59,6 +61,25 @@ def per_text(function: Callable[..., pa.Array], result_type: pa.DataType, text_c
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(task_text(text_col), *others)
 
 
+def broadcast_within(spark: SparkSession, value: object, max_bytes: float) -> Broadcast | None:
+    """A broadcast of ``value``, or None if it measures more than ``max_bytes``.
+
+    A worker unpacks it once, not once per task. Classes of modules that ship with tasks travel along.
+    """
+    content = cloudpickle.dumps(value)
+    return spark.sparkContext.broadcast(_Pickled(content)) if len(content) <= max_bytes else None
+
+
+class _Pickled:
+    """Bytes that are unpickled into the value they hold."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.content,)
+
+
 def sum_over(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
     """An array of fixed shape to which ``add(total, batch)`` has added every batch of ``df``.
 

@@ -7,37 +7,46 @@ or a good part of it while the item's answer stands nearby. Search and checks ru
 shuffled for them.
 """
 
+import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from haulshare.llm.batches import per_text, task_text
-from haulshare.llm.latent_index import PASSAGE_TERMS, Background, LatentIndex, Terms, build_index, study_corpus
+from haulshare.llm.batches import broadcast_within, per_text, task_text
+from haulshare.llm.latent_index import PASSAGE_TERMS, PROBES, Background, LatentIndex, Terms, build_index, study_corpus
 from haulshare.llm.phrase_index import PhraseIndex
 from haulshare.llm.rows import KeyedRows, column, free_name, settle
 from haulshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# So few terms occur in order by chance unless they stand together. Each further term allows two others in between.
+_RIGID_TERMS = 4
+
 
 class Thresholds(NamedTuple):
     """When an item counts as leaked.
 
     Attributes:
         cosine_share: an item is proposed from this share of the cosine that a word-for-word copy would have.
-        overlap: the share of the item's terms that must occur in order, within twice its length.
+        overlap: the share of the item's terms that must occur in order. The room for other terms between them grows
+            with the item, from none at four terms to as many as it has.
         overlap_with_answer: the share that suffices if the answer is there too.
         quoted_terms: so many of its terms in an unbroken run suffice, however long the item is.
-        min_terms: the fewest terms in order. A shorter item must stand there word for word, with its answer if it has
-            one. A single term without an answer is only a word of the language, and no leak.
+        min_terms: the fewest terms in order, unless nothing of the item is missing: no term, nor a given answer. A
+            single term without an answer is only a word of the language, and no leak.
         closing_terms: for an item without an answer, so many of its last terms stand in for one.
+        probes: the clusters of items that a passage is compared with. More find slightly more, and take longer.
     """
 
     cosine_share: float = 0.4
@@ -46,12 +55,14 @@ class Thresholds(NamedTuple):
     quoted_terms: int = 13
     min_terms: int = 8
     closing_terms: int = 5
+    probes: int = PROBES
 
 
 class _Benchmark(NamedTuple):
     ids: list
     items: Terms
     answers: list[np.ndarray]
+    is_answered: np.ndarray
     index: LatentIndex
     quotation_index: PhraseIndex
     answer_index: PhraseIndex
@@ -65,6 +76,7 @@ def with_benchmark_leaks(
     rank: int = 128,
     sample_passages: int = 16_000,
     pass_bytes: int = 1 << 20,
+    broadcast_bytes: int = 128 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     answer_col: str | None = None,
@@ -79,26 +91,34 @@ def with_benchmark_leaks(
 
     Args:
         benchmark: ``item_id``, ``text`` and, if ``answer_col`` names it, each item's answer.
-        rank: the dimensions of a latent space.
+        rank: the dimensions of the latent space.
         sample_passages: about how many passages of the corpus join those of the benchmark in the SVD.
-        pass_bytes: about the most benchmark text that is collected and indexed at a time; an index is up to a hundred
-            times as large. A larger benchmark takes several passes over the corpus, whose results are joined by id.
+        pass_bytes: about the most benchmark text that is collected and indexed at a time. A larger benchmark takes
+            several passes over the corpus, whose results are joined by id.
+        broadcast_bytes: the largest index that is broadcast. One that measures more is built again as two, each with
+            a pass of its own, down to a single item.
     """
     answer = task_text(answer_col) if answer_col else F.lit("")
     items = benchmark.select("item_id", task_text("text").alias("text"), answer.alias("answer")).distinct()
     item_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 16)).first()[0] or 0
     passes = item_bytes // pass_bytes + 1
     background = study_corpus(docs.select(task_text(text_col).alias("text")), sample_passages)
-
-    def leaks(number: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).toArrow()
-        in_order = part.sort_by([(name, "ascending") for name in items.columns])
-        return _leaks(in_order, background, rank, thresholds, text_col)
-
-    if passes == 1:
-        return docs.withColumn(leaks_col, F.sort_array(leaks(0)))
+    leak = {"overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()}
+    result_type = pa.list_(pa.struct({"item_id": to_arrow_type(items.schema["item_id"].dataType), **leak}))
+
+    def searches() -> Iterator[Column]:
+        for number in range(passes):
+            part = _searchable(items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).toArrow())
+            for index in _broadcast_indexes(part, background, rank, thresholds, broadcast_bytes):
+                yield per_text(partial(_find_leaks, index, thresholds, result_type), result_type, text_col)
+
+    later = searches()
+    first = list(islice(later, 2)) or [F.array().cast(from_arrow_type(result_type))]
+    if len(first) == 1:
+        return docs.withColumn(leaks_col, F.sort_array(first[0]))
     keyed = KeyedRows(docs, id_col, text_col)
-    found = reduce(DataFrame.union, (settle(keyed.select(F.explode(leaks(n)).alias("leak"))) for n in range(passes)))
+    by_pass = (settle(keyed.select(F.explode(leaks).alias("leak"))) for leaks in chain(first, later))
+    found = reduce(DataFrame.union, by_pass)
     docs = keyed.with_column(leaks_col, settle(found.groupBy("key").agg(F.sort_array(F.collect_list("leak")))))
     return docs.withColumn(leaks_col, F.coalesce(column(leaks_col), F.array()))
 
@@ -109,11 +129,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object)
     return with_benchmark_leaks(docs, benchmark, leaks_col=leaks, **options).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _leaks(items: pa.Table, background: Background, rank: int, thresholds: Thresholds, text_col: str) -> Column:
-    benchmark = _index_benchmark(items, background, rank, thresholds)
-    leak = {"item_id": items["item_id"].type, "overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()}
-    result_type = pa.list_(pa.struct(leak))
-    return per_text(partial(_find_leaks, benchmark, thresholds, result_type), result_type, text_col)
+def _searchable(items: pa.Table) -> pa.Table:
+    """The items that can leak, in a fixed order: those of two terms or more, or of one term and an answer."""
+    items = items.sort_by([(name, "ascending") for name in items.column_names])
+    terms, given = (np.diff(Terms.of(items[name].combine_chunks()).first) for name in ("text", "answer"))
+    return items.filter(terms + (given > 0) > 1)
+
+
+def _broadcast_indexes(
+    items: pa.Table, background: Background, rank: int, thresholds: Thresholds, max_bytes: int
+) -> Iterator[Broadcast]:
+    """The items' indexes, as few as the size allows; none if there are no items."""
+    spark, waiting = background.sample.sparkSession, [items] if len(items) else []
+    while waiting:
+        part = waiting.pop()
+        limit = max_bytes if len(part) > 1 else math.inf
+        if index := broadcast_within(spark, _index_benchmark(part, background, rank, thresholds), limit):
+            yield index
+        else:
+            waiting += [part[len(part) // 2 :], part[: len(part) // 2]]
 
 
 def _index_benchmark(items: pa.Table, background: Background, rank: int, thresholds: Thresholds) -> _Benchmark:
@@ -121,20 +155,19 @@ def _index_benchmark(items: pa.Table, background: Background, rank: int, thresho
     answers, quotations, openings = [], [], []
     for item in range(len(items)):
         wanted, answer = terms.of_text(item), given.of_text(item)
-        answers.append(answer if len(answer) or len(wanted) == 1 else wanted[-thresholds.closing_terms :])
-        if not len(wanted):
-            continue
+        answers.append(answer if len(answer) else wanted[-thresholds.closing_terms :])
         quotations.append((item, wanted, thresholds.quoted_terms))
         # Answers are looked up by their opening, so that few lengths are searched, and then compared in full.
         opening = answers[item][: thresholds.quoted_terms]
         openings.append((item, opening, len(opening)))
     indexes = build_index(terms, background, rank), PhraseIndex.of(quotations), PhraseIndex.of(openings)
-    return _Benchmark(items["item_id"].to_pylist(), terms, answers, *indexes)
+    return _Benchmark(items["item_id"].to_pylist(), terms, answers, np.diff(given.first) > 0, *indexes)
 
 
-def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.DataType, texts: pa.Array) -> pa.Array:
+def _find_leaks(index: Broadcast, thresholds: Thresholds, result_type: pa.DataType, texts: pa.Array) -> pa.Array:
+    benchmark: _Benchmark = index.value
     terms, proposals, cosines, quoted = Terms.of(texts), defaultdict(set), defaultdict(float), set()
-    for row, item, start, cosine in benchmark.index.search(terms, thresholds.cosine_share):
+    for row, item, start, cosine in benchmark.index.search(terms, thresholds.cosine_share, thresholds.probes):
         proposals[row, item].update(_windows_at_passage(len(benchmark.items.of_text(item)), start))
         cosines[row, item] = max(cosines[row, item], cosine)
     for item, places in benchmark.quotation_index.search(terms):
@@ -156,12 +189,9 @@ def _find_leaks(benchmark: _Benchmark, thresholds: Thresholds, result_type: pa.D
         for start, common in _common_terms(text, wanted, windows):
             nearby = text[start : start + _answer_reach(len(wanted)) + len(answer)]
             overlap, has_answer = common / len(wanted), _holds(nearby, answer)
-            if len(wanted) < thresholds.min_terms:
-                suffices = has_answer and _holds(nearby[: 2 * len(wanted)], wanted)
-            else:
-                needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
-                suffices = common >= thresholds.min_terms and overlap >= needed
-            if suffices or (row, item) in quoted:
+            needed = thresholds.overlap_with_answer if has_answer else thresholds.overlap
+            is_whole = common == len(wanted) and (has_answer or not benchmark.is_answered[item])
+            if is_whole or (common >= thresholds.min_terms and overlap >= needed) or (row, item) in quoted:
                 confirmed.append((overlap, has_answer))
         if confirmed:
             overlap, has_answer = max(confirmed)
@@ -190,8 +220,13 @@ def _answer_reach(item_length: int) -> int:
     return 2 * item_length + PASSAGE_TERMS
 
 
+def _window_width(item_length: int) -> int:
+    """The most terms of a text over which an item may be spread."""
+    return item_length + min(item_length, 2 * max(item_length - _RIGID_TERMS, 0))
+
+
 def _window_step(item_length: int) -> int:
-    return max(item_length // 2, 1)
+    return max((_window_width(item_length) - item_length) // 2, 1)
 
 
 def _windows(item_length: int, first: int, end: int) -> range:
@@ -201,12 +236,12 @@ def _windows(item_length: int, first: int, end: int) -> range:
 
 
 def _windows_at_passage(item_length: int, start: int) -> range:
-    return _windows(item_length, start - 2 * item_length + _window_step(item_length), start + PASSAGE_TERMS)
+    return _windows(item_length, start - _window_width(item_length) + _window_step(item_length), start + PASSAGE_TERMS)
 
 
 def _common_terms(text: np.ndarray, item: np.ndarray, windows: set[int]) -> Iterator[tuple[int, int]]:
-    """The start of each window of twice the item's length, and its longest common subsequence with the item."""
-    width, masks = 2 * len(item), term_masks(item.tolist())
+    """The start of each window, and its longest common subsequence with the item."""
+    width, masks = _window_width(len(item)), term_masks(item.tolist())
     region = enumerate(text[min(windows) : max(windows) + width].tolist(), min(windows))
     shared = [(place, masks[term]) for place, term in region if term in masks]
     for start in windows:

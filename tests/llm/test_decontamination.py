@@ -3,15 +3,19 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulshare.llm import queries
+from haulshare.llm.cluster_index import ClusterIndex
 from haulshare.llm.decontamination import common_subsequence_length, term_masks, with_benchmark_leaks
-from haulshare.llm.latent_index import Terms, build_index, study_corpus, top_singular_vectors
+from haulshare.llm.latent_index import PROBES, Terms, build_index, study_corpus, top_singular_vectors
+from haulshare.llm.phrase_index import PhraseIndex
 from haulshare.operators.frames import local_table
 from tests.llm.support import by_id, documents, physical_plan, prose
 from tests.support import read_rows
@@ -32,14 +36,33 @@ def planted(items, share):
     ]
 
 
-def leaked_items(spark, texts, items):
+def leaked_items(spark, texts, items, **options):
     """The numbers of the items, each its words and its answer, that are found in each list of words."""
     rows = [(number, " ".join(words), answer) for number, (words, answer) in enumerate(items)]
     benchmark = local_table(spark, rows, "item_id int, text string, answer string")
-    result = with_benchmark_leaks(documents(spark, list(map(" ".join, texts))), benchmark, answer_col="answer")
+    docs = documents(spark, list(map(" ".join, texts)))
+    result = with_benchmark_leaks(docs, benchmark, answer_col="answer", **options)
     return [[leak["item_id"] for leak in own] for own in by_id(result, "leaks")]
 
 
+def subsequence_by_table(one, other):
+    """The length of the longest common subsequence, by the usual table."""
+    row = [0] * (len(other) + 1)
+    for term in one:
+        above = row[:]
+        for at, other_term in enumerate(other):
+            row[at + 1] = above[at] + 1 if term == other_term else max(above[at + 1], row[at])
+    return row[-1]
+
+
+@pytest.fixture(scope="module")
+def corpus_items(data_root):
+    """3,000 items of 15 to 59 terms cut from documents, and 400 other documents, all as lists of terms."""
+    texts = [re.findall(r"[^\W_]+", (row["text"] or "").lower()) for row in read_rows(data_root / "sf0.1", "documents")]
+    varied = list({tuple(terms[:8]): terms for terms in texts if len(set(terms[:100])) > 60}.values())
+    return [terms[10 : 25 + n % 45] for n, terms in enumerate(varied[:3000])], varied[3000:3400]
+
+
 def test_the_query_flags_exactly_the_documents_that_contain_an_item(spark, corpus_dir, corpus_texts):
     def terms(text):
         return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
@@ -130,6 +153,61 @@ def test_a_short_item_leaks_word_for_word_and_with_its_answer_if_it_has_one(spar
     assert found == [*cases.values()] * 2
 
 
+def test_the_room_for_inserted_words_grows_with_the_item(spark):
+    items = [[f"term{length}x{number}" for number in range(length)] for length in range(2, 11)]
+    cases = [(number, at) for number, item in enumerate(items) for at in range(1, len(item))]
+    texts = [[*prose(at, 7 * at), *items[n][:at], "well", *items[n][at:], *prose(n, 30)] for n, at in cases]
+    found = leaked_items(spark, texts, [(item, None) for item in items])
+    assert found == [[number] if len(items[number]) > 4 else [] for number, _ in cases]
+
+
+def test_the_latent_search_alone_finds_paraphrases_of_thousands_of_items_in_one_pass(spark, corpus_items, monkeypatch):
+    (items, hosts), chance = corpus_items, random.Random(3)
+    texts, expected = [], set()
+    for number, host in enumerate(hosts):
+        item = items[7 * number]
+        edits = [[[term], [], [chance.choice(host)], [term, chance.choice(host)]] for term in item]
+        edited = [term for choices in edits for term in chance.choices(choices, [9, 2, 2, 2])[0]]
+        texts.append(" ".join(host[: number % 50] + edited + host[50:100]))
+        if subsequence_by_table(item, edited) >= max(8, 0.6 * len(item)):
+            expected.add((number, 7 * number))
+
+    monkeypatch.setattr("haulshare.llm.decontamination.PhraseIndex", SimpleNamespace(of=lambda _: PhraseIndex({})))
+    benchmark = local_table(spark, list(enumerate(map(" ".join, items))), "item_id int, text string")
+    result = with_benchmark_leaks(documents(spark, texts), benchmark)
+    found = {(number, leak["item_id"]) for number, own in enumerate(by_id(result, "leaks")) for leak in own}
+
+    assert "Join" not in physical_plan(result)
+    assert len(expected) > 300
+    assert len(found & expected) / len(expected) >= 0.97
+    assert all(subsequence_by_table(items[n], texts[row].split()) >= 0.4 * len(items[n]) for row, n in found - expected)
+
+
+def test_a_passage_meets_a_small_share_of_a_large_benchmark(spark, corpus_items):
+    items, hosts = ([" ".join(terms) for terms in texts] for texts in corpus_items)
+    background = study_corpus(documents(spark, hosts).select("text"), sample_passages=2000)
+    index = build_index(Terms.of(pa.array(items)), background, rank=128)
+    points = index.space.project(Terms.of(pa.array(hosts)).overlapping_passages()[2])
+
+    assert set(np.concatenate(index.clusters.members)) == set(range(len(index.passages)))
+    assert index.clusters.comparisons(points, PROBES) < 0.1 * len(points) * len(index.passages)
+
+
+def test_an_index_that_is_too_large_to_broadcast_is_split(spark):
+    items = [(prose(number, 30), None) for number in range(2)]
+    texts = [items[0][0], items[1][0] + items[0][0], prose("clean", 60)]
+    assert leaked_items(spark, texts, items, broadcast_bytes=1) == [[0], [0, 1], []]
+
+
+@pytest.mark.parametrize("count", [1, 2, 300])
+def test_probing_every_cluster_equals_all_products(count):
+    chance = np.random.default_rng(count)
+    vectors, points = (chance.integers(-2, 3, (rows, 6)).astype(np.float32) for rows in (count, 200))
+    vectors[count // 2 :] = vectors[-1]
+    pairs = ClusterIndex.of(vectors).search(points, 4, probes=count)
+    assert np.array_equal(np.column_stack(pairs), np.argwhere(points @ vectors.T >= 4))
+
+
 def test_the_latent_search_recalls_what_exact_cosines_find(spark):
     items = [prose(number, 16 + number % 17) for number in range(500)]
     texts = planted(items, 0.4)
@@ -172,10 +250,6 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors():
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
 def test_the_bit_parallel_subsequence_equals_the_table(one, other):
-    row = [0] * (len(other) + 1)
-    for letter in one:
-        above = row[:]
-        for at, other_letter in enumerate(other):
-            row[at + 1] = above[at] + 1 if letter == other_letter else max(above[at + 1], row[at])
     masks = term_masks(one)
-    assert common_subsequence_length(len(one), [masks.get(letter, 0) for letter in other]) == row[-1]
+    length = common_subsequence_length(len(one), [masks.get(letter, 0) for letter in other])
+    assert length == subsequence_by_table(one, other)
