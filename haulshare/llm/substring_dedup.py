@@ -34,6 +34,8 @@ _PLACE = np.dtype([("key", "<i8"), ("start", "<i4")])
 _CUT_TEXT = pa.struct({"text": pa.string(), "n_words": pa.int64()})
 _WHOLE_TEXT = 2**31 - 1
 _BYTES_PER_WORD = 8
+# Tasks grow in number with the buckets, so what one of them reads does not grow with the corpus.
+_BUCKETS_PER_TASK = 2
 
 
 class _Level(NamedTuple):
@@ -115,10 +117,13 @@ def _repeated_spans(texts: DataFrame, window: int, first_window: int, bucket_byt
 
 def _repeated_runs(candidates: DataFrame, level: _Level, block_bytes: int) -> DataFrame:
     """Compare the candidates' windows by hash bucket, then gather the repeated ones by document."""
+    tasks = max(shuffle_partitions(candidates.sparkSession), level.buckets // _BUCKETS_PER_TASK)
     return (
         candidates.mapInArrow(partial(_deal_windows, level, block_bytes), _PARCELS)
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _compare_bucket(level, parcels), _PARCELS)
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _join_runs(level, parcels), f"key bigint, spans {_SPANS}")
     )

@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from haulshare.llm import queries
+from haulshare.llm.rows import settle
 from haulshare.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan, prose, words_of
 
@@ -57,3 +59,17 @@ def test_rows_that_share_an_id_or_lack_one_are_separate_documents(spark, as_if_l
     docs = documents(spark, ["a b c", "a b c", "d e f", "g h i", "x g h i"], ids=[1, 1, 1, None, None])
     cleaned = remove_repeated_passages(docs, window=3)
     assert sorted(row.kept_text for row in cleaned.collect()) == ["", "", "", "d e f", "x "]
+
+
+def test_tasks_grow_in_number_with_the_text(spark, monkeypatch):
+    plans = []
+
+    def settle_and_note_plan(df):
+        plans.append(physical_plan(df))
+        return settle(df)
+
+    monkeypatch.setattr("haulshare.llm.substring_dedup.settle", settle_and_note_plan)
+    for count in (20, 40):
+        remove_repeated_passages(documents(spark, ["word " * 20] * count), window=3, bucket_bytes=100)
+    tasks = [re.findall(r"hashpartitioning\(bucket#\d+, (\d+)\)", plan) for plan in plans]
+    assert tasks == [["10", "10"], ["20", "20"]]
