@@ -57,7 +57,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     fleet = Fleet(spark, options.tables or options.input)
     tariff = _named(fleet.tariffs(), options.tariff) if options.tariff else options.tier or DEFAULT_TARIFF
     rules = [
-        *(_named(fleet.views(), options.view).rules if options.view else DEFAULT_RULES),
+        *(fleet.view(options.view) if options.view else DEFAULT_RULES),
         *(Rule(_field(field), "in", values) for field, *values in options.only),
         *(Rule(_field(field), "not in", values) for field, *values in options.without),
         *(Rule(_field(field), "contains", search_text=pattern) for field, pattern in options.matching),

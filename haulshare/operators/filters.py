@@ -1,7 +1,5 @@
 """Report filters, the saved views that bundle them, and the choices that a filter or drill-down offers."""
 
-import logging
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,8 +16,6 @@ from haulshare.operators.ordering import with_position
 from haulshare.operators.pattern_search import SEARCH_FLAGS
 from haulshare.operators.tariffs import DEFAULT_TARIFF, Tariff
 
-log = logging.getLogger(__name__)
-
 # The fields that a rule can name, each with the column of the priced asset-months that it means.
 FIELDS = {
     "YEAR": "label_year",
@@ -45,7 +41,6 @@ class Rule:
     operator: str
     selected: Sequence[str | None] | None = None
     search_text: str | None = None
-    rule_id: int | None = None
 
     @property
     def pattern(self) -> str | None:
@@ -63,15 +58,6 @@ class Rule:
         return member if self.operator == "in" else ~member
 
 
-@dataclass(frozen=True)
-class View:
-    """A named set of rules. A view with a ``problem`` is rejected and keeps nothing."""
-
-    name: str
-    rules: tuple[Rule, ...]
-    problem: str | None = None
-
-
 # The default filters as a rule, to which others can be added: the month's label must end in a year.
 DEFAULT_RULES = (Rule("YEAR", "contains", search_text="."),)
 
@@ -118,20 +104,12 @@ def with_tiers_reset(rules: Sequence[Rule], priced: DataFrame) -> list[Rule]:
     return [replace(rule, selected=sorted(in_use)) if tiers - in_use else rule for rule, tiers in pairs]
 
 
-def load_views(rule_table: DataFrame) -> list[View]:
-    """The saved views of a rule table. A view with an invalid pattern is logged and marked; it stops no other."""
-    rules = defaultdict(list)
-    for row in sorted(rule_table.collect(), key=lambda row: row.rule_id):
-        rules[row.view_name].append(Rule(row.field_name, row.op_name, row.selected, row.search_text, row.rule_id))
-    views = []
-    for name in sorted(rules):
-        try:
-            check_rules(rule_table.sparkSession, rules[name])
-            views.append(View(name, tuple(rules[name])))
-        except InputError as problem:
-            log.warning("View %s is rejected. %s", name, problem)
-            views.append(View(name, tuple(rules[name]), str(problem)))
-    return views
+def view_rules(rule_table: DataFrame, name: str) -> list[Rule]:
+    """The rules of one saved view, in order; no other view's are collected. An unknown name raises ``InputError``."""
+    rows = sorted(rule_table.where(F.col("view_name") == name).collect(), key=lambda row: row.rule_id)
+    if not rows:
+        raise InputError(f"{name!r} is none of the saved views.")
+    return [Rule(row.field_name, row.op_name, row.selected, row.search_text) for row in rows]
 
 
 def in_reported_funds(rows: DataFrame, funds: Sequence[str] = REPORTED_FUNDS) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Saved views in combination: with every proposed tariff, and rule by rule on top of the default filters."""
+"""Saved views in combination with every proposed tariff."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions.figures import or_zero
-from haulshare.operators import filters, pattern_search, revenue, scenarios
+from haulshare.operators import pattern_search, revenue, scenarios
 from haulshare.operators.bands import merge_cells
-from haulshare.operators.filters import View
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import Tariff
 from haulshare.operators.view_index import ViewIndex
@@ -70,48 +69,6 @@ class ScenarioViews:
         )
 
 
-def filter_funnel(priced: DataFrame, views: Sequence[View]) -> DataFrame:
-    """What is left of the report as each view's rules are added in turn to the default filters, which are step 0.
-
-    Each asset-month is counted once per view, at the last step that it passes; running sums give the earlier steps.
-    """
-    views = [view for view in views if view.problem is None]
-    last_steps = F.array(*(F.struct(F.lit(view.name), _last_step(view)) for view in views))
-    per_view = F.inline(last_steps.cast("array<struct<view_name: string, step_no: int>>"))
-    sums = {"asset_months": F.lit(1), "current_total": "current_payment", "simulated_total": "simulated_payment"}
-    figures = ("asset_months", "plates", "current_total", "simulated_total")
-    is_furthest = F.col("step_no") == F.max("step_no").over(Window.partitionBy("license_plate", "view_name"))
-    by_plate = (
-        priced.select("*", per_view)
-        .groupBy("license_plate", "view_name", "step_no")
-        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-        .withColumn("plates", is_furthest.cast("int"))
-    )
-    # Step -1 holds the rows that even the default filters drop.
-    steps = [
-        (view.name, step_no, rule_id)
-        for view in views
-        for step_no, rule_id in enumerate([None, None, *(rule.rule_id for rule in view.rules)], start=-1)
-    ]
-    every_step = local_table(priced.sparkSession, steps, "view_name string, step_no int, rule_id bigint")
-    backwards = Window.partitionBy("view_name").orderBy(F.desc("step_no"))
-    return (
-        by_plate.unionByName(every_step, allowMissingColumns=True)
-        .groupBy("view_name", "step_no")
-        .agg(F.max("rule_id").alias("rule_id"), *(or_zero(F.sum(name)).alias(name) for name in figures))
-        .withColumn("removed", F.lead("asset_months").over(backwards))
-        .withColumns({name: F.sum(name).over(backwards) for name in figures})
-        .where("step_no >= 0")
-    )
-
-
-def _last_step(view: View) -> Column:
-    stop = F.when(~filters.passes(), -1)
-    for passed, rule in enumerate(view.rules):
-        stop = stop.when(~rule.keeps(), passed)
-    return stop.otherwise(len(view.rules))
-
-
 def _tier_selection() -> tuple[Column, Column]:
     """From a view's ``rules`` and the ``labels`` that a tariff has in use: ``tiers_reset``, and the ``tiers`` kept."""
     rules = F.filter("rules", lambda rule: (rule["field"] == "tier") & ~F.col("is_rejected"))

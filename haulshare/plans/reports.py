@@ -12,6 +12,7 @@ from haulshare.jobs.scenario_reports import run_scenario_reports
 from haulshare.operators import asset_months, billing, composition, filters, outliers, revenue, segments, views
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.frames import as_doubles
+from haulshare.operators.funnel import filter_funnel
 from haulshare.operators.tariffs import reprice
 from haulshare.operators.view_index import ViewIndex
 from haulshare.session import new_work_folder, stage
@@ -167,7 +168,7 @@ def selection_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def added_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles and the revenue that are left as each view's rules are added one by one to the default filters."""
     fleet = Fleet(spark, data_dir)
-    return as_doubles(views.filter_funnel(fleet.priced(), fleet.views()))
+    return as_doubles(filter_funnel(fleet.priced(), fleet.table("filter_rules")))
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:

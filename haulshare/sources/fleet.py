@@ -49,6 +49,6 @@ class Fleet:
         """The proposed tariffs, read and validated at once."""
         return tariffs.load_tariffs(self.table("tariff_tiers"))
 
-    def views(self) -> list[filters.View]:
-        """The saved views, read and validated at once."""
-        return filters.load_views(self.table("filter_rules"))
+    def view(self, name: str) -> list[filters.Rule]:
+        """The rules of one saved view, read at once."""
+        return filters.view_rules(self.table("filter_rules"), name)

@@ -128,6 +128,7 @@ def test_the_command_line_follows_a_stream(spark, empty_dir, tmp_path, capsys):
     ("options", "message"),
     [
         (["--view", "busca_quebrada"], "Invalid pattern"),
+        (["--view", "nenhuma"], "none of the saved views"),
         (["--tariff", "nowhere"], "'nowhere' is none of"),
         (["--only", "FILIAL", "norte"], "none of the fields"),
     ],
