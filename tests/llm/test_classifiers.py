@@ -108,6 +108,22 @@ def test_the_non_negative_correction_stops_memorising():
     assert clean_risk > -0.05
 
 
+def test_the_fitted_weights_have_no_more_risk_than_the_best_on_a_grid():
+    # Cue 0 marks the toxic texts, which are a quarter of the unlabelled ones; cue 1 stands in every third text.
+    numbers, prior = np.arange(300), 0.25
+    is_toxic = numbers < 60
+    has_cue = np.column_stack([is_toxic | (numbers % 4 == 0), numbers % 3 == 0])
+
+    def risk(weights, bias):
+        scores = 1 / (1 + np.exp(-(has_cue @ weights + bias)))
+        toxic, unlabelled = scores[is_toxic].mean(), scores[~is_toxic].mean()
+        return prior * (1 - toxic) + max(0, unlabelled - prior * toxic)
+
+    on_grid = min(risk([one, other], bias) for one in range(15) for other in range(15) for bias in range(-14, 1))
+    weights, bias = toxicity._minimise_risk(*np.nonzero(has_cue), 2, is_toxic, prior)
+    assert risk(weights, bias) <= on_grid and weights[0] > -bias > weights[1]
+
+
 def test_languages_are_accurate_on_the_held_out_third_and_learned_without_it(spark, corpus_dir, misleading_dir):
     predictions = by_id(queries.language_predictions(spark, misleading_dir), "held_out", "lang_pred", "score")
     hits = []
