@@ -9,8 +9,10 @@ their extensions by a word at either end and the rests after their cuts. That se
 longer phrase replaces them, and yields their children. Nodes whose bound is below the last score of a full ranking are
 then dropped; a tie stays. The search ends with the frontier. Waves widen geometrically, so there are few.
 
-Tasks learn what a wave wants from a sieve of fixed size. It can only ask for too much, and alike in every task, so all
-counts are complete. Phrases are counted by their text, and no hash decides a result.
+A phrase is no more frequent than any part of it, so one with a part that an earlier wave found rare is not counted.
+
+Tasks learn what a wave wants, and what may be frequent, from a sieve of fixed size. It can only admit too much, and
+alike in every task, so all counts are complete. Phrases are counted by their text, and no hash decides a result.
 """
 
 import zlib
@@ -28,7 +30,7 @@ from haulshare.llm.batches import BATCH_BYTES, in_pieces, limit_batches, task_te
 from haulshare.llm.rows import column, settle
 from haulshare.llm.words import Words, scramble, split_clauses
 from haulshare.operators.joins import join_lookup
-from haulshare.session import default_settings, ship_with_tasks
+from haulshare.session import default_settings, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -42,7 +44,11 @@ _WAVE_GROWTH = 16
 _STEPS_PER_DOUBLING = 64
 # What a slot of the sieve can ask for: a phrase itself, or its extensions by one word.
 _ITSELF, _EXTENSIONS = 1, 2
-_SLOTS_PER_CELL = 32
+# What it can tell of a node: that its frequent children are nodes too, or that nothing below it is known.
+_EXPLORED, _UNEXPLORED = 4, 8
+_MAY_BE_FREQUENT = _EXPLORED | _UNEXPLORED
+_SLOT_BITS = 4
+_SLOTS_PER_CELL = 64 // _SLOT_BITS
 
 
 def mine_collocations(
@@ -68,8 +74,8 @@ def mine_collocations(
 
     Args:
         replace_percent: a phrase is left out if a longer one that contains it occurs at least this often, in percent.
-        sieve_bytes: the size of the only broadcast. It does not change the result, but a wave with more than about one
-            phrase per byte shuffles counts that nobody needs.
+        sieve_bytes: the size of the only broadcast. It does not change the result, but a search with more than about
+            one node per two bytes shuffles counts that nobody needs.
     """
     if min(top, min_count, max_words - 1, sieve_bytes // 8) < 1:
         raise ValueError("top and min_count must be at least 1, max_words at least 2, and sieve_bytes at least 8.")
@@ -82,12 +88,15 @@ def mine_collocations(
     roots = join_lookup(words, totals, ["lang"], spread_by=["phrase"])
     frontier = settle(roots.select(*_PHRASE, "n", F.array("count").alias("prefix_counts")))
     ranking, width = _survivors(frontier.limit(0), words.limit(0), replace_percent), _WAVE_GROWTH * top
+    past_nodes = _marked(frontier.limit(0), _EXPLORED)
 
     while (in_wave := _next_wave(frontier, width)) is not None:
-        wave = frontier.where(in_wave)
-        counts = _count_wave(texts, wave, words, max_words, min_count, sieve_bytes // 8)
+        wave, waiting = frontier.where(in_wave), frontier.where(~in_wave)
+        other_nodes = past_nodes.union(_marked(waiting, _UNEXPLORED))
+        counts = _count_wave(texts, wave, other_nodes, max_words, min_count, sieve_bytes // 8)
         ranking = _best(ranking.union(_survivors(wave, counts.union(words), replace_percent)), top)
-        frontier = settle(_promising(frontier.where(~in_wave).union(_children(wave, counts)), ranking, top))
+        frontier, dropped = _pruned(waiting.union(_children(wave, counts)), ranking, top)
+        past_nodes = past_nodes.union(_marked(wave, _EXPLORED)).union(_marked(dropped, _UNEXPLORED))
         width *= _WAVE_GROWTH
     return ranking.select("lang", _rank().cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
@@ -108,12 +117,13 @@ def _next_wave(frontier: DataFrame, width: int) -> Column | None:
     return None if last_step is None else step <= last_step
 
 
-def _promising(frontier: DataFrame, ranking: DataFrame, top: int) -> DataFrame:
-    """The nodes whose bound still reaches the last score of their language's ranking, or whose ranking has room."""
+def _pruned(frontier: DataFrame, ranking: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes whose bound reaches their language's last score, or whose ranking has room; and the other nodes."""
     last_scores = ranking.groupBy("lang").agg(F.when(F.count("*") == top, F.min("score")).alias("last_score"))
     bound = score(F.lit(1), F.col("n"), F.array_max("prefix_counts"), F.lit(1))
     compared = join_lookup(frontier, last_scores, ["lang"], "left", spread_by=["phrase"])
-    return compared.where(bound >= F.coalesce("last_score", F.lit(0))).select(*frontier.columns)
+    judged = settle(compared.select(*frontier.columns, (bound >= F.coalesce("last_score", F.lit(0))).alias("stays")))
+    return judged.where("stays").drop("stays"), judged.where("NOT stays").drop("stays")
 
 
 def _children(wave: DataFrame, counts: DataFrame) -> DataFrame:
@@ -172,16 +182,17 @@ def _frequent(partial_counts: DataFrame, min_count: int) -> DataFrame:
     return settle(totals.where(F.col("count") >= min_count))
 
 
+def _marked(phrases: DataFrame, marks: int, name: str = "phrase") -> DataFrame:
+    return phrases.select("lang", F.col(name).alias("text"), F.lit(marks).alias("marks"))
+
+
 def _count_wave(
-    texts: DataFrame, wave: DataFrame, words: DataFrame, max_words: int, min_count: int, cells: int
+    texts: DataFrame, wave: DataFrame, other_nodes: DataFrame, max_words: int, min_count: int, cells: int
 ) -> DataFrame:
     """The frequent ones among the extensions and the rests of the wave's nodes, and maybe some other phrases."""
-
-    def asking(phrases: DataFrame, name: str, request: int) -> DataFrame:
-        return phrases.select("lang", F.col(name).alias("text"), F.lit(request).alias("request"))
-
-    requests = asking(wave, "phrase", _EXTENSIONS).union(asking(_cuts(wave), "rest", _ITSELF))
-    slots = requests.union(asking(words, "phrase", _ITSELF)).mapInArrow(partial(_slots, cells), "cell int, bits bigint")
+    requests = _marked(wave, _EXTENSIONS | _UNEXPLORED).union(_marked(_cuts(wave), _ITSELF, "rest"))
+    entries = requests.union(other_nodes).coalesce(shuffle_partitions(texts.sparkSession))
+    slots = entries.mapInArrow(partial(_slots, cells), "cell int, bits bigint")
     filled, sieve = slots.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow(), np.zeros(cells, np.int64)
     sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
@@ -206,12 +217,12 @@ def _extended(phrase_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
 
 
 def _place(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each hash in the sieve, and the first of its two bits there."""
-    return ((hashes >> 32) * cells >> 32).view(np.int64), (hashes & (_SLOTS_PER_CELL - 1)) << 1
+    """The cell of each hash in the sieve, and the first of its bits there."""
+    return ((hashes >> 32) * cells >> 32).view(np.int64), (hashes & (_SLOTS_PER_CELL - 1)) * _SLOT_BITS
 
 
 def _slots(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bits that each request sets in the sieve."""
+    """The bits that each marked phrase sets in the sieve."""
     for lang, block in _by_language(batches):
         words, _ = split_clauses(block["text"])
         word_hashes, firsts, lengths = _word_hashes(words, lang), words.first[:-1], words.counts()
@@ -220,7 +231,7 @@ def _slots(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             longer = lengths > known
             hashes[longer] = _extended(hashes[longer], word_hashes[firsts[longer] + known])
         cell, shift = _place(hashes, cells)
-        bits = block["request"].to_numpy().astype(np.uint64) << shift
+        bits = block["marks"].to_numpy().astype(np.uint64) << shift
         yield pa.record_batch({"cell": cell.astype(np.int32), "bits": bits.view(np.int64)})
 
 
@@ -233,29 +244,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_phrases(sieve: Broadcast, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a block has each phrase that the sieve asks for and that consists of frequent words."""
+    """How often a block has each phrase that the sieve asks for and of which every part may be frequent."""
 
-    def requests(hashes: np.ndarray) -> np.ndarray:
+    def marks_of(hashes: np.ndarray) -> np.ndarray:
         cell, shift = _place(hashes, len(sieve.value))
         return (sieve.value.take(cell) >> shift).astype(np.uint8)
 
     for lang, block in _by_language(batches):
         words, opens_clause = split_clauses(block["text"])
-        spelt, word_hashes = words.strings(), _word_hashes(words, lang)
-        asked = requests(word_hashes)
-        is_frequent, is_grown = asked & _ITSELF > 0, asked & _EXTENSIONS > 0
-        can_follow, starts = np.append(is_frequent & ~opens_clause, False), np.flatnonzero(is_frequent)
+        spelt, word_hashes, can_follow = words.strings(), _word_hashes(words, lang), np.append(~opens_clause, False)
+        # The marks of the phrase of the last length that begins at each word.
+        marks = np.append(marks_of(word_hashes), np.uint8(0))
+        starts = np.flatnonzero(marks & _MAY_BE_FREQUENT > 0)
         hashes = word_hashes[starts]
         for last in range(1, max_words):
-            goes_on = np.flatnonzero(can_follow[starts + last])
+            goes_on = np.flatnonzero(can_follow[starts + last] & (marks[starts + 1] & _MAY_BE_FREQUENT > 0))
             starts = starts[goes_on]
             hashes = _extended(hashes[goes_on], word_hashes[starts + last])
-            asked = requests(hashes)
+            own = marks_of(hashes) | marks[starts] & _UNEXPLORED
+            possible = np.flatnonzero(own & _MAY_BE_FREQUENT > 0)
+            starts, hashes, own = starts[possible], hashes[possible], own[possible]
             # A single word is no candidate, so nothing depends on what stands before it.
-            wanted = starts[(asked & _ITSELF > 0) | is_grown[starts] | (last > 1) & is_grown[starts + 1]]
+            parts = marks[starts] | marks[starts + 1] if last > 1 else marks[starts]
+            wanted = starts[(own & _ITSELF > 0) | (parts & _EXTENSIONS > 0)]
             yield _tally(lang, pc.binary_join_element_wise(*(spelt.take(wanted + n) for n in range(last + 1)), " "))
-            is_grown = np.zeros_like(is_grown)
-            is_grown[starts] = asked & _EXTENSIONS > 0
+            marks = np.zeros_like(marks)
+            marks[starts] = own
 
 
 def _tally(lang: str, phrases: pa.Array) -> pa.RecordBatch:

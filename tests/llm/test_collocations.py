@@ -78,6 +78,29 @@ def test_common_words_are_never_expanded_but_a_tie_with_the_last_score_is(spark,
     assert "early bird" in expanded[1] and expanded[2:] == [{"bird", "late", "pair"}, {"late pair"}]
 
 
+def test_a_phrase_with_a_rare_part_is_never_counted(spark, monkeypatch):
+    # Every word is frequent, but none stands beside the idiom more than twice.
+    rows = [("en", f"w{n} ad hoc w{n + 1}. " + f"w{n}. " * 5) for n in range(40)]
+    counted, frequent = set(), collocations._frequent
+
+    def watched(partial_counts, min_count):
+        counted.update(row.phrase for row in partial_counts.collect())
+        return frequent(partial_counts, min_count)
+
+    monkeypatch.setattr(collocations, "_frequent", watched)
+    assert mined(spark, rows, 10, min_count=5) == list(brute_force(rows, 10, 5))
+    assert "ad hoc" in counted and not [phrase for phrase in counted if phrase.count(" ") > 1]
+
+
+def test_a_longer_phrase_below_a_dropped_node_still_replaces_a_shorter_one(spark):
+    # "the" is dropped once "early bird" fills the ranking, two waves before "rio de la plata" is scored.
+    filler = [f"w{n}." for n in range(40)] * 4 + [f"v{n}." for n in range(300)] * 6
+    rows = [("en", "early bird. bird. " * 4 + "the rio de la plata. " * 4 + "the. " * 500 + " ".join(filler))]
+    result = mined(spark, rows, 1, min_count=4)
+
+    assert result == list(brute_force(rows, 1, 4)) and result[0][2] == "early bird"
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     cases = [(10**13 + 1, 10**15 - 1, 10**13 + 1, 10**15), (3 * 10**12, 7 * 10**14, 7 * 10**12, 3 * 10**14)]
     figures = local_table(spark, cases, "a bigint, n bigint, l bigint, r bigint")
