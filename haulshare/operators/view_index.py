@@ -4,6 +4,9 @@ Rules are first settled per view, field and distinct value. The result is invert
 that it satisfies on its field and the views that it rules out. A row looks up its few values, and belongs to the views
 that it meets once for every field they restrict (the counting algorithm of Yan and García-Molina, "Index Structures for
 Selective Dissemination of Information", 1994). A row never meets a view that mentions none of its values.
+
+A value such as a year can still be mentioned by thousands of views. The counting is then done once for each combination
+of values that occurs, and a row only looks up the result.
 """
 
 import logging
@@ -19,7 +22,7 @@ from haulshare.operators.filters import FIELDS, Rule, pattern_fault
 from haulshare.operators.frames import local_table, stacked
 from haulshare.operators.joins import join_lookup
 from haulshare.schemas import SCHEMAS
-from haulshare.session import stage
+from haulshare.session import shuffle_partitions, stage
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,8 @@ _COUNT_BITS = 4
 # The field by which a view that restricts none is listed. Every row has the same value in it.
 _EVERY_ROW = "every_row"
 _LOGGED_REJECTIONS = 100
+# Up to so many listed views, counting them for every row is cheaper than a further pass to find the combinations.
+_MAX_LISTED_PER_ROW = 256
 
 
 def rule_table(spark: SparkSession, views: Mapping[str, Iterable[Rule]]) -> DataFrame:
@@ -78,30 +83,18 @@ class ViewIndex:
         return self._faults.select("view_name", reason.alias("reason"))
 
     def with_view_ids(self, priced: DataFrame) -> DataFrame:
-        """Add ``view_ids``, the views that keep each row. Columns that a pattern searches are read twice."""
+        """Add ``view_ids``, the views that keep each row. Columns that rules name may be read more than once."""
         is_searched = dict(self._rules.groupBy("field").agg(F.count("pattern") > 0).collect())
-        postings = stage(self._postings(priced, sorted(field for field in is_searched if is_searched[field])))
-        # The constant must not look like one, or Spark would turn its lookup into a cross join.
-        rows = priced.withColumn(_EVERY_ROW, F.left(F.isnull(priced.columns[0]).cast("string"), F.lit(0)))
-        fields, no_ids = [_EVERY_ROW, *sorted(is_searched)], F.array().cast("array<bigint>")
-        for field in fields:
-            lookup = postings.where(F.col("field") == field).select(F.col("value").alias(field), "lists")
-            lookup = lookup.withColumnRenamed("lists", f"_{field}")
-            if field == "license_plate":
-                # Asset-months are partitioned by plate already, and no plate has many.
-                rows = rows.join(lookup, field, "left")
-            else:
-                rows = join_lookup(rows, lookup, [field], "left", spread_by=priced.columns[:2])
-
-        def listed(kind: str) -> Column:
-            return F.concat(*(F.coalesce(f"_{field}.{kind}", no_ids) for field in fields))
-
-        def complete(ids: Column) -> Column:
-            return F.filter(ids, lambda one, at: F.get(ids, at + (one % (1 << _COUNT_BITS)).cast("int") - 1) == one)
-
-        # As the element of an array the ids are sorted once; as a column Spark might sort them again for each of them.
-        view_ids = F.array_except(F.transform(F.array(F.sort_array(listed("met"))), complete)[0], listed("out"))
-        return rows.select(*priced.columns, view_ids.alias("view_ids"))
+        fields = sorted(is_searched)
+        postings = stage(self._postings(priced, [field for field in fields if is_searched[field]]))
+        longest = postings.groupBy("field").agg(F.max(F.size("lists.met") + F.size("lists.out")))
+        if not fields or sum(length for _, length in longest.collect()) <= _MAX_LISTED_PER_ROW:
+            return _with_counted_views(priced, postings, fields)
+
+        # Each of these few bytes stands for much work, so Spark must not decide how many tasks they need.
+        combinations = stage(priced.select(*fields).distinct()).repartition(shuffle_partitions(priced.sparkSession))
+        matched = stage(_with_counted_views(combinations, postings, fields).hint("rebalance"))
+        return join_lookup(priced, matched, fields, "left", spread_by=priced.columns[:2])
 
     def view_rows(self, priced: DataFrame) -> DataFrame:
         """One row per view and asset-month that it keeps, with its ``view_name``."""
@@ -128,6 +121,31 @@ class ViewIndex:
         return settled.groupBy("field", "value").agg(F.struct(*ids).alias("lists"))
 
 
+def _with_counted_views(priced: DataFrame, postings: DataFrame, ruled: Sequence[str]) -> DataFrame:
+    """Add ``view_ids`` by counting the views that ``postings`` lists for each row's values in the ``ruled`` fields."""
+    # The constant must not look like one, or Spark would turn its lookup into a cross join.
+    rows = priced.withColumn(_EVERY_ROW, F.left(F.isnull(priced.columns[0]).cast("string"), F.lit(0)))
+    fields, no_ids = [_EVERY_ROW, *ruled], F.array().cast("array<bigint>")
+    for field in fields:
+        lookup = postings.where(F.col("field") == field).select(F.col("value").alias(field), "lists")
+        lookup = lookup.withColumnRenamed("lists", f"_{field}")
+        if field == "license_plate":
+            # Asset-months are partitioned by plate already, and no plate has many.
+            rows = rows.join(lookup, field, "left")
+        else:
+            rows = join_lookup(rows, lookup, [field], "left", spread_by=priced.columns[:2])
+
+    def listed(kind: str) -> Column:
+        return F.concat(*(F.coalesce(f"_{field}.{kind}", no_ids) for field in fields))
+
+    def complete(ids: Column) -> Column:
+        return F.filter(ids, lambda one, at: F.get(ids, at + (one % (1 << _COUNT_BITS)).cast("int") - 1) == one)
+
+    # As the element of an array the ids are sorted once; as a column Spark might sort them again for each of them.
+    view_ids = F.array_except(F.transform(F.array(F.sort_array(listed("met"))), complete)[0], listed("out"))
+    return rows.select(*priced.columns, view_ids.alias("view_ids"))
+
+
 def _parsed_rule() -> Column:
     """A row of the rule table as a struct; null if it keeps everything."""
     field = F.try_element_at(F.create_map(*map(F.lit, chain(*FIELDS.items()))), F.col("field_name"))

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from haulshare.operators import pattern_search
+from haulshare.operators import pattern_search, view_index
 from haulshare.operators.filters import FIELDS, Rule
 from haulshare.operators.frames import local_table
 from haulshare.operators.view_index import ViewIndex, rule_table
@@ -77,3 +77,20 @@ def test_ten_thousand_views_equal_brute_force_and_take_the_plan_of_a_hundred(spa
         lengths.append(len(re.sub(r"\d+", "", capsys.readouterr().out)))
     assert rows_of(kept) == rows_of(expected)
     assert lengths[1] < 1.05 * lengths[0]
+
+
+def test_many_views_are_counted_once_per_combination_of_values(spark, monkeypatch):
+    counted, count_views = [], view_index._with_counted_views
+
+    def note_rows(rows, *others):
+        counted.append(rows.count())
+        return count_views(rows, *others)
+
+    monkeypatch.setattr(view_index, "_with_counted_views", note_rows)
+    views = {str(n): [Rule("MONTH", "in", [str(n)]), Rule("FUNDO", "not in", ["FAP"])] for n in range(400)}
+    months = [(str(n), str(n % 3), [None, "FAP"][n % 2]) for n in range(600)]
+    table = local_table(spark, months, "license_plate string, month_label string, fund string")
+
+    kept = ViewIndex(rule_table(spark, views)).view_rows(table)
+    assert rows_of(kept) == rows_of((*month, month[1]) for month in months if month[2] is None)
+    assert counted == [6]
