@@ -74,7 +74,7 @@ def with_benchmark_leaks(
     thresholds: Thresholds = Thresholds(),
     *,
     rank: int = 128,
-    sample_passages: int = 16_000,
+    sample_passages: int | None = None,
     pass_bytes: int = 1 << 20,
     broadcast_bytes: int = 128 << 20,
     id_col: str = "doc_id",
@@ -92,7 +92,7 @@ def with_benchmark_leaks(
     Args:
         benchmark: ``item_id``, ``text`` and, if ``answer_col`` names it, each item's answer.
         rank: the dimensions of the latent space.
-        sample_passages: about how many passages of the corpus join those of the benchmark in the SVD.
+        sample_passages: fit the SVD on about so many passages of the corpus, which saves a pass. By default all count.
         pass_bytes: about the most benchmark text that is collected and indexed at a time. A larger benchmark takes
             several passes over the corpus, whose results are joined by id.
         broadcast_bytes: the largest index that is broadcast. One that measures more is built again as two, each with
@@ -140,7 +140,7 @@ def _broadcast_indexes(
     items: pa.Table, background: Background, rank: int, thresholds: Thresholds, max_bytes: int
 ) -> Iterator[Broadcast]:
     """The items' indexes, as few as the size allows; none if there are no items."""
-    spark, waiting = background.sample.sparkSession, [items] if len(items) else []
+    spark, waiting = background.texts.sparkSession, [items] if len(items) else []
     while waiting:
         part = waiting.pop()
         limit = max_bytes if len(part) > 1 else math.inf

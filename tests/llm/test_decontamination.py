@@ -253,3 +253,18 @@ def test_the_bit_parallel_subsequence_equals_the_table(one, other):
     masks = term_masks(one)
     length = common_subsequence_length(len(one), [masks.get(letter, 0) for letter in other])
     assert length == subsequence_by_table(one, other)
+
+
+def test_the_latent_space_is_the_exact_one_of_all_passages(spark):
+    chance, words = random.Random(4), [f"word{number}" for number in range(12)]
+    texts = [" ".join(chance.choices(words, range(1, 13), k=3)) for _ in range(20_000)]
+    background = study_corpus(documents(spark, texts).select("text"))
+    index = build_index(Terms.of(pa.array(["word0 word1"])), background, rank=3)
+
+    passages = np.vstack([index.passages, Terms.of(pa.array(texts)).overlapping_passages()[2]])
+    terms = np.unique(passages)[:-1]
+    vectors = (passages[:, :, None] == terms).sum(axis=1) * index.space.weights[terms]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1:] *= np.sqrt(0.25 / len(texts))
+    found = index.space.loadings[index.space.columns[terms]] / index.space.weights[terms, None]
+    assert np.abs(np.linalg.svd(vectors, full_matrices=False)[2][:3] @ found) == pytest.approx(np.eye(3), abs=1e-3)
