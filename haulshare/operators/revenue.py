@@ -59,8 +59,8 @@ def view_headlines(priced: DataFrame, index: ViewIndex) -> DataFrame:
 def subtotals(priced: DataFrame, dimensions: Sequence[str] = SUBTOTAL_DIMENSIONS) -> DataFrame:
     """The revenue impact for every subset of ``dimensions``; ``total_mask`` has a bit set for each one left out.
 
-    This is a cube, spelt with ``explode`` because that keeps the partitioning by plate where ``cube`` would shuffle
-    every plate once per subset.
+    A plate's rows are first summed into its few cells of the cube. A cell counts the plate towards a subtotal unless an
+    earlier one lies in the same subtotal, so a task holds one row per subtotal and none per plate and subset.
     """
     wanted = ("asset_months", "current_total", "simulated_total", "cheaper", "dearer")
     terms = {name: term for name, term in _terms().items() if name in wanted}
@@ -68,15 +68,24 @@ def subtotals(priced: DataFrame, dimensions: Sequence[str] = SUBTOTAL_DIMENSIONS
         name: F.when(F.getbit("total_mask", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
+    before = Window.partitionBy("license_plate").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    mask = F.col("total_mask")
+
+    def differing_bits(other: Column) -> Column:
+        differs = (~other[name].eqNullSafe(F.col(name)) for name in reversed(dimensions))
+        return sum((F.shiftleft(flag.cast("int"), bit) for bit, flag in enumerate(differs)), F.lit(0))
+
     return (
         priced.groupBy("license_plate", *dimensions)
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .withColumn("cell", F.struct(*dimensions))
+        .withColumn("earlier", F.collect_list("cell").over(before))
+        .withColumn("differences", F.array_distinct(F.transform("earlier", differing_bits)))
         .withColumn("total_mask", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
+        .withColumn("is_first", F.forall("differences", lambda bits: bits.bitwiseOR(mask) != mask))
         .withColumns(kept_dimensions)
-        .groupBy("license_plate", "total_mask", *dimensions)
-        .agg(*_sums(terms))
         .groupBy("total_mask", *dimensions)
-        .agg(*_sums(wanted[:1]), F.count("*").alias("plates"), *_sums(wanted[1:]))
+        .agg(*_sums(wanted[:1]), F.count_if("is_first").alias("plates"), *_sums(wanted[1:]))
     )
 
 

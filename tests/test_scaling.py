@@ -158,3 +158,9 @@ def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, sample_d
             UnpackedFiles(read_files(spark, sample_dir)).asset_months().explain("codegen")
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_subtotals_hold_no_row_per_plate_and_subset(spark, empty_dir, capsys):
+    groupings = re.findall(r"Keys \[.*", physical_plan(reports.impact_subtotals(spark, empty_dir), capsys))
+    assert any("total_mask" in keys for keys in groupings)
+    assert not any("total_mask" in keys and "license_plate" in keys for keys in groupings)
