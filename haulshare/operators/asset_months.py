@@ -4,18 +4,23 @@ The result is that of filling every charge's blanks and then grouping, but the w
 Charges are first reduced to *summaries*, which combine in any order and so are aggregated before the shuffle. Blanks
 are filled afterwards, when even a plate with a third of the ledger is down to one row per month label. Stored
 summaries also let later charges be merged in without reading the earlier ones again.
+
+A large ledger is shuffled once, by plate, into tasks that grow in number with it. Only the charges of crowded plates
+are aggregated before that; the other plates have hardly more charges than months.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulshare.functions import vehicles
 from haulshare.functions.cells import MONEY_TOTAL
+from haulshare.operators.grouping import combined_in_tasks
 from haulshare.operators.ledger import LABEL_COLUMNS, YEAR_COLUMNS, substitute_value, with_registry
+from haulshare.session import task_count
 
 KEY = ("month_label", "license_plate")
 MONEY_COLUMNS = (*KEY, "current_payment", "equipment_value")
@@ -41,7 +46,7 @@ def build(
     order: Column | None = None,
     split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The asset-months of a cleaned ledger.
+    """The asset-months of a cleaned ledger. The plates of a large one are read at once, to find the crowded ones.
 
     Args:
         as_of_year: the year at which ages are taken; this year by default.
@@ -49,16 +54,17 @@ def build(
         split_by: ``fund``, ``entry_type`` or both, to give each its own row instead of crediting a month's whole
             payment to the first.
     """
-    return published(with_ages(fill(summarise(ledger, order, split_by), registry), as_of_year))
+    tasks, charges = task_count(ledger, registry), _single_charges(ledger, order, split_by)
+    summaries = combined_in_tasks(charges, ["license_plate"], partial(combine, split_by=split_by), tasks)
+    if tasks is not None:
+        # Otherwise Spark might shuffle the summaries again to match the registry's partitions.
+        registry = registry.repartition(tasks, "license_plate")
+    return published(with_ages(fill(summaries, registry), as_of_year))
 
 
 def summarise(ledger: DataFrame, order: Column | None = None, split_by: Sequence[str] = ()) -> DataFrame:
     """One summary per month label and plate. Charges without a month form one too, because they lend their values."""
-    order = F.col("row_seq") if order is None else order
-    places = [F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()]
-    others = [name for name in split_by if name not in _FROM_FIRST_CHARGE | _FIRST_KNOWN]
-    single_charges = ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places, *others)
-    return combine(single_charges, split_by=split_by)
+    return combine(_single_charges(ledger, order, split_by), split_by=split_by)
 
 
 def summarise_money(ledger: DataFrame) -> DataFrame:
@@ -99,6 +105,14 @@ def published(filled: DataFrame, columns: Sequence[Column | str] = COLUMNS) -> D
     return filled.where("month_label IS NOT NULL").select(*columns)
 
 
+def _single_charges(ledger: DataFrame, order: Column | None, split_by: Sequence[str]) -> DataFrame:
+    """Each charge as a summary of its own."""
+    order = F.col("row_seq") if order is None else order
+    places = [F.when(F.isnotnull(source), order).alias(f"{name}_seq") for name, source in _FIRST_KNOWN.items()]
+    others = [name for name in split_by if name not in _FROM_FIRST_CHARGE | _FIRST_KNOWN]
+    return ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places, *others)
+
+
 def _with_plate_figures(summaries: DataFrame, registry: DataFrame) -> DataFrame:
     plate_value = F.max("stated_value").over(Window.partitionBy("license_plate"))
     return with_registry(summaries.withColumn("plate_value", plate_value), registry)

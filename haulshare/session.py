@@ -20,6 +20,9 @@ ROWS_PER_TASK = "spark.haulshare.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 BUCKET_BYTES = "spark.haulshare.bucketBytes"
 DEFAULT_BUCKET_BYTES = "256m"
+# Charges take more than ten times as much room in a task's memory as in Parquet.
+TASK_BYTES = "spark.haulshare.taskBytes"
+DEFAULT_TASK_BYTES = "16m"
 
 
 def build_session(app_name: str = "haulshare") -> SparkSession:
@@ -66,12 +69,27 @@ def byte_setting(spark: SparkSession, name: str, *default: str) -> int:
 
 def bucket_count(df: DataFrame) -> int:
     """How many buckets suit what is derived from ``df``, by the size of the files that it reads. No job is run."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    size = sum(scan.relation().sizeInBytes() for scan in scans)
+    size = sum(relation.sizeInBytes() for relation in _scanned(df))
     return size // byte_setting(df.sparkSession, BUCKET_BYTES, DEFAULT_BUCKET_BYTES) + 1
 
 
+def task_count(*inputs: DataFrame) -> int | None:
+    """How many tasks should sort or group the rows of these inputs, by the size of the files that they read.
+
+    None if one task could hold them all, so that any number which Spark chooses will do. No job is run.
+    """
+    spark = inputs[0].sparkSession
+    size = sum(relation.sizeInBytes() for relation in {relation for df in inputs for relation in _scanned(df)})
+    count = size // byte_setting(spark, TASK_BYTES, DEFAULT_TASK_BYTES) + 1
+    cores = spark.sparkContext.defaultParallelism
+    return -(-count // cores) * cores if count > 1 else None
+
+
+def _scanned(df: DataFrame) -> list:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

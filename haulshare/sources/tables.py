@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from haulshare import filesystem
 from haulshare.errors import InputError
 from haulshare.operators.frames import local_table
-from haulshare.session import bucket_count
+from haulshare.session import bucket_count, task_count
 
 UNCHANGED = "unchanged"
 
@@ -169,7 +169,7 @@ class BucketedTable(Table):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # A reader has one task per bucket, so even a small table gets a bucket for every core.
-        wanted = max(bucket_count(rows), self.spark.sparkContext.defaultParallelism)
+        wanted = max(bucket_count(rows), task_count(rows) or self.spark.sparkContext.defaultParallelism)
         count = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         writer = self._writer(rows.repartition(count, self.key)).bucketBy(count, self.key).sortBy(self.key)
         with self._catalog_name() as name:
