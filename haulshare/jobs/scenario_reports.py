@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from haulshare.functions.figures import or_zero
 from haulshare.jobs.outputs import ASSET_MONTHS, CONTROL_COLUMNS, Outputs, digest
-from haulshare.operators import composition, outliers, revenue
+from haulshare.operators import composition, outliers
 from haulshare.operators.calendar import month_calendar
 from haulshare.operators.tariffs import VALID, reprice, validate_tiers
-from haulshare.operators.views import PAIR, ScenarioViews
+from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
 from haulshare.session import run_together
 from haulshare.sources import inputs
 from haulshare.sources.fleet import Fleet
@@ -36,8 +36,8 @@ def run_scenario_reports(
     """Write the ``SUMMARY_TABLES`` with a ``scenario`` and ``view_name`` on every row, then publish the manifest.
 
     It is returned, with one row per scenario, accepted view and table. Tables ``rejected_tiers``, ``rejected_views``
-    and ``tier_resets`` say what was left out or reset. Each table takes one pass over the stored asset-months however
-    many pairs there are. A restarted run keeps the finished tables, unless an input file or the year has changed.
+    and ``tier_resets`` say what was left out or reset. Asset-months are summed by view and band of value before they
+    meet the tariffs. A restarted run keeps the finished tables, unless an input file or the year has changed.
     """
     run_together(spark, *(partial(inputs.check_input, spark, input_folder, name) for name in _INPUTS))
     fleet = Fleet(spark, input_folder, date.today().year if as_of_year is None else as_of_year)
@@ -52,23 +52,24 @@ def run_scenario_reports(
         rejected_views=combined.index.rejections,
         tier_resets=lambda: combined.pairs.where("tiers_reset").select(*PAIR),
     )
-    tables = _store_summaries(outputs, months, combined.rows(), accepted)
+    tables = _store_summaries(outputs, months, combined, accepted)
     return outputs.publish(lambda: _manifest(outputs, tables, accepted))
 
 
-def _store_summaries(outputs: Outputs, months: DataFrame, rows: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-    by_plate = months.groupBy("license_plate").agg(F.max("fleet_age").alias("age"))
-    base_plates, base_aged = (F.lit(n).cast("long") for n in by_plate.agg(F.count("*"), F.count("age")).first())
-    calendar, all_rows = month_calendar(months).select("month_label", "month_position"), F.lit(True)
-    headlines = pairs.join(revenue.headline(rows, all_rows, PAIR), PAIR, "left").fillna(0)
-    mix = composition.tier_mix(composition.tier_counts(rows, PAIR), PAIR)
+def _store_summaries(outputs: Outputs, months: DataFrame, combined: ScenarioViews, pairs: DataFrame) -> list[DataFrame]:
+    base_aged = F.lit(months.dropna(subset="fleet_age").select("license_plate").distinct().count()).cast("long")
+    calendar = month_calendar(months).select("month_label", "month_position")
+    by_month = combined.sums("fund", "month_label", "label_year")
+    mix = composition.tier_mix(composition.tier_counts(by_month, PAIR, WEIGHT), PAIR)
+    by_age = combined.sums("fleet_age", "age_bucket", "entry_type")
+    fleet_ages = composition.fleet_age(combined.plate_ages(), F.lit(True), PAIR, WEIGHT)
     _, tiers, monthly, models, ages, _ = tables = outputs.store_together(
-        headline_summary=lambda: headlines.withColumn("base_plates", base_plates),
-        tier_distribution=lambda: composition.tier_distribution(rows, F.col("tier_rank"), PAIR),
+        headline_summary=lambda: pairs.join(combined.headlines(), PAIR).drop("status", "tiers_reset", "out_of_range"),
+        tier_distribution=lambda: composition.tier_distribution(by_month, F.col("tier_rank"), PAIR, WEIGHT),
         fund_tier_composition=lambda: composition.with_chart_labels(mix, calendar),
-        top_models_by_slice=lambda: composition.top_models(rows, by=PAIR),
-        fleet_age_report=lambda: composition.fleet_age(rows, all_rows, PAIR).withColumn("base_aged_plates", base_aged),
-        top_entry_types_by_age=lambda: composition.top_entry_types(rows, by=PAIR),
+        top_models_by_slice=lambda: composition.rank_models(combined.model_tallies(), by=PAIR, weight=WEIGHT),
+        fleet_age_report=lambda: fleet_ages.withColumn("base_aged_plates", base_aged),
+        top_entry_types_by_age=lambda: composition.top_entry_types(by_age, by=PAIR),
     )
     placed = models.join(tiers.select(*PAIR, "tier", "tier_position"), [*PAIR, "tier"])
     flagged = partial(outliers.report_outliers, tiers, monthly, placed, ages, F.col("tier_position"), PAIR)

@@ -1,6 +1,7 @@
 """What the fleet is made of: tiers, models, ages and the entry types that cost most.
 
 Where a report takes ``by``, it is made separately for each combination of those columns, which lead its rows.
+Where it takes ``weight``, that column says for how many alike rows or plates each one stands.
 """
 
 from collections.abc import Sequence
@@ -14,14 +15,21 @@ from haulshare.functions.vehicles import AGE_BUCKETS, UNKNOWN_AGE, age_bucket
 from haulshare.operators import filters
 from haulshare.operators.tariffs import DEFAULT_TARIFF, UNVALUED, Tariff, tier_order
 
+# Narrow enough for its product with a fee to keep every decimal.
+_WEIGHT = "decimal(18, 0)"
 
-def tier_distribution(priced: DataFrame, order: Tariff | Column = DEFAULT_TARIFF, by: Sequence[str] = ()) -> DataFrame:
+
+def tier_distribution(
+    priced: DataFrame, order: Tariff | Column = DEFAULT_TARIFF, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Asset-months and repriced revenue per tier, with each tier's share of all rows and of the valued ones."""
     count, all_tiers = F.col("asset_months"), Window.partitionBy(*by)
     valued = F.when(F.col("tier") != UNVALUED, count)
+    fees = F.col("simulated_payment") * F.col(weight).cast(_WEIGHT) if weight else F.col("simulated_payment")
+    revenue = F.sum(fees).cast(priced.agg(F.sum("simulated_payment")).schema[0].dataType)
     return (
         priced.groupBy(*by, "tier", tier_order(order).alias("place"))
-        .agg(F.count("*").alias("asset_months"), F.sum("simulated_payment").alias("simulated_revenue"))
+        .agg(_count(weight).alias("asset_months"), revenue.alias("simulated_revenue"))
         .withColumns(
             {
                 "share_pct": percent(count, F.sum(count).over(all_tiers)),
@@ -33,9 +41,9 @@ def tier_distribution(priced: DataFrame, order: Tariff | Column = DEFAULT_TARIFF
     )
 
 
-def tier_counts(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tier_counts(priced: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The number of ``asset_months`` per fund, month and tier. Every month label of ``priced`` is in it."""
-    return priced.groupBy(*by, "fund", "month_label", "label_year", "tier").agg(F.count("*").alias("asset_months"))
+    return priced.groupBy(*by, "fund", "month_label", "label_year", "tier").agg(_count(weight).alias("asset_months"))
 
 
 def tier_mix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +70,6 @@ def top_models(priced: DataFrame, top: int = 10, by_month: bool = True, by: Sequ
     The periods are all months together and, with ``by_month``, each month alone. A month whose label is the name of
     the former has no slice of its own.
     """
-    slice_key = [*by, "fund", "tier", "period"]
     model, earlier_model = F.col("brand_model"), F.col("earlier_model")
     by_model = Window.partitionBy("license_plate", *by, "fund", "tier").orderBy(model)
     has_own_slice = F.lit(by_month) & (F.col("month_label") != ALL_MONTHS)
@@ -78,14 +85,22 @@ def top_models(priced: DataFrame, top: int = 10, by_month: bool = True, by: Sequ
         tally(F.lit(ALL_MONTHS), model, ~earlier_model.eqNullSafe(model)),
         tally(F.lit(ALL_MONTHS), F.lit(None), earlier_model.isNull()),
     )
-    plates, in_slice = F.col("plates"), Window.partitionBy(*slice_key)
-    return (
+    counted = (
         filters.in_reported_funds(priced)
         .withColumn("earlier_model", F.lag(model).over(by_model))
         .select(*by, "fund", "tier", F.inline(tallies))
         .dropna(subset="period")
-        .groupBy(*slice_key, "brand_model")
-        .agg(F.count("*").alias("plates"))
+    )
+    return rank_models(counted, top, by)
+
+
+def rank_models(tallies: DataFrame, top: int = 10, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """``top_models`` from a row per slice, plate and ``brand_model``, and one per slice and plate with a null model."""
+    slice_key = [*by, "fund", "tier", "period"]
+    plates, in_slice = F.col("plates"), Window.partitionBy(*slice_key)
+    return (
+        tallies.groupBy(*slice_key, "brand_model")
+        .agg(_count(weight).alias("plates"))
         .withColumn("place", F.row_number().over(in_slice.orderBy(plates.desc(), F.asc_nulls_first("brand_model"))))
         .where(F.col("place") <= top + 1)
         .select(
@@ -112,7 +127,9 @@ def asset_profiles(priced: DataFrame) -> DataFrame:
     )
 
 
-def fleet_age(priced: DataFrame, keep: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+def fleet_age(
+    priced: DataFrame, keep: Column | None = None, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Plates per age bucket and their mean age, over the rows that pass ``keep``, by default the default filters.
 
     There are no rows if none of those plates has a known age.
@@ -127,13 +144,14 @@ def fleet_age(priced: DataFrame, keep: Column | None = None, by: Sequence[str] =
             F.bool_or(kept).alias("kept"),
             F.max(F.when(kept, F.col("fleet_age"))).alias("age"),
             F.max("fleet_age").alias("base_age"),
+            (F.max(weight) if weight else F.lit(1)).alias("alike"),
         )
     )
     buckets = plates.groupBy(*by, F.when(kept, age_bucket(F.col("age"))).alias("age_bucket")).agg(
-        F.count("*").alias("plates"),
-        F.sum("age").alias("age_total"),
-        F.count("age").alias("aged_plates"),
-        F.count("base_age").alias("base_aged_plates"),
+        F.sum("alike").alias("plates"),
+        F.sum(F.col("age") * F.col("alike")).alias("age_total"),
+        F.sum(F.nvl2("age", "alike", F.lit(0))).alias("aged_plates"),
+        F.sum(F.nvl2("base_age", "alike", F.lit(0))).alias("base_aged_plates"),
     )
     fleet_totals = {name: F.sum(name).over(all_buckets) for name in ("age_total", "aged_plates", "base_aged_plates")}
     return (
@@ -173,3 +191,7 @@ def top_entry_types(
         .where(F.col("entry_rank") <= top)
         .withColumn("share_pct", rounded_percent(total, F.sum(total).over(Window.partitionBy(*by, share_within))))
     )
+
+
+def _count(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")

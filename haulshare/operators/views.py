@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulshare.functions.figures import or_zero
-from haulshare.operators import pattern_search, revenue, scenarios
+from haulshare.functions.months import ALL_MONTHS
+from haulshare.operators import filters, pattern_search, revenue, scenarios
 from haulshare.operators.bands import merge_cells
 from haulshare.operators.frames import local_table
 from haulshare.operators.tariffs import Tariff
 from haulshare.operators.view_index import ViewIndex
-from haulshare.session import stage
+from haulshare.session import stage, task_count
 
 PAIR = ["scenario", "view_name"]
+WEIGHT = "weight"
 
 
 class ScenarioViews:
@@ -29,7 +31,7 @@ class ScenarioViews:
 
     def __init__(self, priced: DataFrame, tariffs: Sequence[Tariff], rules: DataFrame):
         self.prices, self.index = scenarios.PriceList(tariffs), ViewIndex(rules, ignoring=["tier"])
-        self._matched = self.index.with_view_ids(priced)
+        self._matched, self._tasks = self.index.with_view_ids(priced), task_count(priced)
         self._cells = stage(self.prices.cells(self._matched, "license_plate", "view_ids"))
         occupied = stage(self.prices.with_prices(self._cells.select("band").distinct()))
 
@@ -50,6 +52,44 @@ class ScenarioViews:
         kept = in_views.join(self._admitted, ["view_id", "band"]).withColumns(repriced)
         return kept.select(*PAIR, *self._matched.drop("view_ids").columns, "tier_rank")
 
+    def sums(self, *columns: str) -> DataFrame:
+        """``rows``, with those of one band and the same ``columns`` as one: their ``WEIGHT`` and their payments.
+
+        The sums are computed at once, so that several reports can share that pass.
+        """
+        return self._under_tariffs(stage(_summed(self.prices.with_band(self._matched), *columns)))
+
+    def plate_ages(self) -> DataFrame:
+        """The ``fleet_age`` of the plates that each pair keeps, by band. A plate stands for ``WEIGHT`` alike ones."""
+        age = F.max("fleet_age").alias("fleet_age")
+        cells = _per_view(self.prices.with_band(self._matched).groupBy("license_plate", "view_ids", "band").agg(age))
+        ages = F.sort_array(F.collect_set(F.struct("band", "fleet_age"))).alias("ages")
+        by_plate = cells.groupBy("license_plate", "view_id").agg(ages)
+        alike = by_plate.groupBy("view_id", "ages").agg(F.count("*").alias(WEIGHT))
+        named = alike.select("view_id", F.col("ages").alias("license_plate"), WEIGHT)
+        return self._under_tariffs(self._spread(named, "license_plate").select("*", F.inline("license_plate")))
+
+    def model_tallies(self) -> DataFrame:
+        """What ``composition.rank_models`` needs for each pair, with alike plates as one row of their ``WEIGHT``."""
+        reported = filters.in_reported_funds(self.prices.with_band(self._matched))
+        also_in_total, key = F.explode(F.array("brand_model", F.lit(None))), ["fund", "brand_model"]
+
+        # A plate has one row per month, so within a month rows are counted in place of plates.
+        months = reported.where(F.col("month_label") != ALL_MONTHS).withColumnRenamed("month_label", "period")
+        cells = months.withColumn("brand_model", also_in_total).groupBy("view_ids", "band", *key, "period").count()
+        in_views = _per_view(self._spread(cells, *key, "period")).groupBy("view_id", "band", *key, "period")
+        monthly = self._under_tariffs(in_views.agg(F.sum("count").alias(WEIGHT)))
+        monthly = monthly.groupBy(*PAIR, "tier", *key, "period").agg(F.sum(WEIGHT).alias(WEIGHT))
+
+        held = reported.select("license_plate", "view_ids", "band", *key).distinct()
+        held = _per_view(held.withColumn("brand_model", also_in_total)).distinct()
+        bands = F.sort_array(F.collect_list("band")).alias("bands")
+        by_plate = held.groupBy("license_plate", "view_id", *key).agg(bands)
+        alike = self._spread(by_plate.groupBy("view_id", *key, "bands").agg(F.count("*").alias(WEIGHT)), *key, "bands")
+        reached = self._under_tariffs(alike.withColumn("band", F.explode("bands")))
+        overall = reached.select(*PAIR, "tier", *key, "bands", WEIGHT).distinct().drop("bands")
+        return monthly.unionByName(overall.withColumn("period", F.lit(ALL_MONTHS)))
+
     def headlines(self) -> DataFrame:
         """Each pair's ``status``, ``tiers_reset`` and headline figures, without another pass over the asset-months."""
         in_views, sums = self._cells.withColumn("view_id", F.explode("view_ids")), scenarios.cell_sums()
@@ -68,6 +108,26 @@ class ScenarioViews:
             .select(*PAIR, status.alias("status"), "tiers_reset", *figures)
         )
 
+    def _under_tariffs(self, in_views: DataFrame) -> DataFrame:
+        """Repeat each row of a ``view_id`` and ``band`` for the pairs that keep it, with their tier and fee."""
+        prices = self._admitted.withColumnsRenamed({"to_tier": "tier", "fee": "simulated_payment"})
+        return in_views.join(prices, ["view_id", "band"])
+
+    def _spread(self, sums: DataFrame, *keys: str) -> DataFrame:
+        """Spark would give these few bytes a few tasks, not knowing that they are yet to be repeated for every pair."""
+        return sums if self._tasks is None else sums.repartition(self._tasks, *keys)
+
+
+def _per_view(rows: DataFrame) -> DataFrame:
+    # A plain explode would make Spark filter on the ids first, and so compute them twice for every asset-month.
+    return rows.withColumn("view_id", F.explode_outer("view_ids")).drop("view_ids").dropna(subset="view_id")
+
+
+def _summed(banded: DataFrame, *columns: str) -> DataFrame:
+    paid = F.sum("current_payment").alias("current_payment")
+    cells = banded.groupBy("view_ids", "band", *columns).agg(F.count("*").alias(WEIGHT), paid)
+    return _per_view(cells).groupBy("view_id", "band", *columns).agg(F.sum(WEIGHT).alias(WEIGHT), paid)
+
 
 def _tier_selection() -> tuple[Column, Column]:
     """From a view's ``rules`` and the ``labels`` that a tariff has in use: ``tiers_reset``, and the ``tiers`` kept."""

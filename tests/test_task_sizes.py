@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from haulshare.operators import composition
+from haulshare.operators.view_index import rule_table
+from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
 from haulshare.plans import charges
-from haulshare.session import TASK_BYTES
+from haulshare.session import TASK_BYTES, stage
+from haulshare.sources.fleet import Fleet
 from tests.support import assert_same_rows, numbered, session_settings, stated, write_tables
 
 TASKS = 24
@@ -40,3 +44,13 @@ def test_the_buckets_of_the_asset_months_follow_the_size_of_the_ledger(spark, la
     months = charges.asset_month_build(spark, large_dir)
     assert len(months.inputFiles()) > TASKS - 4
     assert_same_rows(months, stated(large_dir, "asset_month_build"))
+
+
+def test_asset_months_are_summed_before_they_meet_the_tariffs(spark, large_dir):
+    fleet = Fleet(spark, large_dir)
+    views = ScenarioViews(stage(fleet.priced().coalesce(1)), fleet.tariffs(), rule_table(spark, {"all": []}))
+    rows, by_fund = views.rows(), views.sums("fund").collect()
+
+    assert len(by_fund) <= 6 and sum(row[WEIGHT] for row in by_fund) == rows.count() > 300
+    ranked = composition.rank_models(views.model_tallies(), by=PAIR, weight=WEIGHT)
+    assert_same_rows(ranked, composition.top_models(rows, by=PAIR))
