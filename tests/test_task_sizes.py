@@ -7,7 +7,7 @@ import pytest
 from haulshare.operators import composition
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
-from haulshare.plans import charges
+from haulshare.plans import charges, pricing
 from haulshare.session import TASK_BYTES, stage
 from haulshare.sources.fleet import Fleet
 from tests.support import assert_same_rows, numbered, session_settings, stated, write_tables
@@ -54,3 +54,9 @@ def test_asset_months_are_summed_before_they_meet_the_tariffs(spark, large_dir):
     assert len(by_fund) <= 6 and sum(row[WEIGHT] for row in by_fund) == rows.count() > 300
     ranked = composition.rank_models(views.model_tallies(), by=PAIR, weight=WEIGHT)
     assert_same_rows(ranked, composition.top_models(rows, by=PAIR))
+
+
+def test_plates_are_priced_and_ranked_in_tasks_that_follow_the_ledger(spark, large_dir, capsys):
+    ranked = pricing.most_affected_plates(spark, large_dir)
+    assert fewest_tasks_by("license_plate", ranked, capsys) > TASKS
+    assert_same_rows(ranked, stated(large_dir, "most_affected_plates"))
