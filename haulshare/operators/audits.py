@@ -12,7 +12,9 @@ from haulshare.functions.months import label_year
 from haulshare.operators import ledger as charges
 from haulshare.operators.asset_months import KEY
 from haulshare.operators.frames import local_table, stacked
+from haulshare.operators.grouping import combined_in_tasks
 from haulshare.operators.tariffs import DEFAULT_TARIFF
+from haulshare.session import task_count
 
 OUTCOMES = ("no_month", "no_year", "other_fund", "reported")
 
@@ -57,13 +59,22 @@ def recover_money_text(raw: DataFrame) -> DataFrame:
     )
 
 
+def copy_sets(raw: DataFrame) -> DataFrame:
+    """Each distinct raw charge, ``row_seq`` aside, with its ``first_row_seq``, ``last_row_seq`` and ``copies``."""
+    columns, seq = raw.drop("row_seq").columns, F.col("row_seq")
+    merges = {"first_row_seq": F.min, "last_row_seq": F.max, "copies": F.sum}
+
+    def combine(sets: DataFrame) -> DataFrame:
+        return sets.groupBy(*columns).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+    alone = raw.withColumns({"first_row_seq": seq, "last_row_seq": seq, "copies": F.lit(1)}).drop("row_seq")
+    return combined_in_tasks(alone, columns, combine, task_count(raw))
+
+
 def repeated_charges(raw: DataFrame) -> DataFrame:
     """One row per set of charges equal in all raw columns but ``row_seq``, with the amount billed too often."""
-    sets = raw.groupBy(*raw.drop("row_seq").columns).agg(
-        F.min("row_seq").alias("first_row_seq"), F.max("row_seq").alias("last_row_seq"), F.count("*").alias("copies")
-    )
     excess = F.col("transaction_amount") * (F.col("copies") - 1)
-    return charges.clean(sets.where("copies > 1")).select(
+    return charges.clean(copy_sets(raw).where("copies > 1")).select(
         "first_row_seq", "last_row_seq", "copies", "month_label", "license_plate", excess.alias("excess_amount")
     )
 

@@ -7,7 +7,7 @@ import pytest
 from haulshare.operators import composition
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
-from haulshare.plans import charges, pricing
+from haulshare.plans import charges, pricing, quality
 from haulshare.session import TASK_BYTES, stage
 from haulshare.sources.fleet import Fleet
 from tests.support import assert_same_rows, numbered, session_settings, stated, write_tables
@@ -60,3 +60,9 @@ def test_plates_are_priced_and_ranked_in_tasks_that_follow_the_ledger(spark, lar
     ranked = pricing.most_affected_plates(spark, large_dir)
     assert fewest_tasks_by("license_plate", ranked, capsys) > TASKS
     assert_same_rows(ranked, stated(large_dir, "most_affected_plates"))
+
+
+def test_copies_are_found_in_tasks_that_follow_the_ledger(spark, large_dir, capsys):
+    repeated = quality.repeated_charges(spark, large_dir)
+    assert fewest_tasks_by("month_label", repeated, capsys) > TASKS
+    assert_same_rows(repeated, stated(large_dir, "repeated_charges"))
