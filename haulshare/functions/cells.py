@@ -17,7 +17,7 @@ MISSING_MARKS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_INNER_TEXT = r"(?sU)\A\s*+(.*\S)?"
+_WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]*)?\z"
 _ANY_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 # A number less the exponent digits that cannot change the result: casting "1e-99999999" to a decimal as it stands
@@ -32,7 +32,7 @@ def missing_to_null(cell: Column) -> Column:
 
 def trimmed(cell: Column) -> Column:
     """The text without outer Unicode white space; Spark's own ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_extract(cell, _INNER_TEXT, 1)
+    return F.btrim(F.make_valid_utf8(cell), F.lit(_WHITE_SPACE))
 
 
 def code(cell: Column) -> Column:

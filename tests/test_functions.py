@@ -87,3 +87,11 @@ def test_money_labels_have_two_decimals_and_no_signed_zero(spark):
         Decimal("1e11"): "R$ 100000000000.00",
     }
     assert apply(spark, figures.money_label, expected, "decimal(18, 6)") == expected
+
+
+def test_trimming_takes_exactly_unicode_white_space_and_runs_no_pattern(spark, capsys):
+    texts = local_table(spark, [(f"{chr(code)}a b{chr(code)}",) for code in [*range(0x3100), 0xFEFF]], "text string")
+    trimmed = cells.trimmed(F.col("text"))
+    assert texts.where(trimmed != F.regexp_extract("text", r"(?sU)\A\s*+(.*\S)?", 1)).isEmpty()
+    spark.range(1).selectExpr("string(id) AS text").select(trimmed).explain()
+    assert "regexp" not in capsys.readouterr().out
