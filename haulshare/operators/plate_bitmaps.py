@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulshare.operators.calendar import month_calendar
-from haulshare.session import bucket_count, ship_with_tasks, stage
+from haulshare.session import ship_with_tasks, stage, task_count
 
 ship_with_tasks(__name__)
 
@@ -28,10 +28,12 @@ def summarise(priced: DataFrame, dimensions: Sequence[str] = DIMENSIONS, lanes:
 
     Only summaries from the same call combine. ``lanes`` follows from the size of the input unless it is given.
     """
+    lanes = lanes or task_count(priced) or 1
     number = F.dense_rank().over(Window.partitionBy("lane").orderBy("license_plate")).cast("long")
     bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("number"))
     return (
-        priced.withColumn("lane", F.pmod(F.xxhash64("license_plate"), F.lit(lanes or bucket_count(priced))))
+        priced.withColumn("lane", F.pmod(F.xxhash64("license_plate"), F.lit(lanes)).cast("int"))
+        .repartitionById(lanes, "lane")
         .withColumn("number", number)
         .groupBy(*dimensions, "lane", F.bitmap_bucket_number("number").alias("block"))
         .agg(F.count("*").alias("asset_months"), bitmap.alias("bitmap"))

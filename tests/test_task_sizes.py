@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from haulshare.operators import composition
+from haulshare.operators import composition, plate_bitmaps
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
 from haulshare.plans import charges, pricing, quality
@@ -66,3 +66,10 @@ def test_copies_are_found_in_tasks_that_follow_the_ledger(spark, large_dir, caps
     repeated = quality.repeated_charges(spark, large_dir)
     assert fewest_tasks_by("month_label", repeated, capsys) > TASKS
     assert_same_rows(repeated, stated(large_dir, "repeated_charges"))
+
+
+def test_the_lanes_of_the_plate_bitmaps_follow_the_ledger(spark, large_dir):
+    summaries = stage(plate_bitmaps.summarise(Fleet(spark, large_dir).priced()))
+    plates = stated(large_dir, "asset_month_build")["license_plate"].to_pylist()
+    assert summaries.select("lane").distinct().count() > TASKS - 4
+    assert_same_rows(plate_bitmaps.count_plates(summaries), [(len(plates), len(set(plates)))])
