@@ -40,6 +40,7 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     row_count: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``lookup``, which has one row per key, to ``rows``; null keys match each other.
 
@@ -48,7 +49,7 @@ def join_lookup(
     lookup, fits = sized_for_join(lookup)
     if fits:
         return null_safe_join(rows, lookup, keys, how)
-    return salted_join(rows, lookup, keys, how, spread_by=spread_by, row_count=row_count)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, row_count=row_count, counted=counted)
 
 
 def salted_join(
@@ -59,6 +60,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     row_count: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks, and copies only those keys' ``lookup`` rows.
 
@@ -66,9 +68,10 @@ def salted_join(
         spread_by: columns of ``rows`` that tell the rows of one key apart. The salt is their hash, so a retried task
             sends each row to the same place.
         row_count: a column of ``lookup`` with each key's number of ``rows``. It saves counting them again.
+        counted: rows with about the same share of each key as ``rows``, to count in their place if that is cheaper.
     """
     if row_count is None:
-        counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+        counts = checkpoint((rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("_rows")))
     else:
         counts = lookup.select(*keys, F.col(row_count).alias("_rows"))
     hot_keys = F.broadcast(_hot_keys(counts, keys))

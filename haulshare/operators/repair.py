@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulshare.functions import cells, months
 from haulshare.operators import ledger
+from haulshare.operators.audits import copy_sets
 from haulshare.operators.joins import join_lookup, sized_for_join
 from haulshare.operators.plates import spelling_variants
 
@@ -18,12 +19,12 @@ def mend(raw: DataFrame) -> DataFrame:
     Brazilian way, a plate takes the most charged of its spellings, and a label that is no calendar month becomes that
     of ``month_date``. Every fault is judged on the unrepaired ledger, so rows that repair makes equal all stay.
     """
-    firsts = raw.groupBy(*raw.drop("row_seq").columns).agg(
-        F.min("row_seq").alias("row_seq"), (F.count("*") - 1).alias("dropped_copies")
-    )
+    firsts = copy_sets(raw).withColumns({"row_seq": F.col("first_row_seq"), "dropped_copies": F.col("copies") - 1})
     recovered = {f"recovered_{name}": _recovered(F.col(name)) for name in _MONEY_COLUMNS}
     cleaned = ledger.clean(firsts.withColumns(recovered))
-    charges = join_lookup(cleaned, _main_spellings(ledger.clean(raw)), ["license_plate"], "left", spread_by=["row_seq"])
+    every = ledger.clean(raw)
+    spellings = _main_spellings(every)
+    charges = join_lookup(cleaned, spellings, ["license_plate"], "left", spread_by=["row_seq"], counted=every)
 
     label = F.col("month_label")
     repairs = {

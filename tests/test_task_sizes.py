@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from haulshare.operators import composition, plate_bitmaps
+from haulshare.operators import composition, joins, plate_bitmaps
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
 from haulshare.plans import charges, pricing, quality
@@ -73,3 +73,16 @@ def test_the_lanes_of_the_plate_bitmaps_follow_the_ledger(spark, large_dir):
     plates = stated(large_dir, "asset_month_build")["license_plate"].to_pylist()
     assert summaries.select("lane").distinct().count() > TASKS - 4
     assert_same_rows(plate_bitmaps.count_plates(summaries), [(len(plates), len(set(plates)))])
+
+
+def test_a_repair_does_not_group_the_copies_just_to_count_plates(spark, large_dir, as_if_large, monkeypatch, capsys):
+    checkpoint = joins.checkpoint
+
+    def explain_and_checkpoint(df):
+        df.explain("formatted")
+        return checkpoint(df)
+
+    monkeypatch.setattr(joins, "checkpoint", explain_and_checkpoint)
+    assert_same_rows(charges.ledger_repair(spark, large_dir), stated(large_dir, "ledger_repair"))
+    plans = capsys.readouterr().out
+    assert "license_plate" in plans and "posted_at" not in plans
