@@ -110,10 +110,14 @@ class AssetMonthTable:
         summaries = self.table.read_keys(plates).withColumn("previous", self._stored_row)
         if arrivals is not None:
             summaries = summaries.unionByName(arrivals, allowMissingColumns=True)
-        # One shuffle by plate serves both the merging of summaries and the filling.
+        # One shuffle by plate serves the merging of summaries, the filling and, for a large table, the write.
+        if tasks := self.table.aligned_tasks(summaries, registry):
+            summaries, registry = (side.repartition(tasks, "license_plate") for side in (summaries, registry))
+        else:
+            summaries = summaries.repartition("license_plate")
         previous = F.first("previous", ignorenulls=True).alias("previous")
-        filled = self._fill(asset_months.combine(summaries.repartition("license_plate"), previous), registry)
-        self.table.replace_keys(plates, self._marked(filled, batch_id), batch_id)
+        filled = self._fill(asset_months.combine(summaries, previous), registry)
+        self.table.replace_keys(plates, self._marked(filled, batch_id), batch_id, is_aligned=bool(tasks))
 
     def _marked(self, filled: DataFrame, batch_id: int | str) -> DataFrame:
         previous = F.col("previous")

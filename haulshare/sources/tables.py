@@ -29,6 +29,8 @@ _OWN_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # The location of a catalog table cannot be escaped, so Spark is told not to take it for a pattern.
 _LITERAL_PATH = {"__globPaths__": "false"}
 _LEAST_KEYED_BUCKETS = 4
+# A merge holds a stored row together with its former state and what arrives for it, so it needs more tasks than a read.
+_MERGE_GROWTH = 4
 
 
 class _Commit(NamedTuple):
@@ -256,10 +258,20 @@ class KeyedTable(PartitionedTable):
         names = [f"{number}-of-{count}" for number in range(count)]
         return self._load([self._commit(self._in_buckets(rows, count), _FULL, batch_id, values=names)])
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | str) -> None:
+    def aligned_tasks(self, *inputs: DataFrame) -> int | None:
+        """A number of tasks for merging ``inputs`` into the table; None while both are small.
+
+        It is a multiple of the number of buckets, so each of so many partitions by the key lies in a single bucket.
+        """
+        stored, count = self._with_buckets()
+        tasks = task_count(stored, *inputs)
+        return tasks and -(-_MERGE_GROWTH * tasks // count) * count
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | str, is_aligned: bool = False) -> None:
         """Make ``rows`` all that the table holds for ``keys``, unless a batch of this id was stored before.
 
-        ``keys`` should be stored, and must include those of ``rows``. A key without rows is deleted.
+        ``keys`` should be stored, and must include those of ``rows``. A key without rows is deleted. ``is_aligned``
+        says that the rows are partitioned by the key into ``aligned_tasks`` parts, which saves shuffling them again.
         """
         if self.last_batch() is None:
             self.replace(rows, batch_id)
@@ -270,8 +282,13 @@ class KeyedTable(PartitionedTable):
             if due > 2 * count:
                 self.replace(rows.unionByName(others.drop(self.column)), batch_id, due)
             else:
-                merged = rows.unionByName(others.where(F.col(self.column).isin(touched)).drop(self.column))
-                self._commit(self._in_buckets(merged, count), _PART, batch_id, values=touched)
+                kept = others.where(F.col(self.column).isin(touched)).drop(self.column)
+                if is_aligned:
+                    placed = rows.withColumn(self.column, self._bucket(count))
+                    merged = placed.unionByName(self._in_buckets(kept, count))
+                else:
+                    merged = self._in_buckets(rows.unionByName(kept), count)
+                self._commit(merged, _PART, batch_id, values=touched)
 
     def _with_buckets(self) -> tuple[DataFrame, int]:
         """The latest folder of every bucket, and their number. Older commits are opened only until all are found."""

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from haulshare.jobs.asset_month_table import AssetMonthTable
 from haulshare.operators import composition, joins, plate_bitmaps
+from haulshare.operators.frames import as_doubles
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
 from haulshare.plans import charges, pricing, quality
@@ -86,3 +88,19 @@ def test_a_repair_does_not_group_the_copies_just_to_count_plates(spark, large_di
     assert_same_rows(charges.ledger_repair(spark, large_dir), stated(large_dir, "ledger_repair"))
     plans = capsys.readouterr().out
     assert "license_plate" in plans and "posted_at" not in plans
+
+
+def test_merged_rows_are_not_shuffled_again_to_be_written(spark, large_dir, tmp_path, monkeypatch):
+    fleet, months = Fleet(spark, large_dir), AssetMonthTable(spark, f"{tmp_path}/months", 2025)
+    months.merge(fleet.ledger().where("row_seq < 100"), fleet.registry(), 0)
+    shuffled, in_buckets = [], months.table._in_buckets
+
+    def note_rows(rows, count):
+        shuffled.append(rows.count())
+        return in_buckets(rows, count)
+
+    monkeypatch.setattr(months.table, "_in_buckets", note_rows)
+    with session_settings(spark, {TASK_BYTES: "8k"}):
+        months.merge(fleet.ledger().where("row_seq >= 100"), fleet.registry(), 1)
+    assert shuffled == [0]
+    assert_same_rows(as_doubles(months.read()), stated(large_dir, "asset_month_build"))
