@@ -9,7 +9,7 @@ from haulshare.operators import composition, joins, plate_bitmaps
 from haulshare.operators.frames import as_doubles
 from haulshare.operators.view_index import rule_table
 from haulshare.operators.views import PAIR, WEIGHT, ScenarioViews
-from haulshare.plans import charges, pricing, quality
+from haulshare.plans import charges, pricing, quality, reports
 from haulshare.session import TASK_BYTES, stage
 from haulshare.sources.fleet import Fleet
 from tests.support import assert_same_rows, numbered, session_settings, stated, write_tables
@@ -104,3 +104,9 @@ def test_merged_rows_are_not_shuffled_again_to_be_written(spark, large_dir, tmp_
         months.merge(fleet.ledger().where("row_seq >= 100"), fleet.registry(), 1)
     assert shuffled == [0]
     assert_same_rows(as_doubles(months.read()), stated(large_dir, "asset_month_build"))
+
+
+def test_the_export_is_written_by_tasks_that_follow_the_ledger(spark, large_dir):
+    export = reports.reprice_export(spark, large_dir)
+    assert len(export.inputFiles()) > TASKS - 4
+    assert_same_rows(export, stated(large_dir, "reprice_export"))
