@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from haulshare.operators.joins import null_safe_join, sized_for_join
 from haulshare.session import checkpoint, rows_per_task, shuffle_partitions
 
+# Keys that differ only in so many last bits are counted together when rows are cut into parts.
+_RUN_BITS = 12
+
 
 def with_running_totals(
     df: DataFrame, measures: Sequence[str], order: Sequence[Column | str], group: Sequence[str] = ()
@@ -58,6 +61,24 @@ def with_position(
     return _with_offsets(sliced, offsets, part).select(*df.columns, position.cast(data_type).alias(name))
 
 
+def with_part_number(df: DataFrame, name: str, key: str, part_rows: int) -> DataFrame:
+    """Cut the rows, in the order of a unique whole-number ``key``, into parts of ``part_rows``, numbered from 0.
+
+    Runs of neighbouring keys are counted, and only the rows of the runs in which a part ends need to be sorted.
+    """
+
+    def part_of(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(part_rows)).cast("int")
+
+    rows, before = df.withColumn("_run", F.shiftright(key, _RUN_BITS)), F.col("_rows_before")
+    counts = rows.groupBy("_run").agg(F.count("*").alias("_rows"))
+    placed = _with_offsets(rows, with_running_totals(counts, ["_rows"], ["_run"]), ["_run"])
+    is_whole = part_of(before) == part_of(before + F.col("_rows") - 1)
+    in_run = F.row_number().over(Window.partitionBy("_run").orderBy(key)) - 1
+    whole = placed.where(is_whole).select(*df.columns, part_of(before).alias(name))
+    return whole.union(placed.where(~is_whole).select(*df.columns, part_of(before + in_run)))
+
+
 def _fits_one_task(df: DataFrame) -> bool:
     return df.count() <= rows_per_task(df.sparkSession)
 

@@ -12,8 +12,9 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from itertools import batched
+from contextlib import contextmanager, suppress
+from functools import cached_property
+from itertools import batched, groupby
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -22,6 +23,7 @@ import pyarrow as pa
 
 from haulshare.session import ship_with_tasks
 from haulshare.sources.loose_files import CHANGED_FILE, open_file
+from haulshare.sources.sheet_blocks import plain_rows
 
 ship_with_tasks(__name__)
 
@@ -47,6 +49,8 @@ RECORD_SCHEMA = pa.schema(
 _BATCH_ROWS = 5_000
 _READ_BYTES = 1 << 20
 _PARSED_BYTES = 1 << 14
+# A smaller sheet is parsed in less time than it takes to set up the reading of blocks.
+_LARGE_SHEET_BYTES = 1 << 15
 # What Python spends on holding a string, beside its characters.
 _STRING_OVERHEAD = 64
 _INT_MAX = 2**31 - 1
@@ -70,6 +74,23 @@ class _Record(NamedTuple):
     problem: str | None = None
 
 
+class _Block(NamedTuple):
+    """Many data rows of one sheet that lack no shared string."""
+
+    sheet_name: str
+    layout_id: str
+    row_nos: pa.Array
+    cells: pa.ListArray
+
+    def as_records(self, file_path: str, role: str) -> pa.RecordBatch:
+        same = (file_path, role, *_Record(self.sheet_name, layout_id=self.layout_id))
+        columns = {
+            field.name: pa.repeat(pa.scalar(value, field.type), len(self.cells))
+            for field, value in zip(RECORD_SCHEMA, same, strict=True)
+        }
+        return pa.record_batch(columns | {"row_no": self.row_nos, "cells": self.cells}, RECORD_SCHEMA)
+
+
 class _StoreError(Exception):
     """A read that may succeed next time. It is no damage to the workbook, so it fails the task and Spark retries."""
 
@@ -114,9 +135,13 @@ def decode_workbooks(held_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iter
     ``size_bytes``, its ``sheets`` and its ``part_no``.
     """
     parts = (part for batch in batches for row in range(len(batch)) for part in batch.slice(row, 1).to_pylist())
-    records = ((part["file_path"], part["role"], *record) for part in parts for record in _records(part, held_bytes))
-    for chunk in batched(records, _BATCH_ROWS):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), RECORD_SCHEMA)
+    found = ((part["file_path"], part["role"], item) for part in parts for item in _records(part, held_bytes))
+    for are_single, items in groupby(found, lambda item: isinstance(item[2], _Record)):
+        if are_single:
+            for chunk in batched(((path, role, *record) for path, role, record in items), _BATCH_ROWS):
+                yield pa.record_batch(list(zip(*chunk, strict=True)), RECORD_SCHEMA)
+        else:
+            yield from (block.as_records(path, role) for path, role, block in items)
 
 
 @contextmanager
@@ -130,7 +155,7 @@ def _open_archive(part: dict) -> Iterator[zipfile.ZipFile]:
         yield zipfile.ZipFile(io.BufferedReader(_RangedFile(file), _READ_BYTES))
 
 
-def _records(part: dict, held_bytes: int) -> Iterator[_Record]:
+def _records(part: dict, held_bytes: int) -> Iterator[_Record | _Block]:
     only_sheet, has_passed_on = part["only_sheet"], part.get("sheets") is not None
     try:
         with _open_archive(part) as archive:
@@ -143,7 +168,7 @@ def _records(part: dict, held_bytes: int) -> Iterator[_Record]:
                     has_passed_on = True
                     yield _Record(cells=[text], is_open=True, string_no=string_no)
             for name in [only_sheet] if only_sheet else part.get("sheets") or sheets:
-                yield from reader.records(name, _children(archive, sheets[name], "sheetData"))
+                yield from reader.records(name, archive, sheets[name])
     except _DAMAGE as error:
         yield _Record(is_open=has_passed_on, problem=f"unreadable workbook: {error}")
 
@@ -174,9 +199,31 @@ class _SheetReader:
                 self.has_all_strings = False
                 break
 
-    def records(self, name: str, rows: Iterator[Element]) -> Iterator[_Record]:
-        """A sheet's data rows and its closing record. If it breaks after rows were passed on, that record is open."""
-        headers, header_strings, layout_id, has_passed_on = [], None, _layout_id([]), False
+    def records(self, name: str, archive: zipfile.ZipFile, member: str | None) -> Iterator[_Record | _Block]:
+        """A sheet's data rows and its closing record. If it breaks after rows were passed on, that record is open.
+
+        A large sheet is read in blocks as far as it is plain. The XML parser does the rest, and judges all damage.
+        """
+        headers, last_row = [], 0
+        with suppress(*_DAMAGE):
+            if archive.getinfo(member).file_size >= _LARGE_SHEET_BYTES:
+                with archive.open(member) as sheet:
+                    for row_nos, cells in plain_rows(sheet, self._string_array, self._content):
+                        last_row = int(row_nos[-1])
+                        if row_nos[0] == 1:
+                            headers, row_nos, cells = cells[0].as_py(), row_nos[1:], cells[1:]
+                        yield _Block(name, _layout_id(headers), pa.array(row_nos), cells)
+                yield _Record(name, None, _layout_id(headers), headers)
+                return
+        yield from self._parsed_records(name, _children(archive, member, "sheetData"), last_row)
+
+    @cached_property
+    def _string_array(self) -> pa.Array:
+        return pa.array(self.strings, pa.string())
+
+    def _parsed_records(self, name: str, rows: Iterator[Element], last_row: int) -> Iterator[_Record]:
+        """Like ``records``, without the data rows up to ``last_row``, which were passed on already."""
+        headers, header_strings, layout_id, has_passed_on = [], None, _layout_id([]), last_row > 0
         try:
             for chunk in batched(self._rows(rows), _BATCH_ROWS):
                 has_passed_on = True
@@ -184,7 +231,7 @@ class _SheetReader:
                     if row_no == 1:
                         headers, header_strings = cells, string_nos
                         layout_id = _layout_id([self.file_path, cells, string_nos] if string_nos else cells)
-                    else:
+                    elif row_no > last_row:
                         yield _Record(name, row_no, layout_id, None, cells, string_nos, bool(string_nos))
         except _DAMAGE as error:
             yield _Record(name, is_open=has_passed_on, problem=f"broken sheet {name}: {error}")

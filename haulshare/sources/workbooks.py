@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulshare.operators.joins import join_lookup, null_safe_join, sized_for_join
+from haulshare.operators.ordering import with_position
 from haulshare.session import byte_setting, shuffle_partitions, stage
 from haulshare.sources import decoding
 
@@ -36,8 +37,10 @@ def loose_records(files: DataFrame) -> DataFrame:
     part_bytes = byte_setting(spark, PART_BYTES, DEFAULT_PART_BYTES)
     plan = F.udf(partial(decoding.plan_parts, part_bytes), "array<array<string>>", useArrow=False)(*place)
     parts = stage(files.select("file_path", "role", *place, F.posexplode(plan).alias("part_no", "sheets")))
-    # Each of these few bytes stands for much work, so Spark must not decide how many tasks they need.
-    return _decoded(parts.repartition(max(min(parts.count(), shuffle_partitions(spark)), 1)))
+    # Each of these few bytes stands for much work, so they are dealt to the tasks in turn, the largest files first.
+    tasks = max(min(parts.count(), shuffle_partitions(spark)), 1)
+    ranked = with_position(parts, "rank", [F.desc("size_bytes"), "file_path", "part_no"])
+    return _decoded(ranked.repartitionById(tasks, ((F.col("rank") - 1) % tasks).cast("int")))
 
 
 def completed(records: DataFrame) -> DataFrame:
