@@ -14,7 +14,7 @@ from haulshare.operators import quantiles
 from haulshare.operators.components import connected_components
 from haulshare.operators.frames import local_table
 from haulshare.operators.joins import join_lookup
-from haulshare.operators.ordering import with_running_totals
+from haulshare.operators.ordering import with_part_number, with_running_totals
 from haulshare.operators.view_index import ViewIndex
 from haulshare.plans import pricing, reports, vehicles
 from haulshare.schemas import SCHEMAS
@@ -164,3 +164,10 @@ def test_subtotals_hold_no_row_per_plate_and_subset(spark, empty_dir, capsys):
     groupings = re.findall(r"Keys \[.*", physical_plan(reports.impact_subtotals(spark, empty_dir), capsys))
     assert any("total_mask" in keys for keys in groupings)
     assert not any("total_mask" in keys and "license_plate" in keys for keys in groupings)
+
+
+@pytest.mark.parametrize("part_rows", [1, 70, 5_000])
+def test_parts_are_filled_in_key_order_whatever_the_gaps(spark, as_if_large, part_rows):
+    keys = [*random.Random(0).sample(range(-30_000, 30_000), 400), 2**62, -(2**62)]
+    parts = with_part_number(local_table(spark, list(zip(keys)), "key bigint"), "part", "key", part_rows)
+    assert sorted(parts.collect()) == [(key, place // part_rows) for place, key in enumerate(sorted(keys))]
