@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from haulshare import filesystem
 from haulshare.errors import InputError
 from haulshare.operators.frames import local_table
-from haulshare.session import bucket_count, task_count
+from haulshare.session import bucket_count, default_settings, task_count
 
 UNCHANGED = "unchanged"
 
@@ -217,7 +217,10 @@ class PartitionedTable(Table):
         self.values = values
 
     def _write(self, rows: DataFrame, folder: str, values: Sequence[str] = ()) -> None:
-        self._writer(rows).partitionBy(self.column).save(folder)
+        # A task that may keep a file open for each known value need not sort its rows by value first.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(self.values) + 1)} if self.values else {}
+        with default_settings(rows.sparkSession, open_files):
+            self._writer(rows).partitionBy(self.column).save(folder)
         written = {path.rpartition("=")[2] for path in filesystem.glob(self.spark, folder, f"{self.column}=*")}
         empty = [f"{folder}/{self.column}={value}" for value in values or self.values if value not in written]
         if empty and not written:

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from haulshare.errors import InputError
 from haulshare.functions.months import MONTH_NAMES
@@ -158,3 +159,19 @@ def test_a_workbook_delivered_twice_counts_once(run):
 def test_an_absent_folder_is_explained(spark, tmp_path):
     with pytest.raises(InputError, match="folder to watch is absent"):
         watch_folder(spark, str(tmp_path / "absent"), "charge_ledger")
+
+
+def test_a_batch_reaches_both_ledger_tables_without_being_sorted(spark, tmp_path, monkeypatch):
+    setting, save, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def note_setting(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_setting)
+    ledger = numbered({"month_label": label} for label in ["Maio/2024", None] * 3)
+    job = charges.LedgerIngest(spark, f"{tmp_path}/job")
+    job.store(Fleet(spark, write_tables(tmp_path / "in", charge_ledger=ledger)).table("charge_ledger"), 0)
+
+    assert open_files == [3] and spark.conf.get(setting, None) is None
+    assert_same_rows(job.read().select("month_label", "target"), [("Maio/2024", "main"), (None, "no_month")] * 3)
