@@ -11,7 +11,7 @@ from haulshare.operators import asset_months, ledger, registry
 from haulshare.session import run_together
 from haulshare.sources import drop_folder, large_csv
 from haulshare.sources.drop_folder import DEFAULT_PATTERNS, Patterns, UnpackedFiles
-from haulshare.sources.tables import Table
+from haulshare.sources.tables import CompactTable, Table
 
 
 def load_consolidated_csv(spark: SparkSession, csv_path: str, output_folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def load_consolidated_csv(spark: SparkSession, csv_path: str, output_folder: str
     """
     records = large_csv.read_records(spark, csv_path, ledger.column_positions())
     with explaining_bad_rows():
-        return Table(spark, f"{output_folder}/ledger").replace(ledger.conform(records, ["record_no"]))
+        return CompactTable(spark, f"{output_folder}/ledger").replace(ledger.conform(records, ["record_no"]))
 
 
 def ingest_ledgers(

@@ -6,7 +6,8 @@ are filled afterwards, when even a plate with a third of the ledger is down to o
 summaries also let later charges be merged in without reading the earlier ones again.
 
 A large ledger is shuffled once, by plate, into tasks that grow in number with it. Only the charges of crowded plates
-are aggregated before that; the other plates have hardly more charges than months.
+are aggregated before that; the other plates have hardly more charges than months. Recurring labels and years travel
+as numbers.
 """
 
 from collections.abc import Sequence
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from haulshare.functions import vehicles
 from haulshare.functions.cells import MONEY_TOTAL
-from haulshare.operators.grouping import combined_in_tasks
+from haulshare.operators.codebook import Codebook
+from haulshare.operators.grouping import Combine, with_crowds_combined
 from haulshare.operators.ledger import LABEL_COLUMNS, YEAR_COLUMNS, substitute_value, with_registry
-from haulshare.session import task_count
+from haulshare.session import stage, task_count
 
 KEY = ("month_label", "license_plate")
 MONEY_COLUMNS = (*KEY, "current_payment", "equipment_value")
@@ -37,6 +39,14 @@ _FROM_FIRST_CHARGE = {name: name for name in ("equipment_type", *LABEL_COLUMNS)}
 }
 # Summary columns that come from the earliest charge that has them.
 _FIRST_KNOWN = {"fund": "fund"} | {f"known_{year}": year for year in YEAR_COLUMNS}
+# Summary columns whose values recur in the same combinations.
+_RECURRING = (
+    ("month_label", "entry_type", "fund", "has_blank_value"),
+    ("equipment_type", "equipment_brand", "equipment_model"),
+    tuple(f"{which}_{year}" for which in ("first", "known") for year in YEAR_COLUMNS),
+)
+# A sample of this part of one task's charges shows which plates and values are common. No result depends on it.
+_SAMPLED_SHARE = 0.25
 
 
 def build(
@@ -46,7 +56,7 @@ def build(
     order: Column | None = None,
     split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The asset-months of a cleaned ledger. The plates of a large one are read at once, to find the crowded ones.
+    """The asset-months of a cleaned ledger. A large one is read at once, to find its common plates and values.
 
     Args:
         as_of_year: the year at which ages are taken; this year by default.
@@ -55,8 +65,10 @@ def build(
             payment to the first.
     """
     tasks, charges = task_count(ledger, registry), _single_charges(ledger, order, split_by)
-    summaries = combined_in_tasks(charges, ["license_plate"], partial(combine, split_by=split_by), tasks)
-    if tasks is not None:
+    if tasks is None:
+        summaries = combine(charges, split_by=split_by)
+    else:
+        summaries = _combined_by_plate(charges, partial(combine, split_by=split_by), tasks)
         # Otherwise Spark might shuffle the summaries again to match the registry's partitions.
         registry = registry.repartition(tasks, "license_plate")
     return published(with_ages(fill(summaries, registry), as_of_year))
@@ -113,6 +125,20 @@ def _single_charges(ledger: DataFrame, order: Column | None, split_by: Sequence[
     return ledger.select(*_money_values(), *_attribute_values(), order.alias("first_seq"), *places, *others)
 
 
+def _combined_by_plate(charges: DataFrame, merge: Combine, tasks: int) -> DataFrame:
+    """``merge(charges)``, partitioned by plate into ``tasks`` parts by one shuffle of narrow rows."""
+    recurring = [name for group in _RECURRING for name in group]
+    sample = stage(charges.select("license_plate", *recurring).sample(_SAMPLED_SHARE / tasks, seed=0))
+    rows = with_crowds_combined(charges, ["license_plate"], merge, tasks, counted=sample)
+    codebook = Codebook(sample, _RECURRING)
+
+    # A value's place is sent only where it is not that of the summary's first charge.
+    omitted = {f"{name}_seq": F.nullif(f"{name}_seq", "first_seq") for name in _FIRST_KNOWN}
+    places = {f"{name}_seq": F.when(F.isnotnull(name), F.coalesce(f"{name}_seq", "first_seq")) for name in _FIRST_KNOWN}
+    shuffled = codebook.encode(rows.withColumns(omitted)).repartition(tasks, "license_plate")
+    return merge(codebook.decode(shuffled).withColumns(places))
+
+
 def _with_plate_figures(summaries: DataFrame, registry: DataFrame) -> DataFrame:
     plate_value = F.max("stated_value").over(Window.partitionBy("license_plate"))
     return with_registry(summaries.withColumn("plate_value", plate_value), registry)

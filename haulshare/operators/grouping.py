@@ -27,8 +27,14 @@ def combined_in_tasks(rows: DataFrame, keys: Sequence[str], combine: Combine, ta
     return combine(with_crowds_combined(rows, keys, combine, tasks).repartition(tasks, *keys))
 
 
-def with_crowds_combined(rows: DataFrame, keys: Sequence[str], combine: Combine, tasks: int) -> DataFrame:
-    """All rows, with those of the keys that would crowd one of so many tasks combined. Finding these runs a job."""
+def with_crowds_combined(
+    rows: DataFrame, keys: Sequence[str], combine: Combine, tasks: int, counted: DataFrame | None = None
+) -> DataFrame:
+    """All rows, with those of the keys that would crowd one of so many tasks combined. Finding these runs a job.
+
+    ``counted`` are rows with about the same share of each key as ``rows``, to search in their place if that is cheaper.
+    """
     key, support = F.xxhash64(*keys), max(_CROWDED_SHARE / tasks, _LEAST_SUPPORT)
-    is_crowded = key.isin(rows.select(key.alias("key")).freqItems(["key"], support).first()[0])
+    searched = (rows if counted is None else counted).select(key.alias("key"))
+    is_crowded = key.isin(searched.freqItems(["key"], support).first()[0])
     return rows.where(~is_crowded).unionByName(combine(rows.where(is_crowded)))

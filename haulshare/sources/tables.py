@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from haulshare import filesystem
 from haulshare.errors import InputError
@@ -142,6 +142,12 @@ class Table:
         return local_table(self.spark, [], self.schema)
 
 
+class CompactTable(Table):
+    """A Parquet table that is large enough to be worth Zstandard's stronger compression. ``Table`` reads it too."""
+
+    write_options = {"compression": "zstd"}
+
+
 class CsvTable(Table):
     """A table kept as UTF-8 CSV with a header. Padding, quotes and line breaks survive, and empty text is not null."""
 
@@ -157,6 +163,13 @@ class CsvTable(Table):
     # Spark reads "" as null unless some other text is named as the null value; U+FFFF is not a character.
     read_options = write_options | {"multiLine": True, "nullValue": "\uffff"}
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Spark pads decimals to their scale. One digit stays after the point, so that no reader infers whole numbers.
+        names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+        texts = {name: F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names}
+        unpadded = {name: F.regexp_replace(text, r"(\.\d+?)0+\z", "$1") for name, text in texts.items()}
+        return super()._writer(rows.withColumns(unpadded))
+
 
 class BucketedTable(Table):
     """A Parquet table that is replaced whole and keeps its rows in Spark's buckets by a key, sorted within each.
